@@ -1,0 +1,140 @@
+"""Keeping the star, and what hangs on it, current from new staging rows alone."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tracklake.concurrency import at_once
+from tracklake.operators.combine import union_all
+from tracklake.operators.merge import absent_from, first_versions, latest_versions
+from tracklake.operators.survivors import keep_greatest, keep_least
+from tracklake.plans.reports import artist_report, artist_totals, sum_totals
+from tracklake.schema import (
+    DIM_ARTISTS,
+    DIM_SONGS,
+    ENTITIES,
+    FACT_SONGS,
+    LINEAGE,
+    LONG,
+    STAGING_ARTISTS,
+    STAGING_SONGS,
+    TEXT,
+    TIME,
+    Entity,
+    TableSpec,
+    record,
+)
+from tracklake.sources.table import Table
+from tracklake.sources.warehouse import Warehouse
+from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches, stream_writer
+
+_ARRIVAL_ORDER = ["loaded_at", "src_ts"]
+_TOTALS = record(total_songs=LONG, total_popularity=LONG)
+
+CHANGE_FEED = TableSpec(
+    "staging_changes", record(record(table_name=TEXT, action=TEXT, record_id=TEXT, record_name=TEXT), LINEAGE)
+)
+ARTIST_TOTALS = TableSpec("artist_totals", record(record(artist_id=TEXT), _TOTALS))
+ARTIST_REPORT = TableSpec("artist_report", record(record(artist_name=TEXT), _TOTALS))
+NEW_SONGS = TableSpec(
+    "new_songs", record(song_id=TEXT, song_name=TEXT, artist_id=TEXT, src_ts=TIME, announced_at=TIME, artist_name=TEXT)
+)
+
+
+def start_change_feed(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Publish every row appended to a staging table as one INSERT. Each table has its own read position."""
+    changes = union_all(
+        warehouse.table(entity.staging)
+        .stream(pace.max_files)
+        .select(F.lit(entity.staging.name), F.lit("INSERT"), entity.id_column, entity.name_column, *LINEAGE.names)
+        .toDF(*CHANGE_FEED.columns)
+        for entity in ENTITIES
+    )
+    writer = stream_writer(changes, warehouse, CHANGE_FEED.name, pace)
+    return writer.start(warehouse.folder.path(CHANGE_FEED.name), format="parquet")
+
+
+def read_change_feed(warehouse: Warehouse) -> DataFrame:
+    """The feed is a Spark file sink, whose own log hides the files of unfinished batches."""
+    return warehouse.spark.read.schema(CHANGE_FEED.schema).parquet(warehouse.folder.path(CHANGE_FEED.name))
+
+
+def start_dimension_merge(warehouse: Warehouse, entity: Entity, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep a dimension at the latest staged row of each id, in whatever order files arrive.
+
+    The state store holds the winner of each id, so a batch reads neither earlier rows nor the dimension.
+    """
+    dimension = warehouse.table(entity.dimension)
+    winners = latest_versions(warehouse.table(entity.staging).stream(pace.max_files), entity.dimension)
+    return start_batches(winners, warehouse, entity.dimension.name, pace, once_into(dimension, dimension.upsert))
+
+
+def start_fact_merge(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Insert each new combination of song, album and artist from its first arrival, for good."""
+
+    def merge(songs: DataFrame, tag: str) -> None:
+        _insert_facts(songs, warehouse.table(FACT_SONGS), tag)
+
+    return start_batches(warehouse.table(STAGING_SONGS).stream(), warehouse, FACT_SONGS.name, pace, merge)
+
+
+def start_artist_report(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `artist_report` current. This job merges facts and artists itself, in place of their own streams.
+
+    Totals are kept by id and only the new facts are added to them. Names are attached last, so a
+    rename or a late artist moves all of that artist's facts at no extra cost.
+    """
+    facts, artists, totals, report = map(warehouse.table, (FACT_SONGS, DIM_ARTISTS, ARTIST_TOTALS, ARTIST_REPORT))
+
+    def count_songs(songs: DataFrame, tag: str) -> None:
+        _insert_facts(songs, facts, tag)
+        uncounted = facts.read_write(tag) if totals.version() else facts.read()
+        totals.replace(sum_totals(totals.read().unionByName(artist_totals(uncounted)), "artist_id"), tag)
+
+    def update(rows: DataFrame, tag: str) -> None:
+        at_once(
+            warehouse.spark,
+            lambda: count_songs(rows.where("is_song"), tag),
+            lambda: _rename_artists(rows.where(~F.col("is_song")), artists, tag),
+        )
+        report.replace(artist_report(totals.read(), artists.read()), tag)
+
+    if not report.version():
+        report.replace(artist_report(artist_totals(facts.read()), artists.read()))
+    both = union_all(
+        warehouse.table(staging).stream().withColumn("is_song", F.lit(staging is STAGING_SONGS))
+        for staging in (STAGING_SONGS, STAGING_ARTISTS)
+    )
+    return start_batches(both.drop("song_name", "url", "src_file"), warehouse, ARTIST_REPORT.name, pace, update)
+
+
+def start_new_songs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Announce in `new_songs`, once, each song that reaches staging while the song dimension lacks it."""
+    announced = warehouse.table(NEW_SONGS)
+
+    def announce(songs: DataFrame, tag: str) -> None:
+        known = warehouse.read(DIM_SONGS).select("song_id").union(announced.read().select("song_id"))
+        firsts = keep_least(songs, ["song_id"], [*_ARRIVAL_ORDER, "artist_id", "song_name"])
+        news = absent_from(firsts, _touched(known, songs, ["song_id"]), ["song_id"])
+        named = news.join(warehouse.read(DIM_ARTISTS), "artist_id", "left")
+        announced.append(named.withColumnRenamed("loaded_at", "announced_at"), tag)
+
+    songs = warehouse.table(STAGING_SONGS).stream().select("song_id", "song_name", "artist_id", *_ARRIVAL_ORDER)
+    return start_batches(songs.where(F.isnotnull("song_id")), warehouse, NEW_SONGS.name, pace, announce)
+
+
+def _insert_facts(songs: DataFrame, facts: Table, tag: str) -> None:
+    key = list(FACT_SONGS.key)
+    firsts = first_versions(songs, FACT_SONGS, _ARRIVAL_ORDER)
+    facts.append(absent_from(firsts, _touched(facts.read(), songs, key), key), tag)
+
+
+def _rename_artists(staged: DataFrame, artists: Table, tag: str) -> None:
+    key = list(DIM_ARTISTS.key)
+    rivals = latest_versions(staged, DIM_ARTISTS).unionByName(_touched(artists.read(), staged, key))
+    artists.upsert(keep_greatest(rivals, key, ["version_ts", *DIM_ARTISTS.attributes]), tag)
+
+
+def _touched(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key is in the batch. With a small batch, the stored table is not shuffled."""
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
