@@ -39,10 +39,9 @@ def differs(left: Column | str, right: Column | str) -> Column:
     return ~F.equal_null(left, right)
 
 
-def digest(columns: Iterable[str]) -> Column:
-    """32 bytes that are equal exactly when the columns are, nulls and microseconds included."""
-    as_text = F.to_json(F.array(*(F.col(column).cast("string") for column in columns)))
-    return F.unhex(F.sha2(as_text, 256))
+def fingerprint(columns: Iterable[str], seed: int) -> Column:
+    """A 64-bit hash of the columns. Spark's hashes skip nulls, so it is also told where those are."""
+    return F.xxhash64(F.lit(seed), *(part for column in columns for part in (F.isnull(column), column)))
 
 
 def first_per_key(entries: Column, key: str) -> Column:

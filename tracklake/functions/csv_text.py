@@ -30,7 +30,7 @@ _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 def csv_document(records: Column, fields: StructType) -> Column:
     """The text of a file with a header and one line for each struct in the array `records`."""
     lines = F.transform(records, lambda fields_of_one: F.to_csv(fields_of_one, WRITE_OPTIONS))
-    return F.concat_ws("\n", F.lit(",".join(fields.fieldNames())), lines, F.lit(""))
+    return F.concat_ws("\n", F.lit(",".join(fields.names)), lines, F.lit(""))
 
 
 def split_records(content: Column) -> Column:

@@ -19,8 +19,10 @@ SNAPSHOT_PREFIX = PENDING_FOLDER + "playlist_data"
 
 # A stamp is a time as it appears in file names, such as 2024-03-11_14-01-40.
 _STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
-_STAMPED_ENDING = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})\.csv\z"
-_STAMPED_ENDING_LENGTH = len("2024-03-11_14-01-40.csv")
+_STAMP = r"([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})"
+
+# A stamped name is that of one file, or of a folder in which Spark wrote a run's records as part files.
+_STAMPED_ENDING = rf"({_STAMP})\.csv(?:/part-[0-9]+-[0-9a-f-]{{36}}-c[0-9]+\.csv)?\z"
 
 
 def current_stamp(after: str | None = None) -> str:
@@ -59,8 +61,7 @@ def quarantine_path(path: Column) -> Column:
 
 def csv_stamp(path: Column) -> Column:
     """The time at the end of a CSV path; null unless it ends with a real stamp and '.csv'."""
-    ending = F.right(path, F.lit(_STAMPED_ENDING_LENGTH))
-    return F.when(path.endswith(".csv"), parse_time(F.regexp_replace(ending, _STAMPED_ENDING, "$1 $2:$3:$4")))
+    return parse_time(F.regexp_replace(F.regexp_extract(path, _STAMPED_ENDING, 1), _STAMP, "$1 $2:$3:$4"))
 
 
 def csv_entity(path: Column, entities: Sequence[Entity] = ENTITIES) -> Column:
@@ -69,6 +70,11 @@ def csv_entity(path: Column, entities: Sequence[Entity] = ENTITIES) -> Column:
     return F.when(csv_stamp(path).isNotNull(), by_prefix)
 
 
+def run_csv_path(entity: Entity, stamp: str) -> str:
+    """Where a run that covers many snapshots puts an entity's records."""
+    return f"{entity.csv_prefix}{stamp}.csv"
+
+
 def document_csv_path(entity: Entity, document_path: Column, stamp: Column) -> Column:
     """The CSV file of a single snapshot document. Its name keeps the document's, so no two collide."""
     return F.concat(F.lit(entity.csv_prefix), pending_name(document_path), F.lit("_"), stamp, F.lit(".csv"))

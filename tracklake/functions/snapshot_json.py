@@ -16,7 +16,7 @@ _STRICT_JSON = {
 
 def snapshot_document() -> Column:
     """The current snapshot row as one line of JSON, with nulls written out."""
-    return F.to_json(F.struct(*SNAPSHOT_DOCUMENT.fieldNames()), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*SNAPSHOT_DOCUMENT.names), {"ignoreNullFields": "false"})
 
 
 def parse_document(content: Column) -> Column:

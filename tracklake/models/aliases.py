@@ -1,9 +1,10 @@
 """Telling one act with several ids from different acts with one name.
 
-Ids are candidates if any names they ever had are equal but for case, accents, blanks and
-punctuation. That alone joins nothing. Candidates are one act if they also share a link, a song, an
-album or a collaborator. A shared playlist is enough only among differently spelled names: a variant
-spelling is how an act slips into a catalog twice, while an identical name was kept apart on purpose.
+An id goes by up to three names: the dimension's, the latest staged one and the latest credited one.
+Ids are candidates if any of these are equal but for case, accents, blanks and punctuation. That
+alone joins nothing. Candidates are one act if they also share a link, a song, an album or a
+collaborator. A shared playlist is enough only among differently spelled names: a variant spelling
+is how an act slips into a catalog twice, while an identical name was kept apart on purpose.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.combine import union_all
 from tracklake.operators.graph import connected_components, undirected
+from tracklake.operators.merge import present_in
 from tracklake.operators.skew import with_group_totals
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import DIM_ARTISTS
 from tracklake.sources.scratch import materialize
 
+_BY_RECENCY = ["has_name", "seen_at"]
+
 
 def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFrame) -> DataFrame:
     """One row for each artist id: its latest name, the `act_id` and `act_name` to report it under, and why.
@@ -24,18 +28,12 @@ def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFr
     for an id that only shares a name; and 'unique' otherwise.
     """
     credits = _credits(snapshots)
-    sightings = materialize(
-        union_all([artists, staged_artists.withColumnRenamed("src_ts", "seen_at"), credits])
-        .where(F.isnotnull("artist_id"))
-        .groupBy(DIM_ARTISTS.columns)
-        .agg(F.max("seen_at").alias("seen_at"))
-    )
-    candidates = materialize(_shared_names(sightings))
-    matches = materialize(_matches(candidates, _traces(sightings, credits)))
+    spellings = materialize(_spellings(artists, staged_artists, credits))
+    candidates = materialize(_shared_names(spellings))
+    matches = materialize(_matches(candidates, _traces(spellings, credits)))
     acts = connected_components(undirected(matches.select("artist_id", "least_id")))
 
-    named = sightings.select("artist_id", "artist_name", "seen_at", (F.trim("artist_name") != "").alias("has_name"))
-    names = keep_greatest(named, ["artist_id"], ["has_name", "seen_at"]).select("artist_id", "artist_name")
+    names = keep_greatest(spellings, ["artist_id"], _BY_RECENCY).select("artist_id", "artist_name")
     aliases = (
         acts.select(F.col("node").alias("artist_id"), F.col("component").alias("act_id"))
         .join(names.toDF("act_id", "act_name"), "act_id")
@@ -58,33 +56,49 @@ def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFr
 
 def _credits(snapshots: DataFrame) -> DataFrame:
     """Every track and album artist of every listed track, with where it was seen."""
-    credited = F.concat(*(F.coalesce(name, F.array()) for name in ("track.artists", "track.album.artists")))
-    return snapshots.select("playlist_id", "fetched_at", F.explode("items.track").alias("track")).select(
+    tracks = F.arrays_zip(
+        F.col("items.track.id").alias("song_id"),
+        F.col("items.track.album.id").alias("album_id"),
+        F.col("items.track.artists").alias("on_track"),
+        F.col("items.track.album.artists").alias("on_album"),
+    )
+    credited = F.concat(*(F.coalesce(name, F.array()) for name in ("on_track", "on_album")))
+    return snapshots.select("playlist_id", "fetched_at", F.inline(tracks)).select(
         F.inline(credited).alias(*DIM_ARTISTS.columns),
         F.col("fetched_at").alias("seen_at"),
         "playlist_id",
-        F.col("track.id").alias("song_id"),
-        F.col("track.album.id").alias("album_id"),
-        F.get("track.artists.id", 0).alias("lead_id"),
+        "song_id",
+        "album_id",
+        F.get("on_track.id", 0).alias("lead_id"),
+    )
+
+
+def _spellings(artists: DataFrame, staged_artists: DataFrame, credits: DataFrame) -> DataFrame:
+    """The latest name and link that each of the three sources has for each id. A blank name is the last resort."""
+    sources = [artists, staged_artists.withColumnRenamed("src_ts", "seen_at"), credits]
+    sightings = union_all(rows.withColumn("source", F.lit(number)) for number, rows in enumerate(sources))
+    named = sightings.where(F.isnotnull("artist_id")).select(
+        *DIM_ARTISTS.columns, "source", "seen_at", (F.trim("artist_name") != "").alias("has_name")
     )
+    return keep_greatest(named, ["artist_id", "source"], _BY_RECENCY)
 
 
-def _shared_names(sightings: DataFrame) -> DataFrame:
-    """The spellings, with a common `name_key`, of the names that more than one id has had."""
+def _shared_names(spellings: DataFrame) -> DataFrame:
+    """The names, with a common `name_key`, that more than one id goes by."""
     letters = F.regexp_replace("artist_name", r"[^\p{L}\p{M}\p{N}]+", "")
-    spellings = (
-        sightings.select("artist_id", "artist_name")
+    names = (
+        spellings.select("artist_id", "artist_name")
         .distinct()
         .withColumn("bare", F.when(letters != "", letters).otherwise(F.trim("artist_name")))
         .where(F.col("bare") != "")
         .withColumn("folded", F.collate("bare", "UNICODE_CI_AI"))
     )
-    grouped = with_group_totals(spellings, ["folded"], "artist_id", name_key=(F.min, F.col("bare")), **_range("id"))
+    grouped = with_group_totals(names, ["folded"], "artist_id", name_key=(F.min, F.col("bare")), **_range("id"))
     return grouped.where(_varies("id")).select("artist_id", "artist_name", "name_key")
 
 
-def _traces(sightings: DataFrame, credits: DataFrame) -> DataFrame:
-    """What each artist was seen with, as distinct (`artist_id`, `kind`, `trace`) rows."""
+def _traces(spellings: DataFrame, credits: DataFrame) -> DataFrame:
+    """What each artist was seen with, as (`artist_id`, `kind`, `trace`) rows."""
 
     def trace(artist: str, kind: str, value: Column) -> Column:
         return F.struct(F.col(artist).alias("artist_id"), F.lit(kind).alias("kind"), value.alias("trace"))
@@ -95,13 +109,13 @@ def _traces(sightings: DataFrame, credits: DataFrame) -> DataFrame:
         trace("artist_id", "collaborator", F.when(is_guest, F.col("lead_id"))),
         trace("lead_id", "collaborator", F.when(is_guest, F.col("artist_id"))),
     )
-    links = sightings.select(F.inline(F.array(trace("artist_id", "link", F.col("external_url")))))
-    return credits.select(F.inline(on_tracks)).union(links).where(F.col("trace") != "").distinct()
+    links = spellings.select(F.inline(F.array(trace("artist_id", "link", F.col("external_url")))))
+    return credits.select(F.inline(on_tracks)).union(links).where(F.col("trace") != "")
 
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
     """Each candidate with the `least_id` of those that share a name and a trace with it: a star, not all pairs."""
-    traced = candidates.join(traces, "artist_id")
+    traced = present_in(traces, candidates, ["artist_id"]).distinct().join(candidates, "artist_id")
     grouped = with_group_totals(traced, ["name_key", "kind", "trace"], "artist_id", **_range("id"), **_range("name"))
     convincing = _varies("id") & ((F.col("kind") != "playlist") | _varies("name"))
     return grouped.where(convincing).select("artist_id", "least_id", "kind").distinct()

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import (
+    GeneralizedLinearRegression,
+    GeneralizedLinearRegressionModel,
+    LinearRegression,
+    LinearRegressionModel,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +31,16 @@ def fit_least_squares(examples: DataFrame, features: Sequence[Column], label: Co
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The logistic estimate that `label` is true; a smoothed share if only one outcome was seen."""
+    """The logistic estimate that `label` is true; a smoothed share if only one outcome was seen.
+
+    With so few features, reweighted least squares needs far fewer passes over the data than gradient steps.
+    """
     with cached(_labelled(examples, features, label)) as training:
         total, positive = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
         if positive in (0, total):
             return F.lit((positive + 1) / (total + 2))
-        return 1 / (1 + F.exp(-_expression(LogisticRegression(regParam=_RIDGE).fit(training), features)))
+        model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-3).fit(training)
+        return 1 / (1 + F.exp(-_expression(model, features)))
 
 
 def _labelled(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
@@ -40,6 +48,7 @@ def _labelled(examples: DataFrame, features: Sequence[Column], label: Column) ->
     return examples.select(vector.alias("features"), label.cast(DOUBLE).alias("label"))
 
 
-def _expression(model, features: Sequence[Column]) -> Column:
-    terms = (round(float(weight), DIGITS) * feature.cast(DOUBLE) for weight, feature in zip(model.coefficients, features))
+def _expression(model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
+    weights = (round(float(weight), DIGITS) for weight in model.coefficients)
+    terms = (weight * feature.cast(DOUBLE) for weight, feature in zip(weights, features, strict=True))
     return sum(terms, F.lit(round(model.intercept, DIGITS)))

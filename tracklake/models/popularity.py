@@ -53,7 +53,9 @@ def _features(cutoff: datetime) -> list[Column]:
     undated = F.isnull("release_date")
     appeared = F.coalesce("release_date", day_of(F.col("song_added")))
     age = F.greatest(F.datediff(day_of(time_literal(cutoff)), appeared), F.lit(0))
-    features = [undated, *(F.when(known, F.exp(-age / days)).otherwise(0.0) for days in _FADE_DAYS for known in (undated, ~undated))]
+    features = [undated]
+    for days in _FADE_DAYS:
+        features += [F.when(applies, F.exp(-age / days)).otherwise(0.0) for applies in (undated, ~undated)]
     for size in (F.col("total_tracks"), F.col("duration_ms") / 60_000):
         features += [size.isNull(), F.log1p(F.greatest(size, F.lit(0)))]
     return features

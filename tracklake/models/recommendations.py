@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.merge import absent_from
 from tracklake.operators.skew import with_group_totals
+from tracklake.schema import LONG
 from tracklake.sources.scratch import materialize, materialize_measured
 
 _GROUPINGS = 16
@@ -19,33 +20,26 @@ _GROUPINGS = 16
 _EVERYONE = -1
 _WEIGHT_OF_EVERYONE = 0.3
 
+# A larger group is cut into shards, each of which gets its own copy of the group's chart.
+MEMBERS_PER_SHARD = 1000
+
 _GROUP = ["grouping", "anchor"]
 
 
 def recommended_songs(snapshots: DataFrame, limit: int = 10) -> DataFrame:
     """The `limit` best songs for each playlist that its earliest list lacks and that of another one has."""
     held, found = materialize_measured(_first_lists(snapshots), longest=F.max("length"))
-    groups = materialize(_taste_groups(held))
+    members = materialize(_taste_groups(held))
 
     # A playlist rules out at most its own songs, so no song further down a group's chart can be among its best.
-    depth = limit + (found["longest"] or 0)
-    charts = _best(
-        held.join(groups, "playlist_id")
-        .select(F.inline("groups"), "song_id", "holders")
-        .groupBy(*_GROUP, "song_id", "holders")
-        .agg(F.count("*").alias("listings")),
-        _GROUP,
-        "listings",
-        depth,
-    )
-    members = groups.select("playlist_id", F.inline("groups"))
-    weight = F.when(F.col("grouping") == _EVERYONE, _WEIGHT_OF_EVERYONE).otherwise(1.0)
-    shares = materialize(
-        charts.join(members.groupBy(_GROUP).agg(F.count("*").alias("members")), _GROUP)
-        .where(F.col("listings") < F.col("members"))
-        .select(*_GROUP, "song_id", "holders", (weight * F.col("listings") / (F.col("members") + 1)).alias("share"))
+    charts = _charts(held, members, depth=limit + (found["longest"] or 0))
+    shards = F.ceil(F.col("members") / MEMBERS_PER_SHARD)
+    scores = (
+        members.withColumn("shard", F.pmod(F.xxhash64("playlist_id"), shards))
+        .join(charts.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))), [*_GROUP, "shard"])
+        .groupBy("playlist_id", "song_id", "holders")
+        .agg(F.max("share").alias("score"))
     )
-    scores = members.join(shares, _GROUP).groupBy("playlist_id", "song_id", "holders").agg(F.max("share").alias("score"))
     candidates = absent_from(scores, held, ["playlist_id", "song_id"])
     return _best(candidates, ["playlist_id"], "score", limit).select("playlist_id", "place", "song_id", "score")
 
@@ -53,7 +47,7 @@ def recommended_songs(snapshots: DataFrame, limit: int = 10) -> DataFrame:
 def _first_lists(snapshots: DataFrame) -> DataFrame:
     """The songs of each playlist's earliest list that has any, with its `length` and their `holders`."""
     listed = (
-        snapshots.select("playlist_id", "fetched_at", F.array_distinct(F.array_compact("items.track.id")).alias("songs"))
+        snapshots.withColumn("songs", F.array_distinct(F.array_compact("items.track.id")))
         .where(F.array_size("songs") > 0)
         .groupBy("playlist_id")
         .agg(F.min_by("songs", "fetched_at").alias("songs"))
@@ -63,7 +57,10 @@ def _first_lists(snapshots: DataFrame) -> DataFrame:
 
 
 def _taste_groups(held: DataFrame) -> DataFrame:
-    """Each playlist's `groups`. A group is named by the song that wins a draw, in which rare songs are favoured."""
+    """Each playlist's groups and their numbers of `members`.
+
+    A group is named by the song that wins a draw among those that the playlist shares, rare ones being favoured.
+    """
 
     def group(grouping: int, anchor: Column) -> Column:
         return F.struct(F.lit(grouping).alias("grouping"), anchor.alias("anchor"))
@@ -73,9 +70,27 @@ def _taste_groups(held: DataFrame) -> DataFrame:
         waiting_time = F.when(F.col("holders") > 1, -F.log(uniform) * F.col("holders"))
         return group(grouping, F.min_by(F.xxhash64("song_id"), waiting_time))
 
-    groups = F.array(group(_EVERYONE, F.lit(0).cast("bigint")), *map(drawn, range(_GROUPINGS)))
-    by_playlist = held.groupBy("playlist_id").agg(groups.alias("groups"))
-    return by_playlist.withColumn("groups", F.filter("groups", lambda entry: entry["anchor"].isNotNull()))
+    groups = F.array(group(_EVERYONE, F.lit(0).cast(LONG)), *map(drawn, range(_GROUPINGS)))
+    memberships = (
+        held.groupBy("playlist_id")
+        .agg(groups.alias("groups"))
+        .select("playlist_id", F.inline("groups"))
+        .where(F.isnotnull("anchor"))
+    )
+    return with_group_totals(memberships, _GROUP, "playlist_id", members=(F.sum, F.lit(1)))
+
+
+def _charts(held: DataFrame, members: DataFrame, depth: int) -> DataFrame:
+    """The `depth` most listed songs of each group that some member lacks, with the `share` that lists them."""
+    listings = (
+        held.join(members, "playlist_id")
+        .groupBy(*_GROUP, "members", "song_id", "holders")
+        .agg(F.count("*").alias("listings"))
+        .where(F.col("listings") < F.col("members"))
+    )
+    weight = F.when(F.col("grouping") == _EVERYONE, _WEIGHT_OF_EVERYONE).otherwise(1.0)
+    share = weight * F.col("listings") / (F.col("members") + 1)
+    return _best(listings, _GROUP, "listings", depth).withColumn("share", share).drop("place")
 
 
 def _best(rows: DataFrame, key: list[str], merit: str, limit: int) -> DataFrame:

@@ -48,6 +48,11 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(stored.select(*key), list(key), "left_anti")
 
 
+def present_in(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `batch`. Spark broadcasts a small batch's keys, and `rows` are not shuffled."""
+    return rows.join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def row_changes(before: DataFrame, after: DataFrame, spec: TableSpec, with_deletes: bool = True) -> DataFrame:
     """One row for each key that differs between two states of a table.
 

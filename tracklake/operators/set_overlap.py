@@ -14,7 +14,7 @@ from tracklake.operators.skew import tiled_join, with_group_totals
 from tracklake.sources.scratch import materialize
 
 # A set with more elements than this is ordered by several tasks.
-_ELEMENTS_PER_TASK = 100_000
+ELEMENTS_PER_TASK = 100_000
 _ORDER_BLOCKS = 1024
 
 
@@ -75,7 +75,7 @@ def _similar_distinct_sets(members: DataFrame, threshold: float) -> DataFrame:
     size, rest = F.col("size"), F.col("rest")
     scatter = F.pmod(F.xxhash64("element"), F.lit(_ORDER_BLOCKS))
     ordered = _with_holders(members).withColumn("rarity", F.col("holders") * _ORDER_BLOCKS + scatter)
-    ordered = ordered.withColumn("block", F.when(size > _ELEMENTS_PER_TASK, F.col("rarity")).otherwise(0))
+    ordered = ordered.withColumn("block", F.when(size > ELEMENTS_PER_TASK, F.col("rarity")).otherwise(0))
     ranked = with_running(ordered, ["owner"], "block", ["rarity", "element"], earlier=row_count())
     ranked = materialize(
         ranked.select("owner", "element", "holders", size, (size - F.coalesce("earlier", F.lit(0))).alias("rest"))
@@ -108,7 +108,7 @@ def _between_copies(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Pairs of originals, extended to all pairs of their copies."""
 
     def copies(side: str) -> DataFrame:
-        return owners.select(F.col("original").alias(f"original_{side}"), F.col("owner").alias(f"owner_{side}"), "copies")
+        return owners.select("original", "owner", "copies").toDF(f"original_{side}", f"owner_{side}", "copies")
 
     from_copies = (
         pairs.withColumnsRenamed({"owner_a": "original_a", "owner_b": "original_b"})

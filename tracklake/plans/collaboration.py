@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.clock import since_epoch
-from tracklake.functions.columns import first_per_key
+from tracklake.functions.columns import differs, first_per_key
 from tracklake.operators import graph
 from tracklake.operators.survivors import keep_least
 from tracklake.schema import TEXT
@@ -49,6 +49,24 @@ def song_credits(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def playlist_reach(snapshots: DataFrame) -> DataFrame:
+    """In how many playlists' latest lists each track artist stands: how often, how often as a guest, and how high."""
+    listings = (
+        snapshots.select("playlist_id", "fetched_at", F.col("items.track.artists").alias("lineups"))
+        .where(F.array_size("lineups") >= 0)
+        .groupBy("playlist_id")
+        .agg(F.max_by(F.transform("lineups", lambda credits: credits["id"]), "fetched_at").alias("lineups"))
+        .select("playlist_id", F.posexplode("lineups").alias("index", "lineup"))
+        .withColumn("artist_id", F.explode(F.array_distinct(F.array_compact("lineup"))))
+    )
+    return listings.groupBy("artist_id").agg(
+        F.count_distinct("playlist_id").alias("playlists"),
+        F.count("*").alias("listings"),
+        F.count_if(differs("artist_id", F.get("lineup", 0))).alias("guest_listings"),
+        (F.min("index") + 1).alias("best_position"),
+    )
+
+
 def artist_links(snapshots: DataFrame) -> DataFrame:
     """The graph in which artists are linked if one track credits both, written to scratch space.
 

@@ -13,7 +13,7 @@ from tracklake.sources.warehouse import Warehouse
 
 def load_refresh_and_report(csv: FileStore, warehouse: Warehouse) -> DataFrame:
     """Load new CSV files, refresh the star, and report songs and popularity by artist name."""
-    load_new_files(csv.arrivals(), warehouse)
+    load_new_files(csv, warehouse)
     refresh_star(warehouse)
     return artist_report(artist_totals(warehouse.read(FACT_SONGS)), warehouse.read(DIM_ARTISTS))
 
@@ -21,5 +21,5 @@ def load_refresh_and_report(csv: FileStore, warehouse: Warehouse) -> DataFrame:
 def run_whole_flow(raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False) -> None:
     """Take the pending snapshots through CSV files and staging into the star, each as a run of its own."""
     transform_each_pending(raw, csv, warehouse, strict)
-    load_new_files(csv.arrivals(), warehouse)
+    load_new_files(csv, warehouse)
     refresh_star(warehouse, by_document=True)

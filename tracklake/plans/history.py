@@ -1,4 +1,4 @@
-"""What staging knows about songs over time, and the star forgets.
+"""What staging knows about the catalog over time, and the star forgets.
 
 Stamps are whole seconds. Once reduced to one row for each stamp, even the hottest song has at most
 86,400 rows in a day, and all windows here run over one day of a song or over its days.
@@ -11,7 +11,7 @@ from tracklake.functions.clock import day_of, week_of
 from tracklake.functions.columns import all_present, any_of, differs
 from tracklake.operators.ordered import Running, previous_row, row_count, with_running
 from tracklake.operators.survivors import keep_greatest
-from tracklake.schema import DIM_SONGS, INT
+from tracklake.schema import INT, TableSpec
 
 
 def rated(staged_songs: DataFrame) -> DataFrame:
@@ -19,19 +19,19 @@ def rated(staged_songs: DataFrame) -> DataFrame:
     return staged_songs.where(all_present(["song_id", "popularity"]))
 
 
-def song_versions(staged_songs: DataFrame) -> DataFrame:
-    """A slowly changing dimension of type 2: each version of a song with its period of validity."""
-    attributes, song, in_order = DIM_SONGS.attributes, ["song_id"], ["src_ts"]
-    staged = staged_songs.where(F.isnotnull("song_id")).select(*DIM_SONGS.columns, "src_ts")
-    observed = keep_greatest(staged, ["song_id", "src_ts"], attributes).withColumn("day", day_of(F.col("src_ts")))
+def versions(staged: DataFrame, dimension: TableSpec) -> DataFrame:
+    """A slowly changing dimension of type 2: each version of each id, with its period of validity."""
+    key, attributes, in_order = dimension.key, dimension.attributes, ["src_ts"]
+    keyed = staged.where(all_present(key)).select(*dimension.columns, "src_ts")
+    observed = keep_greatest(keyed, [*key, "src_ts"], attributes).withColumn("day", day_of(F.col("src_ts")))
     changes = (
-        with_running(observed, song, "day", in_order, before=previous_row("src_ts", *attributes))
+        with_running(observed, key, "day", in_order, before=previous_row("src_ts", *attributes))
         .where(F.isnull("before") | any_of(differs(name, f"before.{name}") for name in attributes))
         .drop("before")
     )
     next_start = Running(F.min, F.col("src_ts"), after=True)
-    return with_running(changes, song, "day", in_order, earlier=row_count(), valid_to=next_start).select(
-        "song_id",
+    return with_running(changes, key, "day", in_order, earlier=row_count(), valid_to=next_start).select(
+        *key,
         (F.coalesce("earlier", F.lit(0)) + 1).cast(INT).alias("version_number"),
         *attributes,
         F.col("src_ts").alias("valid_from"),
@@ -60,7 +60,8 @@ def daily_popularity(staged_songs: DataFrame) -> DataFrame:
 def weekly_movers(staged_songs: DataFrame, limit: int = 10) -> DataFrame:
     """The songs whose closing popularity rose or fell most from one calendar week to the next."""
     week, change = F.col("week_start"), F.col("popularity_change")
-    readings = rated(staged_songs).select("song_id", week_of(F.col("src_ts")).alias("week_start"), "src_ts", "popularity")
+    monday = week_of(F.col("src_ts")).alias("week_start")
+    readings = rated(staged_songs).select("song_id", monday, "src_ts", "popularity")
     closings = keep_greatest(readings, ["song_id", "week_start"], ["src_ts", "popularity"])
     week_before = Window.partitionBy("song_id").orderBy(F.unix_date(week)).rangeBetween(-7, -7)
     by_strength = Window.partitionBy(week, "direction").orderBy(F.abs(change).desc(), "song_id")

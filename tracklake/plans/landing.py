@@ -11,6 +11,7 @@ from tracklake.operators.merge import absent_from
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import TEXT, TIME, TableSpec, record
 from tracklake.sources.file_store import FileStore
+from tracklake.sources.scratch import materialize
 from tracklake.sources.table import new_tag
 from tracklake.sources.warehouse import Warehouse
 
@@ -25,18 +26,19 @@ def land_snapshots(snapshots: DataFrame, raw: FileStore, warehouse: Warehouse) -
     Calls without items failed. They are logged, entered in `failed_calls`, and stop nothing.
     """
     tag = new_tag()
-    documents = snapshots.where(F.isnotnull("items")).select(
-        snapshot_path(F.col("playlist_id"), F.col("fetched_at")).alias("file_path"),
-        F.col("fetched_at").alias("arrived_at"),
-        snapshot_document().alias("content"),
+    answers = (
+        snapshots.where(F.isnotnull("items"))
+        .withColumn("file_path", snapshot_path(F.col("playlist_id"), F.col("fetched_at")))
+        .withColumnRenamed("fetched_at", "arrived_at")
     )
-    latest = keep_greatest(documents, ["file_path"], ["arrived_at"])
-    raw.put(absent_from(latest, raw.arrivals(), ["file_path", "arrived_at"]), tag)
+    latest = keep_greatest(answers, ["file_path"], ["arrived_at"])
+    unstored = absent_from(latest, raw.arrivals(), ["file_path", "arrived_at"])
+    raw.put(unstored.withColumn("content", snapshot_document()), tag)
 
     failures = warehouse.table(FAILED_CALLS)
     failed = snapshots.where(F.isnull("items")).select(FAILED_CALLS.columns).distinct()
     failures.append(absent_from(failed, failures.read(), FAILED_CALLS.columns), tag)
-    if failed_calls := failures.read_write(tag).count():
+    if failed_calls := failures.written_by(tag).count():
         logger.warning("%d calls failed and stored nothing; see the table %s", failed_calls, FAILED_CALLS.name)
 
 
@@ -57,7 +59,7 @@ def archive_pending_folder(raw: FileStore) -> DataFrame:
     The folder is listed once, so files that arrive during the move stay. After a stop, the originals
     are still there and the next call moves them.
     """
-    pending = raw.files().where(F.col("file_path").startswith(PENDING_FOLDER))
+    pending = materialize(raw.listing().where(F.col("file_path").startswith(PENDING_FOLDER)))
     new_path = archive_path(F.col("file_path"))
-    raw.move(pending, new_path, new_tag())
+    raw.move(pending, raw.fetch(pending).withColumn("file_path", new_path), new_tag())
     return pending.select(new_path.alias("file_path"), F.col("file_path").alias("moved_from"))

@@ -12,69 +12,72 @@ from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
 from tracklake.operators.csv_checks import bad_records, check_files, first_arrivals, staging_rows, under_prefixes
-from tracklake.operators.merge import absent_from
+from tracklake.operators.merge import absent_from, present_in
 from tracklake.schema import ENTITIES, LONG, TEXT, TIME, Entity, TableSpec, record
-from tracklake.sources.scratch import cached
-from tracklake.sources.table import new_tag
+from tracklake.sources.file_store import FILE_VERSION, FileStore
+from tracklake.sources.scratch import cached, materialize
+from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
 
-_VERDICT = record(file_path=TEXT, entity=TEXT, first_arrived_at=TIME, status=TEXT, rows_loaded=LONG)
-_FAULT = record(record_number=LONG, reason=TEXT, column_name=TEXT)
+VERDICT = record(file_path=TEXT, entity=TEXT, first_arrived_at=TIME, status=TEXT, rows_loaded=LONG)
+FAULT = record(record_number=LONG, reason=TEXT, column_name=TEXT)
 
 # A rejected file's history row also names its first bad record.
-LOAD_HISTORY = TableSpec("load_history", record(_VERDICT, _FAULT))
-BAD_RECORDS = TableSpec(
-    "bad_records", record(record(file_path=TEXT, entity=TEXT), _FAULT, record(record_text=TEXT))
-)
+LOAD_HISTORY = TableSpec("load_history", record(VERDICT, FAULT))
+BAD_RECORDS = TableSpec("bad_records", record(record(file_path=TEXT, entity=TEXT), FAULT, record_text=TEXT))
 
 
-def load_new_files(arrivals: DataFrame, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
+def load_new_files(csv: FileStore, warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> None:
     """Finish any load that was stopped, then load the files under the entities' prefixes that are new."""
-    for entity in entities:
-        _append_owed_rows(arrivals, warehouse, LOAD_HISTORY, entity, "loaded")
-    tag = "-".join([new_tag(), *(entity.name for entity in entities)])
-    load_batch(under_prefixes(arrivals, entities), warehouse, tag, entities)
+    history, runs = warehouse.table(LOAD_HISTORY), warehouse.run_log("load")
+    for run in runs.due():
+        if history.has(run.tag):
+            load_batch(csv.arrivals(), warehouse, run.tag)
+        else:
+            load_batch(_unjudged(csv, history, entities), warehouse, run.tag, entities)
+        runs.finish(run)
 
 
 def load_batch(arrivals: DataFrame, warehouse: Warehouse, tag: str, entities: Sequence[Entity] = ENTITIES) -> None:
     """Judge the paths that the history does not know and load the sound files. Safe to repeat with one tag."""
     history = warehouse.table(LOAD_HISTORY)
-    if history.has(tag):
-        files = first_arrivals(arrivals).join(history.read_write(tag), "file_path", "left_semi")
-    else:
-        files = absent_from(first_arrivals(arrivals), history.read(), ["file_path"])
-
+    files = _covered_files(arrivals, history, tag, settled=history.read())
     with cached(check_files(files, entities)) as checked:
         history.append(_verdicts(checked), tag)
         at_once(warehouse.spark, *(partial(_stage, checked, warehouse, entity, "loaded", tag) for entity in entities))
 
 
-def recover_rejected(arrivals: DataFrame, warehouse: Warehouse, entity: Entity) -> None:
+def recover_rejected(csv: FileStore, warehouse: Warehouse, entity: Entity) -> None:
     """Append the sound records of an entity's rejected files to staging, once; keep the bad ones in `bad_records`."""
-    _append_owed_rows(arrivals, warehouse, BAD_RECORDS, entity, "rejected")
-    set_apart, tag = warehouse.table(BAD_RECORDS), f"{new_tag()}-{entity.name}"
-    loaded = warehouse.read(LOAD_HISTORY).where(F.col("status") == "loaded")
-    settled = set_apart.read().select("file_path").distinct().union(loaded.select("file_path"))
-    files = absent_from(first_arrivals(under_prefixes(arrivals, [entity])), settled, ["file_path"])
-    with cached(check_files(files, [entity])) as checked:
-        set_apart.append(bad_records(checked).withColumn("entity", F.lit(entity.name)), tag)
-        _stage(checked, warehouse, entity, "rejected", tag)
+    set_apart, runs = warehouse.table(BAD_RECORDS), warehouse.run_log(f"recover-{entity.name}")
+    loaded = warehouse.read(LOAD_HISTORY).where(F.col("status") == "loaded").select("file_path")
+    for run in runs.due():
+        settled = loaded.union(set_apart.read().select("file_path").distinct())
+        files = _covered_files(under_prefixes(csv.arrivals(), [entity]), set_apart, run.tag, settled)
+        with cached(check_files(files, [entity])) as checked:
+            set_apart.append(bad_records(checked).withColumn("entity", F.lit(entity.name)), run.tag)
+            _stage(checked, warehouse, entity, "rejected", run.tag)
+        runs.finish(run)
 
 
-def _stage(checked: DataFrame, warehouse: Warehouse, entity: Entity, status: str, tag: str) -> None:
-    warehouse.table(entity.staging).append(staging_rows(checked, entity, status), tag)
+def _unjudged(csv: FileStore, history: Table, entities: Sequence[Entity]) -> DataFrame:
+    """The entities' arrivals without a verdict. They are found by name, so that old content is not read."""
+    arrivals = under_prefixes(csv.arrivals(), entities)
+    if not history.write_count():
+        return arrivals
+    names = arrivals.select(FILE_VERSION.names).distinct()
+    return csv.fetch(materialize(absent_from(names, history.read(), ["file_path"])))
 
 
-def _append_owed_rows(arrivals: DataFrame, warehouse: Warehouse, log: TableSpec, entity: Entity, status: str) -> None:
-    """Append the rows of the files that a stopped batch job entered in `log` and did not stage.
+def _covered_files(arrivals: DataFrame, log: Table, tag: str, settled: DataFrame) -> DataFrame:
+    """The files of a batch: those that it entered in `log` before it was stopped, or else all unsettled ones."""
+    if log.has(tag):
+        return first_arrivals(present_in(arrivals, log.written_by(tag), ["file_path"]))
+    return absent_from(first_arrivals(arrivals), settled, ["file_path"])
 
-    The tag of a batch job ends with the names of the entities that it covers.
-    """
-    entries, staged = warehouse.table(log), set(warehouse.table(entity.staging).tags())
-    for tag in entries.tags():
-        if entity.name in tag.split("-") and tag not in staged:
-            owed = under_prefixes(arrivals, [entity]).join(entries.read_write(tag), "file_path", "left_semi")
-            _stage(check_files(first_arrivals(owed), [entity]), warehouse, entity, status, tag)
+
+def _stage(checked: DataFrame, warehouse: Warehouse, entity: Entity, status: str, tag: str) -> None:
+    warehouse.table(entity.staging).append(staging_rows(checked, entity, status), tag)
 
 
 def _verdicts(checked: DataFrame) -> DataFrame:
@@ -84,5 +87,5 @@ def _verdicts(checked: DataFrame) -> DataFrame:
         F.col("arrived_at").alias("first_arrived_at"),
         "status",
         F.when(F.col("status") == "loaded", F.array_size("sound")).otherwise(0).alias("rows_loaded"),
-        *(F.get("bad", 0)[name].alias(name) for name in _FAULT.fieldNames()),
+        *(F.get("bad", 0)[name].alias(name) for name in FAULT.names),
     )

@@ -1,14 +1,18 @@
 """Health of the stages: what the extract loses, how the raw format drifts, and how files reach staging."""
 
+import json
+from collections import Counter
 from collections.abc import Iterator
+from typing import NoReturn
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.clock import day_of, hour_number, hour_start, seconds_between
 from tracklake.functions.columns import all_of
 from tracklake.operators.ordered import Running, row_count, with_running
-from tracklake.schema import ALBUM, ARTIST, LONG, SONG, TEXT, TIME, record
+from tracklake.schema import ALBUM, ARTIST, LONG, SONG, TEXT, TIME, Entity, record
 from tracklake.sources.scratch import materialize
 
 _FIELD_COUNTS = record(field_path=TEXT, json_type=TEXT, occurrences=LONG, documents=LONG, first_arrived_at=TIME)
@@ -51,11 +55,12 @@ def extract_gaps(snapshots: DataFrame) -> DataFrame:
 
 def run_completeness(checked: DataFrame) -> DataFrame:
     """For each stamp among checked files, the state of the run's three files."""
-    states = {
+
+    def state_of(entity: Entity) -> Column:
         # Where a run has several files of one entity, 'rejected' outranks 'loaded'.
-        f"{entity.name}_state": F.coalesce(F.max(F.when(F.col("entity") == entity.name, F.col("status"))), F.lit("missing"))
-        for entity in (SONG, ALBUM, ARTIST)
-    }
+        return F.coalesce(F.max(F.when(F.col("entity") == entity.name, F.col("status"))), F.lit("missing"))
+
+    states = {f"{entity.name}_state": state_of(entity) for entity in (SONG, ALBUM, ARTIST)}
     return (
         checked.where(F.isnotnull("entity"))
         .groupBy(F.col("src_ts").alias("run_ts"))
@@ -106,30 +111,25 @@ def field_inventory(files: DataFrame) -> DataFrame:
     each batch by path before anything is shuffled.
     """
 
-    def count_fields(batches: Iterator) -> Iterator:
-        import json
-        from collections import Counter
-
-        import pyarrow as pa
-
-        type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-        def refuse(word: str):
-            raise ValueError(f"{word} is not JSON")
-
-        def fields_of(content: str) -> Counter:
-            try:
-                root = json.loads(content, parse_int=float, parse_constant=refuse)
-            except (ValueError, RecursionError):
-                return Counter()
-            found = list(root.items()) if isinstance(root, dict) else []
-            for path, value in found:
-                if isinstance(value, dict):
-                    found.extend((f"{path}.{name}", member) for name, member in value.items())
-                elif isinstance(value, list):
-                    found.extend((f"{path}[]", entry) for entry in value)
-            return Counter((path, type_names.get(type(value), "null")) for path, value in found)
-
+    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
+
+    def refuse(word: str) -> NoReturn:
+        raise ValueError(f"{word} is not JSON")
+
+    def fields_of(content: str) -> Counter:
+        try:
+            root = json.loads(content, parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return Counter()
+        found = list(root.items()) if isinstance(root, dict) else []
+        for path, value in found:
+            if isinstance(value, dict):
+                found.extend((f"{path}.{name}", member) for name, member in value.items())
+            elif isinstance(value, list):
+                found.extend((f"{path}[]", entry) for entry in value)
+        return Counter((path, type_names.get(type(value), "null")) for path, value in found)
+
+    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals = {}
             for content, arrived_at in zip(batch["content"].to_pylist(), batch["arrived_at"].to_pylist()):
@@ -138,7 +138,7 @@ def field_inventory(files: DataFrame) -> DataFrame:
                     totals[field] = (occurrences + count, documents + 1, min(first, arrived_at))
             if totals:
                 rows = [(path.encode(errors="replace").decode(), kind, *sums) for (path, kind), sums in totals.items()]
-                yield pa.record_batch([list(column) for column in zip(*rows)], names=_FIELD_COUNTS.fieldNames())
+                yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], names=_FIELD_COUNTS.names)
 
     return (
         files.select("content", "arrived_at")

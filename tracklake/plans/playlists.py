@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.clock import hour_number
+from tracklake.functions.clock import day_of, hour_number
 from tracklake.functions.columns import differs
 from tracklake.functions.items import album_artist_id, item_fault
 from tracklake.functions.values import date_precision, parse_date, parse_time
@@ -49,11 +49,9 @@ def position_changes(snapshots: DataFrame) -> DataFrame:
     Only lists of ids are shuffled, and two lists are compared within one row.
     """
     old, new = F.col("old_position"), F.col("new_position")
-    lists = with_running(
-        _song_lists(snapshots), ["playlist_id"], "block", ["fetched_at"], before=previous_row("fetched_at", "songs")
-    )
     return (
-        lists.where(F.col("songs") != F.col("before.songs"))
+        _successive_lists(snapshots)
+        .where(F.col("songs") != F.col("before.songs"))
         .withColumn("song_id", F.explode(F.array_compact(F.array_union("songs", "before.songs"))))
         .select(
             *_SNAPSHOT_KEY,
@@ -67,6 +65,24 @@ def position_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def daily_turnover(snapshots: DataFrame) -> DataFrame:
+    """For each playlist and day: its fetches after the first, those that found the same list, and the songs swapped."""
+
+    def count_of(songs: str, without: str) -> Column:
+        return F.sum(F.array_size(F.array_except(F.array_compact(songs), without)))
+
+    return (
+        _successive_lists(snapshots)
+        .groupBy("playlist_id", day_of(F.col("fetched_at")).alias("fetch_day"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(F.col("songs") == F.col("before.songs")).alias("idle_fetches"),
+            count_of("songs", without="before.songs").alias("songs_added"),
+            count_of("before.songs", without="songs").alias("songs_removed"),
+        )
+    )
+
+
 def stays(snapshots: DataFrame) -> DataFrame:
     """Each unbroken run of snapshots in which a playlist lists a song.
 
@@ -141,5 +157,12 @@ def _song_lists(snapshots: DataFrame) -> DataFrame:
     return _answered(snapshots).dropDuplicates(_SNAPSHOT_KEY).withColumn("block", block)
 
 
+def _successive_lists(snapshots: DataFrame) -> DataFrame:
+    """Each list but a playlist's first, with the one `before` it."""
+    before = previous_row("fetched_at", "songs")
+    lists = with_running(_song_lists(snapshots), ["playlist_id"], "block", ["fetched_at"], before=before)
+    return lists.where(F.isnotnull("before"))
+
+
 def _position(songs: str) -> Column:
     return F.nullif(F.array_position(songs, F.col("song_id")), F.lit(0)).cast(INT)

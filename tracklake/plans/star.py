@@ -54,8 +54,10 @@ def rebuild_star(source: Warehouse, target: Warehouse, moment: datetime) -> None
     def loaded_by_then(staging: TableSpec) -> DataFrame:
         return source.read(staging).where(F.col("loaded_at") < time_literal(moment))
 
-    tables = [(entity.dimension, latest_versions(loaded_by_then(entity.staging), entity.dimension)) for entity in ENTITIES]
-    tables.append((FACT_SONGS, first_versions(loaded_by_then(STAGING_SONGS), FACT_SONGS, ["src_ts"])))
+    tables = [
+        *((entity.dimension, latest_versions(loaded_by_then(entity.staging), entity.dimension)) for entity in ENTITIES),
+        (FACT_SONGS, first_versions(loaded_by_then(STAGING_SONGS), FACT_SONGS, ["src_ts"])),
+    ]
     at_once(target.spark, *(partial(target.table(spec).replace, rows) for spec, rows in tables))
 
 

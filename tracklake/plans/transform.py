@@ -1,11 +1,10 @@
 """Turning pending JSON snapshots into song, album and artist CSV files.
 
-A run first records which files it covers, and every later write carries the run's stamp as its
-tag. A run that was stopped is therefore finished by the next call, on the same files, without
-writing anything twice.
+A run first records which files it covers. One that was stopped is therefore finished by the next
+call on the same files, whatever arrived in between, and without writing anything twice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,7 @@ from tracklake.operators.flatten import REJECT, flatten_documents, records_of_ba
 from tracklake.schema import ENTITIES, TEXT, TableSpec, record
 from tracklake.sources.csv_folder import write_csv
 from tracklake.sources.file_store import FILE_VERSION, FileStore
+from tracklake.sources.runs import Run
 from tracklake.sources.scratch import cached
 from tracklake.sources.table import new_tag
 from tracklake.sources.warehouse import Warehouse
@@ -31,65 +31,44 @@ class RejectedInputError(ValueError):
     """Raised in strict mode when a batch holds an unreadable document or a broken item."""
 
 
-def quarantine_rejects(
-    documents: DataFrame, warehouse: Warehouse, tag: str | None = None, strict: bool = False
-) -> DataFrame:
-    """Append the rejects of flattened documents to the quarantine table and return them.
-
-    In strict mode any reject then fails the batch, before it has other effects.
-    """
-    quarantine, tag = warehouse.table(QUARANTINE), tag or new_tag()
-    quarantine.append(rejects_of(documents), tag)
-    rejects = quarantine.read_write(tag)
-    if strict and (example := rejects.first()):
-        raise RejectedInputError(f"{example.file_path}: {example.reason}; see the table {QUARANTINE.name} for all")
-    return rejects
-
-
 def transform_pending(raw: FileStore, target: str, warehouse: Warehouse, strict: bool = False) -> list[str]:
     """Transform all pending snapshots as one run into CSV files under `target`, then archive them.
 
-    Returns the stamps of the runs that it completed: none if nothing was pending.
+    Returns the stamps under which it wrote files: none if nothing was pending.
     """
-    stamps = []
-    for stamp, files in pending_runs(raw, warehouse):
-        with cached(flatten_documents(files)) as documents:
-            quarantine_rejects(documents, warehouse, stamp, strict)
-            _write_batch(documents, target, stamp)
-            put_away(documents, raw, stamp)
-        stamps.append(stamp)
-    return stamps
+
+    def write(documents: DataFrame, run: Run) -> None:
+        sets = [(records_of_batch(documents, entity), entity) for entity in ENTITIES]
+        at_once(warehouse.spark, *(partial(write_csv, records, entity, target, run.stamp) for records, entity in sets))
+
+    return _transform(raw, warehouse, write, strict)
 
 
-def transform_each_pending(raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False) -> None:
-    """Transform every pending snapshot into three CSV files of its own, then archive it.
+def transform_each_pending(raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False) -> list[str]:
+    """`transform_pending` with three CSV files for each snapshot.
 
     The loader rejects files whole, so this way a bad record costs one snapshot's set, not a batch's.
     """
-    for stamp, files in pending_runs(raw, warehouse):
-        with cached(flatten_documents(files)) as documents:
-            quarantine_rejects(documents, warehouse, stamp, strict)
-            csv.put(csv_files_of(documents, F.lit(stamp)), stamp)
-            put_away(documents, raw, stamp)
 
+    def write(documents: DataFrame, run: Run) -> None:
+        csv.put(csv_files_of(documents, F.lit(run.stamp)), run.tag)
 
-def pending_runs(raw: FileStore, warehouse: Warehouse) -> Iterator[tuple[str, DataFrame]]:
-    """The stamp and files of each run left unfinished, then those of a new run if files are pending.
+    return _transform(raw, warehouse, write, strict)
 
-    A run is finished when its files are put away, which the caller does before asking for the next.
-    """
-    runs = warehouse.table(TRANSFORM_RUNS)
-    started, finished = runs.tags(), set(raw.tags())
-    for stamp in started:
-        if stamp not in finished:
-            yield stamp, raw.fetch(runs.read_write(stamp))
 
-    with cached(raw.listing().where(paths.is_pending(F.col("file_path")))) as pending:
-        if pending.isEmpty():
-            return
-        stamp = paths.current_stamp(after=max(started, default=None))
-        runs.append(pending, stamp)
-    yield stamp, raw.fetch(runs.read_write(stamp))
+def quarantine_rejects(
+    documents: DataFrame, warehouse: Warehouse, tag: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Append the rejects of flattened documents to the quarantine table and return them.
+
+    In strict mode any reject then fails the batch, before it has other effects.
+    """
+    quarantine, tag = warehouse.table(QUARANTINE), tag or new_tag()
+    quarantine.append(rejects_of(documents), tag)
+    rejects = quarantine.written_by(tag)
+    if strict and (example := rejects.first()):
+        raise RejectedInputError(f"{example.file_path}: {example.reason}; see the table {QUARANTINE.name} for all")
+    return rejects
 
 
 def csv_files_of(documents: DataFrame, stamp: Column) -> DataFrame:
@@ -108,9 +87,27 @@ def csv_files_of(documents: DataFrame, stamp: Column) -> DataFrame:
 def put_away(documents: DataFrame, raw: FileStore, tag: str) -> None:
     """Move exactly these documents out of the pending folder: to the archive, or to quarantine if unreadable."""
     path = F.col("file_path")
-    raw.move(documents, F.when(F.col("readable"), paths.archive_path(path)).otherwise(paths.quarantine_path(path)), tag)
-
-
-def _write_batch(documents: DataFrame, target: str, stamp: str) -> None:
-    writes = (partial(write_csv, records_of_batch(documents, entity), entity, target, stamp) for entity in ENTITIES)
-    at_once(documents.sparkSession, *writes)
+    new_path = F.when(F.col("readable"), paths.archive_path(path)).otherwise(paths.quarantine_path(path))
+    raw.move(documents, documents.withColumn("file_path", new_path), tag)
+
+
+def _transform(
+    raw: FileStore, warehouse: Warehouse, write: Callable[[DataFrame, Run], None], strict: bool
+) -> list[str]:
+    manifests, runs, stamps = warehouse.table(TRANSFORM_RUNS), warehouse.run_log("transform"), []
+    for run in runs.due():
+        manifests.append(raw.listing().where(paths.is_pending(F.col("file_path"))), run.tag)
+        manifest = manifests.written_by(run.tag)
+        try:
+            if not manifest.isEmpty():
+                with cached(flatten_documents(raw.fetch(manifest))) as documents:
+                    quarantine_rejects(documents, warehouse, run.tag, strict)
+                    write(documents, run)
+                    put_away(documents, raw, run.tag)
+                stamps.append(run.stamp)
+        except RejectedInputError:
+            # A refused run is not resumed: its files stay pending, and the next run sees them as mended.
+            runs.finish(run)
+            raise
+        runs.finish(run)
+    return stamps

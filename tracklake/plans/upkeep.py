@@ -61,7 +61,7 @@ def backfill_artists(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
 
 def compacted_songs(staged_songs: DataFrame) -> DataFrame:
     """Each distinct song row once, with when and how often it was staged."""
-    return staged_songs.groupBy(SONG_FIELDS.fieldNames()).agg(
+    return staged_songs.groupBy(SONG_FIELDS.names).agg(
         F.min("src_ts").alias("first_src_ts"),
         F.max("src_ts").alias("last_src_ts"),
         F.count_distinct("src_file").alias("file_count"),

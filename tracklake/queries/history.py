@@ -1,24 +1,30 @@
-"""Queries on how songs changed across the staged runs."""
+"""Queries on how songs and artists changed across the staged runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.plans import song_history
-from tracklake.schema import STAGING_SONGS
+from tracklake.plans import history
+from tracklake.schema import DIM_ARTISTS, DIM_SONGS, STAGING_ARTISTS, STAGING_SONGS
 from tracklake.sources.warehouse import Warehouse, read_tables
 
 
 def song_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each version of each song with its period of validity."""
     source = Warehouse(spark, data_dir)
-    return source.branch().publish("song_versions", song_history.song_versions(source.read(STAGING_SONGS)))
+    return source.branch().publish("song_versions", history.versions(source.read(STAGING_SONGS), DIM_SONGS))
+
+
+def artist_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each name and link of each artist with its period, which explains shifts in the reports by name."""
+    source = Warehouse(spark, data_dir)
+    return source.branch().publish("artist_versions", history.versions(source.read(STAGING_ARTISTS), DIM_ARTISTS))
 
 
 def daily_song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each song's daily popularity with a seven-day average."""
     source = Warehouse(spark, data_dir)
-    return source.branch().publish("daily_popularity", song_history.daily_popularity(source.read(STAGING_SONGS)))
+    return source.branch().publish("daily_popularity", history.daily_popularity(source.read(STAGING_SONGS)))
 
 
 def weekly_popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten strongest risers and fallers in popularity."""
-    return song_history.weekly_movers(*read_tables(spark, data_dir, STAGING_SONGS))
+    return history.weekly_movers(*read_tables(spark, data_dir, STAGING_SONGS))

@@ -35,14 +35,14 @@ def auto_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     work = source.branch()
     await_all(ingest.start_load(source.csv_store(), work))
-    return work.read(load.LOAD_HISTORY).select("file_path", "entity", "first_arrived_at", "status", "rows_loaded")
+    return work.read(load.LOAD_HISTORY).select(load.VERDICT.names)
 
 
 def recover_rejected_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sound records of the song files that the loader rejects, and return them."""
     source = Warehouse(spark, data_dir)
     work = source.branch()
-    load.recover_rejected(source.csv_store().arrivals(), work, SONG)
+    load.recover_rejected(source.csv_store(), work, SONG)
     return work.read(STAGING_SONGS).drop("loaded_at")
 
 
@@ -66,14 +66,16 @@ def export_songs_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how late files reach staging, and how many are loaded out of order or twice."""
     tables = Warehouse(spark, data_dir)
-    lineage = (tables.read(spec).select(F.lit(spec.name).alias("table_name"), *LINEAGE.names) for spec in STAGING_TABLES)
-    return monitoring.load_delays(union_all(lineage))
+    lineage = union_all(
+        tables.read(spec).select(F.lit(spec.name).alias("table_name"), *LINEAGE.names) for spec in STAGING_TABLES
+    )
+    return monitoring.load_delays(lineage)
 
 
 def _load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     source = Warehouse(spark, data_dir)
     work = source.branch()
-    load.load_new_files(source.csv_store().arrivals(), work, [entity])
+    load.load_new_files(source.csv_store(), work, [entity])
     return work.read(entity.staging)
 
 

@@ -18,6 +18,11 @@ def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return playlists.position_changes(_snapshots(spark, data_dir))
 
 
+def playlist_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each playlist changed on each day, and how many fetches found nothing new and could be saved."""
+    return playlists.daily_turnover(_snapshots(spark, data_dir))
+
+
 def playlist_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stay of a song in a playlist, with its length and best position."""
     return playlists.stays(_snapshots(spark, data_dir))
@@ -39,6 +44,11 @@ def song_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.branch().publish("song_credits", collaboration.song_credits(source.read(PLAYLIST_SNAPSHOTS)))
 
 
+def artist_playlist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How present each artist is in the playlists as they stand now, guest appearances included."""
+    return collaboration.playlist_reach(_snapshots(spark, data_dir))
+
+
 def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the artists whom any chain of shared tracks connects."""
     return collaboration.collaboration_groups(collaboration.artist_links(_snapshots(spark, data_dir)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.combine import union_all
-from tracklake.plans import audits, upkeep
+from tracklake.plans import audits, backlog, upkeep
 from tracklake.schema import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -58,6 +58,12 @@ def audit_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pipeline_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what waits to be landed, transformed, loaded and merged, and since when."""
+    tables = Warehouse(spark, data_dir)
+    return backlog.waiting_by_stage(tables.read(PLAYLIST_SNAPSHOTS), tables.raw_store(), tables.csv_store(), tables)
+
+
 def dimension_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which ids the next refresh inserts into each dimension, and which columns it updates."""
     tables = Warehouse(spark, data_dir)

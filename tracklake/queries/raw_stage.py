@@ -7,7 +7,7 @@ from tracklake.functions.paths import is_pending
 from tracklake.operators.combine import union_all
 from tracklake.operators.flatten import flatten_documents
 from tracklake.plans import landing, monitoring, transform
-from tracklake.schema import ENTITIES, PLAYLIST_SNAPSHOTS, RAW_FILES, Entity
+from tracklake.schema import ENTITIES, LONG, PLAYLIST_SNAPSHOTS, RAW_FILES, Entity
 from tracklake.sources.csv_folder import read_csv
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming import ingest
@@ -27,7 +27,7 @@ def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = Warehouse(spark, data_dir).branch(RAW_FILES).raw_store()
     moves = landing.archive_pending_folder(raw)
     files = raw.files().select(
-        "file_path", F.octet_length("content").cast("bigint").alias("size_bytes"), F.sha2("content", 256).alias("sha256")
+        "file_path", F.octet_length("content").cast(LONG).alias("size_bytes"), F.sha2("content", 256).alias("sha256")
     )
     return files.join(moves, "file_path", "left").select("file_path", "moved_from", "size_bytes", "sha256")
 

@@ -13,7 +13,8 @@ WITH texts AS (
     FROM (SELECT 'dim_albums' AS table_name, album_id AS record_id, album_id, name, url FROM dim_albums)
     UNPIVOT (text FOR column_name IN (album_id, name, url))
     UNION ALL
-    FROM (SELECT 'dim_artists' AS table_name, artist_id AS record_id, artist_id, artist_name, external_url FROM dim_artists)
+    FROM (SELECT 'dim_artists' AS table_name, artist_id AS record_id, artist_id, artist_name, external_url
+        FROM dim_artists)
     UNPIVOT (text FOR column_name IN (artist_id, artist_name, external_url))
     UNION ALL
     FROM (SELECT 'dim_songs' AS table_name, song_id AS record_id, song_id, song_name, url FROM dim_songs)

@@ -1,0 +1,56 @@
+WITH unlanded AS (
+    SELECT 'playlist_data_' || strftime(fetched_at, '%Y-%m-%d_%H-%M-%S') || '_' || playlist_id || '.json' AS name,
+        min(fetched_at) AS since
+    FROM playlist_snapshots
+    WHERE items IS NOT NULL
+        AND 'raw_data/to_processed/' || name NOT IN (SELECT file_path FROM raw_files)
+        AND 'raw_data/processed/' || name NOT IN (SELECT file_path FROM raw_files)
+    GROUP BY ALL
+),
+unloaded AS (
+    SELECT file_path, min(arrived_at) AS since
+    FROM csv_files
+    WHERE regexp_matches(
+            file_path, '^transformed_data/(album_data/album|artist_data/artist|songs_data/song)_transformed_'
+        )
+        AND regexp_full_match(right(file_path, 23), '\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d\.csv')
+        AND try_strptime(right(file_path, 23), '%Y-%m-%d_%H-%M-%S.csv') IS NOT NULL
+        AND file_path NOT IN (
+            SELECT src_file FROM staging_albums
+            UNION SELECT src_file FROM staging_artists
+            UNION SELECT src_file FROM staging_songs
+        )
+    GROUP BY ALL
+),
+backlog(stage, since) AS (
+    SELECT 'land', since FROM unlanded
+    UNION ALL
+    SELECT 'transform', arrived_at
+    FROM raw_files
+    WHERE starts_with(file_path, 'raw_data/to_processed/playlist_data') AND ends_with(file_path, '.json')
+    UNION ALL
+    SELECT 'load', since FROM unloaded
+    UNION ALL
+    SELECT 'merge_dim_albums', min(loaded_at)
+    FROM staging_albums ANTI JOIN dim_albums USING (album_id)
+    WHERE album_id IS NOT NULL
+    GROUP BY album_id
+    UNION ALL
+    SELECT 'merge_dim_artists', min(loaded_at)
+    FROM staging_artists ANTI JOIN dim_artists USING (artist_id)
+    WHERE artist_id IS NOT NULL
+    GROUP BY artist_id
+    UNION ALL
+    SELECT 'merge_dim_songs', min(loaded_at)
+    FROM staging_songs ANTI JOIN dim_songs USING (song_id)
+    WHERE song_id IS NOT NULL
+    GROUP BY song_id
+    UNION ALL
+    SELECT 'merge_fact_songs', min(loaded_at)
+    FROM staging_songs ANTI JOIN fact_songs USING (song_id, album_id, artist_id)
+    WHERE song_id IS NOT NULL AND album_id IS NOT NULL AND artist_id IS NOT NULL
+    GROUP BY song_id, album_id, artist_id
+)
+SELECT stage, count(*) AS waiting, min(since) AS oldest_since, max(since) AS newest_since
+FROM backlog
+GROUP BY ALL

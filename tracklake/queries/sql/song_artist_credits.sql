@@ -8,7 +8,8 @@ newest AS (
     QUALIFY row_number() OVER (PARTITION BY track.id ORDER BY fetched_at DESC, playlist_id, place) = 1
 ),
 credits AS (
-    SELECT track, unnest(track.artists) AS credit, generate_subscripts(track.artists, 1)::INT AS credit_order FROM newest
+    SELECT track, unnest(track.artists) AS credit, generate_subscripts(track.artists, 1)::INT AS credit_order
+    FROM newest
 )
 SELECT track.id AS song_id, credit.id AS artist_id, credit_order, credit.name AS artist_name,
     coalesce(credit.id = track.album.artists[1].id, false) AS is_album_artist

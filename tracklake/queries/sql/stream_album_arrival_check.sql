@@ -1,5 +1,8 @@
 WITH songs AS (
-    SELECT src_ts, album_id, min(loaded_at) AS songs_loaded_at FROM staging_songs WHERE album_id IS NOT NULL GROUP BY ALL
+    SELECT src_ts, album_id, min(loaded_at) AS songs_loaded_at
+    FROM staging_songs
+    WHERE album_id IS NOT NULL
+    GROUP BY ALL
 ),
 albums AS (
     SELECT src_ts, album_id, min(loaded_at) AS album_loaded_at FROM staging_albums GROUP BY ALL

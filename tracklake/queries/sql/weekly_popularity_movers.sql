@@ -7,7 +7,8 @@ WITH weeks AS (
 ),
 moves AS (
     SELECT this.*, this.closing - earlier.closing AS change
-    FROM weeks AS this JOIN weeks AS earlier ON this.song_id = earlier.song_id AND this.week_start = earlier.week_start + 7
+    FROM weeks AS this
+    JOIN weeks AS earlier ON this.song_id = earlier.song_id AND this.week_start = earlier.week_start + 7
     WHERE change <> 0
 )
 SELECT week_start, if(change > 0, 'up', 'down') AS direction,

@@ -6,21 +6,21 @@ from pyspark.sql import functions as F
 from tracklake.operators.combine import union_all
 from tracklake.schema import ENTITIES, FACT_SONGS, WAREHOUSE_TABLES
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming import activity, star
+from tracklake.streaming import activity, merges
 from tracklake.streaming.runner import await_all
 
 
 def staging_change_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row appended to the staging tables as a change feed, exactly once."""
     work = _branch(spark, data_dir)
-    await_all(star.start_change_feed(work))
-    return star.read_change_feed(work)
+    await_all(merges.start_change_feed(work))
+    return merges.read_change_feed(work)
 
 
 def incremental_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three dimensions current from new staging rows alone, in any order of arrival."""
     work = _branch(spark, data_dir)
-    await_all(*(star.start_dimension_merge(work, entity) for entity in ENTITIES))
+    await_all(*(merges.start_dimension_merge(work, entity) for entity in ENTITIES))
     dimensions = union_all(
         work.table(entity.dimension)
         .read()
@@ -36,22 +36,22 @@ def incremental_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame
 def incremental_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert facts as staging rows arrive; the first arrival of a combination stays."""
     work = _branch(spark, data_dir)
-    await_all(star.start_fact_merge(work))
+    await_all(merges.start_fact_merge(work))
     return work.table(FACT_SONGS).read()
 
 
 def stream_artist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the report of songs and popularity by artist name current, through renames and late artists."""
     work = _branch(spark, data_dir)
-    await_all(star.start_artist_report(work))
-    return work.read(star.ARTIST_REPORT)
+    await_all(merges.start_artist_report(work))
+    return work.read(merges.ARTIST_REPORT)
 
 
 def stream_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each song once, when it first reaches staging and the warehouse does not know it."""
     work = _branch(spark, data_dir)
-    await_all(star.start_new_songs(work))
-    return work.read(star.NEW_SONGS)
+    await_all(merges.start_new_songs(work))
+    return work.read(merges.NEW_SONGS)
 
 
 def stream_daily_artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def stream_album_arrival_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the album of a staged song arrived late or never in the same run."""
     work = _branch(spark, data_dir)
     await_all(activity.start_album_arrivals(work))
-    return work.read(activity.ALBUM_ARRIVALS)
+    return activity.read_album_arrivals(work)
 
 
 def _branch(spark: SparkSession, data_dir: str) -> Warehouse:

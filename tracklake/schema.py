@@ -4,6 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -71,7 +73,9 @@ SNAPSHOT_DOCUMENT = record(record(playlist_id=TEXT), _PAGE)
 PLAYLIST_SNAPSHOTS = TableSpec("playlist_snapshots", record(record(playlist_id=TEXT, fetched_at=TIME), _PAGE))
 
 FILE = record(file_path=TEXT, arrived_at=TIME, content=TEXT)
-RAW_FILES = TableSpec("raw_files", FILE, tracking=record(revision=LONG))
+
+# Plain data of raw files holds each path once, while that of CSV files lists every arrival of a path.
+RAW_FILES = TableSpec("raw_files", FILE, ("file_path",), record(revision=LONG))
 CSV_FILES = TableSpec("csv_files", FILE, tracking=record(revision=LONG))
 
 # The fields of the three interchange files, in file order.

@@ -1,36 +1,30 @@
-"""Large record sets as real CSV files, written in parallel under the names that the loader expects."""
+"""Large record sets as real CSV files, written in parallel where the loader looks for them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.csv_text import READ_OPTIONS, WRITE_OPTIONS
+from tracklake.functions.paths import run_csv_path
 from tracklake.schema import Entity
 from tracklake.sources.folder import Folder
 
+# Quoted line breaks make a CSV file unsplittable, so no file may outgrow what one task reads comfortably.
+RECORDS_PER_FILE = 250_000
+
 
 def write_csv(records: DataFrame, entity: Entity, location: str, stamp: str) -> None:
-    """Write one run's records as files named `<prefix><part>_<stamp>.csv`, each with a header.
+    """Write one run's records as the folder `<prefix><stamp>.csv` of part files, each with a header.
 
-    The files are written out of sight and get their names when all of them are complete. A repeated
-    call for the same stamp writes nothing and only finishes the naming.
+    The folder appears when all parts are complete. A repeated call for the same stamp writes nothing.
     """
-    folder = Folder(records.sparkSession, location)
-    written = f"_written/{entity.name}_{stamp}"
-    if not folder.exists(written):
-        writer = records.select(entity.fields.fieldNames()).write.options(header=True, **WRITE_OPTIONS)
-        folder.publish(written, writer.csv)
-    for part in folder.names(f"{written}/part-*.csv"):
-        folder.rename(f"{written}/{part}", f"{entity.csv_prefix}{_part_label(part)}_{stamp}.csv")
+    folder, name = Folder(records.sparkSession, location), run_csv_path(entity, stamp)
+    if not folder.exists(name):
+        writer = records.select(entity.fields.names).write
+        folder.publish(name, writer.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE, **WRITE_OPTIONS).csv)
 
 
 def read_csv(spark: SparkSession, entity: Entity, location: str, stamps: Sequence[str]) -> DataFrame:
     """The typed records that `write_csv` wrote under the given stamps."""
-    files = [Folder(spark, location).pattern(f"{entity.csv_prefix}*{stamp}.csv") for stamp in stamps]
-    return spark.read.schema(entity.fields).options(header=True, **READ_OPTIONS).csv(files)
-
-
-def _part_label(file_name: str) -> str:
-    """'part-00003-c000' for Spark's 'part-00003-<job id>-c000.csv'."""
-    words = file_name.removesuffix(".csv").split("-")
-    return "-".join([*words[:2], words[-1]])
+    runs = [Folder(spark, location).pattern(run_csv_path(entity, stamp)) for stamp in stamps]
+    return spark.read.schema(entity.fields).options(header=True, **READ_OPTIONS).csv(runs)

@@ -7,28 +7,31 @@ The revision tells apart successive files of one name. Retiring names a revision
 was written again after a job listed it stays in the store.
 """
 
+import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import RecordBatch, fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.clock import utc_wall_clock
+from tracklake.operators.skew import spread
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import FILE, LONG, TEXT, TableSpec, record
 from tracklake.sources.folder import Folder
-from tracklake.sources.table import NO_AGE_LIMIT, Table
+from tracklake.sources.table import Table, stream_options
 
 FILE_VERSION = record(file_path=TEXT, revision=LONG)
-_VERSION_COLUMNS = FILE_VERSION.fieldNames()
 
 
 class FileStore(ABC):
     """Writes carry a tag, and one whose tag the store already has is skipped."""
 
     @abstractmethod
-    def arrivals(self) -> DataFrame:
-        """Every file that the store still has the content of, replaced and retired ones included."""
+    def arrivals(self, since: int = 0) -> DataFrame:
+        """The files from revision `since` on whose content the store still has, replaced and retired ones too."""
 
     @abstractmethod
     def stream(self, max_files: int | None = None) -> DataFrame:
@@ -50,67 +53,61 @@ class FileStore(ABC):
     def retire(self, files: DataFrame, tag: str) -> None:
         """Take the listed revisions out of the store."""
 
-    @abstractmethod
-    def tags(self) -> list[str]:
-        """The tags of the writes that are complete."""
-
     def fetch(self, listing: DataFrame) -> DataFrame:
-        """The files of an earlier listing, as they were then."""
-        return self.arrivals().join(listing, _VERSION_COLUMNS, "left_semi")
+        """The files of a stored listing, as they were then. Files older than all of them are not read."""
+        oldest = listing.agg(F.min("revision")).first()[0]
+        if oldest is None:
+            return self.arrivals().limit(0)
+        return spread(self.arrivals(since=oldest)).join(listing, FILE_VERSION.names, "left_semi")
 
-    def move(self, files: DataFrame, new_path: Column, tag: str) -> None:
-        """Copy `files` to their new paths, and retire the originals once all copies are there.
-
-        The store has `tag` when the move is complete.
-        """
-        self.put(files.withColumn("file_path", new_path), f"{tag}-copies")
-        self.retire(files, tag)
+    def move(self, originals: DataFrame, copies: DataFrame, tag: str) -> None:
+        """Write the copies, and retire the originals once all copies are there."""
+        self.put(copies, f"{tag}-copies")
+        self.retire(originals, f"{tag}-originals")
 
 
 class PackedStore(FileStore):
-    """Files as an append-only table. A row without content retires the revision that it names."""
+    """Files as an append-only table with one revision for each write. A row without an arrival retires a file."""
 
     def __init__(self, table: Table):
         self._table = table
 
-    def arrivals(self) -> DataFrame:
-        return self._numbered(self._table.read()).where(F.col("content").isNotNull())
+    def arrivals(self, since: int = 0) -> DataFrame:
+        rows = self._table.read()
+        return self._arrived(rows.where(F.col("revision") >= since) if since else rows)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        return self._numbered(self._table.stream(max_files)).where(F.col("content").isNotNull())
+        return self._arrived(self._table.stream(max_files))
 
     def files(self) -> DataFrame:
-        return self._current(self._table.read())
+        return self._current(self._table.read()) if self._may_repeat_paths() else spread(self.arrivals())
 
     def listing(self) -> DataFrame:
-        return self._current(self._table.read().drop("content")).select(_VERSION_COLUMNS)
-
-    def fetch(self, listing: DataFrame) -> DataFrame:
-        oldest = listing.agg(F.min("revision")).first()[0] if self.tags() else None
-        if not oldest:
-            return super().fetch(listing)
-        # Each write has one revision, so Parquet's statistics let this filter skip all earlier writes.
-        recent = self._table.read().where((F.col("revision") >= oldest) & F.col("content").isNotNull())
-        return recent.join(listing, _VERSION_COLUMNS, "left_semi")
+        files = self._current(self._table.read().drop("content")) if self._may_repeat_paths() else self.arrivals()
+        return files.select(FILE_VERSION.names)
 
     def put(self, files: DataFrame, tag: str) -> None:
-        self._table.append(files.withColumn("revision", F.lit(len(self.tags()) + 1)), tag)
+        self._table.append(files.withColumn("revision", F.lit(self._table.write_count() + 1)), tag)
 
     def retire(self, files: DataFrame, tag: str) -> None:
         self._table.append(files.withColumns({"arrived_at": F.lit(None), "content": F.lit(None)}), tag)
 
-    def tags(self) -> list[str]:
-        return self._table.tags()
+    def _may_repeat_paths(self) -> bool:
+        return not self._table.spec.key or self._table.write_count() > 1
 
-    @staticmethod
-    def _numbered(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("revision", F.coalesce("revision", F.lit(0)))
+    def _arrived(self, rows: DataFrame) -> DataFrame:
+        return self._numbered(rows).where(F.isnotnull("arrived_at"))
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        marked = self._numbered(rows).withColumn("retired", F.col("arrived_at").isNull())
+        marked = self._numbered(rows).withColumn("retired", F.isnull("arrived_at"))
         newest = keep_greatest(marked, ["file_path"], ["revision", "retired", "arrived_at"])
         return newest.where(~F.col("retired")).drop("retired")
 
+    @staticmethod
+    def _numbered(rows: DataFrame) -> DataFrame:
+        """The plain data that a store starts from has no revisions, and counts as revision 0."""
+        return rows.withColumn("revision", F.coalesce("revision", F.lit(0)))
+
 
 class FolderStore(FileStore):
     """Real UTF-8 files under a folder; their modification time is their arrival and their revision.
@@ -127,63 +124,49 @@ class FolderStore(FileStore):
         self._folder = Folder(spark, location)
         self._ledger = Table(spark, Folder(spark, self._folder.path("_ledger")), TableSpec("retired", FILE_VERSION))
 
-    def arrivals(self) -> DataFrame:
+    def arrivals(self, since: int = 0) -> DataFrame:
         self._folder.create()
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._as_files(reader.load(self._folder.pattern("")))
+        listed = self._spark.read.load(self._folder.pattern(""), "binaryFile", recursiveFileLookup=True)
+        return self._as_files(listed.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since))))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         self._folder.create()
-        reader = (
-            self._spark.readStream.format("binaryFile")
-            .schema(self._LISTED)
-            .options(recursiveFileLookup=True, maxFileAge=NO_AGE_LIMIT)
-            .options(**({"maxFilesPerTrigger": max_files} if max_files else {}))
-        )
-        return self._as_files(reader.load(self._folder.pattern("")))
+        reader = self._spark.readStream.options(recursiveFileLookup=True, **stream_options(max_files))
+        return self._as_files(reader.load(self._folder.pattern(""), "binaryFile", self._LISTED))
 
     def files(self) -> DataFrame:
-        return self.arrivals().join(self._ledger.read(), _VERSION_COLUMNS, "left_anti")
+        return self.arrivals().join(self._ledger.read(), FILE_VERSION.names, "left_anti")
 
     def listing(self) -> DataFrame:
-        return self.files().select(_VERSION_COLUMNS)
+        return self.files().select(FILE_VERSION.names)
 
     def put(self, files: DataFrame, tag: str) -> None:
-        if not self._ledger.has(tag):
-            contents = files.select("file_path", F.col("content").cast("binary"))
-            written = contents.mapInArrow(_file_writer(self._folder.uri), FILE_VERSION)
-            self._ledger.append(written, tag)
+        # The tasks write the files and return no rows; the empty ledger entry records that all succeeded.
+        contents = files.select("file_path", F.col("content").cast("binary"))
+        self._ledger.append(contents.mapInArrow(_file_writer(self._folder.uri), FILE_VERSION), tag)
 
     def retire(self, files: DataFrame, tag: str) -> None:
         self._ledger.append(files, tag)
 
-    def tags(self) -> list[str]:
-        return self._ledger.tags()
-
     def _as_files(self, listed: DataFrame) -> DataFrame:
         return listed.select(
             F.substr("path", F.lit(len(self._folder.uri) + 2)),
             utc_wall_clock(F.col("modificationTime")),
             F.col("content").cast(TEXT),
             F.unix_micros("modificationTime"),
-        ).toDF(*FILE.fieldNames(), "revision")
-
-
-def _file_writer(root_uri: str):
-    """A task function that writes (path, bytes) rows as files under `root_uri` and yields no rows."""
+        ).toDF(*FILE.names, "revision")
 
-    def write_files(batches: Iterator) -> Iterator:
-        import posixpath
-        from uuid import uuid4
 
-        from pyarrow import fs
+def _file_writer(root_uri: str) -> Callable[[Iterator[RecordBatch]], Iterator[RecordBatch]]:
+    """A task function that writes (path, bytes) rows as files under `root_uri`, each appearing whole."""
 
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         if root_uri.startswith("file:"):
             files, root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
         else:
             files, root = fs.FileSystem.from_uri(root_uri)
         for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
+            for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
                 if ".." in path.split("/"):
                     raise ValueError(f"{path!r} points outside the store")
                 folder = posixpath.dirname(f"{root}/{path}")

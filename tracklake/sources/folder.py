@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +21,6 @@ class Folder:
         """The location with its scheme, as Spark's file listings spell it."""
         return self._files.makeQualified(self._path_class(self.location)).toString()
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path_class(self.location))
-
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
@@ -38,20 +36,19 @@ class Folder:
         found = self._files.globStatus(self._path_class(self.pattern(glob))) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is still free."""
-        target = self._resolve(new_name)
-        if self._files.exists(target):
-            raise FileExistsError(f"{self.path(new_name)} was written by another job in the meantime")
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._resolve(name), target):
-            raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
+    def create(self, name: str = "") -> None:
+        """Make a folder and its parents, unless they are there."""
+        self._files.mkdirs(self._resolve(name))
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden folder, then rename that to `name`, so it appears whole or not at all."""
-        hidden = f"_incoming/{uuid4().hex}"
+        hidden, target = f"_incoming/{uuid4().hex}", self._resolve(name)
         write(self.path(hidden))
-        self.rename(hidden, name)
+        if self._files.exists(target):
+            raise FileExistsError(f"{self.path(name)} was written by another job in the meantime")
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._resolve(hidden), target):
+            raise OSError(f"could not rename {self.path(hidden)} to {self.path(name)}")
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

@@ -18,24 +18,26 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tracklake.functions.columns import all_of
 from tracklake.operators.survivors import keep_greatest
-from tracklake.schema import INT, TableSpec, record
+from tracklake.schema import BOOLEAN, INT, TableSpec, record
 from tracklake.sources.folder import Folder
 
 # Change sets that readers have to apply before the next upsert folds them into a new version.
 MAX_CHANGE_SETS = 24
 
-# A file stream ignores files that are this much older than its newest one; the default is a week.
-NO_AGE_LIMIT = "36500d"
-
 
 def new_tag() -> str:
     return uuid4().hex
 
 
+def stream_options(max_files: int | None) -> dict[str, str | int]:
+    """Options of a file stream. By default it would ignore files that are a week older than its newest one."""
+    return {"maxFileAge": "36500d", **({"maxFilesPerTrigger": max_files} if max_files else {})}
+
+
 @dataclass(frozen=True)
 class _Version:
     """The folders of one version, by tag and in the order in which they were written."""
@@ -44,12 +46,13 @@ class _Version:
     batches: dict[str, str]
     change_sets: dict[str, str]
 
-    def __contains__(self, tag: str) -> bool:
-        return tag in self.batches or tag in self.change_sets
+    @property
+    def tags(self) -> list[str]:
+        return [*self.batches, *self.change_sets]
 
     @property
     def next_sequence(self) -> int:
-        return len(self.batches) + len(self.change_sets) + 1
+        return len(self.tags) + 1
 
 
 class Table:
@@ -60,7 +63,6 @@ class Table:
         self.spec = spec
         self._folder = folder
         self._parent = parent
-        self._plain_name = f"{spec.name}.parquet"
 
     def read(self, version: int | None = None) -> DataFrame:
         """All rows, tracking columns included: as they are now, or as an earlier version ended."""
@@ -70,52 +72,48 @@ class Table:
             rows = self._parent.read().unionByName(rows)
         if not state.change_sets:
             return rows
-        schema = record(self.spec.stored_schema, _sequence=INT, _present=BooleanType())
-        changes = self._scan(list(state.change_sets.values()), schema)
-        if len(state.change_sets) > 1:
-            changes = keep_greatest(changes, self.spec.key, ["_sequence"])
-        return self._apply(changes, rows)
+        changes = self._changes(list(state.change_sets.values()))
+        same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in self.spec.key)
+        return rows.join(changes, same_key, "left_anti").unionByName(changes.where("_present").select(rows.columns))
 
-    def read_write(self, tag: str) -> DataFrame:
+    def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag stored."""
         state = self._version()
         if tag in state.batches:
             return self._scan([state.batches[tag]], self.spec.stored_schema)
-        changes = self._scan([state.change_sets[tag]], record(self.spec.stored_schema, _present=BooleanType()))
-        return changes.where("_present").drop("_present")
+        return self._changes([state.change_sets[tag]]).where("_present").select(self.spec.stored_schema.names)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows there are and those that will be appended, up to the next `replace`."""
         state = self._version()
         members = [f"{self._version_name(state.number)}/[0-9]*", *self._plain_data(state)]
-        rows = (
-            self.spark.readStream.schema(self.spec.stored_schema)
-            .options(maxFileAge=NO_AGE_LIMIT, **({"maxFilesPerTrigger": max_files} if max_files else {}))
-            .parquet(self._folder.pattern("{" + ",".join(members) + "}"))
-        )
+        reader = self.spark.readStream.schema(self.spec.stored_schema).options(**stream_options(max_files))
+        rows = reader.parquet(self._folder.pattern("{" + ",".join(members) + "}"))
         return self._parent.stream(max_files).unionByName(rows) if self._inherits(state) else rows
 
-    def tags(self) -> list[str]:
-        """The tags of the writes that make up the current version."""
+    def version(self) -> int:
+        """How often the table was replaced."""
+        return max((int(name[1:]) for name in self._folder.names(f"{self.spec.name}/v[0-9]*")), default=0)
+
+    def write_count(self) -> int:
+        """How many writes make up the current rows. Plain data counts as one."""
         state = self._version()
-        return [*state.batches, *state.change_sets]
+        inherited = self._parent.write_count() if self._inherits(state) else 0
+        return inherited + len(self._plain_data(state)) + len(state.tags)
 
     def has(self, tag: str) -> bool:
-        return tag in self._version()
-
-    def version(self) -> int:
-        return max((int(name[1:]) for name in self._folder.names(f"{self.spec.name}/v[0-9]*")), default=0)
+        return tag in self._version().tags
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> None:
         state, tag = self._version(), tag or new_tag()
-        if tag not in state:
+        if tag not in state.tags:
             writer = self._conform(rows).write
             name = self._version_name(state.number + 1)
             self._folder.publish(name, lambda path: writer.parquet(f"{path}/{1:06d}-{tag}"))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         state, tag = self._version(), tag or new_tag()
-        if tag not in state:
+        if tag not in state.tags:
             name = f"{self._version_name(state.number)}/{state.next_sequence:06d}-{tag}"
             self._folder.publish(name, self._conform(rows).write.parquet)
 
@@ -123,26 +121,28 @@ class Table:
         """Insert or overwrite `rows`, one for each key, and drop those keys of `withdrawn` that they lack.
 
         Only the changes are written, so the cost follows the size of the batch, not of the table.
+        Folding orders the rows by key, which lets a filter on the key's first column skip files.
         """
         state, tag = self._version(), tag or new_tag()
-        if tag in state:
+        if tag in state.tags:
             return
-        changes = self._conform(rows).withColumn("_present", F.lit(True))
-        if withdrawn is not None:
-            absent = self._conform(withdrawn).withColumn("_present", F.lit(False))
-            changes = keep_greatest(changes.unionByName(absent), self.spec.key, ["_present"])
         if len(state.change_sets) >= MAX_CHANGE_SETS:
-            self.replace(self.read())
+            self.replace(self.read().repartitionByRange(*self.spec.key))
             state = self._version()
+        changes = self._conform(rows).withColumn("_present", F.lit(True))
+        if withdrawn is not None:
+            changes = changes.unionByName(self._conform(withdrawn).withColumn("_present", F.lit(False)))
         name = f"{self._version_name(state.number)}/_changes/{state.next_sequence:06d}-{tag}"
         self._folder.publish(name, changes.withColumn("_sequence", F.lit(state.next_sequence)).write.parquet)
 
     def plain_location(self) -> str:
         """A folder in which any Parquet reader finds the whole table, written first if there is none."""
         state = self._version()
-        if state.number == 0 or state.change_sets:
+        if state.change_sets or self._inherits(state) or self._plain_data(state):
             self.replace(self.read())
-        return self._folder.path(self._version_name(self.version()))
+        name = self._version_name(self.version())
+        self._folder.create(name)
+        return self._folder.path(name)
 
     def _version(self, number: int | None = None) -> _Version:
         number = self.version() if number is None else number
@@ -160,20 +160,23 @@ class Table:
         return state.number == 0 and self._parent is not None
 
     def _plain_data(self, state: _Version) -> list[str]:
-        return [self._plain_name] if state.number == 0 and self._folder.exists(self._plain_name) else []
+        name = f"{self.spec.name}.parquet"
+        return [name] if state.number == 0 and self._folder.exists(name) else []
 
     def _scan(self, names: list[str], schema: StructType) -> DataFrame:
         if not names:
+            # The limit tells the optimizer that there are no rows, so joins with the table fall away.
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(schema).parquet(*map(self._folder.pattern, names))
 
+    def _changes(self, names: list[str]) -> DataFrame:
+        """The last word on each key in some change sets: its row if `_present`, or else its withdrawal."""
+        changes = self._scan(names, record(self.spec.stored_schema, _sequence=INT, _present=BOOLEAN))
+        return keep_greatest(changes, self.spec.key, ["_sequence", "_present"]) if len(names) > 1 else changes
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their order and types. Only tracking columns may be left out."""
-        untracked = {column: F.lit(None) for column in self.spec.tracking.fieldNames() if column not in rows.columns}
+        untracked = {column: F.lit(None) for column in self.spec.tracking.names if column not in rows.columns}
         return rows.withColumns(untracked).select(
             *(F.col(column.name).cast(column.dataType) for column in self.spec.stored_schema)
         )
-
-    def _apply(self, changes: DataFrame, rows: DataFrame) -> DataFrame:
-        same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in self.spec.key)
-        return rows.join(changes, same_key, "left_anti").unionByName(changes.where("_present").select(rows.columns))

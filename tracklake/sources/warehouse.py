@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.schema import CSV_FILES, RAW_FILES, TableSpec
 from tracklake.sources.file_store import PackedStore
 from tracklake.sources.folder import Folder
+from tracklake.sources.runs import RunLog
 from tracklake.sources.scratch import scratch_folder
 from tracklake.sources.table import Table
 
@@ -33,6 +34,9 @@ class Warehouse:
     def csv_store(self) -> PackedStore:
         return PackedStore(self.table(CSV_FILES))
 
+    def run_log(self, job: str) -> RunLog:
+        return RunLog(self.folder, job)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the new content of the derived table `name`, and return that table."""
         table = self.table(TableSpec(name, rows.schema.toNullable()))
@@ -49,5 +53,6 @@ class Warehouse:
 
 
 def read_tables(spark: SparkSession, location: str, *specs: TableSpec) -> list[DataFrame]:
+    """The current rows of several tables under one location."""
     warehouse = Warehouse(spark, location)
     return [warehouse.read(spec) for spec in specs]

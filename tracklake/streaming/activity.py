@@ -1,4 +1,9 @@
-"""Live tables on staged songs. Rows count however late they come, and in whatever order."""
+"""Live tables on staged songs. Rows count however late they come, and in whatever order.
+
+No watermark can bound such state. What grows only with the catalog lies in Spark's state store.
+What grows with time lies in tables that are keyed by time first: a batch is aggregated, meets only
+the stored rows from its own earliest stamp on, and writes only what it changes.
+"""
 
 from datetime import timedelta
 
@@ -6,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.functions.clock import day_of, slot_number, time_literal
-from tracklake.functions.columns import digest
+from tracklake.functions.clock import day_of, slot_number
+from tracklake.functions.columns import fingerprint
 from tracklake.operators.combine import union_all
+from tracklake.operators.merge import absent_from, present_in
 from tracklake.operators.ordered import Running, with_chain_start, with_running
 from tracklake.operators.survivors import keep_greatest
-from tracklake.plans.song_history import rated
+from tracklake.plans.history import rated
 from tracklake.schema import DATE, DOUBLE, INT, LONG, STAGING_ALBUMS, STAGING_SONGS, TEXT, TIME, TableSpec, record
-from tracklake.sources.scratch import cached
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches
@@ -21,7 +26,8 @@ from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches
 DAILY_ARTIST_POPULARITY = TableSpec(
     "daily_artist_popularity",
     record(artist_id=TEXT, src_day=DATE, observations=LONG, average_popularity=DOUBLE, max_popularity=LONG),
-    ("artist_id", "src_day"),
+    key=("src_day", "artist_id"),
+    tracking=record(rated=LONG, total_popularity=LONG),
 )
 CURRENT_TOP_SONGS = TableSpec(
     "current_top_songs", record(place=INT, song_id=TEXT, song_name=TEXT, popularity=LONG, src_ts=TIME)
@@ -29,46 +35,56 @@ CURRENT_TOP_SONGS = TableSpec(
 SONG_SESSIONS = TableSpec(
     "song_sessions",
     record(song_id=TEXT, first_seen=TIME, last_seen=TIME, runs=LONG, peak_popularity=LONG),
-    ("song_id", "first_seen"),
-)
-POPULARITY_READINGS = TableSpec(
-    "popularity_readings",
-    record(song_id=TEXT, src_ts=TIME, popularity=LONG, next_ts=TIME, next_popularity=LONG),
-    ("song_id", "src_ts"),
-)
-POPULARITY_JUMPS = TableSpec(
-    "popularity_jumps",
-    record(
-        song_id=TEXT, src_ts=TIME, popularity=LONG, previous_ts=TIME, previous_popularity=LONG, popularity_change=LONG
-    ),
-    ("song_id", "src_ts"),
+    key=("first_seen", "song_id"),
 )
+_STEP = record(song_id=TEXT, src_ts=TIME, popularity=LONG, previous_ts=TIME, previous_popularity=LONG)
+POPULARITY_JUMPS = TableSpec("popularity_jumps", record(_STEP, popularity_change=LONG), key=("src_ts", "song_id"))
 ALBUM_ARRIVALS = TableSpec(
     "album_arrivals",
     record(src_ts=TIME, album_id=TEXT, songs_loaded_at=TIME, album_loaded_at=TIME, status=TEXT),
-    ("src_ts", "album_id"),
+    key=("src_ts", "album_id"),
 )
 
+# What the jobs remember of earlier batches.
+COUNTED_ROWS = TableSpec(
+    "counted_song_rows",
+    record(src_ts=TIME, artist_id=TEXT, popularity=LONG, hash_1=LONG, hash_2=LONG),
+    key=("src_ts", "artist_id", "hash_1", "hash_2"),
+)
+COUNTED_RUNS = TableSpec("counted_song_runs", record(src_ts=TIME, song_id=TEXT), key=("src_ts", "song_id"))
+POPULARITY_STEPS = TableSpec("popularity_steps", _STEP, key=("src_ts", "song_id"))
+
 
 def start_daily_artist_popularity(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep popularity figures for each artist and day, in which a reloaded row counts once.
 
-    The state remembers each row by its SHA-256, which is small and spreads a hot artist evenly.
+    A counted row is remembered by its stamp, artist and popularity, and 128 bits of hash for the rest.
     """
-    observation = digest([column for column in STAGING_SONGS.columns if column != "loaded_at"])
-    figures = (
+    figures, counted = warehouse.table(DAILY_ARTIST_POPULARITY), warehouse.table(COUNTED_ROWS)
+    key = list(DAILY_ARTIST_POPULARITY.key)
+
+    def add(observations: DataFrame, tag: str) -> None:
+        additions = _first_seen_now(observations, counted, tag).select(
+            "artist_id",
+            day_of(F.col("src_ts")).alias("src_day"),
+            F.lit(1).alias("observations"),
+            F.isnotnull("popularity").cast(INT).alias("rated"),
+            F.col("popularity").alias("total_popularity"),
+            F.col("popularity").alias("max_popularity"),
+        )
+        stored = present_in(figures.read().where(F.col("src_day") >= _earliest(additions, "src_day")), additions, key)
+        sums = (F.sum(name).alias(name) for name in ("observations", "rated", "total_popularity"))
+        totals = union_all([additions, stored]).groupBy(key).agg(*sums, F.max("max_popularity").alias("max_popularity"))
+        figures.upsert(totals.withColumn("average_popularity", F.try_divide("total_popularity", "rated")), tag)
+
+    identity = [column for column in STAGING_SONGS.columns if column != "loaded_at"]
+    observations = (
         _songs(warehouse, pace)
         .where(F.isnotnull("artist_id"))
-        .select("artist_id", "src_ts", "popularity", observation.alias("digest"))
-        .dropDuplicates(["digest"])
-        .groupBy("artist_id", day_of(F.col("src_ts")).alias("src_day"))
-        .agg(
-            F.count("*").alias("observations"),
-            F.avg("popularity").alias("average_popularity"),
-            F.max("popularity").alias("max_popularity"),
-        )
+        .withColumns({"hash_1": fingerprint(identity, seed=1), "hash_2": fingerprint(identity, seed=2)})
+        .select(COUNTED_ROWS.columns)
     )
-    return _start_upserts(figures, warehouse, DAILY_ARTIST_POPULARITY, pace)
+    return start_batches(observations, warehouse, DAILY_ARTIST_POPULARITY.name, pace, add)
 
 
 def start_top_songs(warehouse: Warehouse, pace: Pace = CATCH_UP, limit: int = 10) -> StreamingQuery:
@@ -91,10 +107,10 @@ def start_song_sessions(
 ) -> StreamingQuery:
     """Keep the periods in which a song is staged again and again, with at most `gap` between its runs.
 
-    A batch is condensed into spans no longer than the gap, which are chained with the stored sessions
-    of its songs. The state store tells which of a song's stamps are new and add to its `runs`.
+    A batch is condensed into spans no longer than the gap, so even the hottest song has few of them.
+    These are chained with the stored sessions within their reach, which they may extend or join.
     """
-    sessions = warehouse.table(SONG_SESSIONS)
+    sessions, counted = warehouse.table(SONG_SESSIONS), warehouse.table(COUNTED_RUNS)
 
     def merged(spans: DataFrame, group: str) -> DataFrame:
         return spans.groupBy("song_id", group).agg(
@@ -104,18 +120,20 @@ def start_song_sessions(
             F.max("peak_popularity").alias("peak_popularity"),
         )
 
-    def extend(sightings: DataFrame, tag: str) -> None:
-        with cached(merged(sightings.withColumn("slot", slot_number(F.col("first_seen"), gap)), "slot")) as spans:
-            spans.count()
-            stored = sessions.read().join(spans, "song_id", "left_semi")
-            chained = with_chain_start(union_all([spans, stored]), ["song_id"], "first_seen", "last_seen", F.lit(gap))
-            sessions.upsert(merged(chained, "chain_start"), tag, withdrawn=stored)
+    def extend(songs: DataFrame, tag: str) -> None:
+        stamp = F.col("src_ts")
+        new_runs = _first_seen_now(songs, counted, tag).withColumn("runs", F.lit(1))
+        sightings = union_all([songs, new_runs]).withColumns(
+            {"first_seen": stamp, "last_seen": stamp, "slot": slot_number(stamp, gap)}
+        )
+        within_reach = sessions.read().where(F.col("last_seen") >= _earliest(songs, stamp - F.lit(gap)))
+        stored = present_in(within_reach, songs, ["song_id"])
+        spans = union_all([merged(sightings, "slot"), stored])
+        chained = with_chain_start(spans, ["song_id"], "first_seen", "last_seen", F.lit(gap))
+        sessions.upsert(merged(chained, "chain_start"), tag, withdrawn=stored)
 
-    songs = _songs(warehouse, pace).where(F.isnotnull("song_id"))
-    new_runs = songs.select("song_id", "src_ts").dropDuplicates().withColumn("runs", F.lit(1))
-    peaks = songs.select("song_id", "src_ts", F.col("popularity").alias("peak_popularity"))
-    sightings = union_all([new_runs, peaks]).withColumns({"first_seen": F.col("src_ts"), "last_seen": F.col("src_ts")})
-    return start_batches(sightings, warehouse, SONG_SESSIONS.name, pace, extend)
+    songs = _songs(warehouse, pace).select("song_id", "src_ts", F.col("popularity").alias("peak_popularity"))
+    return start_batches(songs.where(F.isnotnull("song_id")), warehouse, SONG_SESSIONS.name, pace, extend)
 
 
 def start_popularity_jumps(warehouse: Warehouse, pace: Pace = CATCH_UP, threshold: int = 10) -> StreamingQuery:
@@ -123,21 +141,18 @@ def start_popularity_jumps(warehouse: Warehouse, pace: Pace = CATCH_UP, threshol
 
     A late reading takes its place between its neighbours, and so may raise, alter or withdraw a flag.
     """
-    readings, jumps = warehouse.table(POPULARITY_READINGS), warehouse.table(POPULARITY_JUMPS)
-
-    def flag(songs: DataFrame, tag: str) -> None:
-        readings.upsert(_relinked(songs, readings), tag)
-        steps = (
-            readings.read_write(tag)
-            .where(F.isnotnull("next_ts"))
-            .toDF("song_id", "previous_ts", "previous_popularity", "src_ts", "popularity")
-            .withColumn("popularity_change", F.col("popularity") - F.col("previous_popularity"))
-        )
-        outdated = jumps.read().join(steps, list(POPULARITY_JUMPS.key), "left_semi")
-        jumps.upsert(steps.where(F.abs("popularity_change") >= threshold), tag, withdrawn=outdated)
+    steps, jumps = warehouse.table(POPULARITY_STEPS), warehouse.table(POPULARITY_JUMPS)
+
+    def flag(readings: DataFrame, tag: str) -> None:
+        steps.upsert(_steps_around(readings, steps.read()), tag)
+        change = F.col("popularity") - F.col("previous_popularity")
+        redrawn = steps.written_by(tag).withColumn("popularity_change", change)
+        recent_flags = jumps.read().where(F.col("src_ts") >= _earliest(redrawn, "src_ts"))
+        outdated = present_in(recent_flags, redrawn, POPULARITY_JUMPS.key)
+        jumps.upsert(redrawn.where(F.abs(change) >= threshold), tag, withdrawn=outdated)
 
-    songs = rated(_songs(warehouse, pace)).select("song_id", "src_ts", "popularity")
-    return start_batches(songs, warehouse, POPULARITY_JUMPS.name, pace, flag)
+    readings = rated(_songs(warehouse, pace)).select("song_id", "src_ts", "popularity")
+    return start_batches(readings, warehouse, POPULARITY_JUMPS.name, pace, flag)
 
 
 def start_album_arrivals(
@@ -148,48 +163,69 @@ def start_album_arrivals(
     The streams are matched by one aggregate over their union. A stream join would keep every row, and
     could report a missing album only after giving up on it.
     """
+    arrivals, key = warehouse.table(ALBUM_ARRIVALS), list(ALBUM_ARRIVALS.key)
+    songs_at, album_at = F.col("songs_loaded_at"), F.col("album_loaded_at")
+    status = (
+        F.when(songs_at.isNull(), "no_songs")
+        .when(album_at.isNull(), "missing")
+        .when(album_at > songs_at + F.lit(grace), "late")
+        .otherwise("on_time")
+    )
+
+    def match(loads: DataFrame, tag: str) -> None:
+        stored = present_in(arrivals.read().where(F.col("src_ts") >= _earliest(loads, "src_ts")), loads, key)
+        first_loads = F.min(songs_at).alias("songs_loaded_at"), F.min(album_at).alias("album_loaded_at")
+        arrivals.upsert(union_all([loads, stored]).groupBy(key).agg(*first_loads).withColumn("status", status), tag)
 
-    def loads(staging: TableSpec, name: str) -> DataFrame:
+    def loads_of(staging: TableSpec, name: str) -> DataFrame:
         rows = warehouse.table(staging).stream(pace.max_files).where(F.isnotnull("album_id"))
-        return rows.select("src_ts", "album_id", F.col("loaded_at").alias(name))
+        return rows.select(*key, F.col("loaded_at").alias(name))
+
+    both = union_all([loads_of(STAGING_SONGS, "songs_loaded_at"), loads_of(STAGING_ALBUMS, "album_loaded_at")])
+    return start_batches(both, warehouse, ALBUM_ARRIVALS.name, pace, match)
 
-    songs_at, album_at = F.col("songs_loaded_at"), F.col("album_loaded_at")
-    status = F.when(album_at.isNull(), "missing").when(album_at > songs_at + F.lit(grace), "late").otherwise("on_time")
-    arrivals = (
-        union_all([loads(STAGING_SONGS, "songs_loaded_at"), loads(STAGING_ALBUMS, "album_loaded_at")])
-        .groupBy("src_ts", "album_id")
-        .agg(F.min(songs_at).alias("songs_loaded_at"), F.min(album_at).alias("album_loaded_at"))
-        .where(songs_at.isNotNull())
-        .withColumn("status", status)
-    )
-    return _start_upserts(arrivals, warehouse, ALBUM_ARRIVALS, pace)
+
+def read_album_arrivals(warehouse: Warehouse) -> DataFrame:
+    """The verdicts so far. The table also holds the albums that came first and still wait for their songs."""
+    return warehouse.read(ALBUM_ARRIVALS).where(F.isnotnull("songs_loaded_at"))
 
 
 def _songs(warehouse: Warehouse, pace: Pace) -> DataFrame:
     return warehouse.table(STAGING_SONGS).stream(pace.max_files)
 
 
-def _start_upserts(updates: DataFrame, warehouse: Warehouse, spec: TableSpec, pace: Pace) -> StreamingQuery:
-    table = warehouse.table(spec)
-    return start_batches(updates, warehouse, spec.name, pace, once_into(table, table.upsert))
+def _earliest(batch: DataFrame, time: Column | str) -> Column:
+    """The least value in a batch. As the bound of a filter it reaches the Parquet scan, which skips older files."""
+    return batch.agg(F.min(time)).scalar()
+
+
+def _first_seen_now(batch: DataFrame, memory: Table, tag: str) -> DataFrame:
+    """Append to `memory` the batch's distinct rows that it lacks, and return them; the same ones on a replay."""
+    known = memory.read().where(F.col("src_ts") >= _earliest(batch, "src_ts"))
+    memory.append(absent_from(batch.select(memory.spec.columns).distinct(), known, memory.spec.key), tag)
+    return memory.written_by(tag)
 
 
-def _relinked(songs: DataFrame, readings: Table) -> DataFrame:
-    """The batch's readings and the stored ones around them, each with the reading that now follows it.
+def _steps_around(readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """The steps from one reading to the next that a batch of readings adds or redraws.
 
-    Only stored readings whose successor is not older than the batch can change. That bound is a plain
-    filter, so the scan skips the history before it.
+    Each song's last step is open: it has no `src_ts` yet. Only open steps and those that end within
+    or after the song's part of the batch can change, and they start at all the stored readings needed.
     """
 
-    def still_open_at(moment: Column) -> Column:
-        return F.isnull("next_ts") | (F.col("next_ts") >= moment)
-
-    earliest = songs.agg(F.min("src_ts")).first()[0] if readings.tags() else None
-    if earliest:
-        since = songs.groupBy("song_id").agg(F.min("src_ts").alias("since"))
-        recent = readings.read().where(still_open_at(time_literal(earliest)))
-        songs = songs.unionByName(recent.join(since, "song_id").where(still_open_at(F.col("since"))).select(songs.columns))
-    merged = songs.groupBy("song_id", "src_ts").agg(F.max("popularity").alias("popularity"))
-    following = Running(F.min, F.struct("src_ts", "popularity"), after=True)
-    linked = with_running(merged.withColumn("day", day_of(F.col("src_ts"))), ["song_id"], "day", ["src_ts"], next=following)
-    return linked.withColumns({"next_ts": F.col("next.src_ts"), "next_popularity": F.col("next.popularity")})
+    def ends_from(moment: Column) -> Column:
+        return F.isnull("src_ts") | (F.col("src_ts") >= moment)
+
+    since = readings.groupBy("song_id").agg(F.min("src_ts").alias("since"))
+    affected = steps.where(ends_from(_earliest(readings, "src_ts"))).join(since, "song_id")
+    stored = affected.where(ends_from(F.col("since"))).select("song_id", "previous_ts", "previous_popularity")
+    starts = (
+        stored.union(readings)
+        .groupBy("song_id", "previous_ts")
+        .agg(F.max("previous_popularity").alias("previous_popularity"))
+        .withColumn("day", day_of(F.col("previous_ts")))
+    )
+    following = Running(F.min, F.struct("previous_ts", "previous_popularity"), after=True)
+    return with_running(starts, ["song_id"], "day", ["previous_ts"], end=following).withColumns(
+        {"src_ts": F.col("end.previous_ts"), "popularity": F.col("end.previous_popularity")}
+    )

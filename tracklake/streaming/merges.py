@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.concurrency import at_once
 from tracklake.operators.combine import union_all
-from tracklake.operators.merge import absent_from, first_versions, latest_versions
+from tracklake.operators.merge import absent_from, first_versions, latest_versions, present_in
 from tracklake.operators.survivors import keep_greatest, keep_least
 from tracklake.plans.reports import artist_report, artist_totals, sum_totals
 from tracklake.schema import (
@@ -88,7 +88,7 @@ def start_artist_report(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Streamin
 
     def count_songs(songs: DataFrame, tag: str) -> None:
         _insert_facts(songs, facts, tag)
-        uncounted = facts.read_write(tag) if totals.version() else facts.read()
+        uncounted = facts.written_by(tag) if totals.version() else facts.read()
         totals.replace(sum_totals(totals.read().unionByName(artist_totals(uncounted)), "artist_id"), tag)
 
     def update(rows: DataFrame, tag: str) -> None:
@@ -115,7 +115,7 @@ def start_new_songs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQue
     def announce(songs: DataFrame, tag: str) -> None:
         known = warehouse.read(DIM_SONGS).select("song_id").union(announced.read().select("song_id"))
         firsts = keep_least(songs, ["song_id"], [*_ARRIVAL_ORDER, "artist_id", "song_name"])
-        news = absent_from(firsts, _touched(known, songs, ["song_id"]), ["song_id"])
+        news = absent_from(firsts, present_in(known, songs, ["song_id"]), ["song_id"])
         named = news.join(warehouse.read(DIM_ARTISTS), "artist_id", "left")
         announced.append(named.withColumnRenamed("loaded_at", "announced_at"), tag)
 
@@ -126,15 +126,10 @@ def start_new_songs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQue
 def _insert_facts(songs: DataFrame, facts: Table, tag: str) -> None:
     key = list(FACT_SONGS.key)
     firsts = first_versions(songs, FACT_SONGS, _ARRIVAL_ORDER)
-    facts.append(absent_from(firsts, _touched(facts.read(), songs, key), key), tag)
+    facts.append(absent_from(firsts, present_in(facts.read(), songs, key), key), tag)
 
 
 def _rename_artists(staged: DataFrame, artists: Table, tag: str) -> None:
     key = list(DIM_ARTISTS.key)
-    rivals = latest_versions(staged, DIM_ARTISTS).unionByName(_touched(artists.read(), staged, key))
+    rivals = latest_versions(staged, DIM_ARTISTS).unionByName(present_in(artists.read(), staged, key))
     artists.upsert(keep_greatest(rivals, key, ["version_ts", *DIM_ARTISTS.attributes]), tag)
-
-
-def _touched(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows whose key is in the batch. With a small batch, the stored table is not shuffled."""
-    return stored.join(batch.select(key).distinct(), key, "left_semi")
