@@ -69,6 +69,8 @@ REWRITES: list[Callable[[str], str]] = [
     lambda text: '{"items": [{"track": {"duration_ms": 1.5}}]}',
     lambda text: '{"items": [{"track": {"album": {"release_date": 1999, "artists": [{}]}}}]}',
     lambda text: '{"items": [{"track": {"artists": {"id": "a"}}}]}',
+    lambda text: '{"items": [{"track": {"\\u0069d": 7}}]}',
+    lambda text: text.replace('"name"', '"n\\u0061me"'),
     lambda text: '{"Items": []}',
     lambda text: '{"items": [],}',
     lambda text: '{"items": [], "extra": NaN}',
@@ -195,7 +197,7 @@ class _Draw(Random):
 
     def a_document(self) -> str:
         items = [self.an_item(0.03) for _ in range(self.randrange(8))]
-        document = {"playlist_id": "p", "total": len(items), "unknown": {"id": 1}, "items": items}
+        document = {"playlist_id": "p", "total": len(items), "unknown": self.or_null({"id": 1}, 0.5), "items": items}
         return json.dumps(document, ensure_ascii=self.chance(0.5), indent=self.choice([None, 1]))
 
     def raw_files(self) -> list[dict]:

@@ -1,10 +1,16 @@
-"""Writing and strictly reading the JSON document of one playlist snapshot."""
+"""Writing and strictly reading the JSON document of one playlist snapshot.
+
+`from_json` is lenient in two ways that would let damaged files pass: it stops after the first
+value, and it turns any value into text. `parse_document` closes both gaps.
+"""
+
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
-from tracklake.functions.columns import any_of, bind
+from tracklake.functions.columns import bind, differs
 from tracklake.schema import SNAPSHOT_DOCUMENT, TEXT, record
 
 _STRICT_JSON = {
@@ -12,48 +18,56 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_WITH_NULLS = {"ignoreNullFields": "false"}
+
+# A letter or an underscore written as an escape, in which the name of a field could hide.
+_ESCAPED_LETTER = r"\\u00[5-7]"
 
 
 def snapshot_document() -> Column:
     """The current snapshot row as one line of JSON, with nulls written out."""
-    return F.to_json(F.struct(*SNAPSHOT_DOCUMENT.names), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*SNAPSHOT_DOCUMENT.names), _WITH_NULLS)
 
 
 def parse_document(content: Column) -> Column:
-    """The typed document, or null unless the text is one JSON object of the declared types with items.
+    """The typed document, or null unless the text is one JSON object of the declared types with items."""
+    return bind(_parse(content, SNAPSHOT_DOCUMENT), lambda document: F.when(~_was_retyped(content, document), document))
 
-    `from_json` is lenient in two ways that would let damaged files pass. It stops after the first
-    value, so the text is parsed as the first of two list entries, where anything after it is an
-    error. And it turns any value into text, so text fields are read as variants and then checked.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"entries":['), content, F.lit(",null]}")),
-        record(entries=ArrayType(_text_as_variant(SNAPSHOT_DOCUMENT)), corrupt=TEXT),
-        _STRICT_JSON,
-    )
 
-    def checked(document: Column) -> Column:
-        sound = document["items"].isNotNull() & ~_holds_other_than_text(document, SNAPSHOT_DOCUMENT).eqNullSafe(True)
-        return F.when(sound, document.cast(SNAPSHOT_DOCUMENT))
+def _parse(content: Column, schema: StructType) -> Column:
+    """The text is read as the first of two list entries, where anything after the object is an error."""
+    envelope = F.concat(F.lit('{"entries":['), content, F.lit(",null]}"))
 
     def only_entry(parsed: Column) -> Column:
-        return F.when(parsed["corrupt"].isNull() & (F.array_size(parsed["entries"]) == 2), F.get(parsed["entries"], 0))
+        document = F.get(parsed["entries"], 0)
+        is_whole = parsed["corrupt"].isNull() & (F.array_size(parsed["entries"]) == 2)
+        return F.when(is_whole & document["items"].isNotNull(), document)
 
-    return bind(bind(envelope, only_entry), checked)
+    return bind(F.from_json(envelope, record(entries=ArrayType(schema), corrupt=TEXT), _STRICT_JSON), only_entry)
 
 
-def _text_as_variant(kind: DataType) -> DataType:
-    if isinstance(kind, StructType):
-        return record(**{member.name: _text_as_variant(member.dataType) for member in kind})
-    if isinstance(kind, ArrayType):
-        return ArrayType(_text_as_variant(kind.elementType))
-    return VariantType() if kind == TEXT else kind
+def _was_retyped(content: Column, document: Column) -> Column:
+    """True if a text field of the parsed document holds another JSON type in the content.
+
+    A search clears nearly all documents. The others are read again with their types kept, and compared.
+    """
+    names = "|".join(sorted(set(_text_fields(SNAPSHOT_DOCUMENT))))
+    is_suspect = content.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | content.rlike(_ESCAPED_LETTER)
+    as_written = _parse(content, _text_as_variant(SNAPSHOT_DOCUMENT))
+    return is_suspect & differs(F.to_json(as_written, _WITH_NULLS), F.to_json(document, _WITH_NULLS))
 
 
-def _holds_other_than_text(value: Column, kind: DataType) -> Column:
-    """True if a place that `kind` declares as text holds another JSON type; otherwise false or null."""
+def _text_fields(kind: DataType) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _text_fields(kind.elementType)
     if isinstance(kind, StructType):
-        return any_of(_holds_other_than_text(value[member.name], member.dataType) for member in kind)
+        for member in kind:
+            yield from [member.name] if member.dataType == TEXT else _text_fields(member.dataType)
+
+
+def _text_as_variant(kind: DataType) -> DataType:
     if isinstance(kind, ArrayType):
-        return F.exists(value, lambda entry: _holds_other_than_text(entry, kind.elementType))
-    return ~F.schema_of_variant(value).isin("STRING", "VOID") if kind == TEXT else F.lit(False)
+        return ArrayType(_text_as_variant(kind.elementType))
+    if isinstance(kind, StructType):
+        return record(**{member.name: _text_as_variant(member.dataType) for member in kind})
+    return VariantType() if kind == TEXT else kind

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tracklake.operators.combine import union_all
 from tracklake.operators.graph import connected_components, undirected
-from tracklake.operators.merge import present_in
 from tracklake.operators.skew import with_group_totals
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import DIM_ARTISTS
@@ -115,7 +114,7 @@ def _traces(spellings: DataFrame, credits: DataFrame) -> DataFrame:
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
     """Each candidate with the `least_id` of those that share a name and a trace with it: a star, not all pairs."""
-    traced = present_in(traces, candidates, ["artist_id"]).distinct().join(candidates, "artist_id")
+    traced = traces.distinct().join(candidates, "artist_id")
     grouped = with_group_totals(traced, ["name_key", "kind", "trace"], "artist_id", **_range("id"), **_range("name"))
     convincing = _varies("id") & ((F.col("kind") != "playlist") | _varies("name"))
     return grouped.where(convincing).select("artist_id", "least_id", "kind").distinct()

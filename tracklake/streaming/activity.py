@@ -1,28 +1,31 @@
 """Live tables on staged songs. Rows count however late they come, and in whatever order.
 
 No watermark can bound such state. What grows only with the catalog lies in Spark's state store.
-What grows with time lies in tables that are keyed by time first: a batch is aggregated, meets only
-the stored rows from its own earliest stamp on, and writes only what it changes.
+What grows with time lies in tables (see `memory`), of which a batch rewrites only what it changes.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.functions.clock import day_of, slot_number
 from tracklake.functions.columns import fingerprint
 from tracklake.operators.combine import union_all
-from tracklake.operators.merge import absent_from, present_in
+from tracklake.operators.merge import present_in
 from tracklake.operators.ordered import Running, with_chain_start, with_running
 from tracklake.operators.survivors import keep_greatest
 from tracklake.plans.history import rated
 from tracklake.schema import DATE, DOUBLE, INT, LONG, STAGING_ALBUMS, STAGING_SONGS, TEXT, TIME, TableSpec, record
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
+from tracklake.streaming.memory import recent_rows, remember_new_rows, touched_rows
 from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches
 
+_STEP = record(song_id=TEXT, src_ts=TIME, popularity=LONG, previous_ts=TIME, previous_popularity=LONG)
+_SONG_AND_RUN = ("src_day", "src_ts", "song_id")
+
 DAILY_ARTIST_POPULARITY = TableSpec(
     "daily_artist_popularity",
     record(artist_id=TEXT, src_day=DATE, observations=LONG, average_popularity=DOUBLE, max_popularity=LONG),
@@ -35,51 +38,59 @@ CURRENT_TOP_SONGS = TableSpec(
 SONG_SESSIONS = TableSpec(
     "song_sessions",
     record(song_id=TEXT, first_seen=TIME, last_seen=TIME, runs=LONG, peak_popularity=LONG),
-    key=("first_seen", "song_id"),
+    key=("last_day", "song_id", "first_seen"),
+    tracking=record(last_day=DATE),
+)
+POPULARITY_JUMPS = TableSpec(
+    "popularity_jumps", record(_STEP, popularity_change=LONG), key=_SONG_AND_RUN, tracking=record(src_day=DATE)
 )
-_STEP = record(song_id=TEXT, src_ts=TIME, popularity=LONG, previous_ts=TIME, previous_popularity=LONG)
-POPULARITY_JUMPS = TableSpec("popularity_jumps", record(_STEP, popularity_change=LONG), key=("src_ts", "song_id"))
 ALBUM_ARRIVALS = TableSpec(
     "album_arrivals",
     record(src_ts=TIME, album_id=TEXT, songs_loaded_at=TIME, album_loaded_at=TIME, status=TEXT),
-    key=("src_ts", "album_id"),
+    key=("src_day", "src_ts", "album_id"),
+    tracking=record(src_day=DATE),
 )
 
 # What the jobs remember of earlier batches.
 COUNTED_ROWS = TableSpec(
     "counted_song_rows",
-    record(src_ts=TIME, artist_id=TEXT, popularity=LONG, hash_1=LONG, hash_2=LONG),
-    key=("src_ts", "artist_id", "hash_1", "hash_2"),
+    record(src_day=DATE, artist_id=TEXT, popularity=LONG, hash_1=LONG, hash_2=LONG),
+    key=("src_day", "artist_id", "hash_1", "hash_2"),
 )
-COUNTED_RUNS = TableSpec("counted_song_runs", record(src_ts=TIME, song_id=TEXT), key=("src_ts", "song_id"))
-POPULARITY_STEPS = TableSpec("popularity_steps", _STEP, key=("src_ts", "song_id"))
+COUNTED_RUNS = TableSpec("counted_song_runs", record(src_day=DATE, src_ts=TIME, song_id=TEXT), key=_SONG_AND_RUN)
+POPULARITY_STEPS = TableSpec("popularity_steps", record(_STEP, src_day=DATE), key=_SONG_AND_RUN)
 
 
 def start_daily_artist_popularity(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep popularity figures for each artist and day, in which a reloaded row counts once.
 
-    A counted row is remembered by its stamp, artist and popularity, and 128 bits of hash for the rest.
+    A counted row is remembered by its day, artist and popularity, and 128 bits of hash for the rest.
     """
     figures, counted = warehouse.table(DAILY_ARTIST_POPULARITY), warehouse.table(COUNTED_ROWS)
-    key = list(DAILY_ARTIST_POPULARITY.key)
 
     def add(observations: DataFrame, tag: str) -> None:
-        additions = _first_seen_now(observations, counted, tag).select(
-            "artist_id",
-            day_of(F.col("src_ts")).alias("src_day"),
-            F.lit(1).alias("observations"),
-            F.isnotnull("popularity").cast(INT).alias("rated"),
-            F.col("popularity").alias("total_popularity"),
-            F.col("popularity").alias("max_popularity"),
+        popularity = F.col("popularity")
+        additions = remember_new_rows(counted, observations, tag).withColumns(
+            {
+                "observations": F.lit(1),
+                "rated": popularity.isNotNull().cast(INT),
+                "total_popularity": popularity,
+                "max_popularity": popularity,
+            }
+        )
+        totals = (
+            union_all([additions, touched_rows(figures, additions)])
+            .groupBy(*DAILY_ARTIST_POPULARITY.key)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("observations", "rated", "total_popularity")),
+                F.max("max_popularity").alias("max_popularity"),
+            )
         )
-        stored = present_in(figures.read().where(F.col("src_day") >= _earliest(additions, "src_day")), additions, key)
-        sums = (F.sum(name).alias(name) for name in ("observations", "rated", "total_popularity"))
-        totals = union_all([additions, stored]).groupBy(key).agg(*sums, F.max("max_popularity").alias("max_popularity"))
         figures.upsert(totals.withColumn("average_popularity", F.try_divide("total_popularity", "rated")), tag)
 
     identity = [column for column in STAGING_SONGS.columns if column != "loaded_at"]
     observations = (
-        _songs(warehouse, pace)
+        _staged(warehouse, STAGING_SONGS, pace)
         .where(F.isnotnull("artist_id"))
         .withColumns({"hash_1": fingerprint(identity, seed=1), "hash_2": fingerprint(identity, seed=2)})
         .select(COUNTED_ROWS.columns)
@@ -97,7 +108,7 @@ def start_top_songs(warehouse: Warehouse, pace: Pace = CATCH_UP, limit: int = 10
         placed = leaders.agg(in_order.alias("songs")).select(F.posexplode("songs").alias("index", "song"))
         chart.replace(placed.select((F.col("index") + 1).alias("place"), "song.*"), tag)
 
-    readings = rated(_songs(warehouse, pace)).select("song_id", "src_ts", "popularity", "song_name")
+    readings = rated(_staged(warehouse, STAGING_SONGS, pace)).select("song_id", "src_ts", "popularity", "song_name")
     current = keep_greatest(readings, ["song_id"], ["src_ts", "popularity", "song_name"])
     return start_batches(current, warehouse, CURRENT_TOP_SONGS.name, pace, once_into(chart, publish), "complete")
 
@@ -116,23 +127,23 @@ def start_song_sessions(
         return spans.groupBy("song_id", group).agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
+            day_of(F.max("last_seen")).alias("last_day"),
             F.sum("runs").alias("runs"),
             F.max("peak_popularity").alias("peak_popularity"),
         )
 
     def extend(songs: DataFrame, tag: str) -> None:
         stamp = F.col("src_ts")
-        new_runs = _first_seen_now(songs, counted, tag).withColumn("runs", F.lit(1))
+        new_runs = remember_new_rows(counted, songs, tag).withColumn("runs", F.lit(1))
         sightings = union_all([songs, new_runs]).withColumns(
             {"first_seen": stamp, "last_seen": stamp, "slot": slot_number(stamp, gap)}
         )
-        within_reach = sessions.read().where(F.col("last_seen") >= _earliest(songs, stamp - F.lit(gap)))
-        stored = present_in(within_reach, songs, ["song_id"])
+        stored = present_in(recent_rows(sessions, songs, day_of(stamp - F.lit(gap))), songs, ["song_id"])
         spans = union_all([merged(sightings, "slot"), stored])
         chained = with_chain_start(spans, ["song_id"], "first_seen", "last_seen", F.lit(gap))
         sessions.upsert(merged(chained, "chain_start"), tag, withdrawn=stored)
 
-    songs = _songs(warehouse, pace).select("song_id", "src_ts", F.col("popularity").alias("peak_popularity"))
+    songs = _staged(warehouse, STAGING_SONGS, pace).select(*_SONG_AND_RUN, F.col("popularity").alias("peak_popularity"))
     return start_batches(songs.where(F.isnotnull("song_id")), warehouse, SONG_SESSIONS.name, pace, extend)
 
 
@@ -144,14 +155,12 @@ def start_popularity_jumps(warehouse: Warehouse, pace: Pace = CATCH_UP, threshol
     steps, jumps = warehouse.table(POPULARITY_STEPS), warehouse.table(POPULARITY_JUMPS)
 
     def flag(readings: DataFrame, tag: str) -> None:
-        steps.upsert(_steps_around(readings, steps.read()), tag)
+        steps.upsert(_steps_around(readings, steps), tag)
         change = F.col("popularity") - F.col("previous_popularity")
         redrawn = steps.written_by(tag).withColumn("popularity_change", change)
-        recent_flags = jumps.read().where(F.col("src_ts") >= _earliest(redrawn, "src_ts"))
-        outdated = present_in(recent_flags, redrawn, POPULARITY_JUMPS.key)
-        jumps.upsert(redrawn.where(F.abs(change) >= threshold), tag, withdrawn=outdated)
+        jumps.upsert(redrawn.where(F.abs(change) >= threshold), tag, withdrawn=touched_rows(jumps, redrawn))
 
-    readings = rated(_songs(warehouse, pace)).select("song_id", "src_ts", "popularity")
+    readings = rated(_staged(warehouse, STAGING_SONGS, pace)).select(*_SONG_AND_RUN, "popularity")
     return start_batches(readings, warehouse, POPULARITY_JUMPS.name, pace, flag)
 
 
@@ -163,8 +172,8 @@ def start_album_arrivals(
     The streams are matched by one aggregate over their union. A stream join would keep every row, and
     could report a missing album only after giving up on it.
     """
-    arrivals, key = warehouse.table(ALBUM_ARRIVALS), list(ALBUM_ARRIVALS.key)
-    songs_at, album_at = F.col("songs_loaded_at"), F.col("album_loaded_at")
+    arrivals = warehouse.table(ALBUM_ARRIVALS)
+    songs_at, album_at = F.min("songs_loaded_at"), F.min("album_loaded_at")
     status = (
         F.when(songs_at.isNull(), "no_songs")
         .when(album_at.isNull(), "missing")
@@ -173,13 +182,13 @@ def start_album_arrivals(
     )
 
     def match(loads: DataFrame, tag: str) -> None:
-        stored = present_in(arrivals.read().where(F.col("src_ts") >= _earliest(loads, "src_ts")), loads, key)
-        first_loads = F.min(songs_at).alias("songs_loaded_at"), F.min(album_at).alias("album_loaded_at")
-        arrivals.upsert(union_all([loads, stored]).groupBy(key).agg(*first_loads).withColumn("status", status), tag)
+        by_album = union_all([loads, touched_rows(arrivals, loads)]).groupBy(*ALBUM_ARRIVALS.key)
+        verdicts = songs_at.alias("songs_loaded_at"), album_at.alias("album_loaded_at"), status.alias("status")
+        arrivals.upsert(by_album.agg(*verdicts), tag)
 
     def loads_of(staging: TableSpec, name: str) -> DataFrame:
-        rows = warehouse.table(staging).stream(pace.max_files).where(F.isnotnull("album_id"))
-        return rows.select(*key, F.col("loaded_at").alias(name))
+        rows = _staged(warehouse, staging, pace).where(F.isnotnull("album_id"))
+        return rows.select(*ALBUM_ARRIVALS.key, F.col("loaded_at").alias(name))
 
     both = union_all([loads_of(STAGING_SONGS, "songs_loaded_at"), loads_of(STAGING_ALBUMS, "album_loaded_at")])
     return start_batches(both, warehouse, ALBUM_ARRIVALS.name, pace, match)
@@ -190,42 +199,29 @@ def read_album_arrivals(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ALBUM_ARRIVALS).where(F.isnotnull("songs_loaded_at"))
 
 
-def _songs(warehouse: Warehouse, pace: Pace) -> DataFrame:
-    return warehouse.table(STAGING_SONGS).stream(pace.max_files)
-
+def _staged(warehouse: Warehouse, staging: TableSpec, pace: Pace) -> DataFrame:
+    return warehouse.table(staging).stream(pace.max_files).withColumn("src_day", day_of(F.col("src_ts")))
 
-def _earliest(batch: DataFrame, time: Column | str) -> Column:
-    """The least value in a batch. As the bound of a filter it reaches the Parquet scan, which skips older files."""
-    return batch.agg(F.min(time)).scalar()
 
-
-def _first_seen_now(batch: DataFrame, memory: Table, tag: str) -> DataFrame:
-    """Append to `memory` the batch's distinct rows that it lacks, and return them; the same ones on a replay."""
-    known = memory.read().where(F.col("src_ts") >= _earliest(batch, "src_ts"))
-    memory.append(absent_from(batch.select(memory.spec.columns).distinct(), known, memory.spec.key), tag)
-    return memory.written_by(tag)
-
-
-def _steps_around(readings: DataFrame, steps: DataFrame) -> DataFrame:
+def _steps_around(readings: DataFrame, steps: Table) -> DataFrame:
     """The steps from one reading to the next that a batch of readings adds or redraws.
 
     Each song's last step is open: it has no `src_ts` yet. Only open steps and those that end within
     or after the song's part of the batch can change, and they start at all the stored readings needed.
     """
-
-    def ends_from(moment: Column) -> Column:
-        return F.isnull("src_ts") | (F.col("src_ts") >= moment)
-
     since = readings.groupBy("song_id").agg(F.min("src_ts").alias("since"))
-    affected = steps.where(ends_from(_earliest(readings, "src_ts"))).join(since, "song_id")
-    stored = affected.where(ends_from(F.col("since"))).select("song_id", "previous_ts", "previous_popularity")
     starts = (
-        stored.union(readings)
+        recent_rows(steps, readings)
+        .join(since, "song_id")
+        .where(F.isnull("src_ts") | (F.col("src_ts") >= F.col("since")))
+        .select("song_id", "previous_ts", "previous_popularity")
+        .union(readings.select("song_id", "src_ts", "popularity"))
         .groupBy("song_id", "previous_ts")
         .agg(F.max("previous_popularity").alias("previous_popularity"))
         .withColumn("day", day_of(F.col("previous_ts")))
     )
     following = Running(F.min, F.struct("previous_ts", "previous_popularity"), after=True)
+    end_ts = F.col("end.previous_ts")
     return with_running(starts, ["song_id"], "day", ["previous_ts"], end=following).withColumns(
-        {"src_ts": F.col("end.previous_ts"), "popularity": F.col("end.previous_popularity")}
+        {"src_day": day_of(end_ts), "src_ts": end_ts, "popularity": F.col("end.previous_popularity")}
     )
