@@ -18,10 +18,10 @@ def answers(tmp_path) -> str:
 
 def test_batch_jobs_on_real_files(spark, tmp_path, answers):
     warehouse, report, rebuilt = (str(tmp_path / name) for name in ("warehouse", "report", "rebuilt"))
-    places = [warehouse, "--raw", str(tmp_path / "raw"), "--csv", str(tmp_path / "csv")]
-    main(["land", *places, "--snapshots", answers])
-    main(["transform", *places, "--as-one-run", "--strict"])
-    main(["load", *places])
+    raw, csv = ["--raw", str(tmp_path / "raw")], ["--csv", str(tmp_path / "csv")]
+    main(["land", warehouse, *raw, "--snapshots", answers])
+    main(["transform", warehouse, *raw, *csv, "--as-one-run", "--strict"])
+    main(["load", warehouse, *csv])
     main(["refresh", warehouse])
     main(["query", warehouse, "top_songs_by_popularity", "--output", report])
     main(["rebuild", warehouse, "--as-of", "2999-01-01", "--into", rebuilt])

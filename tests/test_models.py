@@ -153,7 +153,8 @@ def test_models_give_whole_results_on_awkward_tables(spark, awkward_dir):
     check_segments(learning.segment_artists(spark, awkward_dir), awkward_dir)
 
 
-def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark, tmp_path):
+@pytest.fixture
+def spellings_dir(tmp_path) -> str:
     def track(number: int, artist_id: str, name: str, *guests: dict, album: str | None = None) -> dict:
         return item(f"song {number}", album or f"album {number}", (artist(artist_id, name), *guests))
 
@@ -164,14 +165,18 @@ def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark,
         "r": [track(6, "z3", "zoë co ", guest)],
         "s": [track(7, "z4", "Zoe Co")],
     }
-    folder = write_tables(
+    return write_tables(
         tmp_path,
         playlist_snapshots=[snapshot(playlist, 0, items) for playlist, items in playlists.items()],
         dim_artists=[("m1", "Mint", "link"), ("blank", None, "link")],
         staging_artists=[staged(0, artist_id="m2", artist_name="mint", external_url="link"), staged(0)],
+        fact_songs=[("song", "album", artist_id, 10, None, None) for artist_id in ("z1", "z3", "n1", "n2")],
     )
+
+
+def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark, spellings_dir):
     assert_rows(
-        learning.match_artist_aliases(spark, folder).drop("artist_name"),
+        learning.match_artist_aliases(spark, spellings_dir).drop("artist_name"),
         [
             ("z1", "z1", "Zoë & Co", "alias", "album"),
             ("z2", "z1", "Zoë & Co", "alias", "album,collaborator"),
@@ -188,6 +193,11 @@ def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark,
     )
 
 
+def test_the_report_by_act_adds_up_aliases_and_keeps_namesakes_apart(spark, spellings_dir):
+    expected = [("z1", "Zoë & Co", 2, 20), ("n1", "Nova", 1, 10), ("n2", "Nova", 1, 10)]
+    assert learning.most_popular_acts(spark, spellings_dir).collect() == expected
+
+
 def test_every_artist_gets_exactly_one_act(spark, awkward_dir):
     rows = learning.match_artist_aliases(spark, awkward_dir).collect()
     acts = {row.artist_id: row.act_id for row in rows}

@@ -8,7 +8,7 @@ from tests.support.builders import artist, item, raw_file, snapshot
 from tests.support.faults import stopped_before
 from tests.support.rows import assert_rows, frame, read_rows
 from tracklake import FolderStore
-from tracklake.plans.landing import FAILED_CALLS, archive_pending_folder, land_snapshots
+from tracklake.plans.landing import FAILED_CALLS, archive_pending_folder, land_snapshots, requeue_quarantined
 from tracklake.plans.transform import QUARANTINE, RejectedInputError, transform_each_pending, transform_pending
 from tracklake.schema import ARTIST, FILE, PLAYLIST_SNAPSHOTS, SONG
 from tracklake.sources.csv_folder import read_csv
@@ -63,6 +63,13 @@ def test_landing_again_changes_nothing_and_a_later_call_in_the_same_second_overw
     assert caplog.text.count("1 calls failed") == 1
 
 
+def test_an_earlier_call_of_the_same_second_does_not_overwrite_a_later_one(spark, warehouse):
+    raw = warehouse.raw_store()
+    for answer in [snapshot("p", 0.0001, [item("s")]), snapshot("p", 0, [])]:
+        land_snapshots(frame(spark, PLAYLIST_SNAPSHOTS.schema, [answer]), raw, warehouse)
+    assert [json.loads(text)["total"] for text in contents(raw).values()] == [1]
+
+
 def test_a_stopped_archive_run_loses_nothing_and_the_next_one_finishes_it(raw, put):
     put(raw, raw_file("a", "text"))
     with stopped_before("originals"):
@@ -102,6 +109,9 @@ def test_a_run_keeps_every_song_and_the_first_record_of_each_artist(spark, wareh
     assert set(contents(raw)) == {"processed/a", "processed/b", "quarantined/c"}
     assert transform_pending(raw, target, warehouse) == []
 
+    requeue_quarantined(raw)
+    assert set(contents(raw)) == {"processed/a", "processed/b", "to_processed/c"}
+
 
 @pytest.mark.parametrize("step", ["quarantine/", "song_transformed", "copies", "originals"])
 def test_a_stopped_run_is_finished_on_its_own_files(spark, warehouse, put, tmp_path, step):

@@ -16,7 +16,6 @@ from tracklake.queries import all_queries
 from tracklake.schema import CSV_FILES, DIM_ALBUMS, FACT_SONGS, FILE, RAW_FILES, STAR_TABLES, TEXT
 from tracklake.sources.scratch import materialize, scratch_folder
 from tracklake.streaming.activity import COUNTED_RUNS
-from tracklake.streaming.memory import recent_rows
 
 
 @pytest.fixture(scope="module")
@@ -85,7 +84,7 @@ def test_a_batch_does_not_read_the_days_before_it(spark, warehouse):
     batches = [frame(spark, COUNTED_RUNS.schema, [{"src_day": date(2024, 3, day)}]) for day in (1, 2, 3)]
     for batch in batches:
         memory.append(batch)
-    assert rows_scanned(recent_rows(memory, batches[-1])) == 1
+    assert rows_scanned(memory.read_recent(batches[-1], "src_day")) == 1
 
 
 def test_recent_arrivals_are_found_without_reading_earlier_writes(spark, warehouse):

@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklake.logs import logger
 from tracklake.plans import catalog, flows, landing, load, star, transform, upkeep
 from tracklake.queries import all_queries
 from tracklake.schema import ALBUM, ARTIST, ENTITIES, PLAYLIST_SNAPSHOTS, SONG
@@ -71,6 +72,10 @@ class _Commands:
         """Move everything in the pending folder to the archive, transformed or not."""
         landing.archive_pending_folder(self.raw)
 
+    def requeue(self) -> None:
+        """Move the quarantined documents back to the pending folder."""
+        landing.requeue_quarantined(self.raw)
+
     def load(self) -> None:
         """Load new CSV files into staging."""
         load.load_new_files(self.csv, self.warehouse, [_ENTITIES[name] for name in self.options.only])
@@ -122,17 +127,56 @@ class _Commands:
         return starters[job](self.warehouse, pace=Pace(self.options.every, self.options.max_files))
 
 
+_COMMANDS = {
+    _Commands.setup: ["--restore-from"],
+    _Commands.register: [],
+    _Commands.land: ["--snapshots", "--raw"],
+    _Commands.transform: ["--raw", "--csv", "--as-one-run", "--strict"],
+    _Commands.archive: ["--raw"],
+    _Commands.requeue: ["--raw"],
+    _Commands.load: ["--csv", "--only"],
+    _Commands.recover: ["--csv", "--only"],
+    _Commands.refresh: [],
+    _Commands.run: ["--raw", "--csv", "--strict"],
+    _Commands.rebuild: ["--as-of", "--into"],
+    _Commands.backfill: ["--snapshots"],
+    _Commands.stream: ["jobs", "--every", "--max-files", "--raw", "--csv"],
+    _Commands.query: ["name", "--output", "--rows"],
+}
+
+_ARGUMENTS = {
+    "warehouse": {"help": "the folder of the tables"},
+    "jobs": {"nargs": "+", "choices": ["transform", "load", *_TABLE_STREAMS]},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see 'tracklake queries'"},
+    "--master": {"help": "the Spark master, unless spark-submit names it"},
+    "--raw": {"metavar": "FOLDER", "help": "real JSON files, in place of the table raw_files"},
+    "--csv": {"metavar": "FOLDER", "help": "real CSV files, in place of the table csv_files"},
+    "--snapshots": {"metavar": "PARQUET", "help": "playlist answers, in place of the table playlist_snapshots"},
+    "--restore-from": {"metavar": "FOLDER", "help": "tables to take the rows from"},
+    "--as-one-run": {"action": "store_true", "help": "write one set of files for all documents"},
+    "--strict": {"action": "store_true", "help": "fail on any unreadable document or broken item"},
+    "--only": {"nargs": "+", "choices": list(_ENTITIES), "default": list(_ENTITIES), "help": "the kinds of files"},
+    "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "the moment, in UTC"},
+    "--into": {"metavar": "FOLDER", "required": True, "help": "where the rebuilt tables go"},
+    "--every": {"metavar": "INTERVAL", "help": "the time between batches, such as '1 hour'"},
+    "--max-files": {"type": int, "help": "the most input files in one batch"},
+    "--output": {"metavar": "FOLDER", "help": "write the whole result here as Parquet"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show otherwise"},
+}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if getattr(options, "as_one_run", False) and not options.csv:
+    if options.as_one_run and not options.csv:
         parser.error("--as-one-run writes real files and needs --csv")
     if options.command == "queries":
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {query.__doc__}")
         return
 
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logger.setLevel(logging.INFO)
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.warehouse)
     raw = FolderStore(spark, options.raw) if options.raw else warehouse.raw_store()
@@ -143,42 +187,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tracklake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(method: Callable[[_Commands], None]) -> ArgumentParser:
-        one = commands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
-        one.set_defaults(method=method)
-        one.add_argument("warehouse", help="the folder of the tables")
-        one.add_argument("--raw", metavar="FOLDER", help="real JSON files, in place of the table raw_files")
-        one.add_argument("--csv", metavar="FOLDER", help="real CSV files, in place of the table csv_files")
-        one.add_argument("--master", help="the Spark master, unless spark-submit names it")
-        return one
-
-    command(_Commands.setup).add_argument("--restore-from", metavar="FOLDER", help="tables to take the rows from")
-    for method in (_Commands.register, _Commands.archive, _Commands.refresh):
-        command(method)
-    for one in map(command, (_Commands.land, _Commands.backfill)):
-        one.add_argument("--snapshots", metavar="PARQUET", help="answers, in place of the table playlist_snapshots")
-    for one in map(command, (_Commands.load, _Commands.recover)):
-        one.add_argument("--only", nargs="+", choices=_ENTITIES, default=list(_ENTITIES), help="the kinds of files")
-
-    transforming, running = command(_Commands.transform), command(_Commands.run)
-    transforming.add_argument("--as-one-run", action="store_true", help="one set of files for all documents")
-    for one in (transforming, running):
-        one.add_argument("--strict", action="store_true", help="fail on any unreadable document or broken item")
-
-    rebuilding = command(_Commands.rebuild)
-    rebuilding.add_argument("--as-of", type=datetime.fromisoformat, required=True, help="the moment, in UTC")
-    rebuilding.add_argument("--into", metavar="FOLDER", required=True, help="where the rebuilt tables go")
-
-    streaming = command(_Commands.stream)
-    streaming.add_argument("jobs", nargs="+", choices=["transform", "load", *_TABLE_STREAMS])
-    streaming.add_argument("--every", metavar="INTERVAL", help="time between batches, such as '1 hour'")
-    streaming.add_argument("--max-files", type=int, help="the most input files in one batch")
-
-    querying = command(_Commands.query)
-    querying.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="see 'tracklake queries'")
-    querying.add_argument("--output", metavar="FOLDER", help="write the whole result here as Parquet")
-    querying.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
-
+    for method, own_arguments in _COMMANDS.items():
+        command = commands.add_parser(method.__name__, help=method.__doc__, description=method.__doc__)
+        command.set_defaults(method=method)
+        for name in ["warehouse", *own_arguments, "--master"]:
+            command.add_argument(name, **_ARGUMENTS[name])
     commands.add_parser("queries", help="List the named queries.")
+    parser.set_defaults(raw=None, csv=None, as_one_run=False)
     return parser

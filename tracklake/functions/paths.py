@@ -46,17 +46,17 @@ def is_pending(path: Column) -> Column:
     return path.startswith(SNAPSHOT_PREFIX) & path.endswith(".json")
 
 
-def pending_name(path: Column) -> Column:
-    """The part of a path below the pending folder."""
-    return F.substr(path, F.lit(len(PENDING_FOLDER) + 1))
+def moved_path(path: Column, source: str, target: str) -> Column:
+    """A path that starts with `source`, with that start and nothing else replaced by `target`."""
+    return F.concat(F.lit(target), F.substr(path, F.lit(len(source) + 1)))
 
 
 def archive_path(path: Column) -> Column:
-    return F.concat(F.lit(ARCHIVE_FOLDER), pending_name(path))
+    return moved_path(path, PENDING_FOLDER, ARCHIVE_FOLDER)
 
 
 def quarantine_path(path: Column) -> Column:
-    return F.concat(F.lit(QUARANTINE_FOLDER), pending_name(path))
+    return moved_path(path, PENDING_FOLDER, QUARANTINE_FOLDER)
 
 
 def csv_stamp(path: Column) -> Column:
@@ -77,7 +77,7 @@ def run_csv_path(entity: Entity, stamp: str) -> str:
 
 def document_csv_path(entity: Entity, document_path: Column, stamp: Column) -> Column:
     """The CSV file of a single snapshot document. Its name keeps the document's, so no two collide."""
-    return F.concat(F.lit(entity.csv_prefix), pending_name(document_path), F.lit("_"), stamp, F.lit(".csv"))
+    return F.concat(moved_path(document_path, PENDING_FOLDER, entity.csv_prefix), F.lit("_"), stamp, F.lit(".csv"))
 
 
 def source_document(csv_path: Column) -> Column:

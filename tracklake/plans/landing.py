@@ -1,12 +1,13 @@
-"""Landing the music service's answers as JSON documents, and clearing the pending folder."""
+"""Landing the music service's answers as JSON documents, and moving them between the raw folders."""
 
-import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.paths import PENDING_FOLDER, archive_path, snapshot_path
+from tracklake.functions.paths import ARCHIVE_FOLDER, PENDING_FOLDER, QUARANTINE_FOLDER, moved_path, snapshot_path
 from tracklake.functions.snapshot_json import parse_document, snapshot_document
+from tracklake.logs import logger
 from tracklake.operators.merge import absent_from
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import TEXT, TIME, TableSpec, record
@@ -15,8 +16,6 @@ from tracklake.sources.scratch import materialize
 from tracklake.sources.table import new_tag
 from tracklake.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 FAILED_CALLS = TableSpec("failed_calls", record(playlist_id=TEXT, fetched_at=TIME))
 
 
@@ -25,18 +24,15 @@ def land_snapshots(snapshots: DataFrame, raw: FileStore, warehouse: Warehouse) -
 
     Calls without items failed. They are logged, entered in `failed_calls`, and stop nothing.
     """
-    tag = new_tag()
-    answers = (
-        snapshots.where(F.isnotnull("items"))
-        .withColumn("file_path", snapshot_path(F.col("playlist_id"), F.col("fetched_at")))
-        .withColumnRenamed("fetched_at", "arrived_at")
+    tag, has_failed = new_tag(), F.array_size("items.added_at").isNull()
+    answers = snapshots.where(~has_failed).withColumn(
+        "file_path", snapshot_path(F.col("playlist_id"), F.col("fetched_at"))
     )
-    latest = keep_greatest(answers, ["file_path"], ["arrived_at"])
-    unstored = absent_from(latest, raw.arrivals(), ["file_path", "arrived_at"])
-    raw.put(unstored.withColumn("content", snapshot_document()), tag)
+    news = _not_yet_stored(keep_greatest(answers, ["file_path"], ["fetched_at"]), raw)
+    raw.put(news.withColumns({"arrived_at": F.col("fetched_at"), "content": snapshot_document()}), tag)
 
     failures = warehouse.table(FAILED_CALLS)
-    failed = snapshots.where(F.isnull("items")).select(FAILED_CALLS.columns).distinct()
+    failed = snapshots.where(has_failed).select(FAILED_CALLS.columns).distinct()
     failures.append(absent_from(failed, failures.read(), FAILED_CALLS.columns), tag)
     if failed_calls := failures.written_by(tag).count():
         logger.warning("%d calls failed and stored nothing; see the table %s", failed_calls, FAILED_CALLS.name)
@@ -54,12 +50,26 @@ def describe_documents(files: DataFrame) -> DataFrame:
 
 
 def archive_pending_folder(raw: FileStore) -> DataFrame:
-    """Move whatever lies in the pending folder now to the archive; return `file_path` and `moved_from`.
+    """Move whatever lies in the pending folder now to the archive; return `file_path` and `moved_from`."""
+    return _move_folder(raw, PENDING_FOLDER, ARCHIVE_FOLDER)
 
-    The folder is listed once, so files that arrive during the move stay. After a stop, the originals
-    are still there and the next call moves them.
-    """
-    pending = materialize(raw.listing().where(F.col("file_path").startswith(PENDING_FOLDER)))
-    new_path = archive_path(F.col("file_path"))
-    raw.move(pending, raw.fetch(pending).withColumn("file_path", new_path), new_tag())
-    return pending.select(new_path.alias("file_path"), F.col("file_path").alias("moved_from"))
+
+def requeue_quarantined(raw: FileStore) -> DataFrame:
+    """Move the quarantined documents back to the pending folder, once they or the declared schema are mended."""
+    return _move_folder(raw, QUARANTINE_FOLDER, PENDING_FOLDER)
+
+
+def _not_yet_stored(answers: DataFrame, raw: FileStore) -> DataFrame:
+    """The answers whose path has held neither them nor a later call of the same second."""
+    stored = raw.arrivals().select(F.col("file_path").alias("stored_path"), "arrived_at")
+    fetched_at = F.col("fetched_at")
+    is_as_new = F.col("arrived_at").between(fetched_at, fetched_at + F.lit(timedelta(seconds=1)))
+    return answers.join(stored, (F.col("file_path") == F.col("stored_path")) & is_as_new, "left_anti")
+
+
+def _move_folder(raw: FileStore, source: str, target: str) -> DataFrame:
+    """The folder is listed once, so files that arrive meanwhile stay. After a stop, the next call moves the rest."""
+    listed = materialize(raw.listing().where(F.col("file_path").startswith(source)))
+    new_path = moved_path(F.col("file_path"), source, target)
+    raw.move(listed, raw.fetch(listed).withColumn("file_path", new_path), new_tag())
+    return listed.select(new_path.alias("file_path"), F.col("file_path").alias("moved_from"))

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
+from tracklake.functions.clock import day_of
+from tracklake.functions.paths import csv_stamp
+from tracklake.logs import log_counts
 from tracklake.operators.csv_checks import bad_records, check_files, first_arrivals, staging_rows, under_prefixes
 from tracklake.operators.merge import absent_from, present_in
-from tracklake.schema import ENTITIES, LONG, TEXT, TIME, Entity, TableSpec, record
+from tracklake.schema import DATE, ENTITIES, LONG, TEXT, TIME, Entity, TableSpec, record
 from tracklake.sources.file_store import FILE_VERSION, FileStore
 from tracklake.sources.scratch import cached, materialize
 from tracklake.sources.table import Table
@@ -23,7 +26,7 @@ VERDICT = record(file_path=TEXT, entity=TEXT, first_arrived_at=TIME, status=TEXT
 FAULT = record(record_number=LONG, reason=TEXT, column_name=TEXT)
 
 # A rejected file's history row also names its first bad record.
-LOAD_HISTORY = TableSpec("load_history", record(VERDICT, FAULT))
+LOAD_HISTORY = TableSpec("load_history", record(VERDICT, FAULT), ("src_day", "file_path"), record(src_day=DATE))
 BAD_RECORDS = TableSpec("bad_records", record(record(file_path=TEXT, entity=TEXT), FAULT, record_text=TEXT))
 
 
@@ -41,10 +44,11 @@ def load_new_files(csv: FileStore, warehouse: Warehouse, entities: Sequence[Enti
 def load_batch(arrivals: DataFrame, warehouse: Warehouse, tag: str, entities: Sequence[Entity] = ENTITIES) -> None:
     """Judge the paths that the history does not know and load the sound files. Safe to repeat with one tag."""
     history = warehouse.table(LOAD_HISTORY)
-    files = _covered_files(arrivals, history, tag, settled=history.read())
-    with cached(check_files(files, entities)) as checked:
+    judged = history.read_recent(arrivals, day_of(csv_stamp(F.col("file_path"))))
+    with cached(check_files(_covered_files(arrivals, history, tag, judged), entities)) as checked:
         history.append(_verdicts(checked), tag)
         at_once(warehouse.spark, *(partial(_stage, checked, warehouse, entity, "loaded", tag) for entity in entities))
+    log_counts(f"files of {tag}", history.written_by(tag), "status")
 
 
 def recover_rejected(csv: FileStore, warehouse: Warehouse, entity: Entity) -> None:
@@ -88,4 +92,5 @@ def _verdicts(checked: DataFrame) -> DataFrame:
         "status",
         F.when(F.col("status") == "loaded", F.array_size("sound")).otherwise(0).alias("rows_loaded"),
         *(F.get("bad", 0)[name].alias(name) for name in FAULT.names),
+        day_of(F.col("src_ts")).alias("src_day"),
     )

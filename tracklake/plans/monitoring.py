@@ -104,6 +104,25 @@ def load_delays(lineage: DataFrame) -> DataFrame:
     )
 
 
+def null_trend(staged: DataFrame, entity: Entity) -> DataFrame:
+    """The share of nulls in each of an entity's fields by day, beside its `usual_share` in the seven days before.
+
+    Nulls overwrite values in the dimensions, so a field that the service stops sending does harm at once.
+    A surge is a count four standard deviations above the usual one, taking nulls for independent mishaps.
+    """
+    fields, rows, nulls = entity.fields.names, F.col("row_count"), F.col("null_rows")
+    week_before = Window.partitionBy("column_name").orderBy(F.unix_date("src_day")).rangeBetween(-7, -1)
+    expected = rows * F.col("usual_share")
+    return (
+        staged.groupBy(day_of(F.col("src_ts")).alias("src_day"))
+        .agg(F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in fields))
+        .unpivot(["src_day", "row_count"], fields, "column_name", "null_rows")
+        .select("column_name", "src_day", rows, nulls, (nulls / rows).alias("null_share"))
+        .withColumn("usual_share", F.sum(nulls).over(week_before) / F.sum(rows).over(week_before))
+        .withColumn("is_surge", (nulls > expected + 4 * F.sqrt(expected + 1)).eqNullSafe(True))
+    )
+
+
 def field_inventory(files: DataFrame) -> DataFrame:
     """Every JSON path and type in the files that are one JSON object: how often, in how many, since when.
 

@@ -1,8 +1,8 @@
-"""The nine standard reports on the star.
+"""The standard reports on the star.
 
 Facts are summed by id before they meet a dimension, so a hot artist or album reaches the join as
-one row. Descending sorts put nulls first and ascending ones put them last. Reports by name merge
-namesakes; `scorecards` has the same figures by id.
+one row. Sorts take null for the greatest value, and their second key lets a common value spread
+over many tasks. Reports by name merge namesakes; `scorecards` has the same figures by id.
 """
 
 from pyspark.sql import DataFrame
@@ -31,9 +31,9 @@ def artist_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def sum_totals(totals: DataFrame, key: str) -> DataFrame:
+def sum_totals(totals: DataFrame, *key: str) -> DataFrame:
     """Rows of `artist_totals`, added up by `key`."""
-    return totals.groupBy(key).agg(*(F.sum(name).alias(name) for name in ("total_songs", "total_popularity")))
+    return totals.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("total_songs", "total_popularity")))
 
 
 def artist_report(totals: DataFrame, artists: DataFrame) -> DataFrame:
@@ -46,17 +46,22 @@ def song_counts_by_artist(facts: DataFrame, artists: DataFrame) -> DataFrame:
         artists.join(artist_totals(facts), "artist_id", "left")
         .groupBy("artist_name")
         .agg(F.coalesce(F.sum("total_songs"), F.lit(0)).alias("total_songs"))
-        .orderBy(F.desc("total_songs"))
+        .orderBy(F.desc("total_songs"), "artist_name")
     )
 
 
 def popularity_by_artist(facts: DataFrame, artists: DataFrame) -> DataFrame:
     report = artist_report(artist_totals(facts), artists)
-    return report.select("artist_name", "total_popularity").orderBy(F.desc_nulls_first("total_popularity"))
+    return report.drop("total_songs").orderBy(F.desc_nulls_first("total_popularity"), "artist_name")
+
+
+def popularity_by_act(facts: DataFrame, acts: DataFrame) -> DataFrame:
+    """`popularity_by_artist` for the acts of `models.aliases`, which join spellings and keep namesakes apart."""
+    report = sum_totals(artist_totals(facts).join(acts, "artist_id"), "act_id", "act_name")
+    return report.orderBy(F.desc_nulls_first("total_popularity"), "act_id")
 
 
 def popularity_beside_album(facts: DataFrame, albums: DataFrame) -> DataFrame:
-    """Popularity has few values; the song id in the sort key lets each of them spread over many tasks."""
     return (
         facts.join(albums, "album_id")
         .orderBy(F.desc_nulls_first("popularity"), "song_id")
@@ -77,7 +82,7 @@ def popularity_by_year(facts: DataFrame, albums: DataFrame) -> DataFrame:
 
 def duration_by_artist(facts: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
     names = artists.select("artist_id", "artist_name")
-    return _duration_by_name(facts, songs, names).orderBy(F.desc_nulls_first("total_duration_ms"))
+    return _duration_by_name(facts, songs, names).orderBy(F.desc_nulls_first("total_duration_ms"), "artist_name")
 
 
 def additions_by_month(facts: DataFrame) -> DataFrame:

@@ -94,7 +94,11 @@ def era_cube(facts: DataFrame, albums: DataFrame) -> DataFrame:
 
 
 def _standings(cards: DataFrame) -> DataFrame:
-    """The rank and share that go with each distinct total, so that artists are never sorted."""
+    """The rank and share that go with each distinct total, so that artists are never sorted.
+
+    One task sees a row for each block of totals. Filling n blocks takes a grand total of about
+    2,000 n², so even a trillion facts leave it some 200,000 rows at most.
+    """
     total, artists = F.col("total_popularity"), F.col("artists")
     histogram = cards.groupBy(total).agg(F.count("*").alias("artists"))
     placed = with_running(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tracklake.concurrency import at_once
 from tracklake.functions import paths
 from tracklake.functions.csv_text import csv_document
+from tracklake.logs import log_counts
 from tracklake.operators.combine import union_all
 from tracklake.operators.flatten import REJECT, flatten_documents, records_of_batch, rejects_of
 from tracklake.schema import ENTITIES, TEXT, TableSpec, record
@@ -66,6 +67,7 @@ def quarantine_rejects(
     quarantine, tag = warehouse.table(QUARANTINE), tag or new_tag()
     quarantine.append(rejects_of(documents), tag)
     rejects = quarantine.written_by(tag)
+    log_counts(f"rejects of {tag}", rejects, "reason")
     if strict and (example := rejects.first()):
         raise RejectedInputError(f"{example.file_path}: {example.reason}; see the table {QUARANTINE.name} for all")
     return rejects

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import aliases, exits, popularity, recommendations, segments
+from tracklake.plans import reports
 from tracklake.schema import DIM_ALBUMS, DIM_ARTISTS, DIM_SONGS, FACT_SONGS, PLAYLIST_SNAPSHOTS, STAGING_ARTISTS
 from tracklake.sources.warehouse import read_tables
 
@@ -32,3 +33,8 @@ def predict_playlist_exits(spark: SparkSession, data_dir: str, cutoff: datetime
 def match_artist_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which artist ids are one act under several spellings, and which are mere namesakes."""
     return aliases.artist_acts(*read_tables(spark, data_dir, DIM_ARTISTS, STAGING_ARTISTS, PLAYLIST_SNAPSHOTS))
+
+
+def most_popular_acts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs and total popularity by act: an artist's aliases are added up, and namesakes stay apart."""
+    return reports.popularity_by_act(*read_tables(spark, data_dir, FACT_SONGS), match_artist_aliases(spark, data_dir))

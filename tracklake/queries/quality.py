@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.combine import union_all
-from tracklake.plans import audits, backlog, upkeep
+from tracklake.plans import audits, backlog, monitoring, upkeep
 from tracklake.schema import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -58,6 +58,14 @@ def audit_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staging_null_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the share of nulls in each staged column from day to day, and flag sudden surges."""
+    tables = Warehouse(spark, data_dir)
+    return union_all(
+        _of_table(entity.staging, monitoring.null_trend(tables.read(entity.staging), entity)) for entity in ENTITIES
+    )
+
+
 def pipeline_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what waits to be landed, transformed, loaded and merged, and since when."""
     tables = Warehouse(spark, data_dir)

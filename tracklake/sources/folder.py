@@ -7,6 +7,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tracklake.logs import logger
+
 
 class Folder:
     """A location with the few metadata operations that publishing needs. Names are relative to it."""
@@ -49,6 +51,7 @@ class Folder:
         self._files.mkdirs(target.getParent())
         if not self._files.rename(self._resolve(hidden), target):
             raise OSError(f"could not rename {self.path(hidden)} to {self.path(name)}")
+        logger.info("published %s", self.path(name))
 
     def _resolve(self, name: str) -> JavaObject:
         return self._path_class(self.path(name))

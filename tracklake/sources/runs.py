@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from tracklake.functions.paths import current_stamp
+from tracklake.logs import logger
 from tracklake.sources.folder import Folder
 
 
@@ -26,8 +27,10 @@ class RunLog:
 
     def due(self) -> Iterator[Run]:
         """The runs that were left unfinished, and then a new one, stamped later than all before it."""
-        begun, finished = self._stamps("begun"), set(self._stamps("finished"))
-        yield from (Run(self._job, stamp) for stamp in begun if stamp not in finished)
+        begun, finished = self._stamps("begun"), self._stamps("finished")
+        for stamp in sorted(begun - finished):
+            logger.warning("resuming the %s run of %s, which did not finish", self._job, stamp)
+            yield Run(self._job, stamp)
 
         run = Run(self._job, current_stamp(after=max(begun, default=None)))
         self._mark("begun", run)
@@ -36,8 +39,8 @@ class RunLog:
     def finish(self, run: Run) -> None:
         self._mark("finished", run)
 
-    def _stamps(self, state: str) -> list[str]:
-        return self._folder.names(f"_runs/{self._job}/{state}/*")
+    def _stamps(self, state: str) -> set[str]:
+        return set(self._folder.names(f"_runs/{self._job}/{state}/*"))
 
     def _mark(self, state: str, run: Run) -> None:
         self._folder.create(f"_runs/{self._job}/{state}/{run.stamp}")

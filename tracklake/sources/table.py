@@ -16,7 +16,7 @@ to a table at once; `replace` and `upsert` need it to themselves.
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,6 +76,14 @@ class Table:
         same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in self.spec.key)
         return rows.join(changes, same_key, "left_anti").unionByName(changes.where("_present").select(rows.columns))
 
+    def read_recent(self, batch: DataFrame, batch_day: Column | str) -> DataFrame:
+        """For a key that starts with a day: the rows from the batch's first day on, and those without a day.
+
+        Older files are not read. That takes a date: Spark skips no files for a bound on a time without zone.
+        """
+        day = F.col(self.spec.key[0])
+        return self.read().where(day.isNull() | (day >= batch.agg(F.min(batch_day)).scalar()))
+
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag stored."""
         state = self._version()

@@ -20,7 +20,7 @@ from tracklake.plans.history import rated
 from tracklake.schema import DATE, DOUBLE, INT, LONG, STAGING_ALBUMS, STAGING_SONGS, TEXT, TIME, TableSpec, record
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming.memory import recent_rows, remember_new_rows, touched_rows
+from tracklake.streaming.memory import remember_new_rows, touched_rows
 from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches
 
 _STEP = record(song_id=TEXT, src_ts=TIME, popularity=LONG, previous_ts=TIME, previous_popularity=LONG)
@@ -138,7 +138,7 @@ def start_song_sessions(
         sightings = union_all([songs, new_runs]).withColumns(
             {"first_seen": stamp, "last_seen": stamp, "slot": slot_number(stamp, gap)}
         )
-        stored = present_in(recent_rows(sessions, songs, day_of(stamp - F.lit(gap))), songs, ["song_id"])
+        stored = present_in(sessions.read_recent(songs, day_of(stamp - F.lit(gap))), songs, ["song_id"])
         spans = union_all([merged(sightings, "slot"), stored])
         chained = with_chain_start(spans, ["song_id"], "first_seen", "last_seen", F.lit(gap))
         sessions.upsert(merged(chained, "chain_start"), tag, withdrawn=stored)
@@ -211,7 +211,7 @@ def _steps_around(readings: DataFrame, steps: Table) -> DataFrame:
     """
     since = readings.groupBy("song_id").agg(F.min("src_ts").alias("since"))
     starts = (
-        recent_rows(steps, readings)
+        steps.read_recent(readings, "src_day")
         .join(since, "song_id")
         .where(F.isnull("src_ts") | (F.col("src_ts") >= F.col("since")))
         .select("song_id", "previous_ts", "previous_popularity")

@@ -1,30 +1,22 @@
 """Tables as the memory of a stream, for state that grows with time and must never expire.
 
-Such a table's key starts with a day. A batch meets only the stored rows from its own first day on,
-and Parquet's statistics keep older files from being read. That takes a date column: Spark skips
-no files for a bound on a time without zone.
+The key of such a table starts with `src_day`, so a batch meets only the stored rows from its own
+first day on. Its cost depends on how late it is, not on how long the stream has run.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tracklake.operators.merge import absent_from, present_in
 from tracklake.sources.table import Table
 
 
-def recent_rows(table: Table, batch: DataFrame, batch_day: Column | str = "src_day") -> DataFrame:
-    """The stored rows from the least `batch_day` on, and those that have no day yet."""
-    day = F.col(table.spec.key[0])
-    return table.read().where(day.isNull() | (day >= batch.agg(F.min(batch_day)).scalar()))
-
-
 def touched_rows(table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows whose key is in the batch."""
-    return present_in(recent_rows(table, batch), batch, table.spec.key)
+    return present_in(table.read_recent(batch, "src_day"), batch, table.spec.key)
 
 
 def remember_new_rows(table: Table, batch: DataFrame, tag: str) -> DataFrame:
     """Append the batch's distinct rows that the table lacks, and return them; the same ones on a replay."""
     distinct = batch.select(table.spec.columns).distinct()
-    table.append(absent_from(distinct, recent_rows(table, batch), table.spec.key), tag)
+    table.append(absent_from(distinct, table.read_recent(batch, "src_day"), table.spec.key), tag)
     return table.written_by(tag)
