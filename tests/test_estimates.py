@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.rows import read_rows
+from tracklake.plans.sketches import duration_quantiles, frequent_artists
 from tracklake.queries import reports
 
 
@@ -59,3 +61,16 @@ def test_frequent_artists_are_all_found_with_close_counts(spark, folder):
         assert total_rows == total
         assert counts[artist_id] >= 0.004 * total
         assert estimated_rows == pytest.approx(counts[artist_id], abs=0.001 * total)
+
+
+def test_a_frequent_artist_is_found_among_far_more_artists_than_the_sketch_tracks(spark):
+    number = F.col("id")
+    artist_id = F.when(number % 200 == 0, "frequent").when(number % 300 == 1, "rarer").otherwise(number.cast("string"))
+    [found] = frequent_artists(spark.range(600_000, numPartitions=20).select(artist_id.alias("artist_id"))).collect()
+    assert found == ("frequent", pytest.approx(3000, abs=300), 600_000)
+
+
+def test_quantiles_keep_their_accuracy_when_merged_from_many_tasks(spark):
+    facts = spark.range(600_000, numPartitions=40).selectExpr("id * 7919 % 600000 AS duration_ms", "'al' AS album_id")
+    albums = spark.sql("SELECT 'al' AS album_id, DATE '1999-01-01' AS release_date")
+    assert duration_quantiles(facts, albums).first()[2:] == pytest.approx((60_000, 300_000, 540_000, 594_000), abs=6000)

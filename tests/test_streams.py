@@ -83,7 +83,7 @@ def deliveries(job: Job, data_dir: str, parts: int) -> list[list[tuple[TableSpec
 
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_stops_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(table, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(table, "MIN_CHANGE_SETS", 2)
     job, warehouse = JOBS[name], Warehouse(spark, odd_dir).branch(*STAR_TABLES, location=str(tmp_path))
     endings = [stopped_after(job.result.name), stopped_before(job.result.name), nullcontext()]
     for delivery, ending in zip(deliveries(job, odd_dir, len(endings)), endings, strict=True):

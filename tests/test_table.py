@@ -59,7 +59,7 @@ def test_two_versions_give_the_changes_between_them(table, scores):
 
 
 def test_upserts_and_withdrawals_apply_in_order_before_and_after_folding(table, scores, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(table_module, "MIN_CHANGE_SETS", 3)
     expected = {"a": 1, "b": 1, None: 1}
     table.append(scores(*expected.items()))
     for rows, withdrawn in [
@@ -74,6 +74,15 @@ def test_upserts_and_withdrawals_apply_in_order_before_and_after_folding(table,
     assert table.version() == 1
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_small_changes(table, scores, monkeypatch):
+    monkeypatch.setattr(table_module, "MIN_CHANGE_SETS", 1)
+    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 2)
+    table.append(scores(*((str(number), number) for number in range(20_000))))
+    for expected_version in (0, 0, 1):
+        table.upsert(scores(("0", 1)))
+        assert table.version() == expected_version
+
+
 def test_a_branch_starts_with_its_parent_and_keeps_its_writes_to_itself(warehouse, table, scores):
     table.append(scores(("a", 1)))
     branch = warehouse.branch(SCORES)

@@ -47,8 +47,8 @@ def since_epoch(time: Column) -> Column:
 
 
 def slot_number(time: Column, width: timedelta) -> Column:
-    """The number of the stretch of length `width` that holds the time."""
-    return F.floor(since_epoch(time).cast("decimal(24,6)") / int(width.total_seconds()))
+    """The number of the stretch of length `width`, in whole seconds, that holds the time."""
+    return F.floor(since_epoch(time).cast(LONG) / width.total_seconds())
 
 
 def seconds_between(start: Column, end: Column) -> Column:

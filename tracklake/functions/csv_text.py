@@ -20,9 +20,13 @@ _DIALECT = {
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": ""}
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST"}
 
+# A quoted field up to where its closing quote belongs.
 _OPENED = r'"(?:[^"]++|"")*+'
-_FIELD_TO_ITS_END = rf'(?:{_OPENED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?!\z)({_FIELD_TO_ITS_END}(?:,{_FIELD_TO_ITS_END})*+)(?:\r?\n|\z)"
+
+# A record is plain text, quoted fields, stray quotes and lone returns. A quote opens a field only at its start.
+_RECORD = rf'\G(?!\z)((?:[^"\r\n]++|(?<![^,\n]){_OPENED}"?+|"|\r(?!\n))*+)(?:\r?\n|\z)'
+
+# A field is sound if it has no opening quote, or ends with the closing one.
 _SOUND_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
 _SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 

@@ -114,7 +114,7 @@ def _traces(spellings: DataFrame, credits: DataFrame) -> DataFrame:
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
     """Each candidate with the `least_id` of those that share a name and a trace with it: a star, not all pairs."""
-    traced = traces.distinct().join(candidates, "artist_id")
+    traced = materialize(traces.distinct().join(candidates, "artist_id"))
     grouped = with_group_totals(traced, ["name_key", "kind", "trace"], "artist_id", **_range("id"), **_range("name"))
     convincing = _varies("id") & ((F.col("kind") != "playlist") | _varies("name"))
     return grouped.where(convincing).select("artist_id", "least_id", "kind").distinct()

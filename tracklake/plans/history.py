@@ -1,7 +1,7 @@
 """What staging knows about the catalog over time, and the star forgets.
 
 Stamps are whole seconds. Once reduced to one row for each stamp, even the hottest song has at most
-86,400 rows in a day, and all windows here run over one day of a song or over its days.
+604,800 rows in a week. Every window here runs over one week of an id, or over its days or weeks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,14 +23,14 @@ def versions(staged: DataFrame, dimension: TableSpec) -> DataFrame:
     """A slowly changing dimension of type 2: each version of each id, with its period of validity."""
     key, attributes, in_order = dimension.key, dimension.attributes, ["src_ts"]
     keyed = staged.where(all_present(key)).select(*dimension.columns, "src_ts")
-    observed = keep_greatest(keyed, [*key, "src_ts"], attributes).withColumn("day", day_of(F.col("src_ts")))
+    observed = keep_greatest(keyed, [*key, "src_ts"], attributes).withColumn("week", week_of(F.col("src_ts")))
     changes = (
-        with_running(observed, key, "day", in_order, before=previous_row("src_ts", *attributes))
+        with_running(observed, key, "week", in_order, before=previous_row("src_ts", *attributes))
         .where(F.isnull("before") | any_of(differs(name, f"before.{name}") for name in attributes))
         .drop("before")
     )
     next_start = Running(F.min, F.col("src_ts"), after=True)
-    return with_running(changes, key, "day", in_order, earlier=row_count(), valid_to=next_start).select(
+    return with_running(changes, key, "week", in_order, earlier=row_count(), valid_to=next_start).select(
         *key,
         (F.coalesce("earlier", F.lit(0)) + 1).cast(INT).alias("version_number"),
         *attributes,

@@ -33,7 +33,7 @@ def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def auto_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV files into the three staging tables as they arrive, and return the load history."""
     source = Warehouse(spark, data_dir)
-    work = source.branch()
+    work = source.branch(load.LOAD_HISTORY)
     await_all(ingest.start_load(source.csv_store(), work))
     return work.read(load.LOAD_HISTORY).select(load.VERDICT.names)
 
@@ -41,7 +41,7 @@ def auto_ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_rejected_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sound records of the song files that the loader rejects, and return them."""
     source = Warehouse(spark, data_dir)
-    work = source.branch()
+    work = source.branch(load.LOAD_HISTORY, load.BAD_RECORDS)
     load.recover_rejected(source.csv_store(), work, SONG)
     return work.read(STAGING_SONGS).drop("loaded_at")
 
@@ -74,7 +74,7 @@ def load_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     source = Warehouse(spark, data_dir)
-    work = source.branch()
+    work = source.branch(load.LOAD_HISTORY)
     load.load_new_files(source.csv_store(), work, [entity])
     return work.read(entity.staging)
 

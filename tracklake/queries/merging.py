@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.plans import catalog, flows, star
+from tracklake.plans import catalog, flows, load, star
 from tracklake.schema import (
     ALBUM,
     ARTIST,
@@ -68,7 +68,7 @@ def rebuild_star_as_of(spark: SparkSession, data_dir: str, moment: datetime = da
 def csv_to_artist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new CSV files, refresh the star, and report songs and popularity by artist name."""
     source = Warehouse(spark, data_dir)
-    return flows.load_refresh_and_report(source.csv_store(), source.branch(*WAREHOUSE_TABLES))
+    return flows.load_refresh_and_report(source.csv_store(), source.branch(load.LOAD_HISTORY, *WAREHOUSE_TABLES))
 
 
 def snapshots_to_star(spark: SparkSession, data_dir: str) -> DataFrame:

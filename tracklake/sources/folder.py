@@ -38,6 +38,10 @@ class Folder:
         found = self._files.globStatus(self._path_class(self.pattern(glob))) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._files.getContentSummary(self._resolve(name)).getLength()
+
     def create(self, name: str = "") -> None:
         """Make a folder and its parents, unless they are there."""
         self._files.mkdirs(self._resolve(name))

@@ -25,8 +25,11 @@ from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import BOOLEAN, INT, TableSpec, record
 from tracklake.sources.folder import Folder
 
-# Change sets that readers have to apply before the next upsert folds them into a new version.
-MAX_CHANGE_SETS = 24
+# Readers apply change sets until an upsert folds them into a new version. That rewrites the table, so it
+# waits until they are a fair share of it, which keeps the rewriting in proportion to the changes.
+MIN_CHANGE_SETS = 24
+MAX_CHANGE_SETS = 1000
+_FOLDING_SHARE = 0.2
 
 
 def new_tag() -> str:
@@ -134,7 +137,7 @@ class Table:
         state, tag = self._version(), tag or new_tag()
         if tag in state.tags:
             return
-        if len(state.change_sets) >= MAX_CHANGE_SETS:
+        if self._is_due_for_folding(state):
             self.replace(self.read().repartitionByRange(*self.spec.key))
             state = self._version()
         changes = self._conform(rows).withColumn("_present", F.lit(True))
@@ -167,6 +170,12 @@ class Table:
     def _inherits(self, state: _Version) -> bool:
         return state.number == 0 and self._parent is not None
 
+    def _is_due_for_folding(self, state: _Version) -> bool:
+        count, name = len(state.change_sets), self._version_name(state.number)
+        if MIN_CHANGE_SETS <= count < MAX_CHANGE_SETS:
+            return self._folder.size(f"{name}/_changes") >= _FOLDING_SHARE * self._folder.size(name)
+        return count >= MAX_CHANGE_SETS
+
     def _plain_data(self, state: _Version) -> list[str]:
         name = f"{self.spec.name}.parquet"
         return [name] if state.number == 0 and self._folder.exists(name) else []

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.functions.clock import day_of, slot_number
+from tracklake.functions.clock import day_of, slot_number, week_of
 from tracklake.functions.columns import fingerprint
 from tracklake.operators.combine import union_all
 from tracklake.operators.merge import present_in
@@ -218,10 +218,10 @@ def _steps_around(readings: DataFrame, steps: Table) -> DataFrame:
         .union(readings.select("song_id", "src_ts", "popularity"))
         .groupBy("song_id", "previous_ts")
         .agg(F.max("previous_popularity").alias("previous_popularity"))
-        .withColumn("day", day_of(F.col("previous_ts")))
+        .withColumn("week", week_of(F.col("previous_ts")))
     )
     following = Running(F.min, F.struct("previous_ts", "previous_popularity"), after=True)
     end_ts = F.col("end.previous_ts")
-    return with_running(starts, ["song_id"], "day", ["previous_ts"], end=following).withColumns(
+    return with_running(starts, ["song_id"], "week", ["previous_ts"], end=following).withColumns(
         {"src_day": day_of(end_ts), "src_ts": end_ts, "popularity": F.col("end.previous_popularity")}
     )
