@@ -123,8 +123,9 @@ def test_connected_components(links):
     assert_rows(graph.connected_components(links), expected)
 
 
-def test_hops_are_counted_through_a_sharded_hub_to_the_end_of_a_chain(spark, links):
-    hops = graph.hop_counts(links, frame(spark, record(node=LONG), [(1,)]), links_per_shard=8)
+@pytest.mark.parametrize("links_per_shard", [8, 40], ids=["hub in shards", "hub whole"])
+def test_hops_are_counted_through_a_hub_to_the_end_of_a_chain(spark, links, links_per_shard):
+    hops = graph.hop_counts(links, frame(spark, record(node=LONG), [(1,)]), links_per_shard)
     assert_rows(hops, [(1, 0), (0, 1), *((node, 2 + max(node - 29, 0)) for node in range(2, 40))])
 
 

@@ -43,6 +43,11 @@ def test_a_stopped_write_leaves_the_table_as_it_was(table, scores, write):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_rows_that_lack_a_declared_column_are_refused(table, scores):
+    with pytest.raises(ValueError, match="score"):
+        table.append(scores(("a", 1)).drop("score"))
+
+
 def test_a_table_can_be_replaced_by_a_function_of_itself_while_readers_keep_their_state(table, scores):
     table.replace(scores(("a", 1)))
     before = table.read()

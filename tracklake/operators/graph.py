@@ -17,7 +17,7 @@ from tracklake.operators.skew import task_count, with_group_totals
 from tracklake.sources.scratch import cached, materialize, materialize_measured
 
 # A node with more links than this has them split over several tasks.
-LINKS_PER_SHARD = 50_000
+LINKS_PER_SHARD = 200_000
 
 _HOPS_PER_PASS = 4
 _RANK_STEPS_PER_PASS = 4
@@ -113,8 +113,13 @@ def page_rank(
 def _link_join(links: DataFrame, links_per_shard: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins rows keyed by `node` with their links, which are shuffled only once.
 
-    The links of a hub lie in several shards, and the hub's row is sent to each of them.
+    The links of a hub lie in several shards, and the hub's row is sent to each of them. A graph that is
+    no larger than one shard is not worth placing.
     """
+    if links.count() <= links_per_shard:
+        yield lambda rows: rows.join(links, "node")
+        return
+
     hubs, found = materialize_measured(
         degrees(links)
         .where(F.col("degree") > links_per_shard)
@@ -128,8 +133,11 @@ def _link_join(links: DataFrame, links_per_shard: int) -> Iterator[Callable[[Dat
         return rows.join(hubs, "node", "left").withColumn("shard", shard).drop("shards") if found["hubs"] else rows
 
     placed = with_shard(links, F.pmod(F.xxhash64("neighbour"), shards)).repartition(task_count(links), *key)
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
     with cached(placed.sortWithinPartitions(*key)) as sharded:
-        yield lambda rows: with_shard(rows, F.explode(F.sequence(F.lit(0), shards - 1))).join(sharded, key)
+        # Only a filled cache tells the planner how it is partitioned.
+        sharded.count()
+        yield lambda rows: with_shard(rows, every_shard).join(sharded.hint("merge"), key)
 
 
 def _hashed(column: str, seed: int) -> Column:

@@ -9,6 +9,7 @@ from tracklake.operators.ordered import with_chain_start
 from tracklake.operators.skew import salt
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import DIM_ARTISTS, FACT_SONGS, SONG_FIELDS, STAGING_ARTISTS, Entity
+from tracklake.sources.scratch import materialize
 from tracklake.sources.warehouse import Warehouse
 
 
@@ -79,7 +80,7 @@ def same_recordings(facts: DataFrame, songs: DataFrame, tolerance_ms: int = 2000
     titled = songs.select("song_id", "duration_ms", F.trim(F.lower("song_name")).alias("title")).where(
         F.isnotnull("duration_ms") & (F.col("title") != "")
     )
-    members = (
+    members = materialize(
         facts.select("artist_id", "song_id")
         .distinct()
         .join(titled, "song_id")

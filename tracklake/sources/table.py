@@ -193,7 +193,7 @@ class Table:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their order and types. Only tracking columns may be left out."""
+        if missing := set(self.spec.columns) - set(rows.columns):
+            raise ValueError(f"the rows for {self.spec.name} lack the columns {sorted(missing)}")
         untracked = {column: F.lit(None) for column in self.spec.tracking.names if column not in rows.columns}
-        return rows.withColumns(untracked).select(
-            *(F.col(column.name).cast(column.dataType) for column in self.spec.stored_schema)
-        )
+        return rows.withColumns(untracked).to(self.spec.stored_schema)
