@@ -12,9 +12,10 @@ from tracklake import Warehouse, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    """Four cores, and two attempts for each task."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[4, 2]",
         {
             # No result may depend on the session's zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/Los_Angeles",

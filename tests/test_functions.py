@@ -1,4 +1,4 @@
-"""Column expressions for values, times, paths and the CSV dialect."""
+"""Column expressions for values, times, paths and the CSV dialect. The malformed text is made up for the tests."""
 
 from datetime import UTC, date, datetime
 from itertools import product

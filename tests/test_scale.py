@@ -5,15 +5,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import raw_file
+from tests.support.builders import csv_file, raw_file
 from tests.support.plans import AS_IF_LARGE, final_plan, rows_scanned, settings
 from tests.support.rows import frame
 from tracklake import Warehouse
 from tracklake.operators.csv_checks import bad_records, check_files
 from tracklake.operators.flatten import flatten_documents, rejects_of
-from tracklake.plans import reports, scorecards, sketches, star
+from tracklake.plans import load, reports, scorecards, sketches, star
 from tracklake.queries import all_queries
-from tracklake.schema import CSV_FILES, DIM_ALBUMS, FACT_SONGS, FILE, RAW_FILES, STAR_TABLES, TEXT
+from tracklake.schema import ARTIST, CSV_FILES, DIM_ALBUMS, FACT_SONGS, FILE, RAW_FILES, STAR_TABLES, TEXT
 from tracklake.sources.scratch import materialize, scratch_folder
 from tracklake.streaming.activity import COUNTED_RUNS
 
@@ -79,6 +79,14 @@ def test_files_are_parsed_in_one_place_without_a_shuffle_or_python(spark, sample
         assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_small_load_writes_one_file_however_many_shuffle_partitions_there_are(spark, warehouse):
+    csv = warehouse.csv_store()
+    csv.put(frame(spark, FILE, [csv_file(ARTIST, stamp, "a,A,") for stamp in range(20)]), "batch-1")
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        load.load_new_files(csv, warehouse, [ARTIST])
+    assert len(warehouse.read(ARTIST.staging).inputFiles()) == 1
+
+
 def test_a_batch_does_not_read_the_days_before_it(spark, warehouse):
     memory = warehouse.table(COUNTED_RUNS)
     batches = [frame(spark, COUNTED_RUNS.schema, [{"src_day": date(2024, 3, day)}]) for day in (1, 2, 3)]

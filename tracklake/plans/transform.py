@@ -27,6 +27,8 @@ from tracklake.sources.warehouse import Warehouse
 TRANSFORM_RUNS = TableSpec("transform_runs", FILE_VERSION)
 QUARANTINE = TableSpec("quarantine", record(record(file_path=TEXT), REJECT))
 
+_CsvWriter = Callable[[DataFrame, Run], None]
+
 
 class RejectedInputError(ValueError):
     """Raised in strict mode when a batch holds an unreadable document or a broken item."""
@@ -93,23 +95,27 @@ def put_away(documents: DataFrame, raw: FileStore, tag: str) -> None:
     raw.move(documents, documents.withColumn("file_path", new_path), tag)
 
 
-def _transform(
-    raw: FileStore, warehouse: Warehouse, write: Callable[[DataFrame, Run], None], strict: bool
-) -> list[str]:
-    manifests, runs, stamps = warehouse.table(TRANSFORM_RUNS), warehouse.run_log("transform"), []
+def _transform(raw: FileStore, warehouse: Warehouse, write: _CsvWriter, strict: bool) -> list[str]:
+    runs, stamps = warehouse.run_log("transform"), []
     for run in runs.due():
-        manifests.append(raw.listing().where(paths.is_pending(F.col("file_path"))), run.tag)
-        manifest = manifests.written_by(run.tag)
-        try:
-            if not manifest.isEmpty():
-                with cached(flatten_documents(raw.fetch(manifest))) as documents:
+        manifest = _manifest(raw, warehouse, run)
+        if not manifest.isEmpty():
+            with cached(flatten_documents(raw.fetch(manifest))) as documents:
+                try:
                     quarantine_rejects(documents, warehouse, run.tag, strict)
-                    write(documents, run)
-                    put_away(documents, raw, run.tag)
-                stamps.append(run.stamp)
-        except RejectedInputError:
-            # A refused run is not resumed: its files stay pending, and the next run sees them as mended.
-            runs.finish(run)
-            raise
+                except RejectedInputError:
+                    # A refused run is not resumed. Its files stay pending for a new run, which sees any repairs.
+                    runs.finish(run)
+                    raise
+                write(documents, run)
+                put_away(documents, raw, run.tag)
+            stamps.append(run.stamp)
         runs.finish(run)
     return stamps
+
+
+def _manifest(raw: FileStore, warehouse: Warehouse, run: Run) -> DataFrame:
+    """The files that were pending when the run first began."""
+    manifests = warehouse.table(TRANSFORM_RUNS)
+    manifests.append(raw.listing().where(paths.is_pending(F.col("file_path"))), run.tag)
+    return manifests.written_by(run.tag)

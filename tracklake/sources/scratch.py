@@ -7,6 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tracklake.session import temporary_defaults
+
+# Without this, a small cached batch keeps all shuffle partitions, and each output gets as many tiny files.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that `spark.checkpoint.dir` names.
@@ -33,7 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """`materialize`, with aggregates over all rows that are taken during the same write."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
@@ -43,7 +48,8 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are made from them. Lost parts are recomputed."""
-    rows.persist()
+    with temporary_defaults(rows.sparkSession, _COALESCED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,12 +1,12 @@
 """Starting streaming queries whose batches reach warehouse tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracklake.session import temporary_defaults
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
 
@@ -51,7 +51,7 @@ def start_batches(
     def tagged(batch: DataFrame, number: int) -> None:
         handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
 
-    with _defaults(warehouse.spark, _STATE_DEFAULTS):
+    with temporary_defaults(warehouse.spark, _STATE_DEFAULTS):
         return stream_writer(rows, warehouse, name, pace).outputMode(mode).foreachBatch(tagged).start()
 
 
@@ -79,16 +79,3 @@ def await_all(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
