@@ -1,5 +1,7 @@
 """The command line, from playlist answers to a report."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support.builders import item, snapshot
@@ -36,7 +38,7 @@ def test_streaming_jobs_on_packed_files(spark, tmp_path, answers, capsys):
     main(["land", warehouse, "--snapshots", answers])
     for jobs in (["transform"], ["load"], ["dim_songs", "fact_songs"]):
         main(["stream", warehouse, *jobs])
-    main(["query", warehouse, "pipeline_backlog"])
+    main(["query", warehouse, "backlog_by_stage"])
 
     assert_rows(Warehouse(spark, warehouse).read(DIM_SONGS).select("song_id"), [("a",), ("b",)])
     stages = {line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if line.startswith("|")}
@@ -50,6 +52,11 @@ def test_every_query_is_listed_with_a_description(capsys):
     assert "None" not in listed.values()
 
 
+def test_every_query_is_in_the_documentation():
+    text = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in text] == []
+
+
 def test_one_run_needs_a_folder_for_its_files(capsys):
     with pytest.raises(SystemExit):
         main(["transform", "warehouse", "--as-one-run"])

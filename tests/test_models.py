@@ -4,12 +4,10 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import numpy as np
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support.builders import artist, item, snapshot, staged
-from tests.support.rows import assert_rows, read_rows, run_sql, write_tables
+from tests.support.rows import assert_rows, read_rows, run_sql
 from tracklake.models import exits, popularity, recommendations, segments
 from tracklake.queries import learning
 from tracklake.schema import DIM_ALBUMS, DIM_SONGS, FACT_SONGS, PLAYLIST_SNAPSHOTS
@@ -19,11 +17,6 @@ SONG_CUTOFF = datetime(2023, 10, 1)
 PLAYLIST_CUTOFF = datetime(2024, 4, 4)
 
 
-@pytest.fixture(params=["odd", "empty"])
-def awkward_dir(request) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
-
-
 def song_lists(data_dir: str) -> dict[str, dict[datetime, set[str]]]:
     """The song ids of each playlist's non-empty lists, in time order."""
     lists = defaultdict(dict)
@@ -151,56 +144,3 @@ def test_models_give_whole_results_on_awkward_tables(spark, awkward_dir):
     check_exits(learning.predict_playlist_exits(spark, awkward_dir).collect(), awkward_dir)
     check_recommendations(learning.recommend_playlist_songs(spark, awkward_dir).collect(), awkward_dir)
     check_segments(learning.segment_artists(spark, awkward_dir), awkward_dir)
-
-
-@pytest.fixture
-def spellings_dir(tmp_path) -> str:
-    def track(number: int, artist_id: str, name: str, *guests: dict, album: str | None = None) -> dict:
-        return item(f"song {number}", album or f"album {number}", (artist(artist_id, name), *guests))
-
-    guest = artist("guest", "Guest")
-    playlists = {
-        "p": [track(1, "z1", "Zoë & Co", album="debut"), track(2, "n1", "Nova"), track(3, "n2", "Nova")],
-        "q": [track(4, "z2", "ZOE & CO.", guest, album="debut"), track(5, "other", "Other", album="debut")],
-        "r": [track(6, "z3", "zoë co ", guest)],
-        "s": [track(7, "z4", "Zoe Co")],
-    }
-    return write_tables(
-        tmp_path,
-        playlist_snapshots=[snapshot(playlist, 0, items) for playlist, items in playlists.items()],
-        dim_artists=[("m1", "Mint", "link"), ("blank", None, "link")],
-        staging_artists=[staged(0, artist_id="m2", artist_name="mint", external_url="link"), staged(0)],
-        fact_songs=[("song", "album", artist_id, 10, None, None) for artist_id in ("z1", "z3", "n1", "n2")],
-    )
-
-
-def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark, spellings_dir):
-    assert_rows(
-        learning.match_artist_aliases(spark, spellings_dir).drop("artist_name"),
-        [
-            ("z1", "z1", "Zoë & Co", "alias", "album"),
-            ("z2", "z1", "Zoë & Co", "alias", "album,collaborator"),
-            ("z3", "z1", "Zoë & Co", "alias", "collaborator"),
-            ("z4", "z4", "Zoe Co", "namesake", None),
-            ("n1", "n1", "Nova", "namesake", None),
-            ("n2", "n2", "Nova", "namesake", None),
-            ("m1", "m1", "Mint", "alias", "link"),
-            ("m2", "m1", "Mint", "alias", "link"),
-            ("guest", "guest", "Guest", "unique", None),
-            ("other", "other", "Other", "unique", None),
-            ("blank", "blank", None, "unique", None),
-        ],
-    )
-
-
-def test_the_report_by_act_adds_up_aliases_and_keeps_namesakes_apart(spark, spellings_dir):
-    expected = [("z1", "Zoë & Co", 2, 20), ("n1", "Nova", 1, 10), ("n2", "Nova", 1, 10)]
-    assert learning.most_popular_acts(spark, spellings_dir).collect() == expected
-
-
-def test_every_artist_gets_exactly_one_act(spark, awkward_dir):
-    rows = learning.match_artist_aliases(spark, awkward_dir).collect()
-    acts = {row.artist_id: row.act_id for row in rows}
-    known = {row["artist_id"] for table in ("dim_artists", "staging_artists") for row in read_rows(awkward_dir, table)}
-    assert len(acts) == len(rows) and set(acts) >= known - {None}
-    assert all(acts[act_id] == act_id for act_id in acts.values())

@@ -65,7 +65,7 @@ def test_limits_apply_before_the_shuffle_and_scans_are_narrow(spark, sample_dir,
 
 
 def test_the_backlog_reads_no_file_content(spark, sample_dir):
-    assert "content" not in final_plan(all_queries()["pipeline_backlog"](spark, sample_dir))
+    assert "content" not in final_plan(all_queries()["backlog_by_stage"](spark, sample_dir))
 
 
 def test_files_are_parsed_in_one_place_without_a_shuffle_or_python(spark, sample_dir):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.merge import absent_from
-from tracklake.operators.skew import with_group_totals
+from tracklake.operators.skew import every_salt, salt, with_group_totals
 from tracklake.schema import LONG
 from tracklake.sources.scratch import materialize, materialize_measured
 
@@ -35,8 +35,8 @@ def recommended_songs(snapshots: DataFrame, limit: int = 10) -> DataFrame:
     charts = _charts(held, members, depth=limit + (found["longest"] or 0))
     shards = F.ceil(F.col("members") / MEMBERS_PER_SHARD)
     scores = (
-        members.withColumn("shard", F.pmod(F.xxhash64("playlist_id"), shards))
-        .join(charts.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1))), [*_GROUP, "shard"])
+        members.withColumn("shard", salt("playlist_id", shards))
+        .join(charts.withColumn("shard", every_salt(shards)), [*_GROUP, "shard"])
         .groupBy("playlist_id", "song_id", "holders")
         .agg(F.max("share").alias("score"))
     )

@@ -13,7 +13,7 @@ from itertools import count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.skew import task_count, with_group_totals
+from tracklake.operators.skew import every_salt, salt, task_count, with_group_totals
 from tracklake.sources.scratch import cached, materialize, materialize_measured
 
 # A node with more links than this has them split over several tasks.
@@ -132,12 +132,11 @@ def _link_join(links: DataFrame, links_per_shard: int) -> Iterator[Callable[[Dat
     def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
         return rows.join(hubs, "node", "left").withColumn("shard", shard).drop("shards") if found["hubs"] else rows
 
-    placed = with_shard(links, F.pmod(F.xxhash64("neighbour"), shards)).repartition(task_count(links), *key)
-    every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+    placed = with_shard(links, salt("neighbour", shards)).repartition(task_count(links), *key)
     with cached(placed.sortWithinPartitions(*key)) as sharded:
         # Only a filled cache tells the planner how it is partitioned.
         sharded.count()
-        yield lambda rows: with_shard(rows, every_shard).join(sharded.hint("merge"), key)
+        yield lambda rows: with_shard(rows, every_salt(shards)).join(sharded.hint("merge"), key)
 
 
 def _hashed(column: str, seed: int) -> Column:

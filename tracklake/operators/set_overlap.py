@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.ordered import row_count, with_running
-from tracklake.operators.skew import tiled_join, with_group_totals
+from tracklake.operators.skew import salt, tiled_join, with_group_totals
 from tracklake.sources.scratch import materialize
 
 # A set with more elements than this is ordered by several tasks.
@@ -73,7 +73,7 @@ def jaccard() -> Column:
 
 def _similar_distinct_sets(members: DataFrame, threshold: float) -> DataFrame:
     size, rest = F.col("size"), F.col("rest")
-    scatter = F.pmod(F.xxhash64("element"), F.lit(_ORDER_BLOCKS))
+    scatter = salt("element", _ORDER_BLOCKS)
     ordered = _with_holders(members).withColumn("rarity", F.col("holders") * _ORDER_BLOCKS + scatter)
     ordered = ordered.withColumn("block", F.when(size > ELEMENTS_PER_TASK, F.col("rarity")).otherwise(0))
     ranked = with_running(ordered, ["owner"], "block", ["rarity", "element"], earlier=row_count())

@@ -11,12 +11,17 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(rows: DataFrame, member: str) -> Column:
-    """A number that splits any group by its `member` column into a few parts for each shuffle task.
+def salt(member: str, parts: Column | int) -> Column:
+    """A number that splits any group by its `member` column into `parts` parts.
 
     It is a hash, not a random draw, so a recomputed task gives each row the same salt again.
     """
-    return F.pmod(F.xxhash64(member), F.lit(task_count(rows) * 4))
+    return F.pmod(F.xxhash64(member), F.lit(parts))
+
+
+def every_salt(parts: Column) -> Column:
+    """Repeats a row once for each salt, so that it meets all parts of a salted group."""
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def with_group_totals(
     A group is salted by its `member` column. Only the partial results of the salts meet in one task,
     and they are joined back salt by salt.
     """
-    salted = rows.withColumn("_salt", salt(rows, member))
+    salted = rows.withColumn("_salt", salt(member, 4 * task_count(rows)))
     whole_group = Window.partitionBy(*key)
     by_salt = (
         salted.groupBy(*key, "_salt")
@@ -59,8 +64,8 @@ def tiled_join(
 
     def tiles(side: DataFrame, member: str, own: str, other: str) -> DataFrame:
         return (
-            side.withColumn(own, F.pmod(F.xxhash64(member), strips))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), strips - 1)))
+            side.withColumn(own, salt(member, strips))
+            .withColumn(other, every_salt(strips))
             .drop(size)
             .repartition(task_count(side), key, "_left", "_right")
         )

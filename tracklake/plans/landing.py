@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.paths import ARCHIVE_FOLDER, PENDING_FOLDER, QUARANTINE_FOLDER, moved_path, snapshot_path
-from tracklake.functions.snapshot_json import parse_document, snapshot_document
+from tracklake.functions.snapshot_json import snapshot_document
 from tracklake.logs import logger
 from tracklake.operators.merge import absent_from
 from tracklake.operators.survivors import keep_greatest
-from tracklake.schema import TEXT, TIME, TableSpec, record
+from tracklake.schema import SNAPSHOT_DOCUMENT, TEXT, TIME, TableSpec, record
 from tracklake.sources.file_store import FileStore
 from tracklake.sources.scratch import materialize
 from tracklake.sources.table import new_tag
@@ -39,8 +39,8 @@ def land_snapshots(snapshots: DataFrame, raw: FileStore, warehouse: Warehouse) -
 
 
 def describe_documents(files: DataFrame) -> DataFrame:
-    """What each stored document holds: its paging fields, its number of items and its song ids in order."""
-    return files.select("file_path", parse_document(F.col("content")).alias("document")).select(
+    """What each landed document holds: its paging fields, its number of items and its song ids in order."""
+    return files.select("file_path", F.from_json("content", SNAPSHOT_DOCUMENT).alias("document")).select(
         "file_path",
         "document.total",
         "document.next_page",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.clock import day_of, hour_number, hour_start, seconds_between
 from tracklake.functions.columns import all_of
-from tracklake.operators.ordered import Running, row_count, with_running
+from tracklake.operators.ordered import Running, with_running
 from tracklake.schema import ALBUM, ARTIST, LONG, SONG, TEXT, TIME, Entity, record
 from tracklake.sources.scratch import materialize
 
@@ -73,34 +73,32 @@ def run_completeness(checked: DataFrame) -> DataFrame:
 
 
 def load_delays(lineage: DataFrame) -> DataFrame:
-    """Delays, overtaken files and reloads by table and day, from `table_name` and the lineage of staging rows."""
-    files = materialize(
-        lineage.groupBy("table_name", "src_file", "src_ts").agg(
-            F.min("loaded_at").alias("loaded_at"), (F.min("loaded_at") < F.max("loaded_at")).alias("reloaded")
-        )
+    """Delays, overtaken files and reloads by table and day, from `table_name` and the lineage of staging rows.
+
+    Files are never sorted. The exact median comes from the number of files with each distinct delay.
+    """
+    delay = F.col("delay")
+    histogram = (
+        _loaded_files(lineage)
+        .withColumn("delay", seconds_between(F.col("src_ts"), F.col("loaded_at")))
+        .groupBy("table_name", day_of(F.col("src_ts")).alias("src_day"), delay)
+        .agg(F.count("*").alias("files"), *(F.count_if(name).alias(name) for name in ("overtaken", "reloaded")))
     )
-    src_ts, loaded_at, delay = F.col("src_ts"), F.col("loaded_at"), F.col("delay")
-    by_stamp = with_running(
-        files.withColumn("hour", hour_number(src_ts)),
-        ["table_name"],
-        "hour",
-        ["src_ts", "loaded_at"],
-        first_later_load=Running(F.min, loaded_at, after=True),
-    ).withColumns({"src_day": day_of(src_ts), "delay": seconds_between(src_ts, loaded_at)})
-    by_delay = with_running(
-        by_stamp.withColumn("minutes", F.floor(delay / 60)),
+    placed = with_running(
+        histogram.withColumn("second", F.floor(delay)),
         ["table_name", "src_day"],
-        "minutes",
-        ["delay", "src_file", "src_ts"],
-        faster=row_count(),
-        slower=row_count(after=True),
+        "second",
+        ["delay"],
+        faster=Running(F.sum, F.col("files")),
+        slower=Running(F.sum, F.col("files"), after=True),
     ).fillna(0, ["faster", "slower"])
-    return by_delay.groupBy("table_name", "src_day").agg(
-        F.count("*").alias("files"),
-        F.avg(F.when(F.abs(F.col("faster") - F.col("slower")) <= 1, delay)).alias("median_delay_s"),
+    is_middle = F.abs(F.col("faster") - F.col("slower")) <= F.col("files")
+    return placed.groupBy("table_name", "src_day").agg(
+        F.sum("files").alias("files"),
+        F.avg(F.when(is_middle, delay)).alias("median_delay_s"),
         F.max(delay).alias("max_delay_s"),
-        F.count_if(F.col("first_later_load") < loaded_at).alias("overtaken_files"),
-        F.count_if("reloaded").alias("reloaded_files"),
+        F.sum("overtaken").alias("overtaken_files"),
+        F.sum("reloaded").alias("reloaded_files"),
     )
 
 
@@ -169,3 +167,17 @@ def field_inventory(files: DataFrame) -> DataFrame:
             F.min("first_arrived_at").alias("first_arrived_at"),
         )
     )
+
+
+def _loaded_files(lineage: DataFrame) -> DataFrame:
+    """Each file with its first `loaded_at`, whether it was `reloaded`, and whether a later file has `overtaken` it."""
+    loaded_at, run = F.col("loaded_at"), ["table_name", "src_ts"]
+    files = materialize(
+        lineage.groupBy(*run, "src_file").agg(
+            F.min(loaded_at).alias("loaded_at"), (F.min(loaded_at) < F.max(loaded_at)).alias("reloaded")
+        )
+    )
+    runs = files.groupBy(run).agg(F.min(loaded_at).alias("first_load")).withColumn("day", day_of(F.col("src_ts")))
+    later_load = Running(F.min, F.col("first_load"), after=True)
+    outlook = with_running(runs, ["table_name"], "day", ["src_ts"], later_load=later_load)
+    return files.join(outlook, run).withColumn("overtaken", F.col("later_load") < loaded_at)

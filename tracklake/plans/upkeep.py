@@ -12,6 +12,9 @@ from tracklake.schema import DIM_ARTISTS, FACT_SONGS, SONG_FIELDS, STAGING_ARTIS
 from tracklake.sources.scratch import materialize
 from tracklake.sources.warehouse import Warehouse
 
+# How many tasks share the songs that have one artist, one title and nearly one duration.
+_PARTS_PER_CELL = 256
+
 
 def pending_changes(staged: DataFrame, dimension: DataFrame, entity: Entity) -> DataFrame:
     """The inserts and updates that the next refresh would make in an entity's dimension."""
@@ -85,7 +88,7 @@ def same_recordings(facts: DataFrame, songs: DataFrame, tolerance_ms: int = 2000
         .distinct()
         .join(titled, "song_id")
         .withColumn("cell", F.col("duration_ms") - F.pmod("duration_ms", F.lit(tolerance_ms + 1)))
-        .withColumn("salt", salt(songs, "song_id"))
+        .withColumn("salt", salt("song_id", _PARTS_PER_CELL))
     )
     cells = members.groupBy(cell).agg(
         F.min("duration_ms").alias("shortest"),

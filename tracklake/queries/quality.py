@@ -66,7 +66,7 @@ def staging_null_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pipeline_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what waits to be landed, transformed, loaded and merged, and since when."""
     tables = Warehouse(spark, data_dir)
     return backlog.waiting_by_stage(tables.read(PLAYLIST_SNAPSHOTS), tables.raw_store(), tables.csv_store(), tables)
