@@ -13,6 +13,7 @@ from itertools import count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.combine import union_all
 from tracklake.operators.skew import every_salt, salt, task_count, with_group_totals
 from tracklake.sources.scratch import cached, materialize, materialize_measured
 
@@ -60,22 +61,17 @@ def hop_counts(links: DataFrame, origins: DataFrame, links_per_shard: int = LINK
     A breadth-first search that carries only its last two levels from pass to pass: in an undirected
     graph, no link leads further back.
     """
-    own, hops = F.col("node") == F.col("neighbour"), F.col("hops")
-    recent = origins.select("node", F.lit(0).alias("hops"))
+    hops = F.col("hops")
+    recent = origins.select("node", F.lit(0).alias("hops"), F.lit(True).alias("is_new"))
     reached = [recent]
     with _link_join(links, links_per_shard) as along_links:
         for depth in count(0, _HOPS_PER_PASS):
-            for level in range(depth, depth + _HOPS_PER_PASS):
-                recent = (
-                    along_links(recent)
-                    .where(own | (hops == level))
-                    .groupBy(F.col("neighbour").alias("node"))
-                    .agg(F.min(F.when(own, hops).otherwise(hops + 1)).alias("hops"))
-                )
+            for _ in range(_HOPS_PER_PASS):
+                recent = _search_step(along_links(recent))
             recent, found = materialize_measured(recent, deepest=F.max(hops))
             reached.append(recent.where(hops > depth))
             if found["deepest"] != depth + _HOPS_PER_PASS:
-                return reduce(DataFrame.unionByName, reached)
+                return union_all(reached).drop("is_new")
             recent = recent.where(hops >= found["deepest"] - 1)
 
 
@@ -155,6 +151,16 @@ def _relabelled(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return earlier.join(final, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
 
 
+def _search_step(sent: DataFrame) -> DataFrame:
+    """One hop. New nodes reach their neighbours, and known ones are carried along their link to themselves."""
+    own, hops = F.col("node") == F.col("neighbour"), F.col("hops")
+    return (
+        sent.where(own | F.col("is_new"))
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg(F.min(F.when(own, hops).otherwise(hops + 1)).alias("hops"), (~F.bool_or(own)).alias("is_new"))
+    )
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0

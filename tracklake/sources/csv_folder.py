@@ -10,7 +10,7 @@ from tracklake.schema import Entity
 from tracklake.sources.folder import Folder
 
 # Quoted line breaks make a CSV file unsplittable, so no file may outgrow what one task reads comfortably.
-RECORDS_PER_FILE = 250_000
+RECORDS_PER_FILE = 100_000
 
 
 def write_csv(records: DataFrame, entity: Entity, location: str, stamp: str) -> None:
