@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import item, snapshot
+from tests.support.builders import csv_file, item, raw_file, snapshot
 from tests.support.rows import assert_rows, write_tables
 from tracklake import Warehouse
 from tracklake.cli import main
 from tracklake.queries import all_queries
-from tracklake.schema import DIM_SONGS, FACT_SONGS
+from tracklake.schema import ARTIST, DIM_SONGS, FACT_SONGS
 
 
 @pytest.fixture
@@ -45,6 +45,20 @@ def test_streaming_jobs_on_packed_files(spark, tmp_path, answers, capsys):
     assert stages == {"stage", "merge_dim_albums", "merge_dim_artists"}
 
 
+def test_upkeep_of_a_restored_warehouse(spark, tmp_path):
+    # The cut-off document and the short record are made up for the test.
+    files = {"raw_files": [raw_file("cut", "{")], "csv_files": [csv_file(ARTIST, 0, "rescued,Rescued,", "short")]}
+    warehouse = write_tables(tmp_path / "warehouse", **files)
+    backup = write_tables(tmp_path / "backup", fact_songs=[("s", "al", "unknown", 1, 1, None)])
+    main(["setup", warehouse, "--restore-from", backup])
+    for command in ["recover", "run", "backfill", "register", "requeue", "archive"]:
+        main([command, warehouse])
+
+    assert_rows(spark.table("analytics.dim_artists"), [("rescued", "Rescued", None), ("unknown", None, None)])
+    stored = Warehouse(spark, warehouse).raw_store().listing().select("file_path")
+    assert_rows(stored, [("raw_data/processed/playlist_data_cut.json",)])
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
