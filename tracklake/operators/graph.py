@@ -39,11 +39,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """`node`, `component` (the least node that it is connected to) and `component_size`.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with
-    the least hash, which shrinks the graph by a constant factor in each pass, long chains included.
+    the least hash, which shrinks the graph by a constant factor, long chains included. Each order serves
+    two passes, which collapse a star of any size. The first is that of the nodes themselves.
     """
     merges = []
-    for seed in count():
-        least = F.least(F.min(_hashed("neighbour", seed)), _hashed("node", seed))
+    for step in count():
+        least = F.least(F.min(_ranked("neighbour", step // 2)), _ranked("node", step // 2))
         merges.append(materialize(links.groupBy("node").agg(least["node"].alias("label"))))
         links, found = materialize_measured(_contracted(links, merges[-1]), links=F.count("*"))
         if not found["links"]:
@@ -135,8 +136,9 @@ def _link_join(links: DataFrame, links_per_shard: int) -> Iterator[Callable[[Dat
         yield lambda rows: with_shard(rows, every_salt(shards)).join(sharded.hint("merge"), key)
 
 
-def _hashed(column: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
+def _ranked(column: str, seed: int) -> Column:
+    rank = F.xxhash64(F.lit(seed), column) if seed else F.lit(0)
+    return F.struct(rank.alias("rank"), F.col(column).alias("node"))
 
 
 def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from tracklake.session import temporary_defaults
 
 # Without this, a small cached batch keeps all shuffle partitions, and each output gets as many tiny files.
 _COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Otherwise the shuffle files of a finished write stay on the executors' disks until the next garbage collection.
+_RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,10 +33,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
-    This cuts the lineage, and tells Spark the true size, by which it decides whether to broadcast.
+    This cuts the lineage, frees its shuffle files, and tells Spark the true size, by which it decides on broadcasts.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    with temporary_defaults(rows.sparkSession, _RELEASED_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
