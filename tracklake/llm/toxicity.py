@@ -3,6 +3,9 @@
 This is the model of Wang and Manning (2012). A feature is the presence of a hashed n-gram, times the log of how
 much likelier it is in toxic text. Under a penalty on the weights, that scale makes telling n-grams cheap to use and
 the others costly. Nothing is divided by length, so one insult weighs as much in a long text as in a short one.
+
+The n-grams are those of four and five characters, and those of any length that begin a word. The latter tell an
+insult and its inflections from harmless words that are made of the same syllables.
 """
 
 from collections.abc import Iterator
@@ -23,15 +26,16 @@ THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 200_000
 MAX_FEATURES = 1 << 15
 
-_SHORTEST, _LONGEST = 3, 5
+_SHORTEST, _LONGEST = 4, 5
+_SIGNS_TO_BLANKS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 _SLOT_BITS = 22
 _HASH_FACTOR = 0x9E3779B1
 # Each n-gram's counts start from this many imagined texts, shared out so that its ratio starts at zero.
 _PRIOR_TEXTS = 10
-# An n-gram is a feature if its counts differ from the even share by this many standard deviations.
-_MIN_EVIDENCE = 3.0
-# The penalty on the weights, against the summed loss of all examples, and the part of it that is L1.
-_PENALTY, _L1_SHARE = 1.0, 0.5
+# A feature's counts differ from the even share by this many standard deviations, and its log ratio by this much from 0.
+_MIN_EVIDENCE, _MIN_RATIO = 4.0, 1.0
+# The L2 penalty on the weights, against the summed loss of all examples.
+_PENALTY = 1.0
 _MAX_ITERATIONS = 40
 
 
@@ -101,15 +105,26 @@ class _FeatureFinder:
 
 
 def _ngram_slots(text: bytes) -> np.ndarray:
-    """The hashes of the n-grams of a text that is lower-cased and has single blanks around its words."""
-    spaced = (b" %s " % b" ".join(text.split())).decode(errors="replace").lower()
+    """The hashes of the n-grams of a text that is lower-cased and has single blanks in place of ASCII signs."""
+    spaced = (b" %s " % b" ".join(text.translate(_SIGNS_TO_BLANKS).split())).decode(errors="replace").lower()
     hashes = characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-    found = []
+    found = [_word_start_hashes(characters)]
     for size in range(2, _LONGEST + 1):
         hashes = hashes[:-1] * _HASH_FACTOR + characters[size - 1 :]
         if size >= _SHORTEST:
-            found.append(hashes * _HASH_FACTOR >> (32 - _SLOT_BITS))
-    return np.concatenate(found, dtype=np.intp)
+            found.append(hashes)
+    return (np.concatenate(found) * _HASH_FACTOR >> (32 - _SLOT_BITS)).astype(np.intp)
+
+
+def _word_start_hashes(characters: np.ndarray) -> np.ndarray:
+    """For each character, a hash of the n-gram from the blank before it: a sum over its characters and their places."""
+    places = np.arange(len(characters), dtype=np.uint32)
+    blank_before = np.maximum.accumulate(places * (characters == ord(" ")))[:-1]
+    terms = (characters[1:] + (places[1:] - blank_before << 21)) * _HASH_FACTOR
+    terms = (terms ^ terms >> 15) * _HASH_FACTOR
+    sums = np.zeros_like(places)
+    np.cumsum(terms ^ terms >> 13, dtype=np.uint32, out=sums[1:])
+    return sums[1:] - sums.take(blank_before)
 
 
 def _drawn_labels(labels: DataFrame, max_rows: int) -> DataFrame:
@@ -134,7 +149,8 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
     evidence = F.abs(toxic - (toxic + clean) * share) / F.sqrt((toxic + clean) * share * (1 - share))
     ratio = F.log((toxic / share + _PRIOR_TEXTS) / (clean / (1 - share) + _PRIOR_TEXTS))
-    best = counts.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "slot").limit(max_features)
+    telling = counts.where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_RATIO))
+    best = telling.orderBy(evidence.desc(), "slot").limit(max_features)
     features = best.select("slot", ratio.alias("ratio")).toArrow().sort_by("slot")
     return features["slot"].to_numpy(), features["ratio"].to_numpy()
 
@@ -160,11 +176,6 @@ def _logistic_fit(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) ->
 
     vectors = examples.select(scaled_features("text").alias("features"), F.col("toxic").cast("double").alias("label"))
     with cached(vectors.repartition(4)) as training:
-        regression = LogisticRegression(
-            regParam=_PENALTY / training.count(),
-            elasticNetParam=_L1_SHARE,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        )
-        fitted = regression.fit(training)
+        penalty = _PENALTY / training.count()
+        fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS).fit(training)
     return fitted.coefficients.toArray(), fitted.intercept
