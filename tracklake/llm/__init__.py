@@ -3,6 +3,9 @@
 `docs` stands for a DataFrame with the columns `doc_id` (integer) and `text`. Other columns, whatever their
 names, are ignored, and filters return them unchanged. A table without rows gives a result without rows.
 Operators may read `docs` more than once, so pass a stored table rather than a costly plan.
+
+Any key may hold a third of the rows. Totals by key are therefore stored before they are joined back: adaptive
+execution splits a hot key only in a join of two plain shuffles, not in one that sits on an aggregate.
 """
 
 import sys

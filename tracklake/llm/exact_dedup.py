@@ -22,7 +22,7 @@ def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")})
     return (
-        suspects.join(groups, "text_sha256")
+        suspects.join(materialize(groups), "text_sha256")
         .unionByName(alone)
         .select("doc_id", "keep_id", "group_size", F.equal_null("doc_id", "keep_id").alias("kept"), "text_sha256")
     )

@@ -94,7 +94,9 @@ def _possibly_shared_excerpts(texts: DataFrame, min_words: int) -> DataFrame:
     ).select("doc_id", F.inline(F.arrays_zip("anchor", "excerpt")))
     shared = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
     wanted = materialize(
-        anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("excerpt").alias("excerpts"))
+        anchors.join(materialize(shared.select("anchor")), "anchor", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_set("excerpt").alias("excerpts"))
     )
     return flat_map(
         split_by_id(texts, wanted)[0].join(wanted, "doc_id").select("doc_id", "version", "text", "excerpts"),
@@ -119,7 +121,7 @@ def _routes(excerpts: DataFrame, min_words: int) -> DataFrame:
         )
         .where(F.col("occurrences") > 1)
     )
-    later = windows.join(firsts, "hash").where(F.col("source_id") < F.col("doc_id"))
+    later = windows.join(materialize(firsts), "hash").where(F.col("source_id") < F.col("doc_id"))
     return later.select(*_EXCERPT, "source_id", "source_excerpt").distinct()
 
 
@@ -130,7 +132,7 @@ def _shard(doc_id: str, excerpt: str, shards: int) -> Column:
 
 def _bundles_with_automata(excerpts: DataFrame, visits: DataFrame, automata: DataFrame, broadcast: bool) -> DataFrame:
     """Rows of an `automaton` and a bounded number of `visitors`. A much copied shard gets many such rows."""
-    demand = visits.groupBy("shard").agg(F.ceil(F.count("*") / _EXCERPTS_PER_BUNDLE).alias("bundles"))
+    demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / _EXCERPTS_PER_BUNDLE).alias("bundles")))
     bundles = (
         visits.join(demand, "shard")
         .join(excerpts, _EXCERPT)

@@ -48,7 +48,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     classes = connected_components(undirected(pairs.where(F.col("from") != F.col("to"))))
     ruled = materialize(
         _with_best_rule(materialize(parsed), rules)
-        .join(classes, "node", "left")
+        .join(materialize(classes), "node", "left")
         .select("page_id", "is_page", "host", "path", "own", F.coalesce("component", "node").alias("class"))
     )
     # An allowing rule sorts after all blocking ones.
@@ -57,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     allows = F.coalesce("own.allows", "inherited.allows", F.lit(True))
     return (
         ruled.where("is_page")
-        .join(decided, "class", "left")
+        .join(materialize(decided), "class", "left")
         .select(
             "page_id",
             "host",
@@ -114,7 +114,7 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     domains = F.transform(
         F.split("host", r"\.", 127), lambda _, at: F.call_function("substring_index", F.col("host"), F.lit("."), -at - 1)
     )
-    by_host = (
+    by_host = materialize(
         urls.select("host")
         .distinct()
         .withColumn("domain", F.explode(domains))
