@@ -109,8 +109,8 @@ def rake(cells: DataFrame, targets: Shares, keep_share: float) -> Calibration:
     if not 0 < keep_share <= 1 or any(weight < 0 for weights in targets.values() for weight in weights.values()):
         raise ValueError("keep_share must be in (0, 1], and weights must not be negative")
     values = {name: [*(value for value in weights if value is not None), None] for name, weights in targets.items()}
-    codes = (_looked_up(name, {value: at for at, value in enumerate(named)}) for name, named in values.items())
-    sums = cells.where(F.col("n_tokens") > 0).groupBy(*codes).sum("n_tokens").collect()
+    codes = {name: _looked_up(name, {value: at for at, value in enumerate(named)}) for name, named in values.items()}
+    sums = cells.where(F.col("n_tokens") > 0).withColumns(codes).groupBy(*codes).sum("n_tokens").collect()
     *places, tokens = np.array(sorted(sums), np.int64).reshape(-1, len(targets) + 1).T
 
     goals, factors = [], []
