@@ -110,10 +110,12 @@ class BytePairTokenizer:
 def packed_ids(token_ids: Column) -> Column:
     """Token ids as little-endian unsigned 32-bit integers, the usual form of training shards."""
 
+    # Of the same kind as the function in `decode`, so that Spark runs both in one Python worker.
     @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists)
-        return pa.array(packed, pa.binary(), size=len(lists))
+    def as_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
+            yield pa.array(packed, pa.binary())
 
     return as_bytes(token_ids)
 

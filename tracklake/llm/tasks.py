@@ -3,11 +3,18 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SLICE_BYTES = 2 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python 4 MB at a time. Each step holds several copies of a batch."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def slices(data: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
@@ -22,6 +29,7 @@ def slices(data: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatc
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
     """The rows that `function` yields when called with the values of each row. Arrays may be numpy arrays."""
+    limit_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
