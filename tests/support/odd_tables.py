@@ -216,6 +216,11 @@ class _Draw(Random):
             "Raw_data/to_processed/playlist_data_1.json",
         ]:
             files[path] = self.a_document()
+        for stamp in ["2024-03-10_02-30-00", "2024-03-10_02:30:00_p", "2024-03-10_02:30-00", "2023-02-29_00-00-00_p"]:
+            name = f"playlist_data_{stamp}.json"
+            files[f"raw_data/processed/half/{name}"] = '{"items": ['
+            for number, folder in enumerate(["processed", "to_processed", "elsewhere"]):
+                files[f"raw_data/{folder}/{name}"] = contents[number + len(stamp)]
         return [{"file_path": path, "arrived_at": self.choice(TIMES), "content": text} for path, text in files.items()]
 
     def a_csv_record(self, entity: Entity, spoiled: float) -> str:

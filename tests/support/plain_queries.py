@@ -1,7 +1,9 @@
 """The results of the queries that parse CSV and JSON text, which SQL cannot state, in plain Python."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
 
 from tests.support.builders import hour
@@ -13,7 +15,9 @@ from tests.support.plain_snapshots import (
     json_object,
     pending_documents,
     pending_files,
+    read_document,
 )
+from tests.support.plain_values import to_time
 from tests.support.rows import Rows, read_rows, run_sql
 from tracklake.queries import sql_statements
 from tracklake.schema import ALBUM, ARTIST, ENTITIES, SONG, Entity, declared_length
@@ -74,7 +78,21 @@ def rejects(data_dir: str) -> Rows:
 
 
 def records_of_one_run(data_dir: str) -> Rows:
-    documents = _documents(data_dir)
+    return _records(_documents(data_dir))
+
+
+def replayed_records(data_dir: str) -> Rows:
+    kept = r"raw_data/(?:to_)?processed/(?:.*/)?(playlist_data_(.{10})_(..)([-:])(..)\4(..)[^/]*\.json)"
+    runs = {}
+    for file in sorted(read_rows(data_dir, "raw_files"), key=lambda file: file["file_path"]):
+        document = read_document(file["file_path"], file["content"])
+        if (name := re.fullmatch(kept, document.path)) and document.readable:
+            with suppress(ValueError):
+                runs.setdefault((name[1], to_time(name.expand(r"\2 \3:\5:\6"))), document)
+    return [(entity, *run, *rest) for run, document in runs.items() for entity, *rest in _records([document])]
+
+
+def _records(documents: list[Document]) -> Rows:
     albums, artists, songs = (
         [record for document in documents for record in document.records[entity.name]] for entity in ENTITIES
     )
@@ -134,6 +152,7 @@ PLAIN_QUERIES = {
     "csv_to_artist_report": report_after_load,
     "quarantine_raw_items": rejects,
     "transform_pending_snapshots": records_of_one_run,
+    "replay_raw_archive": replayed_records,
     "transform_on_arrival": transform_log,
     "snapshots_to_star": star_after_whole_flow,
     "raw_field_inventory": field_inventory,

@@ -28,7 +28,7 @@ def pending_files(files: Iterable[dict]) -> list[dict]:
 
 
 def pending_documents(files: Iterable[dict]) -> list[Document]:
-    return [_document(file["file_path"], file["content"]) for file in pending_files(files)]
+    return [read_document(file["file_path"], file["content"]) for file in pending_files(files)]
 
 
 def first_per_id(records: Iterable[tuple]) -> list[tuple]:
@@ -53,7 +53,7 @@ def json_object(content: str) -> dict | None:
     return root if isinstance(root, dict) else None
 
 
-def _document(path: str, content: str) -> Document:
+def read_document(path: str, content: str) -> Document:
     root = json_object(content)
     if root is None or root.get("items") is None or not _conforms(root, SNAPSHOT_DOCUMENT):
         return Document(path, readable=False, rejects=[(None, None, "unreadable")])

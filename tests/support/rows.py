@@ -12,9 +12,9 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracklake.queries import sql_statements
-from tracklake.schema import CSV_FILES, PLAYLIST_SNAPSHOTS, RAW_FILES, WAREHOUSE_TABLES
+from tracklake.schema import CSV_FILES, PLAYLIST_SNAPSHOTS, RAW_FILES, RELEASE_CREDITS, WAREHOUSE_TABLES
 
-INPUT_TABLES = (PLAYLIST_SNAPSHOTS, RAW_FILES, CSV_FILES, *WAREHOUSE_TABLES)
+INPUT_TABLES = (PLAYLIST_SNAPSHOTS, RAW_FILES, CSV_FILES, RELEASE_CREDITS, *WAREHOUSE_TABLES)
 
 Rows = Iterable[Mapping | Sequence]
 

@@ -1,6 +1,7 @@
 """Alias matching on hand-made cases, and on aliases and namesakes that are planted in the sample playlists."""
 
 from collections import defaultdict
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -91,3 +92,41 @@ def test_planted_aliases_are_found_and_planted_namesakes_stay_apart(spark, large
     confused = sum(acts[one] == acts[other] for one, other in twins)
     assert found >= 0.8 * len(split)
     assert confused <= 0.05 * len(twins)
+
+
+def test_evidence_counts_by_its_rarity_and_all_names_of_an_id_count(spark, tmp_path):
+    def solo(artist_id: str, name: str, *guests: dict) -> dict:
+        return item(f"song {artist_id}", f"album {artist_id}", (artist(artist_id, name), *guests))
+
+    one_act = [("The Owls", "Owls"), ("Ann & Bo", "Ann and Bo"), ("Mo Quist", "Quist, M."), ("Bjørnstad", "Bjornsad")]
+    everybodys_guest = artist("hot", "Hot")
+    lists = [
+        [solo(f"nova{number}", name) for number, name in enumerate(["Nova", "Nova", "NOVA"])],
+        *([solo(name, name, everybodys_guest)] for name in ["Echo", "ECHO", "Third", "Fourth"]),
+        *([item(pair[0], pair[0], (artist(name, name),)) for name in pair] for pair in one_act),
+    ]
+    renamed = [("old", "First", 1), ("old", "Second", 2), ("new", "First", 3)]
+    folder = write_tables(
+        tmp_path,
+        playlist_snapshots=[snapshot(f"p{number}", 0, items) for number, items in enumerate(lists)],
+        staging_artists=[staged(at, artist_id=key, artist_name=name, external_url="link") for key, name, at in renamed],
+    )
+    acts = defaultdict(set)
+    for row in learning.match_artist_aliases(spark, folder).collect():
+        acts[row.act_id].add(row.artist_id)
+    assert {frozenset(ids) for ids in acts.values() if len(ids) > 1} == {*map(frozenset, [*one_act, ("old", "new")])}
+
+
+def test_ids_that_share_recordings_are_matched_without_being_told_the_recordings(spark, large_dir, tmp_path):
+    def pairs(groups: dict) -> set:
+        return {pair for key in groups.keys() - {None} for pair in combinations(sorted(groups[key] - {None}), 2)}
+
+    releases, by_recording, by_act = read_rows(large_dir, "release_credits"), defaultdict(set), defaultdict(set)
+    for release in releases:
+        by_recording[release.pop("recording_id")].add(release["artist_id"])
+    for row in learning.match_artist_aliases(spark, write_tables(tmp_path, release_credits=releases)).collect():
+        by_act[row.act_id].add(row.artist_id)
+
+    known, found = pairs(by_recording), pairs(by_act)
+    assert len(known & found) >= 0.9 * len(known)
+    assert len(known & found) >= 0.9 * len(found)

@@ -59,6 +59,22 @@ def test_upkeep_of_a_restored_warehouse(spark, tmp_path):
     assert_rows(stored, [("raw_data/processed/playlist_data_cut.json",)])
 
 
+def test_replay_expiry_acts_and_sql(spark, tmp_path):
+    files = [raw_file(f"2024-03-0{day}_00-00-00", [item("s", popularity=day)], at=day) for day in (1, 2, 3)]
+    live = write_tables(tmp_path / "live", raw_files=files)
+    rebuilt, answer = str(tmp_path / "rebuilt"), str(tmp_path / "answer")
+    main(["replay", live, "--into", rebuilt, "--prefix", "playlist_data", "--link-key", "web"])
+    main(["expire", rebuilt, "--before", "2025-01-01"])
+    main(["acts", rebuilt])
+    question = "SELECT *, (SELECT count(*) FROM staging.songs) AS staged FROM reports.most_popular_artists"
+    main(["sql", rebuilt, question, "--output", answer])
+
+    assert_rows(spark.read.parquet(answer), [("Artist ar", 1, 2)])
+    by_act = all_queries()["most_popular_acts"](spark, rebuilt)
+    assert any("artist_acts" in file for file in by_act.inputFiles())
+    assert_rows(by_act, [("ar", "Artist ar", 1, 1)])
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["queries"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

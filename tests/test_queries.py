@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -15,11 +17,15 @@ def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
     """The results of the selected queries. On small data one query keeps one core busy, so four run at a time."""
     cases = (getattr(test, "callspec", None) for test in request.session.items if test.module is request.module)
     names = dict.fromkeys(case.params["name"] for case in cases if case and "name" in case.params)
+    # These two publish under the same SQL names, and must take turns.
+    turns = dict.fromkeys(["setup_warehouse", "live_sql_reports"], Lock())
+
+    def run(name: str):
+        with turns.get(name, nullcontext()):
+            return all_queries()[name](spark, data_dir).checkpoint()
+
     with ThreadPoolExecutor(4) as threads:
-        yield {
-            name: threads.submit(lambda query: query(spark, data_dir).checkpoint(), all_queries()[name])
-            for name in names
-        }
+        yield {name: threads.submit(run, name) for name in names}
         threads.shutdown(cancel_futures=True)
 
 

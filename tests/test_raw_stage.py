@@ -4,13 +4,18 @@ import json
 
 import pytest
 
-from tests.support.builders import artist, item, raw_file, snapshot
+from tests.support.builders import artist, hour, item, raw_file, snapshot
 from tests.support.faults import stopped_before
 from tests.support.rows import assert_rows, frame, read_rows
 from tracklake import FolderStore
+from tracklake.functions.snapshot_json import MAX_DEPTH
+from tracklake.operators.flatten import flatten_documents, rejects_of
+from tracklake.plans.drift import field_inventory
+from tracklake.plans.flows import run_whole_flow
 from tracklake.plans.landing import FAILED_CALLS, archive_pending_folder, land_snapshots, requeue_quarantined
+from tracklake.plans.replay import replay_archive
 from tracklake.plans.transform import QUARANTINE, RejectedInputError, transform_each_pending, transform_pending
-from tracklake.schema import ARTIST, FILE, PLAYLIST_SNAPSHOTS, SONG
+from tracklake.schema import ARTIST, FILE, PLAYLIST_SNAPSHOTS, SONG, STAGING_SONGS, SnapshotFormat
 from tracklake.sources.csv_folder import read_csv
 from tracklake.sources.table import new_tag
 from tracklake.streaming.ingest import TRANSFORM_LOG, start_transform
@@ -63,8 +68,7 @@ def test_landing_again_changes_nothing_and_a_later_call_in_the_same_second_overw
     assert caplog.text.count("1 calls failed") == 1
 
 
-def test_an_earlier_call_of_the_same_second_does_not_overwrite_a_later_one(spark, warehouse):
-    raw = warehouse.raw_store()
+def test_an_earlier_call_of_the_same_second_does_not_overwrite_a_later_one(spark, warehouse, raw):
     for answer in [snapshot("p", 0.0001, [item("s")]), snapshot("p", 0, [])]:
         land_snapshots(frame(spark, PLAYLIST_SNAPSHOTS.schema, [answer]), raw, warehouse)
     assert [json.loads(text)["total"] for text in contents(raw).values()] == [1]
@@ -106,11 +110,11 @@ def test_a_run_keeps_every_song_and_the_first_record_of_each_artist(spark, wareh
     assert_rows(read_csv(spark, SONG, target, stamps).select("song_id"), [("s",)] * 3)
     assert_rows(read_csv(spark, ARTIST, target, stamps).select("artist_name"), [("Z",)])
     assert_rows(warehouse.read(QUARANTINE).select("item_index", "reason"), [(0, "no_track"), (None, "unreadable")])
-    assert set(contents(raw)) == {"processed/a", "processed/b", "quarantined/c"}
+    assert set(contents(raw)) == {"processed/a", "processed/b", "processed/c", "quarantined/c"}
     assert transform_pending(raw, target, warehouse) == []
 
     requeue_quarantined(raw)
-    assert set(contents(raw)) == {"processed/a", "processed/b", "to_processed/c"}
+    assert set(contents(raw)) == {"processed/a", "processed/b", "processed/c", "to_processed/c"}
 
 
 @pytest.mark.parametrize("step", ["quarantine/", "song_transformed", "copies", "originals"])
@@ -162,3 +166,52 @@ def test_arriving_files_are_transformed_once_across_a_stop(warehouse, raw, put):
 def test_a_folder_store_refuses_paths_that_leave_it(spark, tmp_path, put):
     with pytest.raises(Exception, match="outside the store"):
         put(FolderStore(spark, str(tmp_path / "raw")), raw_file("/../../../../escaped", []))
+
+
+def test_an_answer_is_not_landed_again_after_a_stop_or_after_it_was_archived(spark, warehouse, raw):
+    answers = frame(spark, PLAYLIST_SNAPSHOTS.schema, [snapshot("p", 0, [item("s")])])
+    with stopped_before("landed"):
+        land_snapshots(answers, raw, warehouse)
+    archive_pending_folder(raw)
+    for _ in range(2):
+        land_snapshots(answers, raw, warehouse)
+    assert set(contents(raw)) == {"processed/2024-03-01_00-00-00_p"}
+
+
+def test_empty_and_oddly_named_files_are_quarantined_or_archived_like_any_other(warehouse, raw, put):
+    names = ["_x", ".hidden", "_folder/deep/er/file", "12:00:00", "empty"]
+    files = {name: "" if name == "empty" else name for name in names}
+    put(raw, raw_file("void", ""), *((f"raw_data/to_processed/{name}", hour(0), text) for name, text in files.items()))
+    await_all(start_transform(raw, warehouse.csv_store(), warehouse))
+    archive_pending_folder(raw)
+    assert_rows(warehouse.read(QUARANTINE).select("reason"), [("unreadable",)])
+    assert contents(raw) == {"quarantined/void": "", **{f"processed/{name}": text for name, text in files.items()}}
+
+
+def test_another_prefix_link_key_and_colons_are_understood_by_the_flow_and_the_replay(spark, warehouse, put, tmp_path):
+    raw, form = FolderStore(spark, str(tmp_path / "raw")), SnapshotFormat("top.hits", "open.link")
+    document = json.dumps({"items": [item("s", external_urls={"open.link": "right", "web": "wrong"}), None]})
+    put(raw, ("raw_data/to_processed/top.hits_2024-03-01_05:00:00.json", hour(9), document), raw_file("other", []))
+    run_whole_flow(raw, warehouse.csv_store(), warehouse, form=form)
+    rebuilt = warehouse.branch()
+    for _ in range(2):
+        replay_archive(raw, rebuilt, form)
+    for tables in (warehouse, rebuilt):
+        assert_rows(tables.read(STAGING_SONGS).select("url", "src_ts"), [("right", hour(5))])
+        assert_rows(tables.read(QUARANTINE).select("reason"), [("no_track",)])
+
+
+def test_text_after_the_object_is_unreadable_and_a_deep_document_is_never_lost_silently(spark):
+    def nested(levels: int) -> str:
+        return '{"items": [], "x": ' + "[" * (levels - 1) + "]" * (levels - 1) + "}"
+
+    # Made up for the test: text that tries to close the parser's envelope, and brackets that are only text.
+    escapes = ['{"items":[]},null]} junk', '{"items":[]},{}]}', '{"items":[]}],"entries":[{},{"items":[]}']
+    texts = [*escapes, '{"items": "' + "[" * 2000, nested(12), nested(MAX_DEPTH + 1), nested(12_000), nested(MAX_DEPTH)]
+    files = [raw_file(str(number), text) for number, text in enumerate(texts)]
+    reasons = rejects_of(flatten_documents(frame(spark, FILE, files))).select("reason")
+    assert_rows(reasons, zip(["unreadable"] * 4 + ["too_deep"] * 2))
+
+    lists = [(path, "array", 1) for path in ["items", *("x" + "[]" * depth for depth in range(11))]]
+    inventory = field_inventory(frame(spark, FILE, files[:-1])).select("field_path", "json_type", "documents")
+    assert_rows(inventory, [*lists, ("", "too_deep", 2)])

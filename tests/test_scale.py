@@ -1,21 +1,41 @@
 """What keeps the jobs fast on large tables: narrow scans, few shuffles, split hot keys and skipped history."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.builders import csv_file, raw_file
+from tests.support.builders import csv_file, raw_file, staged
 from tests.support.plans import AS_IF_LARGE, final_plan, rows_scanned, settings
-from tests.support.rows import frame
+from tests.support.rows import assert_rows, frame
 from tracklake import Warehouse
+from tracklake.functions.clock import time_literal
+from tracklake.models.popularity import predicted_popularity
+from tracklake.operators import graph
 from tracklake.operators.csv_checks import bad_records, check_files
 from tracklake.operators.flatten import flatten_documents, rejects_of
-from tracklake.plans import load, reports, scorecards, sketches, star
+from tracklake.plans import drift, load, reports, scorecards, sketches, star
 from tracklake.queries import all_queries
-from tracklake.schema import ARTIST, CSV_FILES, DIM_ALBUMS, FACT_SONGS, FILE, RAW_FILES, STAR_TABLES, TEXT
+from tracklake.schema import (
+    ARTIST,
+    CSV_FILES,
+    DIM_ALBUMS,
+    DIM_ARTISTS,
+    DIM_SONGS,
+    FACT_SONGS,
+    FILE,
+    RAW_FILES,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TEXT,
+)
+from tracklake.sources import file_store
 from tracklake.sources.scratch import materialize, scratch_folder
+from tracklake.sources.table import Table
+from tracklake.streaming import activity, merges
 from tracklake.streaming.activity import COUNTED_RUNS
+from tracklake.streaming.runner import await_all
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +54,20 @@ def skewed(spark, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The final plan of everything that is written as Parquet during the test, streaming batches aside."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_describe(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        if writer._df.inputFiles():
+            plans.append(final_plan(writer._df))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_describe)
+    return plans
+
+
 @pytest.mark.parametrize("report", [reports.popularity_beside_album, sketches.duration_quantiles, scorecards.era_cube])
 def test_the_join_of_a_hot_album_is_split(spark, skewed, report):
     with settings(spark, AS_IF_LARGE):
@@ -46,6 +80,40 @@ def test_the_joined_star_splits_both_the_hot_album_and_the_hot_artist(spark, ske
         assert final_plan(star.joined_star(skewed)).count("skew=true") == 2
 
 
+def test_the_many_artists_without_popularity_are_ranked_by_several_tasks(spark, skewed):
+    facts_of_few = skewed.read(FACT_SONGS).where(F.col("artist_id").endswith("1"))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        cards = scorecards.artist_scorecards(skewed.read(DIM_ARTISTS), facts_of_few, skewed.read(DIM_SONGS))
+        assert "skew=true" in final_plan(cards)
+
+
+def test_the_predictions_for_a_hot_artist_are_split(spark, skewed):
+    cutoff, before = time_literal(datetime(2024, 1, 1)), time_literal(datetime(2023, 1, 1))
+    facts = skewed.read(FACT_SONGS).withColumns(
+        {"song_added": F.when(F.hash("song_id") > 0, cutoff).otherwise(before), "popularity": F.pmod("popularity", 100)}
+    )
+    with settings(spark, AS_IF_LARGE):
+        predicted = predicted_popularity(facts, skewed.read(DIM_ALBUMS), skewed.read(DIM_SONGS), datetime(2024, 1, 1))
+        assert "skew=true" in final_plan(predicted)
+
+
+def test_the_links_of_a_hub_are_split(spark, skewed, written_plans):
+    pairs = skewed.read(FACT_SONGS).select("song_id", F.concat(F.lit("the album "), "album_id").alias("album"))
+    with settings(spark, AS_IF_LARGE):
+        members = graph.connected_components(materialize(graph.undirected(pairs)))
+        assert "skew=true" in final_plan(members)
+    assert any("skew=true" in plan and "AS source" in plan for plan in written_plans)
+
+
+def test_the_new_songs_of_a_hot_artist_are_split(spark, skewed, written_plans):
+    warehouse = skewed.branch(DIM_ARTISTS)
+    facts = skewed.read(FACT_SONGS)
+    warehouse.table(STAGING_SONGS).append(warehouse.read(STAGING_SONGS).unionByName(facts, allowMissingColumns=True))
+    with settings(spark, AS_IF_LARGE):
+        await_all(merges.start_new_songs(warehouse))
+    assert "skew=true" in written_plans[-1]
+
+
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
@@ -87,6 +155,61 @@ def test_a_small_load_writes_one_file_however_many_shuffle_partitions_there_are(
     assert len(warehouse.read(ARTIST.staging).inputFiles()) == 1
 
 
+def test_the_field_inventory_runs_no_python(spark, sample_dir, written_plans):
+    result = final_plan(drift.field_inventory(Warehouse(spark, sample_dir).read(RAW_FILES)))
+    assert written_plans and not any("Python" in plan or "Arrow" in plan for plan in [result, *written_plans])
+
+
+@pytest.mark.parametrize("long_listing", [0, 100])
+def test_the_content_of_current_files_passes_no_aggregate_or_shuffle(spark, warehouse, monkeypatch, long_listing):
+    monkeypatch.setattr(file_store, "LONG_LISTING", long_listing)
+    raw = warehouse.raw_store()
+    for names, text in [("abc", "old"), ("b", "new")]:
+        raw.put(frame(spark, FILE, [raw_file(name, text) for name in names]), text)
+    files = raw.files()
+    assert_rows(files.select("content"), zip(["old", "new", "old"]))
+    assert "Aggregate" not in final_plan(files) and "hashpartitioning" not in final_plan(files)
+
+
+@pytest.mark.parametrize(
+    ("start", "history", "result"),
+    [
+        (merges.start_fact_merge, FACT_SONGS, FACT_SONGS),
+        (merges.start_artist_report, FACT_SONGS, merges.ARTIST_TOTALS),
+        (merges.start_new_songs, DIM_SONGS, merges.NEW_SONGS),
+        (activity.start_top_songs, activity.CURRENT_READINGS, activity.CHART_CONTENDERS),
+    ],
+    ids=["facts", "artist report", "new songs", "top songs"],
+)
+def test_a_later_batch_reads_no_row_of_the_history(spark, warehouse, monkeypatch, start, history, result):
+    def run_on(numbers: range) -> None:
+        rows = [staged(1, **dict.fromkeys(FACT_SONGS.key, str(number)), popularity=number) for number in numbers]
+        warehouse.table(STAGING_SONGS).append(frame(spark, STAGING_SONGS.schema, rows))
+        await_all(start(warehouse))
+
+    def read_with_tripwire(table: Table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        tripwire = spark.range(1).select(*(F.raise_error("read").cast(it.dataType) for it in rows.schema))
+        return rows.union(tripwire) if table.spec == history else rows
+
+    read = Table.read
+    run_on(range(20))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", read_with_tripwire)
+        run_on(range(18, 22))
+    assert warehouse.read(result).count() == 22
+
+
+def test_a_batch_does_not_read_the_change_sets_of_earlier_days(spark, warehouse):
+    memory, costs = warehouse.table(COUNTED_RUNS), []
+    memory.append(frame(spark, COUNTED_RUNS.schema, [{"src_day": date(2024, 2, 1)}]))
+    for day in range(1, 7):
+        batch = frame(spark, COUNTED_RUNS.schema, [{"src_day": date(2024, 3, day), "song_id": name} for name in "abc"])
+        memory.upsert(batch)
+        costs.append(rows_scanned(memory.read_recent(batch, "src_day")))
+    assert costs == [6] * 6
+
+
 def test_a_batch_does_not_read_the_days_before_it(spark, warehouse):
     memory = warehouse.table(COUNTED_RUNS)
     batches = [frame(spark, COUNTED_RUNS.schema, [{"src_day": date(2024, 3, day)}]) for day in (1, 2, 3)]

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from tests.support.builders import hour, staged
 from tests.support.faults import stopped_after, stopped_before
-from tests.support.rows import assert_matches_sql, assert_rows, frame, read_rows
+from tests.support.rows import assert_matches_sql, assert_rows, frame, read_rows, write_tables
 from tracklake import Warehouse
+from tracklake.plans import catalog, expiry
 from tracklake.schema import (
     DIM_SONGS,
     FACT_SONGS,
@@ -141,3 +142,31 @@ def test_a_running_report_follows_a_late_artist_and_a_rename(warehouse):
         assert_rows(report_after(STAGING_ARTISTS, staged(2, artist_id="a", artist_name="New")), [("New", 1, 7)])
     finally:
         query.stop()
+
+
+def test_the_feed_goes_on_across_publishing_and_expiry_but_not_across_a_replaced_table(spark, tmp_path):
+    rows = [staged(run, artist_id="a", artist_name=str(run)) for run in range(4)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, staging_artists=rows[:2]))
+    await_all(merges.start_change_feed(warehouse))
+    catalog.register_tables(warehouse)
+    deliver(warehouse, STAGING_ARTISTS, rows[2])
+    expiry.expire_staging(warehouse, hour(9))
+    deliver(warehouse, STAGING_ARTISTS, rows[3])
+    await_all(merges.start_change_feed(warehouse))
+    assert_rows(spark.table("staging.artists").select("artist_name"), zip("23"))
+    assert_rows(merges.read_change_feed(warehouse).select("record_name"), zip("0123"))
+
+    warehouse.table(STAGING_ARTISTS).replace(warehouse.read(STAGING_ARTISTS))
+    with pytest.raises(ValueError, match="was replaced"):
+        merges.start_change_feed(warehouse)
+
+
+def test_a_song_from_outside_the_contenders_moves_up_when_these_fall(warehouse, monkeypatch):
+    monkeypatch.setattr(activity, "CONTENDERS_PER_PLACE", 2)
+
+    def leader_after(stamp, **readings):
+        deliver(warehouse, STAGING_SONGS, *(staged(stamp, song_id=key, popularity=it) for key, it in readings.items()))
+        await_all(activity.start_top_songs(warehouse, limit=1))
+        return warehouse.read(activity.CURRENT_TOP_SONGS).first().song_id
+
+    assert [leader_after(1, a=90, b=80, c=70), leader_after(2, a=10), leader_after(3, b=20)] == ["a", "b", "c"]

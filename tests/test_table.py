@@ -96,11 +96,14 @@ def test_a_branch_starts_with_its_parent_and_keeps_its_writes_to_itself(warehous
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_the_plain_location_holds_the_upserted_rows(spark, tmp_path, warehouse, scores):
-    table = warehouse.branch(location=str(tmp_path / "plain")).table(SCORES)
-    table.append(scores(("a", 1), ("b", 1)))
-    table.upsert(scores(("a", 2)))
-    assert_rows(spark.read.parquet(table.plain_location(), recursiveFileLookup=True), [("a", 2), ("b", 1)])
+def test_the_sql_of_a_table_gives_its_rows_without_rewriting_them(spark, warehouse, table, scores):
+    assert spark.sql(table.as_sql()).dtypes == table.read().dtypes
+    table.append(scores(("a", 1), ("b", 1), (None, 1)))
+    branch = warehouse.branch(SCORES).table(SCORES)
+    branch.upsert(scores(("a", 2), (None, 2)))
+    branch.upsert(scores(("a", 3)), withdrawn=scores(("a", 0), ("b", 0)))
+    assert_rows(spark.sql(branch.as_sql()), [("a", 3), (None, 2)])
+    assert branch.plain_location() is None and branch.version() == 0
 
 
 def test_unfinished_runs_are_due_before_a_new_one_with_a_later_stamp(warehouse):

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.logs import logger
-from tracklake.plans import catalog, flows, landing, load, star, transform, upkeep
-from tracklake.queries import all_queries
-from tracklake.schema import ALBUM, ARTIST, ENTITIES, PLAYLIST_SNAPSHOTS, SONG
+from tracklake.models.aliases import ARTIST_ACTS
+from tracklake.plans import catalog, expiry, flows, landing, load, replay, star, transform, upkeep
+from tracklake.queries import all_queries, learning
+from tracklake.schema import ALBUM, ARTIST, ENTITIES, PLAYLIST_SNAPSHOTS, SONG, STANDARD_FORMAT, SnapshotFormat
 from tracklake.session import build_session
 from tracklake.sources.file_store import FileStore, FolderStore
 from tracklake.sources.warehouse import Warehouse
@@ -54,7 +55,7 @@ class _Commands:
         catalog.set_up(self.warehouse, Warehouse(self.warehouse.spark, source) if source else None)
 
     def register(self) -> None:
-        """Point staging.* and analytics.* in Spark SQL at the current tables."""
+        """Publish staging.*, analytics.* and reports.* in Spark SQL; later writes keep them current."""
         catalog.register_tables(self.warehouse)
 
     def land(self) -> None:
@@ -64,9 +65,9 @@ class _Commands:
     def transform(self) -> None:
         """Turn the pending documents into CSV files, and archive them."""
         if self.options.as_one_run:
-            transform.transform_pending(self.raw, self.options.csv, self.warehouse, self.options.strict)
+            transform.transform_pending(self.raw, self.options.csv, self.warehouse, self.options.strict, self._format())
         else:
-            transform.transform_each_pending(self.raw, self.csv, self.warehouse, self.options.strict)
+            transform.transform_each_pending(self.raw, self.csv, self.warehouse, self.options.strict, self._format())
 
     def archive(self) -> None:
         """Move everything in the pending folder to the archive, transformed or not."""
@@ -86,17 +87,30 @@ class _Commands:
             load.recover_rejected(self.csv, self.warehouse, _ENTITIES[name])
 
     def refresh(self) -> None:
-        """Merge staging into albums, artists, songs and facts."""
-        star.refresh_star(self.warehouse, by_document=True)
+        """Merge the new staging rows into albums, artists, songs and facts."""
+        star.refresh_star(self.warehouse)
 
     def run(self) -> None:
         """Transform, load and refresh: the hourly flow."""
-        flows.run_whole_flow(self.raw, self.csv, self.warehouse, self.options.strict)
+        flows.run_whole_flow(self.raw, self.csv, self.warehouse, self.options.strict, self._format())
 
     def rebuild(self) -> None:
         """Write the star as it would have stood at an earlier moment."""
         star.rebuild_star(self.warehouse, Warehouse(self.warehouse.spark, self.options.into), self.options.as_of)
 
+    def replay(self) -> None:
+        """Rebuild staging, apart from the live tables, from all archived and pending documents."""
+        replay.replay_archive(self.raw, Warehouse(self.warehouse.spark, self.options.into), self._format())
+
+    def expire(self) -> None:
+        """Move old staging rows that no merge needs to history tables."""
+        expiry.expire_staging(self.warehouse, self.options.before)
+
+    def acts(self) -> None:
+        """Match artist ids to acts, and keep the result for the reports by act."""
+        matched = learning.match_artist_aliases(self.warehouse.spark, self.options.warehouse)
+        self.warehouse.table(ARTIST_ACTS).replace(matched)
+
     def backfill(self) -> None:
         """Add the artists that facts point at and the dimension lacks."""
         upkeep.backfill_artists(self.warehouse, self._snapshots())
@@ -107,7 +121,17 @@ class _Commands:
 
     def query(self) -> None:
         """Run a named query, which leaves the warehouse as it is."""
-        result = all_queries()[self.options.name](self.warehouse.spark, self.options.warehouse)
+        self._deliver(all_queries()[self.options.name](self.warehouse.spark, self.options.warehouse))
+
+    def sql(self) -> None:
+        """Refresh the star, then answer a statement on staging.*, analytics.* and reports.*."""
+        catalog.register_tables(self.warehouse)
+        self._deliver(flows.refresh_and_answer(self.warehouse, self.options.statement))
+
+    def _format(self) -> SnapshotFormat:
+        return SnapshotFormat(self.options.prefix, self.options.link_key)
+
+    def _deliver(self, result: DataFrame) -> None:
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
@@ -120,34 +144,43 @@ class _Commands:
 
     def _start(self, job: str) -> StreamingQuery:
         starters = {
-            "transform": partial(ingest.start_transform, self.raw, self.csv),
+            "transform": partial(ingest.start_transform, self.raw, self.csv, form=self._format()),
             "load": partial(ingest.start_load, self.csv),
             **_TABLE_STREAMS,
         }
         return starters[job](self.warehouse, pace=Pace(self.options.every, self.options.max_files))
 
 
+_FORMAT = ["--prefix", "--link-key"]
 _COMMANDS = {
     _Commands.setup: ["--restore-from"],
     _Commands.register: [],
     _Commands.land: ["--snapshots", "--raw"],
-    _Commands.transform: ["--raw", "--csv", "--as-one-run", "--strict"],
+    _Commands.transform: ["--raw", "--csv", "--as-one-run", "--strict", *_FORMAT],
     _Commands.archive: ["--raw"],
     _Commands.requeue: ["--raw"],
     _Commands.load: ["--csv", "--only"],
     _Commands.recover: ["--csv", "--only"],
     _Commands.refresh: [],
-    _Commands.run: ["--raw", "--csv", "--strict"],
+    _Commands.run: ["--raw", "--csv", "--strict", *_FORMAT],
     _Commands.rebuild: ["--as-of", "--into"],
+    _Commands.replay: ["--raw", "--into", *_FORMAT],
+    _Commands.expire: ["--before"],
+    _Commands.acts: [],
     _Commands.backfill: ["--snapshots"],
-    _Commands.stream: ["jobs", "--every", "--max-files", "--raw", "--csv"],
+    _Commands.stream: ["jobs", "--every", "--max-files", "--raw", "--csv", *_FORMAT],
     _Commands.query: ["name", "--output", "--rows"],
+    _Commands.sql: ["statement", "--output", "--rows"],
 }
 
 _ARGUMENTS = {
     "warehouse": {"help": "the folder of the tables"},
     "jobs": {"nargs": "+", "choices": ["transform", "load", *_TABLE_STREAMS]},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see 'tracklake queries'"},
+    "statement": {"help": "a query in Spark SQL"},
+    "--prefix": {"default": STANDARD_FORMAT.prefix, "help": "how the names of snapshot documents begin"},
+    "--link-key": {"default": STANDARD_FORMAT.link_key, "help": "the key of the link under external_urls"},
+    "--before": {"type": datetime.fromisoformat, "required": True, "help": "rows loaded before this (UTC) are old"},
     "--master": {"help": "the Spark master, unless spark-submit names it"},
     "--raw": {"metavar": "FOLDER", "help": "real JSON files, in place of the table raw_files"},
     "--csv": {"metavar": "FOLDER", "help": "real CSV files, in place of the table csv_files"},

@@ -42,6 +42,10 @@ def hour_start(number: Column) -> Column:
     return time_literal(_EPOCH) + F.make_dt_interval(hours=number.cast(INT))
 
 
+def microseconds(count: Column) -> Column:
+    return F.lit(timedelta(microseconds=1)) * count
+
+
 def since_epoch(time: Column) -> Column:
     return time - time_literal(_EPOCH)
 

@@ -6,44 +6,58 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tracklake.functions.clock import microseconds
 from tracklake.functions.columns import first_case
 from tracklake.functions.values import parse_time
-from tracklake.schema import ENTITIES, TEXT, Entity
+from tracklake.schema import ENTITIES, LONG, STANDARD_FORMAT, TEXT, Entity, SnapshotFormat
 
 # Folders of the raw store.
 PENDING_FOLDER = "raw_data/to_processed/"
 ARCHIVE_FOLDER = "raw_data/processed/"
 QUARANTINE_FOLDER = "raw_data/quarantined/"
 
-SNAPSHOT_PREFIX = PENDING_FOLDER + "playlist_data"
-
 # A stamp is a time as it appears in file names, such as 2024-03-11_14-01-40.
 _STAMP_FORMAT = "%Y-%m-%d_%H-%M-%S"
 _STAMP = r"([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})"
 
 # A stamped name is that of one file, or of a folder in which Spark wrote a run's records as part files.
-_STAMPED_ENDING = rf"({_STAMP})\.csv(?:/part-[0-9]+-[0-9a-f-]{{36}}-c[0-9]+\.csv)?\z"
+_PART = r"/part-[0-9]+-[0-9a-f-]{36}-c[0-9]+\.csv"
+_STAMPED_ENDING = rf"({_STAMP})\.csv(?:{_PART})?\z"
+# The files of a single document also name the microseconds that keep the runs of one second in order.
+_MICROSECONDS = rf"\.json_[0-9_-]{{19}}_([0-9]{{6}})_{_STAMP}\.csv\z"
 
 
 def current_stamp(after: str | None = None) -> str:
     """The present second in UTC; or the second after the stamp `after`, if that is later."""
     moment = datetime.now(UTC).replace(tzinfo=None)
     if after:
-        moment = max(moment, datetime.strptime(after, _STAMP_FORMAT) + timedelta(seconds=1))
+        moment = max(moment, time_of(after) + timedelta(seconds=1))
     return moment.strftime(_STAMP_FORMAT)
 
 
+def time_of(stamp: str) -> datetime:
+    return datetime.strptime(stamp, _STAMP_FORMAT)
+
+
 def stamp_of(time: Column) -> Column:
     return F.translate(F.substring(time.cast(TEXT), 1, 19), " :", "_-")
 
 
 def snapshot_path(playlist_id: Column, fetched_at: Column) -> Column:
-    return F.concat(F.lit(SNAPSHOT_PREFIX + "_"), stamp_of(fetched_at), F.lit("_"), playlist_id, F.lit(".json"))
+    start = f"{PENDING_FOLDER}{STANDARD_FORMAT.prefix}_"
+    return F.concat(F.lit(start), stamp_of(fetched_at), F.lit("_"), playlist_id, F.lit(".json"))
 
 
-def is_pending(path: Column) -> Column:
+def is_pending(path: Column, form: SnapshotFormat = STANDARD_FORMAT) -> Column:
     """True for the snapshot documents that wait for the transform."""
-    return path.startswith(SNAPSHOT_PREFIX) & path.endswith(".json")
+    return path.startswith(PENDING_FOLDER + form.prefix) & path.endswith(".json")
+
+
+def named_time(name: Column, form: SnapshotFormat) -> Column:
+    """The time that follows the prefix in a document's name, with dashes or with colons; null if there is none."""
+    stamp = F.substr(name, F.lit(len(form.prefix) + 2), F.lit(19))
+    is_stamped = name.startswith(f"{form.prefix}_") & stamp.rlike(r"\A.{10}_..([-:])..\1..\z")
+    return F.when(is_stamped, parse_time(F.regexp_replace(stamp, r"_(..).(..).(..)", " $1:$2:$3")))
 
 
 def moved_path(path: Column, source: str, target: str) -> Column:
@@ -61,7 +75,13 @@ def quarantine_path(path: Column) -> Column:
 
 def csv_stamp(path: Column) -> Column:
     """The time at the end of a CSV path; null unless it ends with a real stamp and '.csv'."""
-    return parse_time(F.regexp_replace(F.regexp_extract(path, _STAMPED_ENDING, 1), _STAMP, "$1 $2:$3:$4"))
+    second = parse_time(F.regexp_replace(F.regexp_extract(path, _STAMPED_ENDING, 1), _STAMP, "$1 $2:$3:$4"))
+    return second + microseconds(F.coalesce(F.regexp_extract(path, _MICROSECONDS, 1).try_cast(LONG), F.lit(0)))
+
+
+def whole_file(path: Column) -> Column:
+    """The CSV file that a path belongs to: the folder if the path is one of its parts, and else the path itself."""
+    return F.regexp_replace(path, rf"(?<=\.csv){_PART}\z", "")
 
 
 def csv_entity(path: Column, entities: Sequence[Entity] = ENTITIES) -> Column:
@@ -75,11 +95,8 @@ def run_csv_path(entity: Entity, stamp: str) -> str:
     return f"{entity.csv_prefix}{stamp}.csv"
 
 
-def document_csv_path(entity: Entity, document_path: Column, stamp: Column) -> Column:
-    """The CSV file of a single snapshot document. Its name keeps the document's, so no two collide."""
-    return F.concat(moved_path(document_path, PENDING_FOLDER, entity.csv_prefix), F.lit("_"), stamp, F.lit(".csv"))
-
-
-def source_document(csv_path: Column) -> Column:
-    """The document name that `document_csv_path` put into a path; empty for other paths."""
-    return F.regexp_extract(csv_path, r"(?s)_transformed_(.*\.json)_[0-9_-]{19}\.csv\z", 1)
+def document_csv_path(entity: Entity, document_path: Column, written_at: Column, run_at: Column) -> Column:
+    """The CSV file of a single document, dated `run_at`. Naming the document and the writing keeps all files apart."""
+    fraction = F.rpad(F.substring(run_at.cast(TEXT), 21, 6), 6, "0")
+    start = moved_path(document_path, PENDING_FOLDER, entity.csv_prefix)
+    return F.concat(F.concat_ws("_", start, stamp_of(written_at), fraction, stamp_of(run_at)), F.lit(".csv"))

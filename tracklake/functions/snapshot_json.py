@@ -4,6 +4,7 @@
 value, and it turns any value into text. `parse_document` closes both gaps.
 """
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tracklake.functions.columns import bind, differs
-from tracklake.schema import SNAPSHOT_DOCUMENT, TEXT, record
+from tracklake.schema import SNAPSHOT_DOCUMENT, STANDARD_FORMAT, TEXT, SnapshotFormat, record
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -20,8 +21,12 @@ _STRICT_JSON = {
 }
 _WITH_NULLS = {"ignoreNullFields": "false"}
 
-# A letter or an underscore written as an escape, in which the name of a field could hide.
-_ESCAPED_LETTER = r"\\u00[5-7]"
+# A letter, a digit or an underscore written as an escape, in which the name of a field could hide.
+_ESCAPED_LETTER = r"\\u00[3-7]"
+
+# Spark's JSON parser reads 1,000 levels, of which the envelope takes two. Deeper text gets a reason of its own.
+MAX_DEPTH = 998
+TOO_DEEP = "too_deep"
 
 
 def snapshot_document() -> Column:
@@ -29,31 +34,66 @@ def snapshot_document() -> Column:
     return F.to_json(F.struct(*SNAPSHOT_DOCUMENT.names), _WITH_NULLS)
 
 
-def parse_document(content: Column) -> Column:
-    """The typed document, or null unless the text is one JSON object of the declared types with items."""
-    return bind(_parse(content, SNAPSHOT_DOCUMENT), lambda document: F.when(~_was_retyped(content, document), document))
+def parse_document(content: Column, form: SnapshotFormat = STANDARD_FORMAT) -> Column:
+    """The typed document, or null unless the text is one JSON object of the declared types with items.
+
+    Whatever the format, the result has the fields of the standard one.
+    """
+    schema = form.document
+    typed = bind(_parse(content, schema), lambda document: F.when(~_was_retyped(content, document, schema), document))
+    return typed.cast(SNAPSHOT_DOCUMENT)
 
 
-def _parse(content: Column, schema: StructType) -> Column:
-    """The text is read as the first of two list entries, where anything after the object is an error."""
-    envelope = F.concat(F.lit('{"entries":['), content, F.lit(",null]}"))
+def parse_variant(content: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value."""
+
+    def only_value(entries: Column) -> Column:
+        marks = F.transform(entries, lambda entry: F.try_variant_get(entry, "$.mark", "string"))
+        return F.when(_is_between_marks(marks, content), F.get(entries, 1))
+
+    return bind(F.try_variant_get(F.try_parse_json(_enveloped(content)), "$.entries", "array<variant>"), only_value)
+
+
+def is_too_deep(content: Column) -> Column:
+    """True if the brackets outside of strings open more levels than the parser reads."""
+    brackets = F.split(F.regexp_replace(content, r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', ""), "")
 
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return F.when((depth > MAX_DEPTH) | bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    return F.aggregate(brackets, F.lit(0), deeper) > MAX_DEPTH
+
+
+def _enveloped(content: Column) -> Column:
+    """The text as a list entry between two marks. They hold its digest, so the text cannot supply one itself."""
+    return bind(
+        F.concat(F.lit('{"mark":"'), F.md5(content), F.lit('"}')),
+        lambda mark: F.concat(F.lit('{"entries":['), F.concat_ws(",", mark, content, mark), F.lit("]}")),
+    )
+
+
+def _is_between_marks(marks: Column, content: Column) -> Column:
+    return (F.array_size(marks) == 3) & (F.get(marks, 0) == F.get(marks, 2)) & (F.get(marks, 2) == F.md5(content))
+
+
+def _parse(content: Column, schema: StructType) -> Column:
     def only_entry(parsed: Column) -> Column:
-        document = F.get(parsed["entries"], 0)
-        is_whole = parsed["corrupt"].isNull() & (F.array_size(parsed["entries"]) == 2)
-        return F.when(is_whole & document["items"].isNotNull(), document)
+        document = F.get(parsed["entries"], 1)
+        is_whole = parsed["corrupt"].isNull() & _is_between_marks(parsed["entries"]["mark"], content)
+        return F.when(is_whole & document["items"].isNotNull(), document.dropFields("mark"))
 
-    return bind(F.from_json(envelope, record(entries=ArrayType(schema), corrupt=TEXT), _STRICT_JSON), only_entry)
+    envelope = record(entries=ArrayType(record(schema, mark=TEXT)), corrupt=TEXT)
+    return bind(F.from_json(_enveloped(content), envelope, _STRICT_JSON), only_entry)
 
 
-def _was_retyped(content: Column, document: Column) -> Column:
+def _was_retyped(content: Column, document: Column, schema: StructType) -> Column:
     """True if a text field of the parsed document holds another JSON type in the content.
 
     A search clears nearly all documents. The others are read again with their types kept, and compared.
     """
-    names = "|".join(sorted(set(_text_fields(SNAPSHOT_DOCUMENT))))
+    names = "|".join(map(re.escape, sorted(set(_text_fields(schema)))))
     is_suspect = content.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | content.rlike(_ESCAPED_LETTER)
-    as_written = _parse(content, _text_as_variant(SNAPSHOT_DOCUMENT))
+    as_written = _parse(content, _text_as_variant(schema))
     return is_suspect & differs(F.to_json(as_written, _WITH_NULLS), F.to_json(document, _WITH_NULLS))
 
 

@@ -1,42 +1,71 @@
 """Telling one act with several ids from different acts with one name.
 
-An id goes by up to three names: the dimension's, the latest staged one and the latest credited one.
-Ids are candidates if any of these are equal but for case, accents, blanks and punctuation. That
-alone joins nothing. Candidates are one act if they also share a link, a song, an album or a
-collaborator. A shared playlist is enough only among differently spelled names: a variant spelling
-is how an act slips into a catalog twice, while an identical name was kept apart on purpose.
+Ids are candidates if any of the names that they ever had are alike (`functions.names`). That alone joins
+nothing. Two candidates are one act if the traces that they share weigh 1 or more. A trace weighs less the
+more ids hold it and the more traces of its kind the two have, so one playlist, a common title, a major
+label or a collaborator of everybody proves nothing, and a prolific act does not absorb its namesakes.
 """
 
+from dataclasses import astuple, dataclass
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.names import name_keys, title_key
 from tracklake.operators.combine import union_all
 from tracklake.operators.graph import connected_components, undirected
-from tracklake.operators.skew import with_group_totals
+from tracklake.operators.merge import present_in
 from tracklake.operators.survivors import keep_greatest
-from tracklake.schema import DIM_ARTISTS
+from tracklake.schema import DIM_ARTISTS, TEXT, TableSpec, record
 from tracklake.sources.scratch import materialize
 
-_BY_RECENCY = ["has_name", "seen_at"]
+ARTIST_ACTS = TableSpec(
+    "artist_acts", record(artist_id=TEXT, artist_name=TEXT, act_id=TEXT, act_name=TEXT, verdict=TEXT, evidence=TEXT)
+)
+
+_BEST_NAME = ["has_name", "in_catalog", "seen_at"]
+
+
+@dataclass(frozen=True)
+class _Worth:
+    """A trace has its full `weight` up to so many `holders`. All of an id's traces of a kind weigh `total` at most."""
+
+    weight: float
+    holders: float
+    total: float = inf
 
 
-def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFrame) -> DataFrame:
+_WORTH = {
+    "link": _Worth(1, holders=4),
+    "recording": _Worth(1, holders=8),
+    "song": _Worth(1, holders=8),
+    "album": _Worth(1, holders=12),
+    "title": _Worth(1, holders=5),
+    "collaborator": _Worth(1, holders=2, total=4),
+    "label": _Worth(0.5, holders=30, total=0.5),
+    "playlist": _Worth(0.5, holders=100, total=2),
+}
+
+
+def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFrame, releases: DataFrame) -> DataFrame:
     """One row for each artist id: its latest name, the `act_id` and `act_name` to report it under, and why.
 
     The `verdict` is 'alias' for ids that share an act, with the kinds of `evidence` for it; 'namesake'
-    for an id that only shares a name; and 'unique' otherwise.
+    for an id that only has a like name; and 'unique' otherwise.
     """
-    credits = _credits(snapshots)
-    spellings = materialize(_spellings(artists, staged_artists, credits))
-    candidates = materialize(_shared_names(spellings))
-    matches = materialize(_matches(candidates, _traces(spellings, credits)))
+    credits = materialize(_credits(snapshots))
+    spellings = materialize(_spellings(artists, staged_artists, credits, releases))
+    candidates = materialize(_name_groups(spellings))
+    matches = materialize(_matches(candidates, materialize(_traces(spellings, credits, releases))))
     acts = connected_components(undirected(matches.select("artist_id", "least_id")))
 
-    names = keep_greatest(spellings, ["artist_id"], _BY_RECENCY).select("artist_id", "artist_name")
+    names = keep_greatest(spellings, ["artist_id"], _BEST_NAME).select("artist_id", "artist_name")
+    evidence = matches.select(F.explode(F.array("artist_id", "least_id")).alias("artist_id"), F.explode("kinds"))
     aliases = (
         acts.select(F.col("node").alias("artist_id"), F.col("component").alias("act_id"))
         .join(names.toDF("act_id", "act_name"), "act_id")
-        .join(matches.groupBy("artist_id").agg(F.collect_set("kind").alias("kinds")), "artist_id")
+        .join(evidence.groupBy("artist_id").agg(F.collect_set("col").alias("kinds")), "artist_id")
     )
     contested = candidates.select("artist_id", F.lit("namesake").alias("doubt")).distinct()
     return (
@@ -62,68 +91,76 @@ def _credits(snapshots: DataFrame) -> DataFrame:
         F.col("items.track.album.artists").alias("on_album"),
     )
     credited = F.concat(*(F.coalesce(name, F.array()) for name in ("on_track", "on_album")))
-    return snapshots.select("playlist_id", "fetched_at", F.inline(tracks)).select(
-        F.inline(credited).alias(*DIM_ARTISTS.columns),
-        F.col("fetched_at").alias("seen_at"),
-        "playlist_id",
-        "song_id",
-        "album_id",
-        F.get("on_track.id", 0).alias("lead_id"),
+    return (
+        snapshots.select("playlist_id", "fetched_at", F.inline(tracks))
+        .select("*", F.inline(credited).alias(*DIM_ARTISTS.columns))
+        .groupBy(*DIM_ARTISTS.columns, "playlist_id", "song_id", "album_id", F.get("on_track.id", 0).alias("lead_id"))
+        .agg(F.max("fetched_at").alias("seen_at"))
     )
 
 
-def _spellings(artists: DataFrame, staged_artists: DataFrame, credits: DataFrame) -> DataFrame:
-    """The latest name and link that each of the three sources has for each id. A blank name is the last resort."""
-    sources = [artists, staged_artists.withColumnRenamed("src_ts", "seen_at"), credits]
-    sightings = union_all(rows.withColumn("source", F.lit(number)) for number, rows in enumerate(sources))
-    named = sightings.where(F.isnotnull("artist_id")).select(
-        *DIM_ARTISTS.columns, "source", "seen_at", (F.trim("artist_name") != "").alias("has_name")
+def _spellings(artists: DataFrame, staged_artists: DataFrame, credits: DataFrame, releases: DataFrame) -> DataFrame:
+    """Every name and link of each id, with when it was last seen, and whether the service or a distributor gave it."""
+    catalog = union_all([artists, staged_artists.withColumnRenamed("src_ts", "seen_at"), credits])
+    delivered = releases.withColumnRenamed("delivered_at", "seen_at")
+    return (
+        union_all([catalog.withColumn("in_catalog", F.lit(True)), delivered])
+        .where(F.isnotnull("artist_id"))
+        .groupBy(*DIM_ARTISTS.columns, "in_catalog", (F.trim("artist_name") != "").alias("has_name"))
+        .agg(F.max("seen_at").alias("seen_at"))
     )
-    return keep_greatest(named, ["artist_id", "source"], _BY_RECENCY)
 
 
-def _shared_names(spellings: DataFrame) -> DataFrame:
-    """The names, with a common `name_key`, that more than one id goes by."""
-    letters = F.regexp_replace("artist_name", r"[^\p{L}\p{M}\p{N}]+", "")
-    names = (
+def _name_groups(spellings: DataFrame) -> DataFrame:
+    """`artist_id` and `name_group`, the least id with which it shares a key of a name."""
+    keyed = materialize(
         spellings.select("artist_id", "artist_name")
         .distinct()
-        .withColumn("bare", F.when(letters != "", letters).otherwise(F.trim("artist_name")))
-        .where(F.col("bare") != "")
-        .withColumn("folded", F.collate("bare", "UNICODE_CI_AI"))
+        .select("artist_id", F.explode(name_keys(F.col("artist_name"))).alias("key"))
     )
-    grouped = with_group_totals(names, ["folded"], "artist_id", name_key=(F.min, F.col("bare")), **_range("id"))
-    return grouped.where(_varies("id")).select("artist_id", "artist_name", "name_key")
+    groups = keyed.groupBy("key").agg(F.min("artist_id").alias("name_group"), F.max("artist_id").alias("last_id"))
+    shared = materialize(groups.where(F.col("name_group") != F.col("last_id")))
+    return keyed.join(shared, "key").select("artist_id", "name_group").distinct()
 
 
-def _traces(spellings: DataFrame, credits: DataFrame) -> DataFrame:
-    """What each artist was seen with, as (`artist_id`, `kind`, `trace`) rows."""
+def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame) -> DataFrame:
+    """What each artist was seen with, as distinct (`artist_id`, `kind`, `trace`) rows."""
 
-    def trace(artist: str, kind: str, value: Column) -> Column:
-        return F.struct(F.col(artist).alias("artist_id"), F.lit(kind).alias("kind"), value.alias("trace"))
+    def traces(rows: DataFrame, artist: str = "artist_id", **kinds: Column | str) -> DataFrame:
+        values = (F.struct(F.lit(kind).alias("kind"), F.concat_ws("", it).alias("trace")) for kind, it in kinds.items())
+        return rows.select(F.col(artist).alias("artist_id"), F.inline(F.array(*values)))
 
-    is_guest = F.col("artist_id") != F.col("lead_id")
-    on_tracks = F.array(
-        *(trace("artist_id", kind, F.col(f"{kind}_id")) for kind in ("song", "album", "playlist")),
-        trace("artist_id", "collaborator", F.when(is_guest, F.col("lead_id"))),
-        trace("lead_id", "collaborator", F.when(is_guest, F.col("artist_id"))),
-    )
-    links = spellings.select(F.inline(F.array(trace("artist_id", "link", F.col("external_url")))))
-    return credits.select(F.inline(on_tracks)).union(links).where(F.col("trace") != "")
+    guests = credits.where(F.col("artist_id") != F.col("lead_id"))
+    found = [
+        traces(spellings, link="external_url"),
+        traces(credits, song="song_id", album="album_id", playlist="playlist_id"),
+        traces(guests, collaborator="lead_id"),
+        traces(guests, "lead_id", collaborator="artist_id"),
+        traces(releases, recording="recording_id", title=title_key(F.col("song_name")), label="label"),
+    ]
+    return union_all(found).where(F.isnotnull("artist_id") & (F.col("trace") != "")).distinct()
 
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
-    """Each candidate with the `least_id` of those that share a name and a trace with it: a star, not all pairs."""
-    traced = materialize(traces.distinct().join(candidates, "artist_id"))
-    grouped = with_group_totals(traced, ["name_key", "kind", "trace"], "artist_id", **_range("id"), **_range("name"))
-    convincing = _varies("id") & ((F.col("kind") != "playlist") | _varies("name"))
-    return grouped.where(convincing).select("artist_id", "least_id", "kind").distinct()
-
-
-def _range(part: str) -> dict:
-    value = F.col(f"artist_{part}")
-    return {f"least_{part}": (F.min, value), f"greatest_{part}": (F.max, value)}
-
-
-def _varies(part: str) -> Column:
-    return F.col(f"least_{part}") != F.col(f"greatest_{part}")
+    """`artist_id`, `least_id` and `kinds`. A trace points to the least candidate that holds it: stars, not pairs."""
+    trace = ["kind", "trace"]
+    holders = materialize(traces.groupBy(trace).agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
+    own = present_in(traces, candidates, ["artist_id"])
+    breadth = own.groupBy("artist_id", "kind").agg(F.count("*").alias("breadth"))
+    held = materialize(own.join(breadth, ["artist_id", "kind"]).join(holders, trace).join(candidates, "artist_id"))
+    firsts = held.groupBy("name_group", *trace).agg(F.min(F.struct("artist_id", "breadth")).alias("least"))
+
+    worth = F.create_map(*(F.lit(it) for kind, own in _WORTH.items() for it in (kind, [*map(float, astuple(own))])))
+    weight, full_holders, total = (worth[F.col("kind")][place] for place in range(3))
+    rarity = F.least(F.lit(1.0), full_holders / F.col("holders"))
+    # A decimal sum is the same in any order.
+    counted = (F.least(weight, total / F.greatest("breadth", "least.breadth")) * rarity).cast("decimal(9,6)")
+    return (
+        held.join(materialize(firsts), ["name_group", *trace])
+        .where(F.col("artist_id") != F.col("least.artist_id"))
+        .select("artist_id", F.col("least.artist_id").alias("least_id"), *trace, counted.alias("weight"))
+        .distinct()
+        .groupBy("artist_id", "least_id")
+        .agg(F.sum("weight").alias("weight"), F.collect_set("kind").alias("kinds"))
+        .where(F.col("weight") >= 1)
+    )

@@ -2,14 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.columns import any_of, bind, first_case
 from tracklake.functions.csv_text import split_fields, split_records
-from tracklake.functions.paths import csv_entity, csv_stamp
+from tracklake.functions.paths import csv_entity, csv_stamp, whole_file
 from tracklake.functions.values import is_malformed, parse_value
 from tracklake.schema import ENTITIES, TEXT, Entity, declared_length
+from tracklake.sources.scratch import materialize
 
 
 def under_prefixes(arrivals: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -67,6 +68,31 @@ def check_files(files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     )
 
 
+def as_whole_files(checked: DataFrame) -> DataFrame:
+    """Make the checked parts of a file speak as one: with its path, one status, one arrival and running record numbers.
+
+    How a run was cut into parts then has no effect. Each part stays a row, and only their totals are shuffled.
+    """
+    path = F.col("file_path")
+    is_part = whole_file(path) != path
+    parts = checked.where(is_part)
+    if parts.isEmpty():
+        return checked
+    of_file = Window.partitionBy(whole_file(path))
+    records = F.array_size("sound") + F.array_size("bad")
+    verdicts = parts.select(
+        path,
+        # 'rejected' outranks 'loaded'.
+        F.max("status").over(of_file).alias("status"),
+        F.max("arrived_at").over(of_file).alias("arrived_at"),
+        (F.sum(records).over(of_file.orderBy(path)) - records).alias("earlier"),
+    )
+    renumbered = F.transform("bad", lambda bad: bad.withField("record_number", bad["record_number"] + F.col("earlier")))
+    judged = parts.drop("status", "arrived_at").join(materialize(verdicts), "file_path")
+    renamed = judged.withColumns({"file_path": whole_file(path), "bad": renumbered})
+    return checked.where(~is_part).unionByName(renamed.drop("earlier"))
+
+
 def staging_rows(checked: DataFrame, entity: Entity, status: str) -> DataFrame:
     """The sound records of an entity's checked files of one status, typed and with their lineage."""
     records = checked.where(F.col("entity") == entity.name).withColumn(

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.columns import first_per_key
 from tracklake.functions.items import album_record, artist_records, item_fault, song_record
-from tracklake.functions.snapshot_json import parse_document
+from tracklake.functions.snapshot_json import TOO_DEEP, is_too_deep, parse_document
 from tracklake.operators.survivors import keep_least
-from tracklake.schema import ALBUM, ARTIST, INT, SONG, TEXT, Entity, record
+from tracklake.schema import ALBUM, ARTIST, INT, SONG, STANDARD_FORMAT, TEXT, Entity, SnapshotFormat, record
 
 REJECT = record(item_index=INT, song_id=TEXT, reason=TEXT)
 
 
-def flatten_documents(files: DataFrame) -> DataFrame:
+def flatten_documents(files: DataFrame, form: SnapshotFormat = STANDARD_FORMAT) -> DataFrame:
     """Parse each file and add what it yields, without a shuffle.
 
     The new columns are `readable`, the array `rejects`, and the arrays of records `song`, `album` and
@@ -24,9 +24,10 @@ def flatten_documents(files: DataFrame) -> DataFrame:
         lambda item, index: F.struct(index.alias("index"), item.alias("item"), item_fault(item).alias("fault")),
     )
     broken = F.transform(F.filter("judged", lambda entry: entry["fault"].isNotNull()), _reject)
-    unreadable = F.array(F.struct(F.lit(None), F.lit(None), F.lit("unreadable")).cast(REJECT))
+    reason = F.when(is_too_deep(F.col("content")), TOO_DEEP).otherwise("unreadable")
+    unreadable = F.array(F.struct(F.lit(None), F.lit(None), reason).cast(REJECT))
     return (
-        files.withColumn("items", parse_document(F.col("content"))["items"])
+        files.withColumn("items", parse_document(F.col("content"), form)["items"])
         .withColumns({"readable": items.isNotNull(), "judged": judged})
         .withColumn("sound", F.filter("judged", lambda entry: entry["fault"].isNull())["item"])
         .select(

@@ -15,16 +15,22 @@ def unkeyed_rows(staged: DataFrame, target: TableSpec) -> DataFrame:
     return staged.where(~all_present(target.key))
 
 
-def latest_versions(staged: DataFrame, dimension: TableSpec, tie_break: Sequence[str] = ()) -> DataFrame:
+def latest_versions(staged: DataFrame, dimension: TableSpec) -> DataFrame:
     """The latest staged values of each id, with their `src_ts` as `version_ts`.
 
-    Among rows of one stamp the greatest `tie_break` columns decide, then the greatest attributes.
-    Also works on a stream, where it keeps one row of state for each id.
+    Among rows of one stamp the greatest attributes decide. Also works on a stream, where it keeps one row
+    of state for each id.
     """
-    versions = staged.where(all_present(dimension.key)).select(
-        *dimension.columns, F.col("src_ts").alias("version_ts"), *tie_break
-    )
-    return keep_greatest(versions, dimension.key, ["version_ts", *tie_break, *dimension.attributes]).drop(*tie_break)
+    versions = staged.where(all_present(dimension.key)).select(*dimension.columns, F.col("src_ts").alias("version_ts"))
+    return keep_greatest(versions, dimension.key, ["version_ts", *dimension.attributes])
+
+
+def newer_versions(staged: DataFrame, stored: DataFrame, dimension: TableSpec) -> DataFrame:
+    """Those `latest_versions` that outrank the stored row of their id, by the same rule. A late file changes none."""
+    key, rank = list(dimension.key), F.struct("version_ts", *dimension.attributes)
+    rivals = present_in(stored, staged, key).select(*key, rank.alias("rival"))
+    contest = latest_versions(staged, dimension).join(rivals, key, "left")
+    return contest.where(F.isnull("rival") | (rank > F.col("rival"))).drop("rival")
 
 
 def first_versions(staged: DataFrame, fact: TableSpec, order: Sequence[str]) -> DataFrame:

@@ -17,8 +17,12 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def keep_least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the least `order` columns in turn; nulls come last."""
-    nulls_last = [part for column in order for part in (F.isnull(column).alias(f"_no_{column}"), column)]
-    return _keep(rows, key, F.min(F.struct(*nulls_last, *_other_columns(rows, key, order))))
+    return _keep(rows, key, F.min(F.struct(*nulls_last(order), *_other_columns(rows, key, order))))
+
+
+def nulls_last(order: Sequence[str]) -> list[Column | str]:
+    """The fields of a struct that sorts by the `order` columns in turn, with null after every value."""
+    return [part for column in order for part in (F.isnull(column).alias(f"_no_{column}"), column)]
 
 
 def _other_columns(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tracklake.functions.columns import all_present
 from tracklake.functions.paths import archive_path, csv_entity, is_pending, snapshot_path
 from tracklake.operators.combine import union_all
-from tracklake.operators.merge import absent_from
+from tracklake.operators.merge import absent_from, latest_versions, row_changes
 from tracklake.plans.load import LOAD_HISTORY
-from tracklake.schema import ENTITIES, FACT_SONGS, STAGING_SONGS, STAGING_TABLES, TableSpec
+from tracklake.schema import ENTITIES, FACT_SONGS, STAGING_SONGS, STAGING_TABLES, Entity
 from tracklake.sources.file_store import FileStore
 from tracklake.sources.warehouse import Warehouse
 
@@ -18,19 +18,24 @@ from tracklake.sources.warehouse import Warehouse
 def waiting_by_stage(snapshots: DataFrame, raw: FileStore, csv: FileStore, warehouse: Warehouse) -> DataFrame:
     """One row for each stage that is behind: how many files or keys are `waiting`, the oldest and the newest.
 
-    No file's content is read.
+    Of the keys that wait for a dimension, `updates` are already in it with other values. No file's content is read.
     """
-    merges = [*((entity.staging, entity.dimension) for entity in ENTITIES), (STAGING_SONGS, FACT_SONGS)]
     queues = {
         "land": _unlanded(snapshots, raw),
         "transform": _untransformed(raw),
         "load": _unloaded(csv, warehouse),
-        **{f"merge_{target.name}": _unmerged(warehouse, staging, target) for staging, target in merges},
+        **{f"merge_{entity.dimension.name}": _unapplied_changes(warehouse, entity) for entity in ENTITIES},
+        f"merge_{FACT_SONGS.name}": _unmerged_facts(warehouse),
     }
     return (
-        union_all(queue.select(F.lit(stage).alias("stage"), "since") for stage, queue in queues.items())
+        union_all(queue.withColumn("stage", F.lit(stage)) for stage, queue in queues.items())
         .groupBy("stage")
-        .agg(F.count("*").alias("waiting"), F.min("since").alias("oldest_since"), F.max("since").alias("newest_since"))
+        .agg(
+            F.count("*").alias("waiting"),
+            F.count_if(F.col("action") == "UPDATE").alias("updates"),
+            F.min("since").alias("oldest_since"),
+            F.max("since").alias("newest_since"),
+        )
     )
 
 
@@ -55,9 +60,22 @@ def _unloaded(csv: FileStore, warehouse: Warehouse) -> DataFrame:
     return absent_from(files, warehouse.read(LOAD_HISTORY).select("file_path").union(staged), ["file_path"])
 
 
-def _unmerged(warehouse: Warehouse, staging: TableSpec, target: TableSpec) -> DataFrame:
-    keys = _earliest(warehouse.read(staging).where(all_present(target.key)), target.key, "loaded_at")
-    return absent_from(keys, warehouse.read(target), target.key)
+def _unapplied_changes(warehouse: Warehouse, entity: Entity) -> DataFrame:
+    """A new id waits since it was first loaded, and an update since the run that brings it was."""
+    spec, staged = entity.dimension, warehouse.read(entity.staging)
+    changes = row_changes(warehouse.read(spec), latest_versions(staged, spec), spec, with_deletes=False)
+    loads = (
+        _earliest(staged, [*spec.key, "src_ts"], "loaded_at")
+        .groupBy(*spec.key)
+        .agg(F.min("since").alias("first_load"), F.max_by("since", "src_ts").alias("latest_run"))
+    )
+    since = F.when(F.col("action") == "INSERT", F.col("first_load")).otherwise(F.col("latest_run"))
+    return changes.join(loads, list(spec.key)).select("action", since.alias("since"))
+
+
+def _unmerged_facts(warehouse: Warehouse) -> DataFrame:
+    keys = _earliest(warehouse.read(STAGING_SONGS).where(all_present(FACT_SONGS.key)), FACT_SONGS.key, "loaded_at")
+    return absent_from(keys, warehouse.read(FACT_SONGS), FACT_SONGS.key)
 
 
 def _earliest(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:

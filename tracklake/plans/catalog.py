@@ -1,4 +1,4 @@
-"""Setting up a warehouse, and making its tables known to Spark SQL as `staging.*` and `analytics.*`."""
+"""Setting up a warehouse, and making it known to Spark SQL as `staging.*`, `analytics.*` and `reports.*`."""
 
 from functools import partial
 
@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
 from tracklake.operators.combine import union_all
-from tracklake.schema import STAGING_TABLES, WAREHOUSE_TABLES, TableSpec
-from tracklake.sources.table import new_tag
+from tracklake.plans.report_views import REPORT_VIEWS
+from tracklake.schema import WAREHOUSE_TABLES, TableSpec
+from tracklake.sources.sql_names import publish, sql_name
 from tracklake.sources.warehouse import Warehouse
 
-NAMESPACES = ("staging", "analytics")
-
-
-def catalog_name(spec: TableSpec) -> str:
-    return spec.name.replace("_", ".", 1) if spec in STAGING_TABLES else f"analytics.{spec.name}"
+NAMESPACES = ("staging", "analytics", "reports")
 
 
 def set_up(warehouse: Warehouse, source: Warehouse | None = None) -> None:
@@ -29,16 +26,15 @@ def set_up(warehouse: Warehouse, source: Warehouse | None = None) -> None:
 
 
 def register_tables(warehouse: Warehouse) -> None:
-    """Point the catalog at the current version of each table. Call it again after a refresh."""
+    """Publish the seven tables and the nine reports, once. Every later write keeps these names current."""
     spark = warehouse.spark
     for namespace in NAMESPACES:
         location = warehouse.folder.path(f"_namespaces/{namespace}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {{location}}", location=location)
     for spec in WAREHOUSE_TABLES:
-        name = catalog_name(spec)
-        location = warehouse.table(spec).plain_location()
-        _free_name(spark, name)
-        spark.catalog.createTable(name, location, "parquet", spec.schema, recursiveFileLookup="true")
+        publish(warehouse.table(spec))
+    for name, statement in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW reports.{name} AS {statement}")
 
 
 def profile_tables(spark: SparkSession) -> DataFrame:
@@ -58,14 +54,4 @@ def profile_tables(spark: SparkSession) -> DataFrame:
         )
         return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(profile(catalog_name(spec)) for spec in WAREHOUSE_TABLES)
-
-
-def _free_name(spark: SparkSession, name: str) -> None:
-    """Dropping a managed table would delete its files, so such a table is kept under another name."""
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType == "EXTERNAL":
-        spark.sql(f"DROP TABLE {name}")
-    else:
-        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_replaced_{new_tag()}")
+    return union_all(profile(sql_name(spec)) for spec in WAREHOUSE_TABLES)

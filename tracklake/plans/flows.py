@@ -6,7 +6,7 @@ from tracklake.plans.load import load_new_files
 from tracklake.plans.reports import artist_report, artist_totals
 from tracklake.plans.star import refresh_star
 from tracklake.plans.transform import transform_each_pending
-from tracklake.schema import DIM_ARTISTS, FACT_SONGS
+from tracklake.schema import DIM_ARTISTS, FACT_SONGS, STANDARD_FORMAT, SnapshotFormat
 from tracklake.sources.file_store import FileStore
 from tracklake.sources.warehouse import Warehouse
 
@@ -18,8 +18,16 @@ def load_refresh_and_report(csv: FileStore, warehouse: Warehouse) -> DataFrame:
     return artist_report(artist_totals(warehouse.read(FACT_SONGS)), warehouse.read(DIM_ARTISTS))
 
 
-def run_whole_flow(raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False) -> None:
+def run_whole_flow(
+    raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False, form: SnapshotFormat = STANDARD_FORMAT
+) -> None:
     """Take the pending snapshots through CSV files and staging into the star, each as a run of its own."""
-    transform_each_pending(raw, csv, warehouse, strict)
+    transform_each_pending(raw, csv, warehouse, strict, form)
     load_new_files(csv, warehouse)
-    refresh_star(warehouse, by_document=True)
+    refresh_star(warehouse)
+
+
+def refresh_and_answer(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Refresh the star, then run a statement on the names that `catalog.register_tables` has published."""
+    refresh_star(warehouse)
+    return warehouse.spark.sql(statement)

@@ -1,7 +1,7 @@
 """What staging knows about the catalog over time, and the star forgets.
 
-Stamps are whole seconds. Once reduced to one row for each stamp, even the hottest song has at most
-604,800 rows in a week. Every window here runs over one week of an id, or over its days or weeks.
+Rows are first reduced to one for each id and run. Every window here then covers one day of an id,
+or its days or weeks, so even the hottest song is never sorted in one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -23,14 +23,14 @@ def versions(staged: DataFrame, dimension: TableSpec) -> DataFrame:
     """A slowly changing dimension of type 2: each version of each id, with its period of validity."""
     key, attributes, in_order = dimension.key, dimension.attributes, ["src_ts"]
     keyed = staged.where(all_present(key)).select(*dimension.columns, "src_ts")
-    observed = keep_greatest(keyed, [*key, "src_ts"], attributes).withColumn("week", week_of(F.col("src_ts")))
+    observed = keep_greatest(keyed, [*key, "src_ts"], attributes).withColumn("day", day_of(F.col("src_ts")))
     changes = (
-        with_running(observed, key, "week", in_order, before=previous_row("src_ts", *attributes))
+        with_running(observed, key, "day", in_order, before=previous_row("src_ts", *attributes))
         .where(F.isnull("before") | any_of(differs(name, f"before.{name}") for name in attributes))
         .drop("before")
     )
     next_start = Running(F.min, F.col("src_ts"), after=True)
-    return with_running(changes, key, "week", in_order, earlier=row_count(), valid_to=next_start).select(
+    return with_running(changes, key, "day", in_order, earlier=row_count(), valid_to=next_start).select(
         *key,
         (F.coalesce("earlier", F.lit(0)) + 1).cast(INT).alias("version_number"),
         *attributes,
@@ -73,3 +73,28 @@ def weekly_movers(staged_songs: DataFrame, limit: int = 10) -> DataFrame:
         .where(F.col("place") <= limit)
         .select(week, "direction", "place", "song_id", "popularity", change)
     )
+
+
+def addition_lift(staged_songs: DataFrame) -> DataFrame:
+    """For each day on which a song was added to a playlist: its mean closing popularity in the weeks before and after.
+
+    Additions and readings share one row for each song and day, so the weeks are window frames, not a range join.
+    """
+    reading = F.struct("src_ts", "popularity").alias("reading")
+    readings = rated(staged_songs).select("song_id", day_of(F.col("src_ts")).alias("day"), reading)
+    additions = staged_songs.where(all_present(["song_id", "song_added"])).select(
+        "song_id", day_of(F.col("song_added")).alias("day"), F.lit(True).alias("was_added")
+    )
+    by_day = Window.partitionBy("song_id").orderBy(F.unix_date("day"))
+    weeks = {"before": by_day.rangeBetween(-7, -1), "after": by_day.rangeBetween(1, 7)}
+    return (
+        readings.unionByName(additions, allowMissingColumns=True)
+        .groupBy("song_id", "day")
+        .agg(F.max("reading")["popularity"].alias("closing"), F.max("was_added").alias("was_added"))
+        .withColumns({f"days_{side}": F.count("closing").over(week) for side, week in weeks.items()})
+        .withColumns({f"popularity_{side}": F.avg("closing").over(week) for side, week in weeks.items()})
+        .where(F.col("was_added") & (F.col("days_before") > 0) & (F.col("days_after") > 0))
+        .withColumn("lift", F.try_divide("popularity_after", "popularity_before"))
+        .withColumnRenamed("day", "added_day")
+        .drop("closing", "was_added")
+    )

@@ -8,28 +8,38 @@ from pyspark.sql import functions as F
 from tracklake.functions.paths import ARCHIVE_FOLDER, PENDING_FOLDER, QUARANTINE_FOLDER, moved_path, snapshot_path
 from tracklake.functions.snapshot_json import snapshot_document
 from tracklake.logs import logger
-from tracklake.operators.merge import absent_from
-from tracklake.operators.survivors import keep_greatest
+from tracklake.operators.merge import absent_from, present_in
 from tracklake.schema import SNAPSHOT_DOCUMENT, TEXT, TIME, TableSpec, record
 from tracklake.sources.file_store import FileStore
-from tracklake.sources.scratch import materialize
+from tracklake.sources.scratch import materialize, materialize_measured
 from tracklake.sources.table import new_tag
 from tracklake.sources.warehouse import Warehouse
 
 FAILED_CALLS = TableSpec("failed_calls", record(playlist_id=TEXT, fetched_at=TIME))
+LANDED = TableSpec("landed", record(file_path=TEXT, fetched_at=TIME))
 
 
 def land_snapshots(snapshots: DataFrame, raw: FileStore, warehouse: Warehouse) -> None:
     """Store each answer unchanged in the pending folder; of calls within one second, the last wins.
 
     Calls without items failed. They are logged, entered in `failed_calls`, and stop nothing.
+    The table `landed` records each stored answer, so that none is stored, and made pending, a second time.
     """
     tag, has_failed = new_tag(), F.array_size("items.added_at").isNull()
     answers = snapshots.where(~has_failed).withColumn(
         "file_path", snapshot_path(F.col("playlist_id"), F.col("fetched_at"))
     )
-    news = _not_yet_stored(keep_greatest(answers, ["file_path"], ["fetched_at"]), raw)
-    raw.put(news.withColumns({"arrived_at": F.col("fetched_at"), "content": snapshot_document()}), tag)
+    landed = warehouse.table(LANDED)
+    last_calls = answers.groupBy("file_path").agg(F.max("fetched_at").alias("fetched_at"))
+    news, found = materialize_measured(
+        _not_yet_stored(last_calls, raw, landed.read()), digest=F.hex(F.bit_xor(F.xxhash64(*LANDED.columns)))
+    )
+    if found["digest"]:
+        documents = present_in(answers, news, LANDED.columns).dropDuplicates(LANDED.columns)
+        files = documents.withColumns({"arrived_at": F.col("fetched_at"), "content": snapshot_document()})
+        # The tag follows from the answers, so a run that is stopped between these two writes repeats only the second.
+        raw.put(files, f"land-{found['digest']}")
+        landed.append(news)
 
     failures = warehouse.table(FAILED_CALLS)
     failed = snapshots.where(has_failed).select(FAILED_CALLS.columns).distinct()
@@ -59,9 +69,9 @@ def requeue_quarantined(raw: FileStore) -> DataFrame:
     return _move_folder(raw, QUARANTINE_FOLDER, PENDING_FOLDER)
 
 
-def _not_yet_stored(answers: DataFrame, raw: FileStore) -> DataFrame:
-    """The answers whose path has held neither them nor a later call of the same second."""
-    stored = raw.arrivals().select(F.col("file_path").alias("stored_path"), "arrived_at")
+def _not_yet_stored(answers: DataFrame, raw: FileStore, landed: DataFrame) -> DataFrame:
+    """The answers whose path has held neither them nor a later call of the same second, by `landed` or by the store."""
+    stored = raw.arrivals().select(F.col("file_path").alias("stored_path"), "arrived_at").union(landed)
     fetched_at = F.col("fetched_at")
     is_as_new = F.col("arrived_at").between(fetched_at, fetched_at + F.lit(timedelta(seconds=1)))
     return answers.join(stored, (F.col("file_path") == F.col("stored_path")) & is_as_new, "left_anti")

@@ -1,5 +1,6 @@
 """Loading CSV files into staging: each path once, and each file whole or not at all.
 
+A run that was written as a folder of parts is one file, with one verdict.
 The verdicts of a batch enter the load history first, in one atomic write. The staging rows follow
 under the same tag, so after a stop the history says exactly which rows are still owed.
 """
@@ -12,10 +13,17 @@ from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
 from tracklake.functions.clock import day_of
-from tracklake.functions.paths import csv_stamp
+from tracklake.functions.paths import csv_stamp, whole_file
 from tracklake.logs import log_counts
-from tracklake.operators.csv_checks import bad_records, check_files, first_arrivals, staging_rows, under_prefixes
-from tracklake.operators.merge import absent_from, present_in
+from tracklake.operators.csv_checks import (
+    as_whole_files,
+    bad_records,
+    check_files,
+    first_arrivals,
+    staging_rows,
+    under_prefixes,
+)
+from tracklake.operators.merge import present_in
 from tracklake.schema import DATE, ENTITIES, LONG, TEXT, TIME, Entity, TableSpec, record
 from tracklake.sources.file_store import FILE_VERSION, FileStore
 from tracklake.sources.scratch import cached, materialize
@@ -45,12 +53,19 @@ def load_batch(arrivals: DataFrame, warehouse: Warehouse, tag: str, entities: Se
     """Judge the paths that the history does not know and load the sound files. Safe to repeat with one tag."""
     history = warehouse.table(LOAD_HISTORY)
     judged = history.read_recent(arrivals, day_of(csv_stamp(F.col("file_path"))))
-    with cached(check_files(_covered_files(arrivals, history, tag, judged), entities)) as checked:
+    with cached(check_files(_covered_files(arrivals, history, tag, judged), entities)) as parts:
+        checked = as_whole_files(parts)
         history.append(_verdicts(checked), tag)
         at_once(warehouse.spark, *(partial(_stage, checked, warehouse, entity, "loaded", tag) for entity in entities))
     log_counts(f"files of {tag}", history.written_by(tag), "status")
 
 
+def completed(csv: FileStore, arrivals: DataFrame) -> DataFrame:
+    """Some arrivals together with all other parts and arrivals of their files, so that these are judged as one."""
+    files = arrivals.select(whole_file(F.col("file_path")).alias("file_path")).distinct()
+    return csv.fetch(materialize(_parts(csv.arrivals(), files, "left_semi").distinct()))
+
+
 def recover_rejected(csv: FileStore, warehouse: Warehouse, entity: Entity) -> None:
     """Append the sound records of an entity's rejected files to staging, once; keep the bad ones in `bad_records`."""
     set_apart, runs = warehouse.table(BAD_RECORDS), warehouse.run_log(f"recover-{entity.name}")
@@ -58,7 +73,8 @@ def recover_rejected(csv: FileStore, warehouse: Warehouse, entity: Entity) -> No
     for run in runs.due():
         settled = loaded.union(set_apart.read().select("file_path").distinct())
         files = _covered_files(under_prefixes(csv.arrivals(), [entity]), set_apart, run.tag, settled)
-        with cached(check_files(files, [entity])) as checked:
+        with cached(check_files(files, [entity])) as parts:
+            checked = as_whole_files(parts)
             set_apart.append(bad_records(checked).withColumn("entity", F.lit(entity.name)), run.tag)
             _stage(checked, warehouse, entity, "rejected", run.tag)
         runs.finish(run)
@@ -69,15 +85,19 @@ def _unjudged(csv: FileStore, history: Table, entities: Sequence[Entity]) -> Dat
     arrivals = under_prefixes(csv.arrivals(), entities)
     if not history.write_count():
         return arrivals
-    names = arrivals.select(FILE_VERSION.names).distinct()
-    return csv.fetch(materialize(absent_from(names, history.read(), ["file_path"])))
+    return csv.fetch(materialize(_parts(arrivals, history.read(), "left_anti").distinct()))
 
 
 def _covered_files(arrivals: DataFrame, log: Table, tag: str, settled: DataFrame) -> DataFrame:
     """The files of a batch: those that it entered in `log` before it was stopped, or else all unsettled ones."""
-    if log.has(tag):
-        return first_arrivals(present_in(arrivals, log.written_by(tag), ["file_path"]))
-    return absent_from(first_arrivals(arrivals), settled, ["file_path"])
+    covered = _parts(arrivals, *((log.written_by(tag), "left_semi") if log.has(tag) else (settled, "left_anti")))
+    return present_in(first_arrivals(arrivals), covered, ["file_path"])
+
+
+def _parts(arrivals: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """The names of the arrivals that belong to one of `files` ('left_semi'), or to none ('left_anti')."""
+    named = files.select(F.col("file_path").alias("whole_file"))
+    return arrivals.select(FILE_VERSION.names).join(named, whole_file(F.col("file_path")) == F.col("whole_file"), how)
 
 
 def _stage(checked: DataFrame, warehouse: Warehouse, entity: Entity, status: str, tag: str) -> None:
@@ -85,12 +105,12 @@ def _stage(checked: DataFrame, warehouse: Warehouse, entity: Entity, status: str
 
 
 def _verdicts(checked: DataFrame) -> DataFrame:
-    return checked.select(
-        "file_path",
-        "entity",
-        F.col("arrived_at").alias("first_arrived_at"),
-        "status",
-        F.when(F.col("status") == "loaded", F.array_size("sound")).otherwise(0).alias("rows_loaded"),
-        *(F.get("bad", 0)[name].alias(name) for name in FAULT.names),
-        day_of(F.col("src_ts")).alias("src_day"),
+    return (
+        checked.groupBy("file_path", "entity", "status", day_of(F.col("src_ts")).alias("src_day"))
+        .agg(
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.sum(F.when(F.col("status") == "loaded", F.array_size("sound")).otherwise(0)).alias("rows_loaded"),
+            F.min(F.get("bad", 0).dropFields("record_text")).alias("first_fault"),
+        )
+        .select("*", "first_fault.*")
     )

@@ -1,22 +1,14 @@
-"""Health of the stages: what the extract loses, how the raw format drifts, and how files reach staging."""
+"""Health of the stages: what the extract loses, and how files reach staging."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-from typing import NoReturn
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.clock import day_of, hour_number, hour_start, seconds_between
 from tracklake.functions.columns import all_of
 from tracklake.operators.ordered import Running, with_running
-from tracklake.schema import ALBUM, ARTIST, LONG, SONG, TEXT, TIME, Entity, record
+from tracklake.schema import ALBUM, ARTIST, SONG, Entity
 from tracklake.sources.scratch import materialize
 
-_FIELD_COUNTS = record(field_path=TEXT, json_type=TEXT, occurrences=LONG, documents=LONG, first_arrived_at=TIME)
-
 
 def extract_gaps(snapshots: DataFrame) -> DataFrame:
     """For each playlist: failed calls, hours without a successful call, and lists cut off after one page.
@@ -121,54 +113,6 @@ def null_trend(staged: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def field_inventory(files: DataFrame) -> DataFrame:
-    """Every JSON path and type in the files that are one JSON object: how often, in how many, since when.
-
-    SQL has no expression that descends to any depth, so a Python task walks the documents. It sums
-    each batch by path before anything is shuffled.
-    """
-
-    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-
-    def refuse(word: str) -> NoReturn:
-        raise ValueError(f"{word} is not JSON")
-
-    def fields_of(content: str) -> Counter:
-        try:
-            root = json.loads(content, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return Counter()
-        found = list(root.items()) if isinstance(root, dict) else []
-        for path, value in found:
-            if isinstance(value, dict):
-                found.extend((f"{path}.{name}", member) for name, member in value.items())
-            elif isinstance(value, list):
-                found.extend((f"{path}[]", entry) for entry in value)
-        return Counter((path, type_names.get(type(value), "null")) for path, value in found)
-
-    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            totals = {}
-            for content, arrived_at in zip(batch["content"].to_pylist(), batch["arrived_at"].to_pylist()):
-                for field, count in fields_of(content).items():
-                    occurrences, documents, first = totals.get(field, (0, 0, arrived_at))
-                    totals[field] = (occurrences + count, documents + 1, min(first, arrived_at))
-            if totals:
-                rows = [(path.encode(errors="replace").decode(), kind, *sums) for (path, kind), sums in totals.items()]
-                yield pa.record_batch([list(column) for column in zip(*rows, strict=True)], names=_FIELD_COUNTS.names)
-
-    return (
-        files.select("content", "arrived_at")
-        .mapInArrow(count_fields, _FIELD_COUNTS)
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("documents").alias("documents"),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-        )
-    )
-
-
 def _loaded_files(lineage: DataFrame) -> DataFrame:
     """Each file with its first `loaded_at`, whether it was `reloaded`, and whether a later file has `overtaken` it."""
     loaded_at, run = F.col("loaded_at"), ["table_name", "src_ts"]

@@ -127,6 +127,31 @@ def stays(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def profiles(snapshots: DataFrame) -> DataFrame:
+    """Playing time, popularity, era and leading artist of the sound items in each playlist's latest list."""
+    latest = _answered(snapshots).groupBy("playlist_id").agg(F.max("fetched_at").alias("fetched_at"))
+    sound = F.filter("items", lambda item: item_fault(item).isNull())
+    track, top_artist = F.col("track"), F.col("top_artist_id")
+    top_tracks = F.size(F.filter("credited", lambda artist: artist == top_artist))
+    return (
+        snapshots.join(materialize(latest), _SNAPSHOT_KEY, "left_semi")
+        .dropDuplicates(["playlist_id"])
+        .select(*_SNAPSHOT_KEY, F.explode_outer(sound["track"]).alias("track"))
+        .groupBy(_SNAPSHOT_KEY)
+        .agg(
+            F.count(track).alias("tracks"),
+            F.sum("track.duration_ms").alias("total_duration_ms"),
+            F.avg("track.popularity").alias("average_popularity"),
+            F.median(F.year(parse_date(track["album"]["release_date"]))).alias("median_release_year"),
+            F.size(F.collect_set(album_artist_id(track))).cast(LONG).alias("artists"),
+            F.mode(album_artist_id(track), deterministic=True).alias("top_artist_id"),
+            F.collect_list(album_artist_id(track)).alias("credited"),
+        )
+        .withColumn("top_artist_share", F.when(top_artist.isNotNull(), top_tracks / F.col("tracks")))
+        .drop("credited")
+    )
+
+
 def held_songs(snapshots: DataFrame) -> DataFrame:
     """Each `playlist_id` and `song_id` that any snapshot lists."""
     listed = snapshots.select("playlist_id", F.explode("items.track.id").alias("song_id"))

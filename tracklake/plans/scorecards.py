@@ -28,7 +28,7 @@ def artist_scorecards(artists: DataFrame, facts: DataFrame, songs: DataFrame) ->
         )
     )
     cards = materialize(artists.select("artist_id", "artist_name").join(totals, "artist_id", "left").fillna(0))
-    return cards.join(_standings(cards), "total_popularity").select(
+    return cards.join(materialize(_standings(cards)), "total_popularity").select(
         *cards.columns, "popularity_rank", "popularity_share"
     )
 

@@ -1,5 +1,6 @@
 """Merging staging into the star: three dimensions that are overwritten, and facts that never change."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,44 +9,58 @@ from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
 from tracklake.functions.clock import time_literal
-from tracklake.functions.paths import source_document
-from tracklake.operators.merge import absent_from, first_versions, latest_versions, unkeyed_rows, upsert
+from tracklake.operators.merge import (
+    absent_from,
+    first_versions,
+    latest_versions,
+    newer_versions,
+    present_in,
+    unkeyed_rows,
+    upsert,
+)
 from tracklake.schema import DIM_ALBUMS, DIM_ARTISTS, DIM_SONGS, ENTITIES, FACT_SONGS, STAGING_SONGS, Entity, TableSpec
+from tracklake.sources.table import Increment, Table
 from tracklake.sources.warehouse import Warehouse
 
 
 def set_aside_table(staging: TableSpec, target: TableSpec) -> TableSpec:
-    """Where the last merge into `target` left the staging rows with a null key."""
+    """Where the merges into `target` leave the staging rows with a null key."""
     return TableSpec(f"set_aside_{target.name}", staging.schema)
 
 
-def refresh_star(warehouse: Warehouse, by_document: bool = False) -> None:
-    """Merge all staging rows into albums, artists, songs and facts, in that order.
+def refresh_star(warehouse: Warehouse) -> None:
+    """Merge staging into albums, artists, songs and facts, in that order. A failure stops the later steps.
 
-    Each step is atomic and gives the same table when repeated; a failure stops the later ones. With
-    `by_document`, files of one stamp count as successive runs in the order of their source documents.
+    Each step is one atomic write, whose tag records how much of staging it has taken. The next refresh reads
+    only the loads since then and writes only the rows that they change; without new rows it writes nothing.
     """
     for entity in ENTITIES:
-        merge_dimension(warehouse, entity, by_document)
-    merge_facts(warehouse, by_document)
+        merge_dimension(warehouse, entity)
+    merge_facts(warehouse)
 
 
-def merge_dimension(warehouse: Warehouse, entity: Entity, by_document: bool = False) -> None:
-    """Insert or overwrite each staged id with its latest row, as one new version of the dimension."""
-    staged, tie_break = _staged(warehouse, entity.staging, by_document)
-    dimension = warehouse.table(entity.dimension)
-    merged = upsert(dimension.read(), latest_versions(staged, entity.dimension, tie_break), entity.dimension.key)
-    set_aside = partial(_set_aside, warehouse, staged, entity.staging, entity.dimension)
-    at_once(warehouse.spark, set_aside, partial(dimension.replace, merged))
+def merge_dimension(warehouse: Warehouse, entity: Entity) -> None:
+    """Insert or overwrite each staged id with its latest row. The first merge writes a whole new version."""
+    spec, dimension = entity.dimension, warehouse.table(entity.dimension)
 
+    def merge(new: Increment) -> None:
+        if new.is_everything:
+            dimension.replace(upsert(dimension.read(), latest_versions(new.rows, spec), spec.key), new.tag)
+        else:
+            dimension.upsert(newer_versions(new.rows, dimension.read(), spec), new.tag)
 
-def merge_facts(warehouse: Warehouse, by_document: bool = False) -> None:
+    _merge(warehouse, entity.staging, dimension, merge)
+
+
+def merge_facts(warehouse: Warehouse) -> None:
     """Append each new combination of song, album and artist as first staged. Existing facts are not rewritten."""
-    staged, tie_break = _staged(warehouse, STAGING_SONGS, by_document)
-    facts = warehouse.table(FACT_SONGS)
-    new_facts = absent_from(first_versions(staged, FACT_SONGS, ["src_ts", *tie_break]), facts.read(), FACT_SONGS.key)
-    set_aside = partial(_set_aside, warehouse, staged, STAGING_SONGS, FACT_SONGS)
-    at_once(warehouse.spark, set_aside, partial(facts.append, new_facts))
+    facts, key = warehouse.table(FACT_SONGS), FACT_SONGS.key
+
+    def merge(new: Increment) -> None:
+        known = facts.read() if new.is_everything else present_in(facts.read(), new.rows, key)
+        facts.append(absent_from(first_versions(new.rows, FACT_SONGS, ["src_ts"]), known, key), new.tag)
+
+    _merge(warehouse, STAGING_SONGS, facts, merge)
 
 
 def rebuild_star(source: Warehouse, target: Warehouse, moment: datetime) -> None:
@@ -80,13 +95,17 @@ def joined_star(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _staged(warehouse: Warehouse, staging: TableSpec, by_document: bool) -> tuple[DataFrame, list[str]]:
-    """The staging rows, and the columns that order runs of equal stamp."""
-    rows = warehouse.read(staging)
-    if by_document:
-        return rows.withColumn("document", source_document(F.col("src_file"))), ["document"]
-    return rows, []
+def _merge(warehouse: Warehouse, staging: TableSpec, target: Table, merge: Callable[[Increment], None]) -> None:
+    """Merge what `target` has not taken yet, and at the same time set aside the rows that have no key in it."""
+    set_aside = warehouse.table(set_aside_table(staging, target.spec))
+
+    def put_aside(new: Increment) -> None:
+        write = set_aside.replace if new.is_everything else set_aside.append
+        write(unkeyed_rows(new.rows, target.spec), new.tag)
 
+    def take(taker: Table, write: Callable[[Increment], None]) -> None:
+        new = warehouse.table(staging).increment_for(taker)
+        if new.is_everything or not new.rows.isEmpty():
+            write(new)
 
-def _set_aside(warehouse: Warehouse, staged: DataFrame, staging: TableSpec, target: TableSpec) -> None:
-    warehouse.table(set_aside_table(staging, target)).replace(unkeyed_rows(staged, target))
+    at_once(warehouse.spark, partial(take, set_aside, put_aside), partial(take, target, merge))

@@ -7,20 +7,20 @@ call on the same files, whatever arrived in between, and without writing anythin
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
 from tracklake.functions import paths
+from tracklake.functions.clock import microseconds, time_literal
 from tracklake.functions.csv_text import csv_document
 from tracklake.logs import log_counts
-from tracklake.operators.combine import union_all
 from tracklake.operators.flatten import REJECT, flatten_documents, records_of_batch, rejects_of
-from tracklake.schema import ENTITIES, TEXT, TableSpec, record
+from tracklake.schema import ENTITIES, STANDARD_FORMAT, TEXT, SnapshotFormat, TableSpec, record
 from tracklake.sources.csv_folder import write_csv
 from tracklake.sources.file_store import FILE_VERSION, FileStore
 from tracklake.sources.runs import Run
-from tracklake.sources.scratch import cached
+from tracklake.sources.scratch import cached, materialize
 from tracklake.sources.table import new_tag
 from tracklake.sources.warehouse import Warehouse
 
@@ -34,7 +34,9 @@ class RejectedInputError(ValueError):
     """Raised in strict mode when a batch holds an unreadable document or a broken item."""
 
 
-def transform_pending(raw: FileStore, target: str, warehouse: Warehouse, strict: bool = False) -> list[str]:
+def transform_pending(
+    raw: FileStore, target: str, warehouse: Warehouse, strict: bool = False, form: SnapshotFormat = STANDARD_FORMAT
+) -> list[str]:
     """Transform all pending snapshots as one run into CSV files under `target`, then archive them.
 
     Returns the stamps under which it wrote files: none if nothing was pending.
@@ -44,19 +46,21 @@ def transform_pending(raw: FileStore, target: str, warehouse: Warehouse, strict:
         sets = [(records_of_batch(documents, entity), entity) for entity in ENTITIES]
         at_once(warehouse.spark, *(partial(write_csv, records, entity, target, run.stamp) for records, entity in sets))
 
-    return _transform(raw, warehouse, write, strict)
+    return _transform(raw, warehouse, write, strict, form)
 
 
-def transform_each_pending(raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False) -> list[str]:
-    """`transform_pending` with three CSV files for each snapshot.
+def transform_each_pending(
+    raw: FileStore, csv: FileStore, warehouse: Warehouse, strict: bool = False, form: SnapshotFormat = STANDARD_FORMAT
+) -> list[str]:
+    """`transform_pending` with three CSV files for each snapshot, dated by the time in its name.
 
     The loader rejects files whole, so this way a bad record costs one snapshot's set, not a batch's.
     """
 
     def write(documents: DataFrame, run: Run) -> None:
-        csv.put(csv_files_of(documents, F.lit(run.stamp)), run.tag)
+        csv.put(csv_files_of(documents, time_literal(paths.time_of(run.stamp)), form), run.tag)
 
-    return _transform(raw, warehouse, write, strict)
+    return _transform(raw, warehouse, write, strict, form)
 
 
 def quarantine_rejects(
@@ -75,32 +79,61 @@ def quarantine_rejects(
     return rejects
 
 
-def csv_files_of(documents: DataFrame, stamp: Column) -> DataFrame:
+def csv_files_of(documents: DataFrame, written_at: Column, form: SnapshotFormat) -> DataFrame:
     """The three CSV files of each readable document, as rows for a file store."""
-    readable = documents.where("readable")
-    files = union_all(
-        readable.select(
-            paths.document_csv_path(entity, F.col("file_path"), stamp).alias("file_path"),
+    readable = documents.where("readable").withColumn("arrived_at", written_at)
+    naming = [F.col(name) for name in ("file_path", "arrived_at", "run_at")]
+    files = (
+        F.struct(
+            paths.document_csv_path(entity, *naming).alias("file_path"),
             csv_document(F.col(entity.name), entity.fields).alias("content"),
         )
         for entity in ENTITIES
     )
-    return files.withColumn("arrived_at", paths.csv_stamp(F.col("file_path")))
+    dated = readable.join(materialize(_run_times(readable, form)), "file_path")
+    return dated.select("arrived_at", F.inline(F.array(*files)))
 
 
-def put_away(documents: DataFrame, raw: FileStore, tag: str) -> None:
-    """Move exactly these documents out of the pending folder: to the archive, or to quarantine if unreadable."""
-    path = F.col("file_path")
-    new_path = F.when(F.col("readable"), paths.archive_path(path)).otherwise(paths.quarantine_path(path))
-    raw.move(documents, documents.withColumn("file_path", new_path), tag)
+def put_away(documents: DataFrame, raw: FileStore, tag: str, archive_all: bool = False) -> None:
+    """Move exactly these documents out of the pending folder: to the archive, or to quarantine if unreadable.
+
+    With `archive_all`, unreadable ones go to both.
+    """
+    path, readable = F.col("file_path"), F.col("readable")
+    places = F.when(readable | archive_all, paths.archive_path(path)), F.when(~readable, paths.quarantine_path(path))
+    raw.move(documents, documents.withColumn("file_path", F.explode(F.array_compact(F.array(*places)))), tag)
+
+
+def _run_times(documents: DataFrame, form: SnapshotFormat) -> DataFrame:
+    """`file_path` and `run_at`: the time in the document's name, plus the microseconds that keep paths in order.
+
+    A name without a time takes its place next to its neighbours, or is dated by its arrival if none has one. One
+    task numbers the documents of a second, and another sees one row for each second.
+    """
+    name = F.substr("file_path", F.lit(len(paths.PENDING_FOLDER) + 1))
+    named = documents.select("file_path", "arrived_at", F.left(name, F.lit(len(form.prefix) + 20)).alias("stem"))
+    in_order = Window.orderBy("stem")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    origin = paths.named_time(F.col("stem"), form) - F.col("offset")
+    earliest = F.coalesce(F.min(origin).over(everything), F.min("arrived_at").over(everything))
+    starts = (
+        named.groupBy("stem")
+        .agg(F.count("*").alias("documents"), F.min("arrived_at").alias("arrived_at"))
+        .withColumn("offset", microseconds(F.sum("documents").over(in_order) - F.col("documents")))
+        .select("stem", (F.coalesce(F.max(origin).over(in_order), earliest) + F.col("offset")).alias("start"))
+    )
+    place = F.row_number().over(Window.partitionBy("stem").orderBy("file_path")) - 1
+    return named.join(starts, "stem").select("file_path", (F.col("start") + microseconds(place)).alias("run_at"))
 
 
-def _transform(raw: FileStore, warehouse: Warehouse, write: _CsvWriter, strict: bool) -> list[str]:
+def _transform(
+    raw: FileStore, warehouse: Warehouse, write: _CsvWriter, strict: bool, form: SnapshotFormat
+) -> list[str]:
     runs, stamps = warehouse.run_log("transform"), []
     for run in runs.due():
-        manifest = _manifest(raw, warehouse, run)
+        manifest = _manifest(raw, warehouse, run, form)
         if not manifest.isEmpty():
-            with cached(flatten_documents(raw.fetch(manifest))) as documents:
+            with cached(flatten_documents(raw.fetch(manifest), form)) as documents:
                 try:
                     quarantine_rejects(documents, warehouse, run.tag, strict)
                 except RejectedInputError:
@@ -108,14 +141,14 @@ def _transform(raw: FileStore, warehouse: Warehouse, write: _CsvWriter, strict:
                     runs.finish(run)
                     raise
                 write(documents, run)
-                put_away(documents, raw, run.tag)
+                put_away(documents, raw, run.tag, archive_all=True)
             stamps.append(run.stamp)
         runs.finish(run)
     return stamps
 
 
-def _manifest(raw: FileStore, warehouse: Warehouse, run: Run) -> DataFrame:
+def _manifest(raw: FileStore, warehouse: Warehouse, run: Run, form: SnapshotFormat) -> DataFrame:
     """The files that were pending when the run first began."""
     manifests = warehouse.table(TRANSFORM_RUNS)
-    manifests.append(raw.listing().where(paths.is_pending(F.col("file_path"))), run.tag)
+    manifests.append(raw.listing().where(paths.is_pending(F.col("file_path"), form)), run.tag)
     return manifests.written_by(run.tag)

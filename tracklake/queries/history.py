@@ -28,3 +28,8 @@ def daily_song_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_popularity_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten strongest risers and fallers in popularity."""
     return history.weekly_movers(*read_tables(spark, data_dir, STAGING_SONGS))
+
+
+def playlist_addition_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a song's popularity changed from the week before it was added to a playlist to the week after."""
+    return history.addition_lift(*read_tables(spark, data_dir, STAGING_SONGS))

@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.models import aliases, exits, popularity, recommendations, segments
 from tracklake.plans import reports
-from tracklake.schema import DIM_ALBUMS, DIM_ARTISTS, DIM_SONGS, FACT_SONGS, PLAYLIST_SNAPSHOTS, STAGING_ARTISTS
-from tracklake.sources.warehouse import read_tables
+from tracklake.schema import (
+    DIM_ALBUMS,
+    DIM_ARTISTS,
+    DIM_SONGS,
+    FACT_SONGS,
+    PLAYLIST_SNAPSHOTS,
+    RELEASE_CREDITS,
+    STAGING_ARTISTS,
+)
+from tracklake.sources.warehouse import Warehouse, read_tables
 
 
 def predict_song_popularity(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2023, 10, 1)) -> DataFrame:
@@ -32,9 +40,13 @@ def predict_playlist_exits(spark: SparkSession, data_dir: str, cutoff: datetime
 
 def match_artist_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide which artist ids are one act under several spellings, and which are mere namesakes."""
-    return aliases.artist_acts(*read_tables(spark, data_dir, DIM_ARTISTS, STAGING_ARTISTS, PLAYLIST_SNAPSHOTS))
+    sources = read_tables(spark, data_dir, DIM_ARTISTS, STAGING_ARTISTS, PLAYLIST_SNAPSHOTS, RELEASE_CREDITS)
+    return aliases.artist_acts(*sources)
 
 
 def most_popular_acts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Songs and total popularity by act: an artist's aliases are added up, and namesakes stay apart."""
-    return reports.popularity_by_act(*read_tables(spark, data_dir, FACT_SONGS), match_artist_aliases(spark, data_dir))
+    """Songs and total popularity by act, from the published acts or else from a new matching."""
+    tables = Warehouse(spark, data_dir)
+    is_published = tables.table(aliases.ARTIST_ACTS).write_count() > 0
+    acts = tables.read(aliases.ARTIST_ACTS) if is_published else match_artist_aliases(spark, data_dir)
+    return reports.popularity_by_act(tables.read(FACT_SONGS), acts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.paths import current_stamp
 from tracklake.operators.combine import union_all
-from tracklake.operators.csv_checks import bad_records, check_files, first_arrivals, under_prefixes
+from tracklake.operators.csv_checks import as_whole_files, bad_records, check_files, first_arrivals, under_prefixes
 from tracklake.plans import load, monitoring
 from tracklake.schema import ALBUM, ARTIST, ENTITIES, LINEAGE, SONG, STAGING_SONGS, STAGING_TABLES, Entity
 from tracklake.sources.csv_folder import read_csv, write_csv
@@ -80,4 +80,5 @@ def _load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 
 def _checked_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_files(first_arrivals(under_prefixes(Warehouse(spark, data_dir).csv_store().arrivals(), ENTITIES)))
+    arrivals = under_prefixes(Warehouse(spark, data_dir).csv_store().arrivals(), ENTITIES)
+    return as_whole_files(check_files(first_arrivals(arrivals)))

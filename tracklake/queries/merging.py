@@ -3,7 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tracklake.functions.clock import time_literal
+from tracklake.operators.combine import union_all
 from tracklake.plans import catalog, flows, load, star
 from tracklake.schema import (
     ALBUM,
@@ -12,13 +15,24 @@ from tracklake.schema import (
     RAW_FILES,
     SONG,
     STAGING_SONGS,
+    STAGING_TABLES,
     STAR_TABLES,
     WAREHOUSE_TABLES,
     Entity,
 )
+from tracklake.sources.scratch import materialize
 from tracklake.sources.warehouse import Warehouse
 
 _FACTS_WITH_NAMES = [*FACT_SONGS.columns, "song_name", "album_name", "artist_name"]
+_HEADLINE_FIGURES = """
+    SELECT 'most_popular_artists' AS report, artist_name AS label, total_popularity::DOUBLE AS value
+    FROM reports.most_popular_artists
+    UNION ALL
+    SELECT 'artists_by_total_duration', artist_name, total_duration_ms FROM reports.artists_by_total_duration
+    UNION ALL
+    SELECT 'popularity_by_release_year', release_year::STRING, average_popularity
+    FROM reports.popularity_by_release_year
+"""
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -57,6 +71,20 @@ def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.joined_star(work)
 
 
+def live_sql_reports(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 2, 19, 4)) -> DataFrame:
+    """Three reports by SQL name: as the star stands, with the staging rows loaded before `moment`, and with all."""
+    source = Warehouse(spark, data_dir)
+    work = source.branch(*STAR_TABLES)
+    catalog.register_tables(work)
+    answers = [materialize(spark.sql(_HEADLINE_FIGURES))]
+    is_early = F.col("loaded_at") < time_literal(moment)
+    for is_due in (is_early, ~is_early):
+        for spec in STAGING_TABLES:
+            work.table(spec).append(source.read(spec).where(is_due))
+        answers.append(materialize(flows.refresh_and_answer(work, _HEADLINE_FIGURES)))
+    return union_all(rows.select(F.lit(number).alias("refresh_round"), "*") for number, rows in enumerate(answers))
+
+
 def rebuild_star_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 2, 19)) -> DataFrame:
     """Rebuild the star from staging alone, as it would have stood at an earlier moment."""
     source = Warehouse(spark, data_dir)

@@ -13,6 +13,11 @@ def flatten_snapshot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.branch().publish("snapshot_items", playlists.flat_items(source.read(PLAYLIST_SNAPSHOTS)))
 
 
+def playlist_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Playing time, popularity, era and leading artist of each playlist's current list."""
+    return playlists.profiles(_snapshots(spark, data_dir))
+
+
 def playlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs that entered, left or moved in a playlist from one snapshot to the next."""
     return playlists.position_changes(_snapshots(spark, data_dir))

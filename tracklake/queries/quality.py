@@ -1,18 +1,23 @@
 """Audits of the declared constraints, and the jobs that keep the warehouse sound."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.combine import union_all
-from tracklake.plans import audits, backlog, monitoring, upkeep
+from tracklake.plans import audits, backlog, expiry, monitoring, upkeep
 from tracklake.schema import (
     DIM_ARTISTS,
     DIM_SONGS,
     ENTITIES,
     FACT_SONGS,
+    LINEAGE,
     PLAYLIST_SNAPSHOTS,
+    SONG,
     STAGING_ARTISTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     WAREHOUSE_TABLES,
     TableSpec,
 )
@@ -102,6 +107,24 @@ def compact_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.branch().publish("compacted_songs", upkeep.compacted_songs(source.read(STAGING_SONGS)))
 
 
+def expire_staging_rows(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 2, 26)) -> DataFrame:
+    """Move old staging rows that no merge needs to history tables, and return the rows that stay."""
+    work = Warehouse(spark, data_dir).branch(*STAGING_TABLES)
+    expiry.expire_staging(work, cutoff)
+    of_songs = ["album_id", "artist_id", "popularity"]
+    kept = union_all(
+        _of_table(entity.staging, work.read(entity.staging)).select(
+            "table_name",
+            F.col(entity.id_column).alias("record_id"),
+            F.col(entity.name_column).alias("record_name"),
+            *(of_songs if entity == SONG else []),
+            *LINEAGE.names,
+        )
+        for entity in ENTITIES
+    )
+    return kept.select("table_name", "record_id", "record_name", *of_songs, *LINEAGE.names)
+
+
 def duplicate_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the song ids that are one recording released several times."""
     return upkeep.same_recordings(*read_tables(spark, data_dir, FACT_SONGS, DIM_SONGS))

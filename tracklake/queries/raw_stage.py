@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tracklake.functions.paths import is_pending
 from tracklake.operators.combine import union_all
 from tracklake.operators.flatten import flatten_documents
-from tracklake.plans import landing, monitoring, transform
-from tracklake.schema import ENTITIES, LONG, PLAYLIST_SNAPSHOTS, RAW_FILES, Entity
+from tracklake.plans import drift, landing, monitoring, replay, transform
+from tracklake.schema import ENTITIES, LONG, PLAYLIST_SNAPSHOTS, RAW_FILES, STANDARD_FORMAT, Entity, SnapshotFormat
 from tracklake.sources.csv_folder import read_csv
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming import ingest
@@ -44,8 +44,17 @@ def transform_pending_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
     target = work.folder.path("files")
     stamps = transform.transform_pending(work.raw_store(), target, work)
     records = union_all(_in_common_columns(read_csv(spark, entity, target, stamps), entity) for entity in ENTITIES)
-    leading = ["entity", "id", "name", "url"]
-    return records.select(*leading, *(column for column in records.columns if column not in leading))
+    return _led_by(records, "entity", "id", "name", "url")
+
+
+def replay_raw_archive(spark: SparkSession, data_dir: str, form: SnapshotFormat = STANDARD_FORMAT) -> DataFrame:
+    """Rebuild staging from every archived or pending snapshot, each dated by its file name, and return the records."""
+    source = Warehouse(spark, data_dir)
+    rebuilt = source.branch()
+    replay.replay_archive(source.raw_store(), rebuilt, form)
+    records = union_all(_in_common_columns(rebuilt.read(entity.staging), entity) for entity in ENTITIES)
+    named = records.withColumnRenamed("src_file", "file_name").drop("loaded_at")
+    return _led_by(named, "entity", "file_name", "src_ts", "id", "name", "url")
 
 
 def transform_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +66,7 @@ def transform_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every JSON path and type in the pending snapshots, to detect drift in the service's format."""
-    return monitoring.field_inventory(_pending_files(Warehouse(spark, data_dir)))
+    return drift.field_inventory(_pending_files(Warehouse(spark, data_dir)))
 
 
 def extract_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +81,7 @@ def _pending_files(source: Warehouse) -> DataFrame:
 def _in_common_columns(records: DataFrame, entity: Entity) -> DataFrame:
     names = {entity.id_column: "id", entity.name_column: "name", "external_url": "url"}
     return records.withColumnsRenamed(names).withColumn("entity", F.lit(entity.name))
+
+
+def _led_by(records: DataFrame, *leading: str) -> DataFrame:
+    return records.select(*leading, *(column for column in records.columns if column not in leading))

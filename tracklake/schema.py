@@ -62,15 +62,46 @@ class TableSpec:
 
 
 _CREDITS = ArrayType(record(id=TEXT, name=TEXT, href=TEXT))
-_LINKS = record(web=TEXT)
-_ALBUM = record(id=TEXT, name=TEXT, release_date=TEXT, total_tracks=INT, external_urls=_LINKS, artists=_CREDITS)
-_TRACK = record(
-    id=TEXT, name=TEXT, duration_ms=LONG, popularity=INT, external_urls=_LINKS, album=_ALBUM, artists=_CREDITS
+
+
+@dataclass(frozen=True)
+class SnapshotFormat:
+    """What differs from one service to another: how its files are named, and its key under `external_urls`."""
+
+    prefix: str = "playlist_data"
+    link_key: str = "web"
+
+    @property
+    def document(self) -> StructType:
+        links = record(**{self.link_key: TEXT})
+        album = record(id=TEXT, name=TEXT, release_date=TEXT, total_tracks=INT, external_urls=links, artists=_CREDITS)
+        track = record(
+            id=TEXT, name=TEXT, duration_ms=LONG, popularity=INT, external_urls=links, album=album, artists=_CREDITS
+        )
+        return record(playlist_id=TEXT, total=LONG, next_page=TEXT, items=ArrayType(record(added_at=TEXT, track=track)))
+
+
+STANDARD_FORMAT = SnapshotFormat()
+SNAPSHOT_DOCUMENT = STANDARD_FORMAT.document
+PLAYLIST_SNAPSHOTS = TableSpec(
+    "playlist_snapshots", record(record(playlist_id=TEXT, fetched_at=TIME), SNAPSHOT_DOCUMENT[1:])
 )
-_PAGE = record(total=LONG, next_page=TEXT, items=ArrayType(record(added_at=TEXT, track=_TRACK)))
 
-SNAPSHOT_DOCUMENT = record(record(playlist_id=TEXT), _PAGE)
-PLAYLIST_SNAPSHOTS = TableSpec("playlist_snapshots", record(record(playlist_id=TEXT, fetched_at=TIME), _PAGE))
+# Distributors' deliveries, one row for each delivered recording.
+RELEASE_CREDITS = TableSpec(
+    "release_credits",
+    record(
+        credit_id=LONG,
+        artist_id=TEXT,
+        artist_name=TEXT,
+        song_name=TEXT,
+        duration_ms=LONG,
+        recording_id=LONG,
+        label=TEXT,
+        country=TEXT,
+        delivered_at=TIME,
+    ),
+)
 
 FILE = record(file_path=TEXT, arrived_at=TIME, content=TEXT)
 

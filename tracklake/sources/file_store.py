@@ -7,24 +7,30 @@ The revision tells apart successive files of one name. Retiring names a revision
 was written again after a job listed it stays in the store.
 """
 
-import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from uuid import uuid4
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
-from pyarrow import RecordBatch, fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.clock import utc_wall_clock
+from tracklake.operators.merge import absent_from, present_in
 from tracklake.operators.skew import spread
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import FILE, LONG, TEXT, TableSpec, record
+from tracklake.sources import real_files
 from tracklake.sources.folder import Folder
-from tracklake.sources.table import Table, stream_options
+from tracklake.sources.scratch import materialize
+from tracklake.sources.table import Table
 
 FILE_VERSION = record(file_path=TEXT, revision=LONG)
 
+# A listing of more files than this is unlikely to be broadcast.
+LONG_LISTING = 100_000
+_BYTES_PER_TASK = 64 << 20
+
 
 class FileStore(ABC):
     """Writes carry a tag, and one whose tag the store already has is skipped."""
@@ -34,8 +40,14 @@ class FileStore(ABC):
         """The files from revision `since` on whose content the store still has, replaced and retired ones too."""
 
     @abstractmethod
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """`arrivals` as a stream."""
+    def stream(self, wanted: Column, max_files: int | None) -> DataFrame:
+        """A stream with a batch whenever files may have arrived whose `file_path` is `wanted`; see `deliveries`."""
+
+    @abstractmethod
+    def deliveries(
+        self, batch: DataFrame, tag: str, wanted: Column, max_files: int | None
+    ) -> Iterator[tuple[DataFrame, str]]:
+        """The `arrivals` that a batch of `stream` stands for, in portions with a tag each; the same on a replay."""
 
     @abstractmethod
     def files(self) -> DataFrame:
@@ -53,12 +65,9 @@ class FileStore(ABC):
     def retire(self, files: DataFrame, tag: str) -> None:
         """Take the listed revisions out of the store."""
 
+    @abstractmethod
     def fetch(self, listing: DataFrame) -> DataFrame:
         """The files of a stored listing, as they were then. Files older than all of them are not read."""
-        oldest = listing.agg(F.min("revision")).first()[0]
-        if oldest is None:
-            return self.arrivals().limit(0)
-        return spread(self.arrivals(since=oldest)).join(listing, FILE_VERSION.names, "left_semi")
 
     def move(self, originals: DataFrame, copies: DataFrame, tag: str) -> None:
         """Write the copies, and retire the originals once all copies are there."""
@@ -76,11 +85,36 @@ class PackedStore(FileStore):
         rows = self._table.read()
         return self._arrived(rows.where(F.col("revision") >= since) if since else rows)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        return self._arrived(self._table.stream(max_files))
+    def stream(self, wanted: Column, max_files: int | None) -> DataFrame:
+        return self._arrived(self._table.stream(max_files)).where(wanted)
+
+    def deliveries(
+        self, batch: DataFrame, tag: str, wanted: Column, max_files: int | None
+    ) -> Iterator[tuple[DataFrame, str]]:
+        yield batch, tag
 
     def files(self) -> DataFrame:
-        return self._current(self._table.read()) if self._may_repeat_paths() else spread(self.arrivals())
+        if not self._may_repeat_paths():
+            return spread(self.arrivals())
+        current = self.fetch(materialize(self.listing()))
+        if self._table.spec.key:
+            return current
+        # Only plain data can hold a path twice in one revision, so no other content passes the aggregate.
+        is_plain = F.col("revision") == 0
+        return current.where(~is_plain).union(keep_greatest(current.where(is_plain), ["file_path"], ["arrived_at"]))
+
+    def fetch(self, listing: DataFrame) -> DataFrame:
+        """A long listing mostly covers its range of paths and revisions, and only the few others are joined away."""
+        bounds = (bound(name) for name in FILE_VERSION.names for bound in (F.min, F.max))
+        size, first, last, oldest, newest = listing.agg(F.count("*"), *bounds).first()
+        if not size:
+            return self.arrivals().limit(0)
+        in_range = self.arrivals(oldest).where(F.col("file_path").between(first, last) & (F.col("revision") <= newest))
+        if size > LONG_LISTING:
+            others = materialize(absent_from(in_range.select(FILE_VERSION.names), listing, FILE_VERSION.names))
+            if others.count() < size:
+                return absent_from(spread(in_range), others, FILE_VERSION.names)
+        return spread(in_range).join(listing, FILE_VERSION.names, "left_semi")
 
     def listing(self) -> DataFrame:
         files = self._current(self._table.read().drop("content")) if self._may_repeat_paths() else self.arrivals()
@@ -113,68 +147,66 @@ class FolderStore(FileStore):
     """Real UTF-8 files under a folder; their modification time is their arrival and their revision.
 
     Retired files are entered in a ledger and no longer listed, but stay on disk for the storage's
-    own retention rules to expire. Spark's file listing does not see empty files, nor names that
-    start with '.' or '_'.
+    own retention rules to expire. Every file counts, whatever its name or size.
     """
 
-    _LISTED = "path string, modificationTime timestamp, length bigint, content binary"
-
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._folder = Folder(spark, location)
-        self._ledger = Table(spark, Folder(spark, self._folder.path("_ledger")), TableSpec("retired", FILE_VERSION))
+        self._retired = self._ledger("retired")
 
     def arrivals(self, since: int = 0) -> DataFrame:
-        self._folder.create()
-        listed = self._spark.read.load(self._folder.pattern(""), "binaryFile", recursiveFileLookup=True)
-        return self._as_files(listed.where(F.col("modificationTime") >= F.timestamp_micros(F.lit(since))))
-
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        self._folder.create()
-        reader = self._spark.readStream.options(recursiveFileLookup=True, **stream_options(max_files))
-        return self._as_files(reader.load(self._folder.pattern(""), "binaryFile", self._LISTED))
+        return self._with_content(self._list().where(F.col("revision") >= since))
+
+    def stream(self, wanted: Column, max_files: int | None) -> DataFrame:
+        """One tick for each trigger, at which `deliveries` lists the folder."""
+        return self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def deliveries(
+        self, batch: DataFrame, tag: str, wanted: Column, max_files: int | None
+    ) -> Iterator[tuple[DataFrame, str]]:
+        """Each streaming query has a ledger of what it was given, where a portion is entered before it is handled."""
+        query_id, _, _ = tag.rpartition("-")
+        delivered, present = self._ledger(f"delivered-{query_id}"), self._list().where(wanted)
+        for portion in (f"{tag}-{number}" for number in count()):
+            if not delivered.has(portion):
+                new = absent_from(present, delivered.read(), FILE_VERSION.names)
+                if new.isEmpty():
+                    return
+                delivered.append(new.orderBy("revision", "file_path").limit(max_files) if max_files else new, portion)
+            yield self._with_content(present_in(present, delivered.written_by(portion), FILE_VERSION.names)), portion
 
     def files(self) -> DataFrame:
-        return self.arrivals().join(self._ledger.read(), FILE_VERSION.names, "left_anti")
+        return self._with_content(self._current())
 
     def listing(self) -> DataFrame:
-        return self.files().select(FILE_VERSION.names)
+        return self._current().select(FILE_VERSION.names)
+
+    def fetch(self, listing: DataFrame) -> DataFrame:
+        return self._with_content(present_in(self._list(), listing, FILE_VERSION.names))
 
     def put(self, files: DataFrame, tag: str) -> None:
         # The tasks write the files and return no rows; the empty ledger entry records that all succeeded.
         contents = files.select("file_path", F.col("content").cast("binary"))
-        self._ledger.append(contents.mapInArrow(_file_writer(self._folder.uri), FILE_VERSION), tag)
+        self._retired.append(contents.mapInArrow(partial(real_files.write_files, self._folder.uri), FILE_VERSION), tag)
 
     def retire(self, files: DataFrame, tag: str) -> None:
-        self._ledger.append(files, tag)
-
-    def _as_files(self, listed: DataFrame) -> DataFrame:
-        return listed.select(
-            F.substr("path", F.lit(len(self._folder.uri) + 2)),
-            utc_wall_clock(F.col("modificationTime")),
-            F.col("content").cast(TEXT),
-            F.unix_micros("modificationTime"),
-        ).toDF(*FILE.names, "revision")
-
-
-def _file_writer(root_uri: str) -> Callable[[Iterator[RecordBatch]], Iterator[RecordBatch]]:
-    """A task function that writes (path, bytes) rows as files under `root_uri`, each appearing whole."""
-
-    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        if root_uri.startswith("file:"):
-            files, root = fs.LocalFileSystem(), root_uri.removeprefix("file:")
-        else:
-            files, root = fs.FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"], strict=True):
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path!r} points outside the store")
-                folder = posixpath.dirname(f"{root}/{path}")
-                unfinished = f"{folder}/.{uuid4().hex}"
-                files.create_dir(folder)
-                with files.open_output_stream(unfinished, compression=None) as output:
-                    output.write(content.as_buffer())
-                files.move(unfinished, f"{root}/{path}")
-        yield from ()
-
-    return write_files
+        self._retired.append(files, tag)
+
+    def _ledger(self, name: str) -> Table:
+        return Table(self._spark, Folder(self._spark, self._folder.path("_ledger")), TableSpec(name, FILE_VERSION))
+
+    def _list(self) -> DataFrame:
+        return materialize(real_files.list_files(self._spark, self._folder.uri))
+
+    def _current(self) -> DataFrame:
+        return absent_from(self._list(), self._retired.read(), FILE_VERSION.names)
+
+    def _with_content(self, listed: DataFrame) -> DataFrame:
+        """Names are dealt out to tasks before any file is opened, so no content is shuffled."""
+        files, size = listed.agg(F.count("*"), F.sum("size")).first()
+        tasks = max((size or 0) // _BYTES_PER_TASK + 1, min(files, self._spark.sparkContext.defaultParallelism))
+        path, revision = F.col("file_path"), F.col("revision")
+        content = real_files.file_content(self._folder.uri, path).cast(TEXT)
+        arrived_at = utc_wall_clock(F.timestamp_micros(revision))
+        return listed.repartition(tasks, path).select(path, arrived_at, content, revision).toDF(*FILE.names, "revision")

@@ -30,15 +30,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, in their own session or in the given one.
 
     This cuts the lineage, frees its shuffle files, and tells Spark the true size, by which it decides on broadcasts.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     with temporary_defaults(rows.sparkSession, _RELEASED_SHUFFLES):
         rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

@@ -13,6 +13,7 @@ ever deleted, so a DataFrame keeps showing the state in which it was read. Sever
 to a table at once; `replace` and `upsert` need it to themselves.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -31,6 +32,9 @@ MIN_CHANGE_SETS = 24
 MAX_CHANGE_SETS = 1000
 _FOLDING_SHARE = 0.2
 
+# How tags begin: of a version that only lacks rows of the one before, and of a write that took in another table.
+_RETAINED, _TAKEN = "retained_", "taken_"
+
 
 def new_tag() -> str:
     return uuid4().hex
@@ -58,24 +62,48 @@ class _Version:
         return len(self.tags) + 1
 
 
+@dataclass(frozen=True)
+class Increment:
+    """Rows that one table has yet to take from another, or all of them, and the tag of the write that takes them."""
+
+    rows: DataFrame
+    tag: str
+    is_everything: bool
+
+
 class Table:
     """One table of a warehouse folder. Until it is first replaced, it includes the rows of `parent`."""
 
-    def __init__(self, spark: SparkSession, folder: Folder, spec: TableSpec, parent: "Table | None" = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Folder,
+        spec: TableSpec,
+        parent: "Table | None" = None,
+        after_write: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
         self.spec = spec
         self._folder = folder
         self._parent = parent
+        self._after_write = after_write
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows, tracking columns included: as they are now, or as an earlier version ended."""
+    @property
+    def uri(self) -> str:
+        return f"{self._folder.uri}/{self.spec.name}"
+
+    def read(self, version: int | None = None, keys: Column | None = None) -> DataFrame:
+        """The rows, tracking columns included: as they are now, or as an earlier version ended.
+
+        `keys` is a condition on the key. It applies to every file, the change sets too, before these are joined.
+        """
         state = self._version(version)
-        rows = self._scan([*self._plain_data(state), *state.batches.values()], self.spec.stored_schema)
+        rows = self._scan([*self._plain_data(state), *state.batches.values()], self.spec.stored_schema, keys)
         if self._inherits(state):
-            rows = self._parent.read().unionByName(rows)
+            rows = self._parent.read(keys=keys).unionByName(rows)
         if not state.change_sets:
             return rows
-        changes = self._changes(list(state.change_sets.values()))
+        changes = self._changes(list(state.change_sets.values()), keys)
         same_key = all_of(rows[column].eqNullSafe(changes[column]) for column in self.spec.key)
         return rows.join(changes, same_key, "left_anti").unionByName(changes.where("_present").select(rows.columns))
 
@@ -85,7 +113,7 @@ class Table:
         Older files are not read. That takes a date: Spark skips no files for a bound on a time without zone.
         """
         day = F.col(self.spec.key[0])
-        return self.read().where(day.isNull() | (day >= batch.agg(F.min(batch_day)).scalar()))
+        return self.read(keys=day.isNull() | (day >= batch.agg(F.min(batch_day)).scalar()))
 
     def written_by(self, tag: str) -> DataFrame:
         """The rows that the write with this tag stored."""
@@ -94,13 +122,34 @@ class Table:
             return self._scan([state.batches[tag]], self.spec.stored_schema)
         return self._changes([state.change_sets[tag]]).where("_present").select(self.spec.stored_schema.names)
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows there are and those that will be appended, up to the next `replace`."""
+    def increment_for(self, taker: "Table") -> Increment:
+        """The rows appended since `taker` last wrote under such a tag; all rows if either was replaced meanwhile."""
         state = self._version()
-        members = [f"{self._version_name(state.number)}/[0-9]*", *self._plain_data(state)]
+        origin = f"{_TAKEN}{state.number}_{self._parent.write_count() if self._inherits(state) else 0}_"
+        taken = [int(tag.removeprefix(origin)) for tag in taker._version().tags if tag.startswith(origin)]
+        tag, new_batches = f"{origin}{len(state.batches)}", list(state.batches.values())[max(taken, default=0) :]
+        rows = self._scan(new_batches if taken else [*self._plain_data(state), *new_batches], self.spec.stored_schema)
+        if self._inherits(state) and not taken:
+            rows = self._parent.read().unionByName(rows)
+        return Increment(rows, tag, is_everything=not taken)
+
+    def stream(self, max_files: int | None = None, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one, and all that are appended later.
+
+        A stream that resumes names the version at which it began. That is refused after a `replace`.
+        """
+        start = self._version(version)
+        for later in map(self._version, range(start.number + 1, self.version() + 1)):
+            if later.tags and not later.tags[0].startswith(_RETAINED):
+                raise ValueError(f"{self.spec.name} was replaced after this stream began; give it a new checkpoint")
+        members = [f"{self.spec.name}/v[0-9]*/[0-9]*", *self._plain_data(start)]
         reader = self.spark.readStream.schema(self.spec.stored_schema).options(**stream_options(max_files))
-        rows = reader.parquet(self._folder.pattern("{" + ",".join(members) + "}"))
-        return self._parent.stream(max_files).unionByName(rows) if self._inherits(state) else rows
+        write = F.regexp_extract("_metadata.file_path", r"/v([0-9]{6}/[0-9]{6})-[^/]*/[^/]*$", 1)
+        is_first_version = (write == "") | write.startswith(f"{start.number:06d}")
+        is_later_append = (write > f"{start.number + 1:06d}") & ~write.endswith(f"{1:06d}")
+        files = self._folder.pattern("{" + ",".join(members) + "}")
+        rows = reader.parquet(files).where(is_first_version | is_later_append)
+        return self._parent.stream(max_files).unionByName(rows) if self._inherits(start) else rows
 
     def version(self) -> int:
         """How often the table was replaced."""
@@ -120,13 +169,17 @@ class Table:
         if tag not in state.tags:
             writer = self._conform(rows).write
             name = self._version_name(state.number + 1)
-            self._folder.publish(name, lambda path: writer.parquet(f"{path}/{1:06d}-{tag}"))
+            self._publish(name, lambda path: writer.parquet(f"{path}/{1:06d}-{tag}"))
+
+    def retain(self, rows: DataFrame) -> None:
+        """`replace` with some of the present rows. Streams of the table go on, and do not see these again."""
+        self.replace(rows, _RETAINED + new_tag())
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         state, tag = self._version(), tag or new_tag()
         if tag not in state.tags:
             name = f"{self._version_name(state.number)}/{state.next_sequence:06d}-{tag}"
-            self._folder.publish(name, self._conform(rows).write.parquet)
+            self._publish(name, self._conform(rows).write.parquet)
 
     def upsert(self, rows: DataFrame, tag: str | None = None, withdrawn: DataFrame | None = None) -> None:
         """Insert or overwrite `rows`, one for each key, and drop those keys of `withdrawn` that they lack.
@@ -144,16 +197,42 @@ class Table:
         if withdrawn is not None:
             changes = changes.unionByName(self._conform(withdrawn).withColumn("_present", F.lit(False)))
         name = f"{self._version_name(state.number)}/_changes/{state.next_sequence:06d}-{tag}"
-        self._folder.publish(name, changes.withColumn("_sequence", F.lit(state.next_sequence)).write.parquet)
+        self._publish(name, changes.withColumn("_sequence", F.lit(state.next_sequence)).write.parquet)
 
-    def plain_location(self) -> str:
-        """A folder in which any Parquet reader finds the whole table, written first if there is none."""
+    def plain_location(self) -> str | None:
+        """The folder in which any Parquet reader finds the whole table, if there is one."""
         state = self._version()
-        if state.change_sets or self._inherits(state) or self._plain_data(state):
-            self.replace(self.read())
-        name = self._version_name(self.version())
-        self._folder.create(name)
-        return self._folder.path(name)
+        name = self._version_name(state.number)
+        is_plain = state.number and not state.change_sets and self._folder.path(name) == self._folder.pattern(name)
+        return self._folder.path(name) if is_plain else None
+
+    def as_sql(self) -> str:
+        """`read` of the public columns as a statement of Spark SQL, for a view."""
+        state, key = self._version(), ", ".join(self.spec.key)
+        version, columns = self._version_name(state.number), ", ".join(self.spec.columns)
+
+        def files(glob: str) -> str:
+            return f"parquet.`{self._folder.pattern(glob).replace('`', '``')}`"
+
+        globs = [*self._plain_data(state), *([f"{version}/[0-9]*"] if state.batches else [])]
+        sources = [*map(files, globs), *([f"({self._parent.as_sql()})"] if self._inherits(state) else [])]
+        nothing = f"(SELECT inline(CAST(array() AS array<{self.spec.schema.simpleString()}>)))"
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources or [nothing])
+        if not state.change_sets:
+            return rows
+        changes = files(f"{version}/_changes/[0-9]*")
+        same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self.spec.key)
+        recency = f"row_number() OVER (PARTITION BY {key} ORDER BY _sequence DESC, _present DESC)"
+        return f"""
+            SELECT * FROM ({rows}) stored ANTI JOIN {changes} changed ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {recency} AS _recency FROM {changes}) WHERE _recency = 1 AND _present
+        """
+
+    def _publish(self, name: str, write: Callable[[str], None]) -> None:
+        self._folder.publish(name, write)
+        if self._after_write:
+            self._after_write(self)
 
     def _version(self, number: int | None = None) -> _Version:
         number = self.version() if number is None else number
@@ -180,15 +259,16 @@ class Table:
         name = f"{self.spec.name}.parquet"
         return [name] if state.number == 0 and self._folder.exists(name) else []
 
-    def _scan(self, names: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, names: list[str], schema: StructType, keys: Column | None = None) -> DataFrame:
         if not names:
             # The limit tells the optimizer that there are no rows, so joins with the table fall away.
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        return self.spark.read.schema(schema).parquet(*map(self._folder.pattern, names))
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder.pattern, names))
+        return rows if keys is None else rows.where(keys)
 
-    def _changes(self, names: list[str]) -> DataFrame:
+    def _changes(self, names: list[str], keys: Column | None = None) -> DataFrame:
         """The last word on each key in some change sets: its row if `_present`, or else its withdrawal."""
-        changes = self._scan(names, record(self.spec.stored_schema, _sequence=INT, _present=BOOLEAN))
+        changes = self._scan(names, record(self.spec.stored_schema, _sequence=INT, _present=BOOLEAN), keys)
         return keep_greatest(changes, self.spec.key, ["_sequence", "_present"]) if len(names) > 1 else changes
 
     def _conform(self, rows: DataFrame) -> DataFrame:

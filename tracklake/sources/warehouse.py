@@ -9,6 +9,7 @@ from tracklake.sources.file_store import PackedStore
 from tracklake.sources.folder import Folder
 from tracklake.sources.runs import RunLog
 from tracklake.sources.scratch import scratch_folder
+from tracklake.sources.sql_names import keep_current
 from tracklake.sources.table import Table
 
 
@@ -21,7 +22,7 @@ class Warehouse:
         self._parents = {parent.spec.name: parent for parent in parents}
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.folder, spec, self._parents.get(spec.name))
+        return Table(self.spark, self.folder, spec, self._parents.get(spec.name), keep_current)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table, with its public columns."""

@@ -13,18 +13,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklake.functions.clock import day_of, slot_number, week_of
 from tracklake.functions.columns import fingerprint
 from tracklake.operators.combine import union_all
-from tracklake.operators.merge import present_in
+from tracklake.operators.merge import absent_from, present_in
 from tracklake.operators.ordered import Running, with_chain_start, with_running
 from tracklake.operators.survivors import keep_greatest
 from tracklake.plans.history import rated
 from tracklake.schema import DATE, DOUBLE, INT, LONG, STAGING_ALBUMS, STAGING_SONGS, TEXT, TIME, TableSpec, record
+from tracklake.sources.scratch import materialize_measured
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming.memory import remember_new_rows, touched_rows
-from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches
+from tracklake.streaming.runner import CATCH_UP, Pace, follow, once_into, start_batches
 
 _STEP = record(song_id=TEXT, src_ts=TIME, popularity=LONG, previous_ts=TIME, previous_popularity=LONG)
 _SONG_AND_RUN = ("src_day", "src_ts", "song_id")
+_READING = record(song_id=TEXT, song_name=TEXT, popularity=LONG, src_ts=TIME)
+
+# So many of the best songs are kept at hand for each place of the chart, to move up when leaders fall.
+CONTENDERS_PER_PLACE = 100
 
 DAILY_ARTIST_POPULARITY = TableSpec(
     "daily_artist_popularity",
@@ -32,9 +37,7 @@ DAILY_ARTIST_POPULARITY = TableSpec(
     key=("src_day", "artist_id"),
     tracking=record(rated=LONG, total_popularity=LONG),
 )
-CURRENT_TOP_SONGS = TableSpec(
-    "current_top_songs", record(place=INT, song_id=TEXT, song_name=TEXT, popularity=LONG, src_ts=TIME)
-)
+CURRENT_TOP_SONGS = TableSpec("current_top_songs", record(record(place=INT), _READING))
 SONG_SESSIONS = TableSpec(
     "song_sessions",
     record(song_id=TEXT, first_seen=TIME, last_seen=TIME, runs=LONG, peak_popularity=LONG),
@@ -59,6 +62,8 @@ COUNTED_ROWS = TableSpec(
 )
 COUNTED_RUNS = TableSpec("counted_song_runs", record(src_day=DATE, src_ts=TIME, song_id=TEXT), key=_SONG_AND_RUN)
 POPULARITY_STEPS = TableSpec("popularity_steps", record(_STEP, src_day=DATE), key=_SONG_AND_RUN)
+CURRENT_READINGS = TableSpec("current_readings", _READING, key=("song_id",))
+CHART_CONTENDERS = TableSpec("chart_contenders", _READING)
 
 
 def start_daily_artist_popularity(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -90,7 +95,7 @@ def start_daily_artist_popularity(warehouse: Warehouse, pace: Pace = CATCH_UP) -
 
     identity = [column for column in STAGING_SONGS.columns if column != "loaded_at"]
     observations = (
-        _staged(warehouse, STAGING_SONGS, pace)
+        _staged(warehouse, DAILY_ARTIST_POPULARITY, pace)
         .where(F.isnotnull("artist_id"))
         .withColumns({"hash_1": fingerprint(identity, seed=1), "hash_2": fingerprint(identity, seed=2)})
         .select(COUNTED_ROWS.columns)
@@ -99,18 +104,29 @@ def start_daily_artist_popularity(warehouse: Warehouse, pace: Pace = CATCH_UP) -
 
 
 def start_top_songs(warehouse: Warehouse, pace: Pace = CATCH_UP, limit: int = 10) -> StreamingQuery:
-    """Publish the most popular songs by their newest reading. Popularity can fall, so all songs stay in state."""
-    chart = warehouse.table(CURRENT_TOP_SONGS)
+    """Publish the most popular songs by their newest reading.
+
+    A batch meets only the contenders: all songs down to some rank. Popularity can fall, so every song's
+    reading is kept as well, and is read on the rare day that too few contenders are left (Yi et al., 2003).
+    """
+    chart, current, contenders = map(warehouse.table, (CURRENT_TOP_SONGS, CURRENT_READINGS, CHART_CONTENDERS))
+    rank, most = F.struct(F.bitwise_not("popularity").alias("inverse"), "song_id"), limit * CONTENDERS_PER_PLACE
+
+    def publish(batch: DataFrame, tag: str) -> None:
+        once_into(current, current.upsert)(batch, tag)
+        changed, known = current.written_by(tag), contenders.read()
+        field = absent_from(known, changed, ["song_id"]).unionByName(changed)
+        still_in = field.where(rank <= known.agg(F.max(rank)).scalar()).orderBy(rank).limit(most)
+        best, found = materialize_measured(still_in, songs=F.count("*"))
+        contenders.replace(best if found["songs"] >= limit else current.read().orderBy(rank).limit(most), tag)
 
-    def publish(current: DataFrame, tag: str) -> None:
-        leaders = current.orderBy(F.desc("popularity"), "song_id").limit(limit)
-        in_order = F.sort_array(F.collect_list(F.struct(F.bitwise_not("popularity"), *current.columns)))
-        placed = leaders.agg(in_order.alias("songs")).select(F.posexplode("songs").alias("index", "song"))
-        chart.replace(placed.select((F.col("index") + 1).alias("place"), "song.*"), tag)
+        in_order = F.sort_array(F.collect_list(F.struct(rank, *_READING.names)))
+        placed = contenders.read().agg(in_order.alias("songs")).select(F.posexplode(F.slice("songs", 1, limit)))
+        chart.replace(placed.select((F.col("pos") + 1).alias("place"), "col.*"), tag)
 
-    readings = rated(_staged(warehouse, STAGING_SONGS, pace)).select("song_id", "src_ts", "popularity", "song_name")
-    current = keep_greatest(readings, ["song_id"], ["src_ts", "popularity", "song_name"])
-    return start_batches(current, warehouse, CURRENT_TOP_SONGS.name, pace, once_into(chart, publish), "complete")
+    readings = rated(_staged(warehouse, CURRENT_TOP_SONGS, pace)).select(_READING.names)
+    newest = keep_greatest(readings, ["song_id"], ["src_ts", "popularity", "song_name"])
+    return start_batches(newest, warehouse, CURRENT_TOP_SONGS.name, pace, publish)
 
 
 def start_song_sessions(
@@ -143,7 +159,7 @@ def start_song_sessions(
         chained = with_chain_start(spans, ["song_id"], "first_seen", "last_seen", F.lit(gap))
         sessions.upsert(merged(chained, "chain_start"), tag, withdrawn=stored)
 
-    songs = _staged(warehouse, STAGING_SONGS, pace).select(*_SONG_AND_RUN, F.col("popularity").alias("peak_popularity"))
+    songs = _staged(warehouse, SONG_SESSIONS, pace).select(*_SONG_AND_RUN, F.col("popularity").alias("peak_popularity"))
     return start_batches(songs.where(F.isnotnull("song_id")), warehouse, SONG_SESSIONS.name, pace, extend)
 
 
@@ -160,7 +176,7 @@ def start_popularity_jumps(warehouse: Warehouse, pace: Pace = CATCH_UP, threshol
         redrawn = steps.written_by(tag).withColumn("popularity_change", change)
         jumps.upsert(redrawn.where(F.abs(change) >= threshold), tag, withdrawn=touched_rows(jumps, redrawn))
 
-    readings = rated(_staged(warehouse, STAGING_SONGS, pace)).select(*_SONG_AND_RUN, "popularity")
+    readings = rated(_staged(warehouse, POPULARITY_JUMPS, pace)).select(*_SONG_AND_RUN, "popularity")
     return start_batches(readings, warehouse, POPULARITY_JUMPS.name, pace, flag)
 
 
@@ -187,7 +203,7 @@ def start_album_arrivals(
         arrivals.upsert(by_album.agg(*verdicts), tag)
 
     def loads_of(staging: TableSpec, name: str) -> DataFrame:
-        rows = _staged(warehouse, staging, pace).where(F.isnotnull("album_id"))
+        rows = _staged(warehouse, ALBUM_ARRIVALS, pace, staging).where(F.isnotnull("album_id"))
         return rows.select(*ALBUM_ARRIVALS.key, F.col("loaded_at").alias(name))
 
     both = union_all([loads_of(STAGING_SONGS, "songs_loaded_at"), loads_of(STAGING_ALBUMS, "album_loaded_at")])
@@ -199,8 +215,8 @@ def read_album_arrivals(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ALBUM_ARRIVALS).where(F.isnotnull("songs_loaded_at"))
 
 
-def _staged(warehouse: Warehouse, staging: TableSpec, pace: Pace) -> DataFrame:
-    return warehouse.table(staging).stream(pace.max_files).withColumn("src_day", day_of(F.col("src_ts")))
+def _staged(warehouse: Warehouse, job: TableSpec, pace: Pace, staging: TableSpec = STAGING_SONGS) -> DataFrame:
+    return follow(warehouse, staging, job.name, pace.max_files).withColumn("src_day", day_of(F.col("src_ts")))
 
 
 def _steps_around(readings: DataFrame, steps: Table) -> DataFrame:

@@ -1,19 +1,19 @@
 """Handling files as they arrive: snapshots become CSV files, and CSV files become staging rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracklake.functions.paths import archive_path, is_pending, stamp_of
+from tracklake.functions.paths import archive_path, is_pending
 from tracklake.operators.flatten import flatten_documents
 from tracklake.operators.survivors import keep_greatest
-from tracklake.plans.load import load_batch
+from tracklake.plans.load import completed, load_batch
 from tracklake.plans.transform import csv_files_of, put_away, quarantine_rejects
-from tracklake.schema import ENTITIES, LONG, TEXT, TableSpec, record
+from tracklake.schema import ENTITIES, LONG, STANDARD_FORMAT, TEXT, SnapshotFormat, TableSpec, record
 from tracklake.sources.file_store import FileStore
 from tracklake.sources.scratch import cached
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming.runner import CATCH_UP, Pace, start_batches
+from tracklake.streaming.runner import CATCH_UP, BatchHandler, Pace, start_batches
 
 TRANSFORM_LOG = TableSpec(
     "transform_log",
@@ -30,30 +30,41 @@ TRANSFORM_LOG = TableSpec(
 )
 
 
-def start_transform(raw: FileStore, csv: FileStore, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_transform(
+    raw: FileStore, csv: FileStore, warehouse: Warehouse, pace: Pace = CATCH_UP, form: SnapshotFormat = STANDARD_FORMAT
+) -> StreamingQuery:
     """Give each arriving snapshot its three CSV files and a row in `transform_log`, and then archive it."""
 
     def transform(arrivals: DataFrame, tag: str) -> None:
         # Archiving adds files to the store, so every batch is followed by one with nothing pending.
         if arrivals.isEmpty():
             return
-        with cached(flatten_documents(keep_greatest(arrivals, ["file_path"], ["revision"]))) as documents:
+        with cached(flatten_documents(keep_greatest(arrivals, ["file_path"], ["revision"]), form)) as documents:
             quarantine_rejects(documents, warehouse, tag)
-            csv.put(csv_files_of(documents, stamp_of(F.col("arrived_at"))), tag)
+            csv.put(csv_files_of(documents, F.col("arrived_at"), form), tag)
             warehouse.table(TRANSFORM_LOG).upsert(_log_entries(documents), tag)
             put_away(documents, raw, tag)
 
-    pending = raw.stream(pace.max_files).where(is_pending(F.col("file_path")))
-    return start_batches(pending, warehouse, "transform", pace, transform)
+    return _start_on_files(raw, is_pending(F.col("file_path"), form), warehouse, "transform", pace, transform)
 
 
 def start_load(csv: FileStore, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Load each arriving CSV file into its staging table, once, and enter every path in `load_history`."""
 
     def load(arrivals: DataFrame, tag: str) -> None:
-        load_batch(arrivals, warehouse, tag)
+        load_batch(completed(csv, arrivals) if pace.max_files else arrivals, warehouse, tag)
 
-    return start_batches(csv.stream(), warehouse, "load", pace, load)
+    return _start_on_files(csv, F.lit(True), warehouse, "load", pace, load)
+
+
+def _start_on_files(
+    store: FileStore, wanted: Column, warehouse: Warehouse, name: str, pace: Pace, handle: BatchHandler
+) -> StreamingQuery:
+    def deliver(batch: DataFrame, tag: str) -> None:
+        for delivery in store.deliveries(batch, tag, wanted, pace.max_files):
+            handle(*delivery)
+
+    return start_batches(store.stream(wanted, pace.max_files), warehouse, name, pace, deliver)
 
 
 def _log_entries(documents: DataFrame) -> DataFrame:

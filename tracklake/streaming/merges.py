@@ -1,13 +1,15 @@
 """Keeping the star, and what hangs on it, current from new staging rows alone."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklake.concurrency import at_once
 from tracklake.operators.combine import union_all
-from tracklake.operators.merge import absent_from, first_versions, latest_versions, present_in
-from tracklake.operators.survivors import keep_greatest, keep_least
+from tracklake.operators.merge import absent_from, first_versions, latest_versions, newer_versions, present_in
+from tracklake.operators.survivors import keep_least
 from tracklake.plans.reports import artist_report, artist_totals, sum_totals
 from tracklake.schema import (
     DIM_ARTISTS,
@@ -24,9 +26,18 @@ from tracklake.schema import (
     TableSpec,
     record,
 )
-from tracklake.sources.table import Table
+from tracklake.sources.scratch import materialize
 from tracklake.sources.warehouse import Warehouse
-from tracklake.streaming.runner import CATCH_UP, Pace, once_into, start_batches, stream_writer
+from tracklake.streaming.first_seen import rows_of_new_keys, with_key_news
+from tracklake.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    checkpoint_folder,
+    follow,
+    once_into,
+    start_batches,
+    stream_writer,
+)
 
 _ARRIVAL_ORDER = ["loaded_at", "src_ts"]
 _TOTALS = record(total_songs=LONG, total_popularity=LONG)
@@ -34,8 +45,8 @@ _TOTALS = record(total_songs=LONG, total_popularity=LONG)
 CHANGE_FEED = TableSpec(
     "staging_changes", record(record(table_name=TEXT, action=TEXT, record_id=TEXT, record_name=TEXT), LINEAGE)
 )
-ARTIST_TOTALS = TableSpec("artist_totals", record(record(artist_id=TEXT), _TOTALS))
-ARTIST_REPORT = TableSpec("artist_report", record(record(artist_name=TEXT), _TOTALS))
+ARTIST_TOTALS = TableSpec("artist_totals", record(record(artist_id=TEXT), _TOTALS), key=("artist_id",))
+ARTIST_REPORT = TableSpec("artist_report", record(record(artist_name=TEXT), _TOTALS), key=("artist_name",))
 NEW_SONGS = TableSpec(
     "new_songs", record(song_id=TEXT, song_name=TEXT, artist_id=TEXT, src_ts=TIME, announced_at=TIME, artist_name=TEXT)
 )
@@ -44,8 +55,7 @@ NEW_SONGS = TableSpec(
 def start_change_feed(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Publish every row appended to a staging table as one INSERT. Each table has its own read position."""
     changes = union_all(
-        warehouse.table(entity.staging)
-        .stream(pace.max_files)
+        follow(warehouse, entity.staging, CHANGE_FEED.name, pace.max_files)
         .select(F.lit(entity.staging.name), F.lit("INSERT"), entity.id_column, entity.name_column, *LINEAGE.names)
         .toDF(*CHANGE_FEED.columns)
         for entity in ENTITIES
@@ -65,71 +75,79 @@ def start_dimension_merge(warehouse: Warehouse, entity: Entity, pace: Pace = CAT
     The state store holds the winner of each id, so a batch reads neither earlier rows nor the dimension.
     """
     dimension = warehouse.table(entity.dimension)
-    winners = latest_versions(warehouse.table(entity.staging).stream(pace.max_files), entity.dimension)
+    winners = latest_versions(follow(warehouse, entity.staging, dimension.spec.name, pace.max_files), dimension.spec)
     return start_batches(winners, warehouse, entity.dimension.name, pace, once_into(dimension, dimension.upsert))
 
 
 def start_fact_merge(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Insert each new combination of song, album and artist from its first arrival, for good."""
+    """Insert each new combination of song, album and artist from its first arrival, for good.
 
-    def merge(songs: DataFrame, tag: str) -> None:
-        _insert_facts(songs, warehouse.table(FACT_SONGS), tag)
+    The state store knows the combinations, so a batch does not read the facts.
+    """
 
-    return start_batches(warehouse.table(STAGING_SONGS).stream(), warehouse, FACT_SONGS.name, pace, merge)
+    def merge(batch: DataFrame, tag: str) -> None:
+        warehouse.table(FACT_SONGS).append(_new_facts(materialize(batch, warehouse.spark)), tag)
+
+    return start_batches(_fact_candidates(warehouse, FACT_SONGS.name), warehouse, FACT_SONGS.name, pace, merge)
 
 
 def start_artist_report(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `artist_report` current. This job merges facts and artists itself, in place of their own streams.
 
-    Totals are kept by id and only the new facts are added to them. Names are attached last, so a
-    rename or a late artist moves all of that artist's facts at no extra cost.
+    Totals are kept by id, and only the new facts are added to them. A batch rewrites the artists that it
+    touches, and the names that these had or now have.
     """
     facts, artists, totals, report = map(warehouse.table, (FACT_SONGS, DIM_ARTISTS, ARTIST_TOTALS, ARTIST_REPORT))
-
-    def count_songs(songs: DataFrame, tag: str) -> None:
-        _insert_facts(songs, facts, tag)
-        uncounted = facts.written_by(tag) if totals.version() else facts.read()
-        totals.replace(sum_totals(totals.read().unionByName(artist_totals(uncounted)), "artist_id"), tag)
-
-    def update(rows: DataFrame, tag: str) -> None:
-        at_once(
-            warehouse.spark,
-            lambda: count_songs(rows.where("is_song"), tag),
-            lambda: _rename_artists(rows.where(~F.col("is_song")), artists, tag),
-        )
-        report.replace(artist_report(totals.read(), artists.read()), tag)
+    name, key = ARTIST_REPORT.name, list(DIM_ARTISTS.key)
+
+    def update(batch: DataFrame, tag: str) -> None:
+        rows = materialize(batch, warehouse.spark)
+        facts.append(_new_facts(rows.where(F.isnull("is_artist"))), tag)
+        added, old_totals, old_artists = artist_totals(facts.written_by(tag)), totals.read(), artists.read()
+        recounted = materialize(sum_totals(present_in(old_totals, added, key).unionByName(added), *key))
+        renamed = materialize(newer_versions(rows.where("is_artist"), old_artists, DIM_ARTISTS))
+
+        touched = present_in(old_artists, recounted.select(key).union(renamed.select(key)), key).unionByName(renamed)
+        names = touched.select(F.col("artist_name").alias("name")).distinct()
+        bearers = _overlaid(old_artists, renamed).join(names, F.equal_null("artist_name", "name"), "left_semi")
+        emptied = names.select(F.col("name").alias("artist_name"), *(F.lit(None).alias(it) for it in _TOTALS.names))
+        # The report goes first: it needs the earlier names, which a replay would not find after the other writes.
+        report.upsert(artist_report(_overlaid(old_totals, recounted), bearers), tag, withdrawn=emptied)
+        at_once(warehouse.spark, partial(totals.upsert, recounted, tag), partial(artists.upsert, renamed, tag))
 
     if not report.version():
-        report.replace(artist_report(artist_totals(facts.read()), artists.read()))
-    both = union_all(
-        warehouse.table(staging).stream().withColumn("is_song", F.lit(staging is STAGING_SONGS))
-        for staging in (STAGING_SONGS, STAGING_ARTISTS)
-    )
-    return start_batches(both.drop("song_name", "url", "src_file"), warehouse, ARTIST_REPORT.name, pace, update)
+        totals.replace(artist_totals(facts.read()))
+        report.replace(artist_report(totals.read(), artists.read()))
+    staged_artists = follow(warehouse, STAGING_ARTISTS, name).drop("src_file").withColumn("is_artist", F.lit(True))
+    return start_batches(union_all([_fact_candidates(warehouse, name), staged_artists]), warehouse, name, pace, update)
 
 
 def start_new_songs(warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Announce in `new_songs`, once, each song that reaches staging while the song dimension lacks it."""
-    announced = warehouse.table(NEW_SONGS)
+    """Announce in `new_songs`, once, each staged song that the song dimension lacked when the job first started."""
 
-    def announce(songs: DataFrame, tag: str) -> None:
-        known = warehouse.read(DIM_SONGS).select("song_id").union(announced.read().select("song_id"))
-        firsts = keep_least(songs, ["song_id"], [*_ARRIVAL_ORDER, "artist_id", "song_name"])
-        news = absent_from(firsts, present_in(known, songs, ["song_id"]), ["song_id"])
+    def announce(batch: DataFrame, tag: str) -> None:
+        unknown = rows_of_new_keys(materialize(batch, warehouse.spark), ["song_id"])
+        news = keep_least(unknown, ["song_id"], [*_ARRIVAL_ORDER, "artist_id", "song_name"])
         named = news.join(warehouse.read(DIM_ARTISTS), "artist_id", "left")
-        announced.append(named.withColumnRenamed("loaded_at", "announced_at"), tag)
+        warehouse.table(NEW_SONGS).append(named.withColumnRenamed("loaded_at", "announced_at"), tag)
+
+    songs = follow(warehouse, STAGING_SONGS, NEW_SONGS.name).where(F.isnotnull("song_id"))
+    sightings = with_key_news(
+        songs.select("song_id", "song_name", "artist_id", *_ARRIVAL_ORDER),
+        warehouse.read(DIM_SONGS).select("song_id"),
+        checkpoint_folder(warehouse, NEW_SONGS.name),
+    )
+    return start_batches(sightings, warehouse, NEW_SONGS.name, pace, announce)
+
 
-    songs = warehouse.table(STAGING_SONGS).stream().select("song_id", "song_name", "artist_id", *_ARRIVAL_ORDER)
-    return start_batches(songs.where(F.isnotnull("song_id")), warehouse, NEW_SONGS.name, pace, announce)
+def _fact_candidates(warehouse: Warehouse, name: str) -> DataFrame:
+    songs = follow(warehouse, STAGING_SONGS, name).select(*FACT_SONGS.columns, *_ARRIVAL_ORDER)
+    return with_key_news(songs, warehouse.read(FACT_SONGS).select(*FACT_SONGS.key), checkpoint_folder(warehouse, name))
 
 
-def _insert_facts(songs: DataFrame, facts: Table, tag: str) -> None:
-    key = list(FACT_SONGS.key)
-    firsts = first_versions(songs, FACT_SONGS, _ARRIVAL_ORDER)
-    facts.append(absent_from(firsts, present_in(facts.read(), songs, key), key), tag)
+def _new_facts(batch: DataFrame) -> DataFrame:
+    return first_versions(rows_of_new_keys(batch, FACT_SONGS.key), FACT_SONGS, _ARRIVAL_ORDER)
 
 
-def _rename_artists(staged: DataFrame, artists: Table, tag: str) -> None:
-    key = list(DIM_ARTISTS.key)
-    rivals = latest_versions(staged, DIM_ARTISTS).unionByName(present_in(artists.read(), staged, key))
-    artists.upsert(keep_greatest(rivals, key, ["version_ts", *DIM_ARTISTS.attributes]), tag)
+def _overlaid(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return absent_from(stored, changed, DIM_ARTISTS.key).unionByName(changed)

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracklake.schema import TableSpec
 from tracklake.session import temporary_defaults
+from tracklake.sources.folder import Folder
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
 
@@ -26,7 +28,7 @@ class Pace:
     """When batches start and how large they get.
 
     Without `every` (such as '1 hour'), a query takes what has arrived and stops. `max_files` bounds a
-    batch, except in jobs where the first arrival wins: they take all new files, to keep a load together.
+    batch, except in jobs where the first staged row wins: they take all new files, to keep a load together.
     """
 
     every: str | None = None
@@ -36,9 +38,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def checkpoint_folder(warehouse: Warehouse, name: str) -> Folder:
+    return Folder(warehouse.spark, warehouse.folder.path(f"_checkpoints/{name}"))
+
+
+def follow(warehouse: Warehouse, spec: TableSpec, name: str, max_files: int | None = None) -> DataFrame:
+    """A table as the input of the job `name`. The version at which the job began is kept with its checkpoint."""
+    table, checkpoint = warehouse.table(spec), checkpoint_folder(warehouse, name)
+    [version] = checkpoint.names(f"began_at/{spec.name}/*") or [table.version()]
+    checkpoint.create(f"began_at/{spec.name}/{version}")
+    return table.stream(max_files, int(version))
+
+
 def stream_writer(rows: DataFrame, warehouse: Warehouse, name: str, pace: Pace) -> DataStreamWriter:
     """A writer whose read positions and state are kept in the warehouse under `name`, so a restart resumes."""
-    writer = rows.writeStream.option("checkpointLocation", warehouse.folder.path(f"_checkpoints/{name}"))
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_folder(warehouse, name).location)
     return writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
 
 
