@@ -58,7 +58,8 @@ def test_sets_right_at_the_threshold_share_more_keys_than_either_can_spare(commo
     different = common * (100 - percent) // percent
     elements = np.random.default_rng(seed).integers(-(2**63), 2**63 - 1, common + different)
     cut = round(own_share * different)
-    (keys, spare), (other_keys, other_spare) = (part_keys(s, percent) for s in (elements[: cut + common], elements[cut:]))
+    keys, spare = part_keys(elements[: cut + common], percent)
+    other_keys, other_spare = part_keys(elements[cut:], percent)
     assert not different or len(set(keys) & set(other_keys)) > max(spare, other_spare)
 
 

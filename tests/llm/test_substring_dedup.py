@@ -47,8 +47,9 @@ def test_odd_rows(spark, rows):
 def test_spans_are_maximal_and_need_thirteen_words_of_another_document(spark):
     passage, other = prose(1, 200), prose(2, 13)
     twelve = " ".join(other.split()[1:])
-    rows = [(1, f"{passage} x {other} y {other}"), (2, f"a b\n{passage}\tc {other}"), (3, f"{twelve} z {other.upper()}")]
-    found = {row.doc_id: list(map(tuple, row.removed)) for row in remove_repeated_spans(documents(spark, rows)).collect()}
+    texts = [f"{passage} x {other} y {other}", f"a b\n{passage}\tc {other}", f"{twelve} z {other.upper()}"]
+    trimmed = remove_repeated_spans(documents(spark, enumerate(texts, start=1)))
+    found = {row.doc_id: list(map(tuple, row.removed)) for row in trimmed.collect()}
     assert found == {1: [], 2: [(2, 202), (203, 216)], 3: []}
 
 

@@ -69,7 +69,8 @@ def test_a_block_reaches_all_aliases_unless_one_is_explicitly_allowed(spark):
         rows_of(spark, "host string, path string, verdict string", rules),
         rows_of(spark, LINKS, links),
     )
-    assert_rows(found.select("page_id", "verdict", "alias_rule"), [(at, *it) for at, it in enumerate(expected.values())])
+    numbered = [(page_id, *outcome) for page_id, outcome in enumerate(expected.values())]
+    assert_rows(found.select("page_id", "verdict", "alias_rule"), numbered)
 
 
 def test_canonical_links_and_refreshes_are_read_from_the_html(spark):

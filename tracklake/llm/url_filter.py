@@ -111,9 +111,8 @@ def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     usable = rules.select("host", "path", "verdict").dropna().where(F.col("host") != "")
     by_domain = usable.select(rule_host.alias("domain"), F.struct(ranked.alias("ranked"), "path").alias("candidate"))
     # A domain name has at most 127 labels, so no rule names more.
-    domains = F.transform(
-        F.split("host", r"\.", 127), lambda _, at: F.call_function("substring_index", F.col("host"), F.lit("."), -at - 1)
-    )
+    labels, dot = F.split("host", r"\.", 127), F.lit(".")
+    domains = F.transform(labels, lambda _, at: F.call_function("substring_index", F.col("host"), dot, -at - 1))
     by_host = materialize(
         urls.select("host")
         .distinct()
