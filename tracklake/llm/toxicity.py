@@ -54,11 +54,8 @@ class ToxicityModel:
         Null labels and ids are left out, and an id with both labels is toxic. If no n-gram tells the classes
         apart, as when one of them is missing, every text gets the smoothed share of toxic examples.
         """
-        examples = (
-            docs.select("doc_id", utf8("text").alias("text"))
-            .join(F.broadcast(_drawn_labels(labels, max_rows)), "doc_id")
-            .select("text", "toxic")
-        )
+        texts = docs.select("doc_id", utf8("text").alias("text"))
+        examples = texts.join(F.broadcast(_drawn_labels(labels, max_rows)), "doc_id")
         slots, ratios = _log_count_ratios(examples, max_features)
         if not len(slots):
             toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -174,8 +171,10 @@ def _logistic_fit(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) ->
         held = features(text)
         return SparseVector(len(slots), held, ratios[held])
 
-    vectors = examples.select(scaled_features("text").alias("features"), F.col("toxic").cast("double").alias("label"))
-    with cached(vectors.repartition(4)) as training:
+    label = F.col("toxic").cast("double").alias("label")
+    vectors = examples.select("doc_id", scaled_features("text").alias("features"), label)
+    # The sample's sparse vectors are few. Summed in one fixed order, they give the same weights on any cluster.
+    with cached(vectors.repartition(1).sortWithinPartitions("doc_id")) as training:
         penalty = _PENALTY / training.count()
         fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=_MAX_ITERATIONS).fit(training)
     return fitted.coefficients.toArray(), fitted.intercept
