@@ -9,12 +9,14 @@ Only the automata decide on removals, by the words themselves, so a collision of
 """
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import pairwise
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,20 @@ from tracklake.llm.shingles import shingle_hashes
 from tracklake.llm.suffix_automaton import SuffixAutomaton
 from tracklake.llm.tasks import flat_map
 from tracklake.llm.text import utf8, version
-from tracklake.operators.skew import every_salt
+from tracklake.operators.skew import every_salt, task_count
 from tracklake.sources.scratch import materialize, materialize_measured
 
-# The reference text in one shard. Its automaton takes about five times as many bytes in transit.
+# The reference text in one shard. Its automaton takes about eight times as many bytes in transit.
 SHARD_BYTES = 512 << 10
-# Up to so many automata are broadcast. More are shuffled, each to the tasks that need it.
+# Up to so many automata are broadcast. Beyond that, a shard is sent only to the tasks that need it, and built there.
 MAX_BROADCAST_SHARDS = 16
 
 _WINDOWS_PER_EXCERPT = 64
 _EXCERPTS_KEPT_TOGETHER = 64
 _EXCERPTS_PER_BUNDLE = 8192
 _EXCERPT = ["doc_id", "excerpt"]
+_SPAN = "doc_id bigint, version bigint, span array<int>"
+_HALF_FACTOR = 0x2545F4914F6CDD1D
 
 
 def remove_repeated_spans(
@@ -53,24 +57,17 @@ def remove_repeated_spans(
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), version(), utf8("text").alias("text"))
-    excerpts = materialize(_possibly_shared_excerpts(texts.where(F.col("doc_id").isNotNull()), min_words))
-    routes = materialize(_routes(excerpts, min_words))
-
-    sources = routes.select("source_id", "source_excerpt").toDF(*_EXCERPT).distinct()
-    reference, found = materialize_measured(excerpts.join(sources, _EXCERPT), size=F.sum(F.length("text")))
-    shards = ceil((found["size"] or 1) / shard_bytes)
-    automata = (
-        reference.withColumn("shard", _shard(*_EXCERPT, shards))
-        .groupBy("shard")
-        .applyInArrow(_build_automaton, "shard bigint, automaton binary")
-    )
-    visits = routes.select(*_EXCERPT, _shard("source_id", "source_excerpt", shards).alias("shard")).distinct()
-    bundles = _bundles_with_automata(excerpts, visits, automata, broadcast=shards <= max_broadcast_shards)
-    spans = materialize(
-        flat_map(bundles, partial(_matched_spans, min_words), "doc_id bigint, version bigint, span array<int>")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set("span").alias("spans"))
+    shared = materialize(_shared_stretches(texts.where(F.col("doc_id").isNotNull()), min_words))
+    excerpts = materialize(
+        flat_map(
+            split_by_id(texts, shared)[0].join(shared.drop("routes"), "doc_id"),
+            partial(_cut_excerpts, min_words),
+            "doc_id bigint, version bigint, excerpt int, text binary, stray_windows array<bigint>",
+        )
     )
+    routes = materialize(shared.select("doc_id", F.inline("routes")).union(_stray_routes(excerpts)).distinct())
+    matches = _matches(excerpts.drop("stray_windows"), routes, min_words, shard_bytes, max_broadcast_shards)
+    spans = materialize(matches.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans")))
 
     affected, untouched = split_by_id(texts, spans)
     with_spans = affected.join(spans, ["doc_id", "version"], "left").unionByName(untouched, allowMissingColumns=True)
@@ -81,100 +78,147 @@ def remove_repeated_spans(
     ).withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
-def _possibly_shared_excerpts(texts: DataFrame, min_words: int) -> DataFrame:
-    """The excerpts that share an anchor with another document: `doc_id`, `version`, `excerpt` and `text`.
+def _shared_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """For each document that shares an anchor with another: its `excerpts` with one, its `strays`, and its `routes`.
 
     A window's anchor is the least hash of its runs of half the length (Schleimer, Wilkerson and Aiken, 2003).
-    Equal windows have equal anchors, and as neighbouring ones mostly do too, few anchors need to be shuffled.
+    Equal windows have equal anchors, and only one row is shuffled for a stretch of windows with the same one.
+    A stretch is routed to the first stretch with its anchor. If it holds other windows than that one, as at the
+    ends of a copied passage, it is a stray, and its windows may have another source.
     """
-    anchors = flat_map(
+    stretches = flat_map(
         texts.select("doc_id", "text"),
-        partial(_anchors, min_words),
-        "doc_id bigint, anchor array<bigint>, excerpt array<int>",
-    ).select("doc_id", F.inline(F.arrays_zip("anchor", "excerpt")))
-    shared = anchors.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
-    wanted = materialize(
-        anchors.join(materialize(shared.select("anchor")), "anchor", "left_semi")
+        partial(_stretches, min_words),
+        "doc_id bigint, anchor array<bigint>, stretch array<bigint>",
+    ).select("doc_id", F.inline(F.arrays_zip("anchor", "stretch")))
+    firsts = stretches.groupBy("anchor").agg(
+        F.min("doc_id").alias("source_id"),
+        F.min_by("stretch", "doc_id").alias("source"),
+        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
+    )
+
+    def start(stretch: str) -> Column:
+        return F.shiftright(stretch, 32)
+
+    def excerpt(stretch: str) -> Column:
+        return F.floor(start(stretch) / _WINDOWS_PER_EXCERPT).cast("int")
+
+    route = F.struct(excerpt("stretch").alias("excerpt"), "source_id", excerpt("source").alias("source_excerpt"))
+    is_stray = F.shiftleft("stretch", 32) != F.shiftleft("source", 32)
+    return (
+        stretches.join(materialize(firsts.where("is_shared")), "anchor")
         .groupBy("doc_id")
-        .agg(F.collect_set("excerpt").alias("excerpts"))
+        .agg(
+            F.collect_set(excerpt("stretch")).alias("excerpts"),
+            F.collect_set(F.when(is_stray, start("stretch"))).alias("strays"),
+            F.collect_set(F.when(F.col("source_id") < F.col("doc_id"), route)).alias("routes"),
+        )
     )
-    return flat_map(
-        split_by_id(texts, wanted)[0].join(wanted, "doc_id").select("doc_id", "version", "text", "excerpts"),
-        partial(_cut_excerpts, min_words),
-        "doc_id bigint, version bigint, excerpt int, text binary",
+
+
+def _stray_routes(excerpts: DataFrame) -> DataFrame:
+    """Routes from each window of a stray to the first stray that holds it."""
+    windows = excerpts.select(*_EXCERPT, F.explode("stray_windows").alias("hash"))
+    firsts = windows.groupBy("hash").agg(
+        F.min("doc_id").alias("source_id"),
+        F.min_by("excerpt", "doc_id").alias("source_excerpt"),
+        (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
     )
+    later = windows.join(materialize(firsts.where("is_shared")), "hash").where(F.col("source_id") < F.col("doc_id"))
+    return later.select(*_EXCERPT, "source_id", "source_excerpt")
 
 
-def _routes(excerpts: DataFrame, min_words: int) -> DataFrame:
-    """For each excerpt, the excerpts of earlier documents in which the hash of one of its windows first occurs."""
-    windows = flat_map(
-        excerpts.select(*_EXCERPT, "text"),
-        lambda doc_id, excerpt, text: [(doc_id, excerpt, shingle_hashes(text.split(), min_words))],
-        "doc_id bigint, excerpt int, hashes array<bigint>",
-    ).select(*_EXCERPT, F.explode("hashes").alias("hash"))
-    firsts = (
-        windows.groupBy("hash")
-        .agg(
-            F.min("doc_id").alias("source_id"),
-            F.min_by("excerpt", "doc_id").alias("source_excerpt"),
-            F.count("*").alias("occurrences"),
+def _matches(excerpts: DataFrame, routes: DataFrame, min_words: int, shard_bytes: int, max_broadcast: int) -> DataFrame:
+    """Deal the sources of the routes into shards, and stream each excerpt through those that its routes lead to."""
+    sources = routes.select("source_id", "source_excerpt").toDF(*_EXCERPT).distinct()
+    reference, found = materialize_measured(excerpts.join(sources, _EXCERPT), size=F.sum(F.length("text")))
+    shards = ceil((found["size"] or 1) / shard_bytes)
+    sharded = reference.select(_shard(*_EXCERPT, shards), F.struct("doc_id", "text").alias("source"))
+    visits = routes.select(*_EXCERPT, _shard("source_id", "source_excerpt", shards)).distinct()
+
+    # The visitors of a much copied shard form many bundles, each of bounded size.
+    demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / _EXCERPTS_PER_BUNDLE).alias("bundles")))
+    bundle, visitor = F.pmod(F.xxhash64(*_EXCERPT), "bundles").alias("bundle"), F.struct(*excerpts.columns)
+    visitors = visits.join(demand, "shard").join(excerpts, _EXCERPT).select("shard", bundle, visitor.alias("visitor"))
+
+    if shards <= max_broadcast:
+        automata = flat_map(
+            _gathered(sharded, "shard"),
+            lambda shard, texts: [(shard, pickle.dumps(tuple(_automaton(texts))))],
+            "shard bigint, automaton binary",
+        )
+        bundles = _gathered(visitors, "shard", "bundle").join(F.broadcast(automata), "shard")
+        return flat_map(
+            bundles.select("automaton", "visitor"),
+            lambda packed, guests: _matched_spans(SuffixAutomaton(*pickle.loads(packed)), guests, min_words),
+            _SPAN,
         )
-        .where(F.col("occurrences") > 1)
+    copies = sharded.join(demand, "shard").select("shard", every_salt(F.col("bundles")).alias("bundle"), "source")
+    bundles = _gathered(copies.unionByName(visitors, allowMissingColumns=True), "shard", "bundle")
+    return flat_map(
+        bundles.select("source", "visitor"),
+        lambda texts, guests: _matched_spans(_automaton(texts), guests, min_words),
+        _SPAN,
     )
-    later = windows.join(materialize(firsts), "hash").where(F.col("source_id") < F.col("doc_id"))
-    return later.select(*_EXCERPT, "source_id", "source_excerpt").distinct()
 
 
 def _shard(doc_id: str, excerpt: str, shards: int) -> Column:
     """Neighbouring excerpts stay together, so that a copy of them has to meet only one shard."""
-    return F.pmod(F.xxhash64(doc_id, F.floor(F.col(excerpt) / _EXCERPTS_KEPT_TOGETHER)), F.lit(shards))
+    return F.pmod(F.xxhash64(doc_id, F.floor(F.col(excerpt) / _EXCERPTS_KEPT_TOGETHER)), F.lit(shards)).alias("shard")
 
 
-def _bundles_with_automata(excerpts: DataFrame, visits: DataFrame, automata: DataFrame, broadcast: bool) -> DataFrame:
-    """Rows of an `automaton` and a bounded number of `visitors`. A much copied shard gets many such rows."""
-    demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / _EXCERPTS_PER_BUNDLE).alias("bundles")))
-    bundles = (
-        visits.join(demand, "shard")
-        .join(excerpts, _EXCERPT)
-        .groupBy("shard", F.pmod(F.xxhash64(*_EXCERPT), "bundles").alias("bundle"))
-        .agg(F.collect_list(F.struct("doc_id", "version", "excerpt", "text")).alias("visitors"))
-    )
-    if broadcast:
-        return bundles.join(F.broadcast(automata), "shard").select("automaton", "visitors")
-    copies = automata.join(demand, "shard").withColumn("bundle", every_salt(F.col("bundles")))
-    return bundles.join(copies.hint("merge"), ["shard", "bundle"]).select("automaton", "visitors")
+def _gathered(rows: DataFrame, *key: str) -> DataFrame:
+    """Lists of the other columns by key. They are small for the work they cause, so the number of tasks is fixed."""
+    lists = (F.collect_list(name).alias(name) for name in rows.columns if name not in key)
+    return rows.repartition(task_count(rows), *key).groupBy(*key).agg(*lists)
+
+
+def _windows(words: list[bytes], min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor and the hash of each window. Its first and its last run of half the length cover it."""
+    runs = shingle_hashes(words, (min_words + 1) // 2)
+    places = [runs[at : at + max(len(words) - min_words + 1, 0)] for at in range(_longest_stretch(min_words))]
+    return reduce(np.minimum, places), places[0] * _HALF_FACTOR + places[-1]
+
+
+def _longest_stretch(min_words: int) -> int:
+    return min_words // 2 + 1
 
 
-def _anchors(min_words: int, doc_id: int, text: bytes) -> Iterator[tuple]:
-    words = text.split()
-    windows = len(words) - min_words + 1
-    if windows > 0:
-        runs = shingle_hashes(words, (min_words + 1) // 2)
-        anchor = reduce(np.minimum, (runs[at : at + windows] for at in range(len(runs) - windows + 1)))
-        is_new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
-        is_new[::_WINDOWS_PER_EXCERPT] = True
-        yield doc_id, anchor[is_new], (np.flatnonzero(is_new) // _WINDOWS_PER_EXCERPT).astype(np.int32)
+def _stretches(min_words: int, doc_id: int, text: bytes) -> Iterator[tuple]:
+    """A stretch is one number: its first window's position in the high half, a hash of its windows in the low one."""
+    anchors, hashes = _windows(text.split(), min_words)
+    if len(anchors):
+        positions = np.arange(len(anchors))
+        anchor_starts = np.maximum.accumulate(positions * np.append(True, anchors[1:] != anchors[:-1]))
+        starts = np.flatnonzero((positions - anchor_starts) % _longest_stretch(min_words) == 0)
+        yield doc_id, anchors[starts], starts << 32 | np.add.reduceat(hashes, starts) >> 32 & 0xFFFFFFFF
 
 
-def _cut_excerpts(min_words: int, doc_id: int, text_version: int, text: bytes, excerpts: list[int]) -> Iterator[tuple]:
-    words = text.split()
+def _cut_excerpts(
+    min_words: int, doc_id: int, text_version: int, text: bytes, excerpts: list[int], strays: list[int]
+) -> Iterator[tuple]:
+    """An excerpt reaches to the end of the last stretch that can start in it."""
+    words, stretch = text.split(), _longest_stretch(min_words)
+    hashes, stray_windows = _windows(words if strays else [], min_words)[1], defaultdict(set)
+    for start in strays:
+        stray_windows[start // _WINDOWS_PER_EXCERPT].update(hashes[start : start + stretch].tolist())
     for excerpt in excerpts:
         start = excerpt * _WINDOWS_PER_EXCERPT
-        yield doc_id, text_version, excerpt, b" ".join(words[start : start + _WINDOWS_PER_EXCERPT + min_words - 1])
+        own_words = words[start : start + _WINDOWS_PER_EXCERPT + (stretch - 1) + (min_words - 1)]
+        yield doc_id, text_version, excerpt, b" ".join(own_words), list(stray_windows[excerpt])
 
 
-def _build_automaton(shard: pa.Table) -> pa.Table:
-    excerpts = sorted(zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist()))
-    automaton = SuffixAutomaton.of((doc_id, text.split()) for doc_id, text in excerpts)
-    return pa.table({"shard": shard["shard"][:1], "automaton": [pickle.dumps(tuple(automaton))]})
+def _automaton(sources: list[dict]) -> SuffixAutomaton:
+    in_order = sorted(sources, key=itemgetter("doc_id"))
+    return SuffixAutomaton.of((source["doc_id"], source["text"].split()) for source in in_order)
 
 
-def _matched_spans(min_words: int, packed: bytes, visitors: list[dict]) -> Iterator[tuple]:
-    automaton = SuffixAutomaton(*pickle.loads(packed))
+def _matched_spans(automaton: SuffixAutomaton, visitors: list[dict], min_words: int) -> Iterator[tuple]:
     for visitor in visitors:
         lengths = automaton.matching_statistics(visitor["text"].split(), before=visitor["doc_id"])
-        matches = enumerate(lengths, start=visitor["excerpt"] * _WINDOWS_PER_EXCERPT + 1)
-        for span in _maximal((end - length, end) for end, length in matches if length >= min_words):
+        matches = enumerate(pairwise([*lengths, 0]), start=visitor["excerpt"] * _WINDOWS_PER_EXCERPT + 1)
+        longest = ((end - length, end) for end, (length, following) in matches if following <= length >= min_words)
+        for span in _maximal(longest):
             yield visitor["doc_id"], visitor["version"], span
 
 
