@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.combine import union_all
-from tracklake.operators.skew import every_salt, salt, task_count, with_group_totals
+from tracklake.operators.skew import every_salt, salt, task_count
 from tracklake.sources.scratch import cached, materialize, materialize_measured
 
 # A node with more links than this has them split over several tasks.
@@ -51,9 +51,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
 
     labels = materialize(reduce(_relabelled, reversed(merges)))
-    return with_group_totals(
-        labels, ["label"], "node", component=(F.min, F.col("node")), component_size=(F.sum, F.lit(1))
-    ).drop("label")
+    totals = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return labels.join(materialize(totals), "label").drop("label")
 
 
 def hop_counts(links: DataFrame, origins: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
