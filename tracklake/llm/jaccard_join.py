@@ -84,7 +84,7 @@ def _linked_rows(docs: DataFrame, shingle_words: int, percent: int, strip_sets:
 
     components = connected_components(undirected(reports.select("node", "least_linked")))
     partners = reports.groupBy("node").agg(F.sum("partners").alias("partners"))
-    outcomes = (
+    outcomes = materialize(
         sets.withColumn("node", F.struct(*_TEXT))
         .join(components.join(partners, "node"), "node", "left")
         .select(
@@ -131,14 +131,15 @@ def _thinned(members: DataFrame, candidates: DataFrame, percent: int, strip_sets
 def _search_tiles(members: DataFrame, candidates: DataFrame, percent: int, strip_sets: int) -> DataFrame:
     """For each tile and set with links in it: `node`, `partners` (rows) and the `least_linked` node it leads to."""
     load = F.greatest(F.count("*") / strip_sets, F.sum(F.size("shingles")) / _STRIP_SHINGLES)
-    strips = (
+    strips = materialize(
         members.join(candidates, "set_id").groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("strips"))
     )
-    places = members.join(strips, "block").groupBy("set_id").agg(F.collect_list(F.struct("block", "strips")).alias("at"))
+    place = F.struct("block", "strips")
+    places = members.join(strips, "block").groupBy("set_id").agg(F.collect_list(place).alias("places"))
     tile = ["block", "low", "high"]
     return (
         candidates.join(places, "set_id")
-        .select("*", F.col("at.block").alias("blocks"), F.inline("at"))
+        .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
         .withColumn("strip", salt("set_id", F.col("strips")))
         .withColumn("other", every_salt(F.col("strips")))
         .withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})

@@ -42,7 +42,7 @@ def assign_blocks(keyed: DataFrame) -> DataFrame:
     copies thus forms one block rather than one for each key, while chains of chance matches do not grow together.
     """
     postings = keyed.select("set_id", "spare", F.explode("keys").alias("key"))
-    shared = (
+    shared = materialize(
         postings.groupBy("key")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("first_holder"))
         .where(F.col("holders") > 1)
@@ -56,7 +56,7 @@ def assign_blocks(keyed: DataFrame) -> DataFrame:
         .select("set_id", "neighbour", F.explode("keys").alias("key"))
     )
     homes = kept.groupBy("key").agg(F.min("neighbour").alias("block"), F.count("*").alias("holders"))
-    return kept.join(homes.where(F.col("holders") > 1), "key").select("set_id", "block").distinct()
+    return kept.join(materialize(homes.where(F.col("holders") > 1)), "key").select("set_id", "block").distinct()
 
 
 def _most_differences(size: int, percent: int) -> int:
