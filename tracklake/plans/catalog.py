@@ -31,10 +31,9 @@ def register_tables(warehouse: Warehouse) -> None:
     for namespace in NAMESPACES:
         location = warehouse.folder.path(f"_namespaces/{namespace}")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {{location}}", location=location)
-    for spec in WAREHOUSE_TABLES:
-        publish(warehouse.table(spec))
-    for name, statement in REPORT_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW reports.{name} AS {statement}")
+    at_once(spark, *(partial(publish, warehouse.table(spec)) for spec in WAREHOUSE_TABLES))
+    views = (f"CREATE OR REPLACE VIEW reports.{name} AS {statement}" for name, statement in REPORT_VIEWS.items())
+    at_once(spark, *(partial(spark.sql, view) for view in views))
 
 
 def profile_tables(spark: SparkSession) -> DataFrame:

@@ -1,10 +1,12 @@
 """Queries that set up the warehouse and merge staging into the star."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.concurrency import at_once
 from tracklake.functions.clock import time_literal
 from tracklake.operators.combine import union_all
 from tracklake.plans import catalog, flows, load, star
@@ -79,8 +81,7 @@ def live_sql_reports(spark: SparkSession, data_dir: str, moment: datetime = date
     answers = [materialize(spark.sql(_HEADLINE_FIGURES))]
     is_early = F.col("loaded_at") < time_literal(moment)
     for is_due in (is_early, ~is_early):
-        for spec in STAGING_TABLES:
-            work.table(spec).append(source.read(spec).where(is_due))
+        at_once(spark, *(partial(work.table(spec).append, source.read(spec).where(is_due)) for spec in STAGING_TABLES))
         answers.append(materialize(flows.refresh_and_answer(work, _HEADLINE_FIGURES)))
     return union_all(rows.select(F.lit(number).alias("refresh_round"), "*") for number, rows in enumerate(answers))
 
