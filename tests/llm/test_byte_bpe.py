@@ -3,6 +3,7 @@
 import os
 import struct
 from base64 import b64decode
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 from random import Random
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, rows_of
 from tests.support.rows import assert_rows, read_rows
 from tracklake.llm import queries
-from tracklake.llm.byte_bpe import SPLIT_PATTERN, packed_ids
+from tracklake.llm.byte_bpe import SPLIT_PATTERN
 from tracklake.llm.tables import VOCABULARY, standard_tokenizer
 
 
@@ -51,8 +52,7 @@ def tricky_texts() -> list[tuple]:
 def test_chunks_do_not_change_the_ids_and_decoding_restores_the_bytes(
     spark, tokenizer, whole_text_encoding, rows, sizes
 ):
-    ids = F.col("token_ids")
-    found = tokenizer.encode(documents(spark, rows), *sizes).select("doc_id", packed_ids(ids), tokenizer.decode(ids))
+    found = tokenizer.round_trip(documents(spark, rows), *sizes)
     texts = [(doc_id, text or "") for doc_id, text in rows]
     assert_rows(found, [(at, packed(whole_text_encoding.encode_ordinary(text)), text.encode()) for at, text in texts])
 
@@ -60,8 +60,14 @@ def test_chunks_do_not_change_the_ids_and_decoding_restores_the_bytes(
 def test_part_of_a_character_decodes_to_its_raw_bytes_and_null_to_null(spark, tokenizer, whole_text_encoding):
     first = whole_text_encoding.encode_ordinary("😀")[:1]
     lists = rows_of(spark, "ids array<int>", [(first,), (None,), ([],)])
-    decoded = lists.select(tokenizer.decode(F.col("ids")), packed_ids(F.col("ids")))
-    assert_rows(decoded, [(whole_text_encoding.decode_bytes(first), packed(first)), (None, None), (b"", b"")])
+    assert_rows(lists.select(tokenizer.decode(F.col("ids"))), zip([whole_text_encoding.decode_bytes(first), None, b""]))
+
+
+def test_lists_of_ids_decode_to_their_texts(spark, tokenizer, whole_text_encoding):
+    encoded = tokenizer.encode(documents(spark, ODD_ROWS))
+    found = encoded.select("doc_id", "token_ids", tokenizer.decode(F.col("token_ids")).cast("string")).collect()
+    assert Counter((doc_id, text) for doc_id, _, text in found) == Counter((at, text or "") for at, text in ODD_ROWS)
+    assert all(ids == whole_text_encoding.encode_ordinary(text) for _, ids, text in found)
 
 
 def test_the_sample_matches_an_independent_tokenizer(spark, sample_dir):

@@ -7,7 +7,7 @@ the seams are then encoded, again in parallel. A text that fits one chunk has no
 
 from base64 import b64decode
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 from struct import pack
@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.tasks import flat_map, slices
+from tracklake.llm.tasks import flat_map
 from tracklake.llm.text import or_empty, version
 
 # The pre-tokeniser of the 50k byte-level vocabularies. Another pattern must also cover all text and never look back.
@@ -48,18 +48,44 @@ class BytePairTokenizer:
         Null and empty text have no tokens, and the names of special tokens are ordinary text. The ids are those of
         encoding the text in one go, whatever the chunks: from a seam that does not close, the rest is one segment.
         """
+        return self._encoded(docs, chunk_chars, overlap_chars, lambda ids: [ids], "token_ids array<int>")
+
+    def round_trip(
+        self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    ) -> DataFrame:
+        """`encode` in the form of training shards, with its proof, and in the same tasks.
+
+        `packed_ids` holds the ids as little-endian unsigned 32-bit integers, and `decoded` the bytes they stand for.
+        """
+        codec = _Codec(self._ranks, self._pattern)
+
+        def packed_and_decoded(ids: np.ndarray) -> list[bytes]:
+            return [ids.astype("<u4").tobytes(), codec.decode(pa.array(ids))]
+
+        return self._encoded(docs, chunk_chars, overlap_chars, packed_and_decoded, "packed_ids binary, decoded binary")
+
+    def decode(self, token_ids: Column) -> Column:
+        """The bytes of the tokens, end to end; null for null. A part of a text's tokens need not be valid UTF-8."""
+        codec = _Codec(self._ranks, self._pattern)
+
+        @F.arrow_udf("binary")
+        def concatenate(lists: pa.Array) -> pa.Array:
+            return pa.array([codec.decode(ids.values) if ids.is_valid else None for ids in lists], pa.binary())
+
+        return concatenate(token_ids)
+
+    def _encoded(
+        self, docs: DataFrame, chunk_chars: int, overlap_chars: int, present: Callable[[np.ndarray], list], schema: str
+    ) -> DataFrame:
+        """`doc_id`, and the columns of `schema` that `present` makes from all ids of a text."""
         if not 0 < overlap_chars < chunk_chars:
             raise ValueError("the overlap must be positive and shorter than a chunk")
-        encode = _SegmentEncoder(self._ranks, self._pattern)
+        codec, schema = _Codec(self._ranks, self._pattern), f"doc_id bigint, {schema}"
         texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
         is_long = F.octet_length("text") > chunk_chars
         valid_text = F.make_valid_utf8("text").alias("text")
 
-        in_one_chunk = flat_map(
-            texts.where(~is_long).select("doc_id", valid_text),
-            lambda doc_id, text: [(doc_id, encode(text))],
-            "doc_id bigint, token_ids array<int>",
-        )
+        short_texts = texts.where(~is_long).select("doc_id", valid_text)
         long_texts = (
             texts.where(is_long)
             .groupBy("doc_id", version())
@@ -68,28 +94,20 @@ class BytePairTokenizer:
         )
         encoded_segments = flat_map(
             self._segments(long_texts, chunk_chars, overlap_chars).repartition("key", "start"),
-            lambda key, start, text, lookahead: [(key, start, encode(text, lookahead))],
-            f"{_TEXT_KEY}, start int, ids array<int>",
+            lambda key, start, text, lookahead: [(key, start, codec.encode(text, lookahead))],
+            f"{_TEXT_KEY}, start int, ids binary",
         )
         reassembled = (
             encoded_segments.groupBy("key")
-            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"]).alias("token_ids"))
-            .select(F.explode(F.array_repeat("key.doc_id", F.col("key.copies"))).alias("doc_id"), "token_ids")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "ids")))["ids"].alias("segments"))
+            .select(F.explode(F.array_repeat("key.doc_id", F.col("key.copies"))), "segments")
         )
-        return in_one_chunk.union(reassembled)
 
-    def decode(self, token_ids: Column) -> Column:
-        """The bytes of the tokens, end to end; null for null. A part of a text's tokens need not be valid UTF-8."""
-        ranks = self._ranks
+        def row(doc_id: int | None, packed: bytes) -> list[tuple]:
+            return [(doc_id, *present(np.frombuffer(packed, "<i4")))]
 
-        @F.arrow_udf("binary")
-        def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in ranks.value.items()}
-            tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-            for lists in batches:
-                yield pa.concat_arrays([_joined(tokens, part) for part in slices(lists)])
-
-        return concatenate(token_ids)
+        in_one_chunk = flat_map(short_texts, lambda doc_id, text: row(doc_id, codec.encode(text)), schema)
+        return in_one_chunk.union(flat_map(reassembled, lambda doc_id, parts: row(doc_id, b"".join(parts)), schema))
 
     def _segments(self, texts: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
         """Cut each text at its seams: `key`, `start`, `text` and `lookahead`, the characters that follow it."""
@@ -107,33 +125,29 @@ class BytePairTokenizer:
         )
 
 
-def packed_ids(token_ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the usual form of training shards."""
-
-    # Of the same kind as the function in `decode`, so that Spark runs both in one Python worker.
-    @F.arrow_udf("binary")
-    def as_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
-            yield pa.array(packed, pa.binary())
-
-    return as_bytes(token_ids)
-
-
-class _SegmentEncoder:
-    """Pre-tokenises a segment and merges the bytes of each piece. A task remembers its most recent pieces."""
+class _Codec:
+    """Encodes segments and decodes ids within a task, which builds its tables when it first needs them."""
 
     def __init__(self, ranks: Broadcast, pattern: str):
-        self._ranks, self._pattern, self._encode_piece = ranks, pattern, None
+        self._ranks, self._pattern = ranks, pattern
 
-    def __call__(self, text: str, lookahead: str = "") -> np.ndarray:
-        self._encode_piece = self._encode_piece or self._piece_encoder()
+    def encode(self, text: str, lookahead: str = "") -> bytes:
+        """The packed ids of the pieces of `text`. Where its last piece ends can depend on the `lookahead`."""
         pieces, surplus = regex.findall(self._pattern, text + lookahead), len(lookahead)
         while surplus > 0:
             surplus -= len(pieces.pop())
-        return np.frombuffer(b"".join(map(self._encode_piece, pieces)), "<i4")
+        return b"".join(map(self._encode_piece, pieces))
+
+    def decode(self, ids: pa.Array) -> bytes:
+        return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], self._tokens.take(ids)), b"")[0].as_py()
 
-    def _piece_encoder(self) -> Callable[[str], bytes]:
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        by_id = {rank: token for token, rank in self._ranks.value.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+    @cached_property
+    def _encode_piece(self) -> Callable[[str], bytes]:
         merges = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=self._ranks.value, special_tokens={})
 
         @lru_cache(_CACHED_PIECES)
@@ -167,8 +181,3 @@ def _stitched(overlap_chars: int, key: dict, text: str, chunks: list[dict]) -> I
         seams.append(min(agreed))
     for start, end in pairwise([*seams, len(text)]):
         yield key, start, text[start:end], text[end : end + overlap_chars]
-
-
-def _joined(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
-    offsets = pc.subtract(lists.offsets, lists.offsets[0])
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(lists.flatten()), mask=lists.is_null()), b"")

@@ -8,7 +8,6 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.llm.byte_bpe import packed_ids
 from tracklake.llm.exact_dedup import find_exact_copies
 from tracklake.llm.jaccard_join import link_similar
 from tracklake.llm.language_id import LanguageModel, identify_languages
@@ -63,7 +62,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance and outcome in a sample of half the tokens that evens out sources, languages and topics."""
+    """Each document's chance and fate in a sample of half the tokens that evens out sources, languages and topics."""
     return plan_mix(read_table(spark, data_dir, "documents"))
 
 
@@ -87,12 +86,12 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its token ids and of what they decode to."""
-    tokenizer, ids = standard_tokenizer(spark), F.col("token_ids")
-    return tokenizer.encode(read_table(spark, data_dir, "documents")).select(
+    encoded = standard_tokenizer(spark).round_trip(read_table(spark, data_dir, "documents"))
+    return encoded.select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
