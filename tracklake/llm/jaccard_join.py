@@ -4,6 +4,7 @@ Documents with equal sets are folded into one first. The sets are then dealt int
 meet (`set_blocks`). Within a block, each set searches the inverted lists of the smaller ones for those that reach
 the overlap which the similarity requires (`divide_skip`). A large block is searched in tiles, by many tasks.
 A tile reports one row for each linked set, never pairs, and connected components join these reports.
+The close copies of one text in a large block are proven to be linked (`cliques`), and search only the other sets.
 
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
@@ -14,10 +15,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.bloom import split_by_id
+from tracklake.llm.cliques import find_cliques, with_cores
 from tracklake.llm.divide_skip import InvertedLists
 from tracklake.llm.set_blocks import assign_blocks, part_keys
 from tracklake.llm.shingles import shingle_hashes
@@ -32,6 +34,7 @@ STRIP_SETS = 256
 _STRIP_SHINGLES = 500_000
 
 _TEXT = ["doc_id", "version"]
+_NO_CLIQUE = -1
 
 
 def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80, strip_sets: int = STRIP_SETS) -> DataFrame:
@@ -79,8 +82,7 @@ def _linked_rows(docs: DataFrame, shingle_words: int, percent: int, strip_sets:
 
     members = materialize(assign_blocks(_first_of_each_set(profiles.where(linkable), sets)))
     candidates = materialize(_with_shingles(sets.join(members, "set_id", "left_semi"), texts, shingle_words))
-    members = _thinned(members, candidates, percent, strip_sets)
-    reports = materialize(_search_tiles(members, candidates, percent, strip_sets))
+    reports = _search_blocks(members, candidates, percent, strip_sets)
 
     components = connected_components(undirected(reports.select("node", "least_linked")))
     partners = reports.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -116,11 +118,26 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, shingle_words: int) -> Dat
     )
 
 
-def _thinned(members: DataFrame, candidates: DataFrame, percent: int, strip_sets: int) -> DataFrame:
-    """Deal the sets of crowded blocks anew by their rarest shingles, which parts those that only share boilerplate."""
-    crowded = materialize(members.groupBy("block").count().where(F.col("count") > strip_sets))
+def _search_blocks(members: DataFrame, candidates: DataFrame, percent: int, strip_sets: int) -> DataFrame:
+    """Reports of `node`, `partners` (rows) and the `least_linked` node it leads to. Each link counts in one of them."""
+    crowded = _crowded(members, strip_sets)
     if crowded.isEmpty():
-        return members
+        loose = members.withColumns({"clique": F.lit(None).cast("bigint"), "in_core": F.lit(False)})
+        return materialize(_search_tiles(loose, candidates, percent, strip_sets))
+    members = _thinned(members, crowded, candidates, percent)
+    still_crowded = materialize(members.join(_crowded(members, strip_sets), "block"))
+    cliques = materialize(find_cliques(still_crowded, candidates, percent))
+    searched = _search_tiles(materialize(with_cores(members, cliques)), candidates, percent, strip_sets)
+    return materialize(searched).unionByName(_clique_reports(cliques, candidates))
+
+
+def _crowded(members: DataFrame, strip_sets: int) -> DataFrame:
+    sizes = members.groupBy("block").agg(F.count("*").alias("block_size"))
+    return materialize(sizes.where(F.col("block_size") > strip_sets))
+
+
+def _thinned(members: DataFrame, crowded: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Deal the sets of crowded blocks anew by their rarest shingles, which parts those that only share boilerplate."""
     least_overlap = F.ceil(F.size("shingles") * float(percent) / 100).cast("int")
     keyed = candidates.join(members.join(crowded, "block"), "set_id", "left_semi").select(
         "set_id", F.col("shingles").alias("keys"), (least_overlap - 1).alias("spare")
@@ -128,22 +145,48 @@ def _thinned(members: DataFrame, candidates: DataFrame, percent: int, strip_sets
     return materialize(assign_blocks(keyed).unionByName(members.join(crowded, "block", "left_anti")).distinct())
 
 
-def _search_tiles(members: DataFrame, candidates: DataFrame, percent: int, strip_sets: int) -> DataFrame:
-    """For each tile and set with links in it: `node`, `partners` (rows) and the `least_linked` node it leads to."""
-    load = F.greatest(F.count("*") / strip_sets, F.sum(F.size("shingles")) / _STRIP_SHINGLES)
+def _clique_reports(cliques: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set of a clique has the rows of all its other sets as partners."""
+    sets = cliques.join(candidates.select("set_id", "node", "copies"), "set_id")
+    totals = materialize(sets.groupBy("clique").agg(F.sum("copies").alias("rows"), F.min("node").alias("least_linked")))
+    partners = (F.col("rows") - F.col("copies")).alias("partners")
+    return materialize(sets.join(totals, "clique").select("node", partners, "least_linked").where("partners > 0"))
+
+
+def _places(members: DataFrame, candidates: DataFrame, strip_sets: int) -> DataFrame:
+    """`set_id`, `clique` and `places`: in each `block`, the set's `strip`, which meets the first `reach` strips.
+
+    The strips of a block's core come last, and do not meet each other.
+    """
+
+    def strip_count(chosen: Column) -> Column:
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.size("shingles")))
+        return F.least(F.ceil(F.greatest(sets / strip_sets, shingles / _STRIP_SHINGLES)), sets)
+
+    in_core, outer, inner = F.col("in_core"), F.col("outer"), F.col("inner")
     strips = materialize(
-        members.join(candidates, "set_id").groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("strips"))
+        members.join(candidates, "set_id")
+        .groupBy("block")
+        .agg(strip_count(~in_core).alias("outer"), strip_count(in_core).alias("inner"))
     )
-    place = F.struct("block", "strips")
-    places = members.join(strips, "block").groupBy("set_id").agg(F.collect_list(place).alias("places"))
+    place = F.struct(
+        "block",
+        F.when(in_core, outer + salt("set_id", inner)).otherwise(salt("set_id", outer)).alias("strip"),
+        F.when(in_core, outer).otherwise(outer + inner).alias("reach"),
+    )
+    searched = members.join(strips.where(outer > 0), "block")
+    return searched.groupBy("set_id").agg(F.max("clique").alias("clique"), F.collect_list(place).alias("places"))
+
+
+def _search_tiles(members: DataFrame, candidates: DataFrame, percent: int, strip_sets: int) -> DataFrame:
+    """A report for each tile and set with links in it, other than those within a clique."""
     tile = ["block", "low", "high"]
     return (
-        candidates.join(places, "set_id")
+        candidates.join(_places(members, candidates, strip_sets), "set_id")
         .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
-        .withColumn("strip", salt("set_id", F.col("strips")))
-        .withColumn("other", every_salt(F.col("strips")))
+        .withColumn("other", every_salt(F.col("reach")))
         .withColumns({"low": F.least("strip", "other"), "high": F.greatest("strip", "other")})
-        .select(*tile, "strip", "node.*", "copies", "blocks", "shingles")
+        .select(*tile, "strip", "node.*", "copies", "clique", "blocks", "shingles")
         .repartition(task_count(members), *tile)
         .groupBy(*tile)
         .applyInArrow(
@@ -168,10 +211,14 @@ def _search_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _links(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row of a tile with the smaller sets that it is linked to. A pair counts in its least common block."""
+    """Each row of a tile with the smaller sets that it is linked to.
+
+    A pair counts in its clique if it has one, and otherwise in its least common block.
+    """
     block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
     sets = [shingles.values.to_numpy() for shingles in tile["shingles"]]
     lesser_blocks = [{other for other in blocks if other < block} for blocks in tile["blocks"].to_pylist()]
+    cliques = tile["clique"].fill_null(_NO_CLIQUE).to_numpy()
     sizes = np.array(list(map(len, sets)))
     by_size = np.argsort(sizes, kind="stable")
     strips = tile["strip"].to_numpy()[by_size]
@@ -189,6 +236,8 @@ def _links(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
             required = -(-percent * (sizes[query] + indexed_sizes) // (100 + percent))
             places, overlaps = lists.search(sets[query], required[among.start], among)
             found = indexed[places[overlaps >= required[places]]]
+            if cliques[query] != _NO_CLIQUE:
+                found = found[cliques[found] != cliques[query]]
             if lesser_blocks[query]:
                 found = found[[lesser_blocks[query].isdisjoint(lesser_blocks[row]) for row in found]]
             if len(found):
