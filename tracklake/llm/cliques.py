@@ -17,7 +17,7 @@ def find_cliques(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     `members` has `set_id`, `block` and `block_size`, and `sets` has `set_id` and `shingles`, which is not empty.
     A centre is less than twice as large as the average set of its block, however many sets that has.
     """
-    placed = members.join(sets.select("set_id", "shingles"), "set_id")
+    placed = materialize(members.join(sets.select("set_id", "shingles"), "set_id"))
     centres = materialize(
         placed.select("block", "block_size", F.explode("shingles").alias("shingle"))
         .groupBy("block", "block_size", "shingle")

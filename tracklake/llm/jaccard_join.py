@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.bloom import split_by_id
+from tracklake.llm.bloom import BloomFilter, split_by_id
 from tracklake.llm.cliques import find_cliques, with_cores
 from tracklake.llm.divide_skip import InvertedLists
 from tracklake.llm.set_blocks import assign_blocks, part_keys
@@ -124,9 +124,10 @@ def _search_blocks(members: DataFrame, candidates: DataFrame, percent: int, stri
     if crowded.isEmpty():
         loose = members.withColumns({"clique": F.lit(None).cast("bigint"), "in_core": F.lit(False)})
         return materialize(_search_tiles(loose, candidates, percent, strip_sets))
-    members = _thinned(members, crowded, candidates, percent)
+    crowd = _sets_of(members.join(crowded, "block"), candidates)
+    members = _thinned(members, crowded, crowd, percent)
     still_crowded = materialize(members.join(_crowded(members, strip_sets), "block"))
-    cliques = materialize(find_cliques(still_crowded, candidates, percent))
+    cliques = materialize(find_cliques(still_crowded, crowd, percent))
     searched = _search_tiles(materialize(with_cores(members, cliques)), candidates, percent, strip_sets)
     return materialize(searched).unionByName(_clique_reports(cliques, candidates))
 
@@ -136,12 +137,17 @@ def _crowded(members: DataFrame, strip_sets: int) -> DataFrame:
     return materialize(sizes.where(F.col("block_size") > strip_sets))
 
 
-def _thinned(members: DataFrame, crowded: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+def _sets_of(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """`set_id` and `shingles` of the given members. The shingles of nearly all other sets stay where they are."""
+    ids = materialize(members.select("set_id"))
+    suspects, _ = BloomFilter.of(ids, "set_id").split(candidates.select("set_id", "shingles"), "set_id")
+    return materialize(suspects.join(ids, "set_id", "left_semi"))
+
+
+def _thinned(members: DataFrame, crowded: DataFrame, crowd: DataFrame, percent: int) -> DataFrame:
     """Deal the sets of crowded blocks anew by their rarest shingles, which parts those that only share boilerplate."""
     least_overlap = F.ceil(F.size("shingles") * float(percent) / 100).cast("int")
-    keyed = candidates.join(members.join(crowded, "block"), "set_id", "left_semi").select(
-        "set_id", F.col("shingles").alias("keys"), (least_overlap - 1).alias("spare")
-    )
+    keyed = crowd.select("set_id", F.col("shingles").alias("keys"), (least_overlap - 1).alias("spare"))
     return materialize(assign_blocks(keyed).unionByName(members.join(crowded, "block", "left_anti")).distinct())
 
 
@@ -160,12 +166,12 @@ def _places(members: DataFrame, candidates: DataFrame, strip_sets: int) -> DataF
     """
 
     def strip_count(chosen: Column) -> Column:
-        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.size("shingles")))
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
         return F.least(F.ceil(F.greatest(sets / strip_sets, shingles / _STRIP_SHINGLES)), sets)
 
     in_core, outer, inner = F.col("in_core"), F.col("outer"), F.col("inner")
     strips = materialize(
-        members.join(candidates, "set_id")
+        members.join(candidates.select("set_id", F.size("shingles").alias("size")), "set_id")
         .groupBy("block")
         .agg(strip_count(~in_core).alias("outer"), strip_count(in_core).alias("inner"))
     )
