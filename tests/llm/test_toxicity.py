@@ -46,6 +46,15 @@ def test_no_more_rows_are_learned_from_than_the_bound(spark):
     assert 0.1 / 50 <= round(score_toxicity(documents(spark, [(1, "")]), model).first().score, 9) <= 0.1 / 30
 
 
+def test_an_id_is_one_example_however_many_rows_it_has(spark, model):
+    doc_id, text = EXAMPLES[0]
+    repeats = [(doc_id, text)] * 200 + [(doc_id, text[:size]) for size in range(100)] + [(doc_id, None)]
+    docs = documents(spark, EXAMPLES + ODD_ROWS + repeats)
+    crowded = ToxicityModel.fit(docs, rows_of(spark, LABELS, [*VERDICTS, (1, 0)]))
+    assert crowded.slots.tolist() == model.slots.tolist()
+    assert [crowded.intercept, *crowded.weights] == pytest.approx([model.intercept, *model.weights])
+
+
 def test_held_out_documents_are_classified(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).where("held_out")
     judged = scored.join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.text import draw, utf8
-from tracklake.sources.scratch import cached, materialize_measured
+from tracklake.sources.scratch import cached, materialize, materialize_measured
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 200_000
@@ -49,13 +49,13 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_features: int = MAX_FEATURES
     ) -> "ToxicityModel":
-        """Learn from the whole texts of at most `max_rows` ids, drawn by hash from `labels` (`doc_id`, `toxic`).
+        """Learn from at most `max_rows` whole texts, whose ids are drawn by hash from `labels` (`doc_id`, `toxic`).
 
-        Null labels and ids are left out, and an id with both labels is toxic. If no n-gram tells the classes
-        apart, as when one of them is missing, every text gets the smoothed share of toxic examples.
+        Null labels and ids are left out, and an id with both labels is toxic. An id with several rows counts once,
+        by its greatest text. If no n-gram tells the classes apart, as when one of them is missing, every text gets
+        the smoothed share of toxic examples.
         """
-        texts = docs.select("doc_id", utf8("text").alias("text"))
-        examples = texts.join(F.broadcast(_drawn_labels(labels, max_rows)), "doc_id")
+        examples = _examples(docs, _drawn_labels(labels, max_rows))
         slots, ratios = _log_count_ratios(examples, max_features)
         if not len(slots):
             toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -131,6 +131,18 @@ def _drawn_labels(labels: DataFrame, max_rows: int) -> DataFrame:
     return thinned.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(drawn, "doc_id").limit(max_rows)
 
 
+def _examples(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `toxic`, once for each of the drawn ids. Only the texts of repeated ids are shuffled."""
+    texts = docs.select("doc_id", utf8("text").alias("text"))
+    counted = materialize(texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").count())
+
+    def labelled(ids: DataFrame) -> DataFrame:
+        return texts.join(F.broadcast(ids.drop("count")), "doc_id")
+
+    repeated = labelled(counted.where("count > 1")).groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return labelled(counted.where("count = 1")).unionByName(repeated)
+
+
 def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The ascending slots of the n-grams with the most evidence, and their ratios."""
     toxic, clean = F.col("toxic"), F.col("clean")
