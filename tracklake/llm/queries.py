@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.exact_dedup import find_exact_copies
+from tracklake.llm.fingerprints import fingerprint_documents, to_hex
 from tracklake.llm.jaccard_join import link_similar
 from tracklake.llm.language_id import LanguageModel, identify_languages
 from tracklake.llm.mixing import plan_mix
@@ -100,6 +101,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, which is the same for any order of its paragraphs."""
+    prints = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return prints.withColumn("fingerprint", to_hex(F.col("fingerprint")))
+
+
 def url_rules(spark: SparkSession) -> DataFrame:
     rules = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rules))).toDF("host", "path", "verdict")
