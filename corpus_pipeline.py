@@ -5,14 +5,19 @@ All but the last return rows of `docs` unchanged, extra columns included. No row
 null text counts as empty. `sf_dir` is the data folder, whose labels train the toxicity classifier.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.exact_dedup import drop_exact_copies
 from tracklake.llm.jaccard_join import drop_near_copies
 from tracklake.llm.mixing import mix
+from tracklake.llm.stages import run_stages
 from tracklake.llm.tables import read_table, standard_tokenizer, toxicity_model
 from tracklake.llm.toxicity import drop_toxic
+from tracklake.session import build_session
 from tracklake.sources.scratch import materialize
 
 
@@ -56,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn documents into training tokens, keep each stage's result, and print how many rows it has."""
+    parser = ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run on the same data, to go on with it")
+    parser.add_argument("--master", help="by default the one given to spark-submit")
+    options = parser.parse_args(arguments)
+    for name, rows in run_stages(build_session(options.master), STAGES, options.data_dir, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
