@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, rows_of
 from tests.support.plans import final_plan
 from tests.support.rows import assert_rows
-from tracklake.llm import queries
+from tracklake.llm import mixing, queries
 from tracklake.llm.mixing import keyword_topic, mix, plan_mix, rake, tempered_targets
 
 CELLS = "source string, lang string, n_tokens bigint"
@@ -69,14 +69,47 @@ def test_an_unreachable_target_takes_all_there_is_and_unnamed_values_nothing(spa
     assert_rows(cells.select("source", fitted.probability()), [("rare", 1.0), ("common", 250 / 890), (None, 0.0)])
 
 
-def test_tempering_flattens_shares_limits_the_boost_and_pools_the_tail(spark):
+def test_tempering_flattens_shares_and_limits_the_boost_of_each_value(spark):
     cells = rows_of(spark, CELLS, [("a", "x", 640), ("b", "y", 350), ("c", "y", 6), (None, "y", 4)])
-    targets = tempered_targets(cells, ["source", "lang"], max_values=2)
-    assert targets["lang"] == pytest.approx({"x": 4 / 7, "y": 3 / 7, None: 0})
-    assert targets["source"][None] == pytest.approx(0.015)
+    targets = {name: dict(table.collect()) for name, table in tempered_targets(cells, ["source", "lang"]).items()}
+    assert targets["lang"] == pytest.approx({"x": 4 / 7, "y": 3 / 7})
+    assert (targets["source"]["c"], targets["source"][None]) == pytest.approx((0.009, 0.006))
+    assert targets["source"]["a"] / targets["source"]["b"] == pytest.approx((640 / 350) ** 0.5)
     assert sum(targets["source"].values()) == pytest.approx(1)
 
 
+def test_a_hot_source_among_hundreds_is_cut_and_every_small_one_meets_its_own_target(spark):
+    docs = spark.range(2997).select(
+        F.col("id").alias("doc_id"),
+        F.lit("word").alias("text"),
+        F.lit("en").alias("lang"),
+        F.when(F.col("id") < 999, "hot").otherwise(F.concat(F.lit("s"), F.col("id") % 999)).alias("source"),
+    )
+    weights = {"hot": 999**0.5, **{f"s{number}": 2**0.5 for number in range(999)}}
+    expected = {source: weight / sum(weights.values()) for source, weight in weights.items()}
+    found = shares(plan_mix(docs), "source", F.col("probability"))
+    assert found["hot"] == pytest.approx(0.0219, abs=1e-4)
+    assert found == pytest.approx(expected)
+
+
+def test_cells_that_are_too_many_for_the_driver_get_the_same_probabilities(spark, monkeypatch):
+    rows = [("a", "x", 400), ("a", None, 210), (None, "x", 200), (None, None, 100), ("a", "y", 0), ("b", "x", None)]
+    cells = rows_of(spark, CELLS, rows)
+    targets = tempered_targets(cells, ["source", "lang"])
+
+    def fitted() -> dict:
+        return {(source, lang): chance for source, lang, chance in mixing.rake_cells(cells, targets, 0.5).collect()}
+
+    on_driver = fitted()
+    monkeypatch.setattr(mixing, "CELLS_ON_DRIVER", 0)
+    in_tasks = fitted()
+    assert len(in_tasks) == len(rows) and in_tasks == pytest.approx(on_driver, rel=1e-9)
+    for place, table in enumerate(targets.values()):
+        for value, share in table.collect():
+            kept = sum(in_tasks[row[:2]] * (row[2] or 0) for row in rows if row[place] == value)
+            assert kept == pytest.approx(455 * share, rel=1e-5)
+
+
 def test_the_first_topic_with_a_keyword_applies(spark):
     texts = rows_of(spark, "text string", [("MIT License, see http://x",), ("a@b",), ("hello",), (None,)])
     assert_rows(texts.select(keyword_topic(F.col("text"))), zip(["legal", "contact", "general", "general"]))

@@ -1,11 +1,12 @@
 """Sampling a corpus so that its tokens meet target shares in several dimensions, such as source, language and topic.
 
 Iterative proportional fitting (Deming and Stephan, 1940) finds one factor for each value of each dimension. A
-document is kept with the product of its factors as probability, or surely if that is over 1. Only the token sums
-of the combinations of named values leave the cluster, so their number is bounded by the targets.
+document is kept with the product of its factors as probability, or surely if that is over 1. The fit needs only
+the cells: the token sums of the combinations of values.
 
-Targets map each dimension, a column, to the weights of its values. The key None stands for null and for all values
-that are not named; without it, such documents are never sampled.
+Given targets map each dimension, a column, to the weights of its values. The key None stands for null and for all
+values that are not named; without it, such documents are never sampled. Targets that are derived from the corpus
+are tables with a row for every value, null included, since a dimension may have any number of them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,13 +14,15 @@ from dataclasses import dataclass
 from math import prod
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.functions.columns import any_of, first_case
+from tracklake.functions.columns import all_of, any_of, first_case
 from tracklake.llm.text import draw, word_count
 from tracklake.logs import logger
-from tracklake.sources.scratch import materialize
+from tracklake.operators.skew import with_group_totals
+from tracklake.sources.scratch import materialize, materialize_measured
 
 Shares = Mapping[str, Mapping[str | None, float]]
 
@@ -30,8 +33,14 @@ TOPIC_KEYWORDS = {
     "contact": ("@", "mailto:", "tel:"),
 }
 
+# Up to so many cells are swept on the driver, which saves several jobs a sweep. More get the same sweeps in tasks.
+CELLS_ON_DRIVER = 200_000
+
 _TOLERANCE = 1e-6
 _MAX_SWEEPS = 1000
+# The factors of unreachable goals would grow without end.
+_MAX_FACTOR = 1e9
+_UNMET = "the corpus cannot meet all target shares while keeping %g of its tokens"
 
 
 @dataclass(frozen=True)
@@ -82,25 +91,43 @@ def mix(
 
 
 def tempered_targets(
-    cells: DataFrame, dimensions: Sequence[str], exponent: float = 0.5, max_boost: float = 1.5, max_values: int = 50
-) -> Shares:
+    cells: DataFrame, dimensions: Sequence[str], exponent: float = 0.5, max_boost: float = 1.5
+) -> dict[str, DataFrame]:
     """Targets that flatten the present shares of `n_tokens` by a power, raising none above `max_boost` times.
 
-    The `max_values` largest values of a dimension get a target of their own, and all others one together.
+    Each dimension gets a table of all its values, null included, and their `share`.
     """
-    total = cells.agg(F.sum("n_tokens")).first()[0]
-    if not total:
-        return {dimension: {None: 1.0} for dimension in dimensions}
     targets = {}
     for dimension in dimensions:
-        sums = cells.dropna(subset=dimension).groupBy(dimension).agg(F.sum("n_tokens").alias("tokens"))
-        tokens = dict(sums.orderBy(F.desc("tokens"), dimension).limit(max_values).collect())
-        tokens[None] = total - sum(tokens.values())
-        present = np.array(list(tokens.values())) / total
-        targets[dimension] = dict(zip(tokens, _scaled_under(present**exponent, max_boost * present).tolist()))
+        sums = cells.groupBy(dimension).agg(F.sum(_tokens()).alias("n_tokens"))
+        sums, measured = materialize_measured(sums, total=F.sum("n_tokens"))
+        present = F.col("n_tokens") / (measured["total"] or 1)
+        share = _scaled_under(sums, present**exponent, max_boost * present)
+        targets[dimension] = sums.select(dimension, share.alias("share"))
     return targets
 
 
+def rake_cells(cells: DataFrame, targets: Mapping[str, DataFrame], keep_share: float) -> DataFrame:
+    """`rake` for targets in tables, as `tempered_targets` gives them: each combination of values and its `probability`.
+
+    A corpus without any tokens is kept evenly.
+    """
+    if not 0 < keep_share <= 1:
+        raise ValueError("keep_share must be in (0, 1]")
+    dimensions = list(targets)
+    aimed = materialize(cells.groupBy(*dimensions).agg(F.sum(_tokens()).alias("n_tokens")))
+    for name, shares in targets.items():
+        aimed = _joined(aimed, shares.withColumnRenamed("share", f"share_{name}"), [name])
+    aimed, measured = materialize_measured(aimed, cells=F.count("*"), total=F.sum("n_tokens"))
+    if not measured["total"]:
+        return aimed.select(*dimensions, F.lit(float(keep_share)).alias("probability"))
+    fit = _fit_on_driver if measured["cells"] <= CELLS_ON_DRIVER else _fit_in_tasks
+    fitted, converged = fit(aimed, dimensions, keep_share * measured["total"], keep_share ** (1 / len(dimensions)))
+    if not converged:
+        logger.warning(_UNMET, keep_share)
+    return fitted
+
+
 def rake(cells: DataFrame, targets: Shares, keep_share: float) -> Calibration:
     """Fit the factors to the `n_tokens` of `cells`, which may be documents or sums over them.
 
@@ -121,7 +148,7 @@ def rake(cells: DataFrame, targets: Shares, keep_share: float) -> Calibration:
         factors.append((weights > 0) * keep_share ** (1 / len(targets)))
     converged = any(_sweep(factors, places, tokens, goals) for _ in range(_MAX_SWEEPS))
     if not converged:
-        logger.warning("the corpus cannot meet all target shares while keeping %g of its tokens", keep_share)
+        logger.warning(_UNMET, keep_share)
     fitted = {name: dict(zip(named, own.tolist())) for (name, named), own in zip(values.items(), factors)}
     return Calibration(fitted, converged)
 
@@ -139,32 +166,82 @@ def _drawn(
         (word_count("text") if tokens is None else tokens.cast("bigint")).alias("n_tokens"),
     )
     cells = materialize(described.groupBy(*dimensions).agg(F.sum("n_tokens").alias("n_tokens")))
-    calibration = rake(cells, targets or tempered_targets(cells, dimensions), keep_share)
-    return described.withColumn("probability", calibration.probability()).withColumn(
-        "sampled", draw(f"mix {seed}", "row.doc_id", "row.text") < F.col("probability")
-    )
+    if targets:
+        planned = described.withColumn("probability", rake(cells, targets, keep_share).probability())
+    else:
+        planned = _joined(described, rake_cells(cells, tempered_targets(cells, dimensions), keep_share), dimensions)
+    return planned.withColumn("sampled", draw(f"mix {seed}", "row.doc_id", "row.text") < F.col("probability"))
+
+
+def _fit_on_driver(cells: DataFrame, dimensions: list[str], kept: float, start: float) -> tuple[DataFrame, bool]:
+    """The cells' probabilities for `kept` tokens, from factors that begin at `start`, and whether all goals are met."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in dimensions])
+    places = [table[name].combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in dimensions]
+    firsts = [np.unique(place, return_index=True)[1] for place in places]
+    goals = [kept * table[f"share_{name}"].to_numpy()[first] for name, first in zip(dimensions, firsts)]
+    factors, tokens = [(goal > 0) * start for goal in goals], table["n_tokens"].to_numpy()
+    converged = any(_sweep(factors, places, tokens, goals) for _ in range(_MAX_SWEEPS))
+    fitted = table.select(dimensions).append_column("probability", pa.array(_chances(factors, places)))
+    return F.broadcast(cells.sparkSession.createDataFrame(fitted)), converged
+
+
+def _fit_in_tasks(cells: DataFrame, dimensions: list[str], kept: float, start: float) -> tuple[DataFrame, bool]:
+    """`_fit_on_driver` for any number of cells. Each carries the factors of its values, and none is collected."""
+    goals = {name: kept * F.col(f"share_{name}") for name in dimensions}
+    cells = cells.withColumns({f"factor_{name}": F.when(goal > 0, start).otherwise(0) for name, goal in goals.items()})
+    chance, expected = F.least(F.lit(1.0), prod(F.col(f"factor_{name}") for name in dimensions)), F.col("expected")
+    for _ in range(_MAX_SWEEPS):
+        met = True
+        for name, goal in goals.items():
+            # Inside a struct, null is a key like any other.
+            keyed = cells.withColumns({"_value": F.struct(name), "_cell": F.struct(*dimensions)})
+            summed = with_group_totals(keyed, ["_value"], "_cell", expected=(F.sum, chance * F.col("n_tokens")))
+            factor = F.col(f"factor_{name}") * F.when(expected > 0, goal / expected).otherwise(1)
+            is_met = F.abs(expected - goal) <= _TOLERANCE * goal
+            scaled = summed.withColumns({f"factor_{name}": F.least(factor, F.lit(_MAX_FACTOR)), "_met": is_met})
+            cells, measured = materialize_measured(scaled.drop("_value", "_cell", "expected"), met=F.every("_met"))
+            met &= measured["met"]
+        if met:
+            break
+    return materialize(cells.select(*dimensions, chance.alias("probability"))), met
 
 
 def _sweep(factors: list[np.ndarray], places: list[np.ndarray], tokens: np.ndarray, goals: list[np.ndarray]) -> bool:
     """Scale each dimension's factors towards its goals in turn. True if all were met already."""
     met = True
     for own, place, goal in zip(factors, places, goals):
-        chances = np.minimum(prod(each[at] for each, at in zip(factors, places)), 1)
-        expected = np.bincount(place, chances * tokens, len(goal))
+        expected = np.bincount(place, _chances(factors, places) * tokens, len(goal))
         met &= np.allclose(expected, goal, rtol=_TOLERANCE)
-        # The factors of unreachable goals would grow without end.
-        own[:] = np.minimum(own * np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0), 1e9)
+        own[:] = np.minimum(own * np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0), _MAX_FACTOR)
     return met
 
 
-def _scaled_under(weights: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-    """Shares that add up to 1 and follow `weights`, except where that would pass a ceiling."""
-    capped = np.zeros(len(weights), bool)
+def _chances(factors: list[np.ndarray], places: list[np.ndarray]) -> np.ndarray:
+    return np.minimum(prod(own[place] for own, place in zip(factors, places)), 1)
+
+
+def _scaled_under(rows: DataFrame, weight: Column, ceiling: Column) -> Column:
+    """Shares that add up to 1 over `rows` and follow `weight`, except where that would pass the ceiling."""
+    scale, n_capped = 0.0, -1
     while True:
-        shares = np.where(capped, ceilings, weights * (1 - ceilings[capped].sum()) / (weights[~capped].sum() or 1))
-        if (shares <= ceilings).all():
-            return shares
-        capped |= shares > ceilings
+        capped = scale * weight > ceiling
+        sums = F.count_if(capped), F.sum(F.when(capped, ceiling)), F.sum(F.when(~capped, weight))
+        count, taken, free = rows.agg(*sums).first()
+        if count <= n_capped or not free:
+            return F.least(scale * weight, ceiling)
+        scale, n_capped = (1 - (taken or 0)) / free, count
+
+
+def _tokens() -> Column:
+    """What a row weighs: nothing unless its `n_tokens` is positive."""
+    return F.greatest("n_tokens", F.lit(0))
+
+
+def _joined(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`rows` with the other columns of the row of `table` that has their key. Null matches null."""
+    renamed = {name: f"_{name}" for name in key}
+    same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), same_key, "left").drop(*renamed.values())
 
 
 def _looked_up(column: str, table: Mapping[str | None, float]) -> Column:
