@@ -56,6 +56,17 @@ def test_the_report_by_act_adds_up_aliases_and_keeps_namesakes_apart(spark, spel
     assert learning.most_popular_acts(spark, spellings_dir).collect() == expected
 
 
+def test_a_namesake_with_a_lesser_id_does_not_split_the_evidence_of_a_pair(spark, tmp_path):
+    def listing(playlist: str, ids: str):
+        return snapshot(playlist, 0, [item(playlist + key, playlist + key, (artist(key, "Nova"),)) for key in ids])
+
+    folder = write_tables(tmp_path, playlist_snapshots=[listing("p", "abc"), listing("q", "bc")])
+    assert_rows(
+        learning.match_artist_aliases(spark, folder).select("artist_id", "act_id", "verdict", "evidence"),
+        [("a", "a", "namesake", None), ("b", "b", "alias", "playlist"), ("c", "b", "alias", "playlist")],
+    )
+
+
 def test_every_artist_gets_exactly_one_act(spark, awkward_dir):
     rows = learning.match_artist_aliases(spark, awkward_dir).collect()
     acts = {row.artist_id: row.act_id for row in rows}

@@ -16,6 +16,7 @@ from tracklake.functions.names import name_keys, title_key
 from tracklake.operators.combine import union_all
 from tracklake.operators.graph import connected_components, undirected
 from tracklake.operators.merge import present_in
+from tracklake.operators.set_overlap import heavy_pairs
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import DIM_ARTISTS, TEXT, TableSpec, record
 from tracklake.sources.scratch import materialize
@@ -142,25 +143,25 @@ def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame) -> Da
 
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
-    """`artist_id`, `least_id` and `kinds`. A trace points to the least candidate that holds it: stars, not pairs."""
+    """`artist_id`, `least_id` and `kinds` of each pair in a name group whose shared traces weigh 1 or more."""
     trace = ["kind", "trace"]
     holders = materialize(traces.groupBy(trace).agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     own = present_in(traces, candidates, ["artist_id"])
     breadth = own.groupBy("artist_id", "kind").agg(F.count("*").alias("breadth"))
-    held = materialize(own.join(breadth, ["artist_id", "kind"]).join(holders, trace).join(candidates, "artist_id"))
-    firsts = held.groupBy("name_group", *trace).agg(F.min(F.struct("artist_id", "breadth")).alias("least"))
+    held = own.join(breadth, ["artist_id", "kind"]).join(holders, trace).join(candidates, "artist_id")
 
     worth = F.create_map(*(F.lit(it) for kind, own in _WORTH.items() for it in (kind, [*map(float, astuple(own))])))
     weight, full_holders, total = (worth[F.col("kind")][place] for place in range(3))
     rarity = F.least(F.lit(1.0), full_holders / F.col("holders"))
     # A decimal sum is the same in any order.
-    counted = (F.least(weight, total / F.greatest("breadth", "least.breadth")) * rarity).cast("decimal(9,6)")
+    counted = (F.least(weight, total / F.col("breadth")) * rarity).cast("decimal(9,6)")
+    members = held.select(
+        F.struct("name_group", "artist_id").alias("owner"),
+        F.struct("name_group", *trace).alias("element"),
+        counted.alias("weight"),
+    )
     return (
-        held.join(materialize(firsts), ["name_group", *trace])
-        .where(F.col("artist_id") != F.col("least.artist_id"))
-        .select("artist_id", F.col("least.artist_id").alias("least_id"), *trace, counted.alias("weight"))
+        heavy_pairs(materialize(members), 1, F.array_sort(F.collect_set("element.kind")).alias("kinds"))
+        .select("owner_b.artist_id", F.col("owner_a.artist_id").alias("least_id"), "kinds")
         .distinct()
-        .groupBy("artist_id", "least_id")
-        .agg(F.sum("weight").alias("weight"), F.collect_set("kind").alias("kinds"))
-        .where(F.col("weight") >= 1)
     )

@@ -1,6 +1,6 @@
 """Exact joins of sets by what they share, without pairing all the sets that hold one element.
 
-The input is a DataFrame of distinct (`owner`, `element`) rows. Both joins use prefix filtering
+The input is a DataFrame of distinct (`owner`, `element`) rows. All joins use prefix filtering
 (Chaudhuri, Ganti and Kaushik, 2006): with the elements of each set ordered from rare to common, sets
 that overlap enough must meet in their first few, so the commonest elements are counted but never
 used to form pairs.
@@ -9,7 +9,7 @@ used to form pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.operators.ordered import row_count, with_running
+from tracklake.operators.ordered import Running, row_count, with_running
 from tracklake.operators.skew import salt, tiled_join, with_group_totals
 from tracklake.sources.scratch import materialize
 
@@ -66,17 +66,52 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     return _between_copies(pairs.union(with_own_copies), owners)
 
 
+def heavy_pairs(members: DataFrame, threshold: int, *summaries: Column) -> DataFrame:
+    """All pairs `owner_a` < `owner_b` whose common elements weigh `threshold` or more: `weight` and the `summaries`.
+
+    Each member has a decimal `weight`, and a common element counts with the lesser of its two. The summaries are
+    aggregates of `element` over all that a pair shares.
+    """
+    shared_ones = _with_holders(members).where(F.col("holders") > 1)
+    sized = materialize(with_group_totals(shared_ones, ["owner"], "element", size=(F.sum, F.lit(1))))
+    ranked = materialize(_from_rare_to_common(sized, later=Running(F.sum, F.col("weight"), after=True)))
+
+    # Where a pair first meets, that element and those after it must weigh enough in both sets.
+    prefixes = ranked.where(F.col("weight") + F.coalesce("later", F.lit(0)) >= threshold)
+    candidates = (
+        _pairs_by_element(prefixes, prefixes, ["owner", "size"])
+        .where(_smaller_first())
+        .select("owner_a", "owner_b")
+        .distinct()
+    )
+
+    def held(side: str) -> DataFrame:
+        return ranked.select("owner", "element", "weight").toDF(f"owner_{side}", "element", f"weight_{side}")
+
+    return (
+        candidates.join(held("a"), "owner_a")
+        .join(held("b"), ["owner_b", "element"])
+        .groupBy(F.least("owner_a", "owner_b").alias("owner_a"), F.greatest("owner_a", "owner_b").alias("owner_b"))
+        .agg(F.sum(F.least("weight_a", "weight_b")).alias("weight"), *summaries)
+        .where(F.col("weight") >= threshold)
+    )
+
+
 def jaccard() -> Column:
-    """The similarity of a pair that either join returns."""
+    """The similarity of a pair that `overlapping_pairs` or `similar_pairs` returns."""
     return F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
 
 
+def _from_rare_to_common(members: DataFrame, **columns: Running) -> DataFrame:
+    """Add running aggregates over each set, in one order for all sets. The members have `holders` and `size`."""
+    ordered = members.withColumn("rarity", F.col("holders") * _ORDER_BLOCKS + salt("element", _ORDER_BLOCKS))
+    ordered = ordered.withColumn("block", F.when(F.col("size") > ELEMENTS_PER_TASK, F.col("rarity")).otherwise(0))
+    return with_running(ordered, ["owner"], "block", ["rarity", "element"], **columns)
+
+
 def _similar_distinct_sets(members: DataFrame, threshold: float) -> DataFrame:
     size, rest = F.col("size"), F.col("rest")
-    scatter = salt("element", _ORDER_BLOCKS)
-    ordered = _with_holders(members).withColumn("rarity", F.col("holders") * _ORDER_BLOCKS + scatter)
-    ordered = ordered.withColumn("block", F.when(size > ELEMENTS_PER_TASK, F.col("rarity")).otherwise(0))
-    ranked = with_running(ordered, ["owner"], "block", ["rarity", "element"], earlier=row_count())
+    ranked = _from_rare_to_common(_with_holders(members), earlier=row_count())
     ranked = materialize(
         ranked.select("owner", "element", "holders", size, (size - F.coalesce("earlier", F.lit(0))).alias("rest"))
     )
@@ -90,7 +125,7 @@ def _similar_distinct_sets(members: DataFrame, threshold: float) -> DataFrame:
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
     candidates = (
         _pairs_by_element(as_smaller, as_larger, ["owner", "size", "rest"])
-        .where((F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & _in_order()))
+        .where(_smaller_first())
         .where(F.least("rest_a", "rest_b") >= needed * (F.col("size_a") + F.col("size_b")))
         .select(*pair)
         .distinct()
@@ -129,6 +164,10 @@ def _in_order() -> Column:
     return F.col("owner_a") < F.col("owner_b")
 
 
+def _smaller_first() -> Column:
+    return (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & _in_order())
+
+
 def _with_holders(members: DataFrame) -> DataFrame:
     return with_group_totals(members, ["element"], "owner", holders=(F.sum, F.lit(1)))
 
