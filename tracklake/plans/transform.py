@@ -7,7 +7,7 @@ call on the same files, whatever arrived in between, and without writing anythin
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.concurrency import at_once
@@ -16,6 +16,7 @@ from tracklake.functions.clock import microseconds, time_literal
 from tracklake.functions.csv_text import csv_document
 from tracklake.logs import log_counts
 from tracklake.operators.flatten import REJECT, flatten_documents, records_of_batch, rejects_of
+from tracklake.operators.ordered import Running, row_count, with_running
 from tracklake.schema import ENTITIES, STANDARD_FORMAT, TEXT, SnapshotFormat, TableSpec, record
 from tracklake.sources.csv_folder import write_csv
 from tracklake.sources.file_store import FILE_VERSION, FileStore
@@ -107,23 +108,25 @@ def put_away(documents: DataFrame, raw: FileStore, tag: str, archive_all: bool =
 def _run_times(documents: DataFrame, form: SnapshotFormat) -> DataFrame:
     """`file_path` and `run_at`: the time in the document's name, plus the microseconds that keep paths in order.
 
-    A name without a time takes its place next to its neighbours, or is dated by its arrival if none has one. One
-    task numbers the documents of a second, and another sees one row for each second.
+    A name without a time takes its place next to its neighbours, or is dated by its arrival if none has one. The
+    paths are cut into consecutive blocks, also within one second, so a task sees one block or one row for each.
     """
     name = F.substr("file_path", F.lit(len(paths.PENDING_FOLDER) + 1))
     named = documents.select("file_path", "arrived_at", F.left(name, F.lit(len(form.prefix) + 20)).alias("stem"))
-    in_order = Window.orderBy("stem")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    origin = paths.named_time(F.col("stem"), form) - F.col("offset")
-    earliest = F.coalesce(F.min(origin).over(everything), F.min("arrived_at").over(everything))
-    starts = (
-        named.groupBy("stem")
-        .agg(F.count("*").alias("documents"), F.min("arrived_at").alias("arrived_at"))
-        .withColumn("offset", microseconds(F.sum("documents").over(in_order) - F.col("documents")))
-        .select("stem", (F.coalesce(F.max(origin).over(in_order), earliest) + F.col("offset")).alias("start"))
+    in_order = ["stem", "file_path"]
+    # The bounds of the blocks come from a sample. Storing the blocks gives the same ones to all steps below.
+    blocks = materialize(named.repartitionByRange(*in_order).withColumn("block", F.spark_partition_id()))
+    offset = microseconds(F.coalesce("earlier", F.lit(0)))
+    numbered = with_running(blocks, [], "block", in_order, earlier=row_count())
+    numbered = materialize(numbered.withColumn("origin", paths.named_time(F.col("stem"), form) - offset))
+    earliest = (
+        numbered.groupBy("stem")
+        .agg(F.max("origin").alias("origin"), F.min("arrived_at").alias("arrived_at"))
+        .agg(F.coalesce(F.min("origin"), F.min("arrived_at")))
     )
-    place = F.row_number().over(Window.partitionBy("stem").orderBy("file_path")) - 1
-    return named.join(starts, "stem").select("file_path", (F.col("start") + microseconds(place)).alias("run_at"))
+    start = F.coalesce(F.greatest("origin", "before"), earliest.scalar())
+    placed = with_running(numbered, [], "block", ["earlier"], before=Running(F.max, F.col("origin")))
+    return placed.select("file_path", (start + offset).alias("run_at"))
 
 
 def _transform(
