@@ -5,6 +5,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.builders import artist, item, snapshot, staged
 from tests.support.rows import assert_rows, read_rows, write_tables
@@ -32,6 +33,36 @@ def spellings_dir(tmp_path) -> str:
     )
 
 
+@pytest.fixture
+def prolific_dir(tmp_path) -> str:
+    """One act with two ids, under both of which its 200 recordings were delivered."""
+    ids = ["first-id", "second-id"]
+    releases = [{"artist_id": key, "artist_name": "Mo Quist", "recording_id": n} for key in ids for n in range(200)]
+    facts = [("song", "album", key, 10, None, None) for key in ids]
+    return write_tables(tmp_path, release_credits=releases, fact_songs=facts)
+
+
+@pytest.fixture
+def stored_rows(spark, monkeypatch) -> list[str]:
+    """Every row that is written as Parquet, as text."""
+    rows, write = [], DataFrameWriter.parquet
+
+    def write_and_read(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        rows.extend(map(str, spark.read.parquet(path).collect()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_read)
+    return rows
+
+
+def test_an_id_is_not_stored_again_for_each_of_its_keys_and_traces(spark, prolific_dir, stored_rows):
+    assert_rows(
+        learning.match_artist_aliases(spark, prolific_dir).select("artist_id", "act_id", "evidence"),
+        [("first-id", "first-id", "recording"), ("second-id", "first-id", "recording")],
+    )
+    assert sum("second-id" in row for row in stored_rows) == 2
+
+
 def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark, spellings_dir):
     assert_rows(
         learning.match_artist_aliases(spark, spellings_dir).drop("artist_name"),

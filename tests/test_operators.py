@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import final_plan
 from tests.support.rows import assert_rows, frame
-from tracklake.operators import graph, set_overlap
+from tracklake.operators import graph, set_overlap, skew
 from tracklake.operators.ordered import Running, previous_row, row_count, with_chain_start, with_running
 from tracklake.operators.skew import tiled_join, with_group_totals
 from tracklake.operators.survivors import keep_greatest, keep_least
@@ -138,3 +139,13 @@ def test_artist_influence_is_the_page_rank_of_the_collaborations(spark, data_dir
     scores = {(node, degree): score for node, degree, score in artist_influence_rank(spark, data_dir).collect()}
     collaborations = artist_links(*read_tables(spark, data_dir, PLAYLIST_SNAPSHOTS))
     assert scores == pytest.approx(exact_page_rank(collaborations), rel=0.005)
+
+
+@pytest.mark.parametrize(("hot_rows", "has_hot_group"), [(20, True), (100, True), (20_000, False)])
+def test_sparse_totals_are_exact_whichever_groups_count_as_hot(spark, monkeypatch, hot_rows, has_hot_group):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", hot_rows)
+    sizes = {"hot": 1000, "warm": 100, "pair": 2, "alone": 1}
+    rows = [(key, at, size + at) for key, size in sizes.items() for at in range(size)]
+    totals = skew.with_sparse_totals(frame(spark, KEYED, rows), ["key"], size=F.count("*"), least=F.min("value"))
+    assert_rows(totals, [(*row, sizes[row[0]], sizes[row[0]]) for row in rows])
+    assert ("Broadcast" in final_plan(totals)) == has_hot_group

@@ -4,6 +4,9 @@ Ids are candidates if any of the names that they ever had are alike (`functions.
 nothing. Two candidates are one act if the traces that they share weigh 1 or more. A trace weighs less the
 more ids hold it and the more traces of its kind the two have, so one playlist, a common title, a major
 label or a collaborator of everybody proves nothing, and a prolific act does not absorb its namesakes.
+
+An id has dozens of name keys and traces, and random text does not compress. The matching therefore works
+on numbers: `artist` stands for an id and sorts like it, and a trace gets a number once it is counted.
 """
 
 from dataclasses import astuple, dataclass
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 from tracklake.functions.names import name_keys, title_key
 from tracklake.operators.combine import union_all
 from tracklake.operators.graph import connected_components, undirected
-from tracklake.operators.merge import present_in
 from tracklake.operators.set_overlap import heavy_pairs
+from tracklake.operators.skew import with_sparse_totals
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import DIM_ARTISTS, TEXT, TableSpec, record
 from tracklake.sources.scratch import materialize
@@ -57,21 +60,22 @@ def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFr
     """
     credits = materialize(_credits(snapshots))
     spellings = materialize(_spellings(artists, staged_artists, credits, releases))
-    candidates = materialize(_name_groups(spellings))
-    matches = materialize(_matches(candidates, materialize(_traces(spellings, credits, releases))))
-    acts = connected_components(undirected(matches.select("artist_id", "least_id")))
+    names = materialize(_numbered_names(spellings))
+    numbers = names.select("artist_id", "artist")
+    candidates = materialize(_name_groups(spellings, numbers))
+    matches = materialize(_matches(candidates, materialize(_traces(spellings, credits, releases, numbers))))
+    acts = connected_components(undirected(matches.select("artist", "partner")))
 
-    names = keep_greatest(spellings, ["artist_id"], _BEST_NAME).select("artist_id", "artist_name")
-    evidence = matches.select(F.explode(F.array("artist_id", "least_id")).alias("artist_id"), F.explode("kinds"))
+    evidence = matches.select(F.explode(F.array("artist", "partner")).alias("artist"), F.explode("kinds"))
     aliases = (
-        acts.select(F.col("node").alias("artist_id"), F.col("component").alias("act_id"))
-        .join(names.toDF("act_id", "act_name"), "act_id")
-        .join(evidence.groupBy("artist_id").agg(F.collect_set("col").alias("kinds")), "artist_id")
+        acts.select(F.col("node").alias("artist"), "component")
+        .join(names.toDF("act_id", "act_name", "component"), "component")
+        .join(evidence.groupBy("artist").agg(F.collect_set("col").alias("kinds")), "artist")
     )
-    contested = candidates.select("artist_id", F.lit("namesake").alias("doubt")).distinct()
+    contested = candidates.select("artist", F.lit("namesake").alias("doubt")).distinct()
     return (
-        names.join(aliases, "artist_id", "left")
-        .join(contested, "artist_id", "left")
+        names.join(aliases, "artist", "left")
+        .join(contested, "artist", "left")
         .select(
             "artist_id",
             "artist_name",
@@ -112,24 +116,29 @@ def _spellings(artists: DataFrame, staged_artists: DataFrame, credits: DataFrame
     )
 
 
-def _name_groups(spellings: DataFrame) -> DataFrame:
-    """`artist_id` and `name_group`, the least id with which it shares a key of a name."""
+def _numbered_names(spellings: DataFrame) -> DataFrame:
+    """Each `artist_id` with its best `artist_name` and its number `artist`."""
+    names = keep_greatest(spellings.drop("external_url"), ["artist_id"], _BEST_NAME).select("artist_id", "artist_name")
+    return names.orderBy("artist_id").withColumn("artist", F.monotonically_increasing_id())
+
+
+def _name_groups(spellings: DataFrame, numbers: DataFrame) -> DataFrame:
+    """`artist` and `name_group`, the least artist with which it shares a key of a name."""
     keyed = materialize(
-        spellings.select("artist_id", "artist_name")
-        .distinct()
-        .select("artist_id", F.explode(name_keys(F.col("artist_name"))).alias("key"))
+        spellings.join(numbers, "artist_id")
+        .dropDuplicates(["artist_id", "artist", "artist_name"])
+        .select("artist", F.explode(name_keys(F.col("artist_name"))).alias("key"))
     )
-    groups = keyed.groupBy("key").agg(F.min("artist_id").alias("name_group"), F.max("artist_id").alias("last_id"))
-    shared = materialize(groups.where(F.col("name_group") != F.col("last_id")))
-    return keyed.join(shared, "key").select("artist_id", "name_group").distinct()
+    grouped = with_sparse_totals(keyed, ["key"], name_group=F.min("artist"), last=F.max("artist"))
+    return grouped.where(F.col("name_group") != F.col("last")).select("artist", "name_group").distinct()
 
 
-def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame) -> DataFrame:
-    """What each artist was seen with, as distinct (`artist_id`, `kind`, `trace`) rows."""
+def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame, numbers: DataFrame) -> DataFrame:
+    """What each artist was seen with, as distinct (`artist`, `kind`, `trace`) rows, each with its own `row` number."""
 
-    def traces(rows: DataFrame, artist: str = "artist_id", **kinds: Column | str) -> DataFrame:
+    def traces(rows: DataFrame, holder: str = "artist_id", **kinds: Column | str) -> DataFrame:
         values = (F.struct(F.lit(kind).alias("kind"), F.concat_ws("", it).alias("trace")) for kind, it in kinds.items())
-        return rows.select(F.col(artist).alias("artist_id"), F.inline(F.array(*values)))
+        return rows.join(numbers.toDF(holder, "artist"), holder).select("artist", F.inline(F.array(*values)))
 
     guests = credits.where(F.col("artist_id") != F.col("lead_id"))
     found = [
@@ -139,29 +148,33 @@ def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame) -> Da
         traces(guests, "lead_id", collaborator="artist_id"),
         traces(releases, recording="recording_id", title=title_key(F.col("song_name")), label="label"),
     ]
-    return union_all(found).where(F.isnotnull("artist_id") & (F.col("trace") != "")).distinct()
+    return union_all(found).where(F.col("trace") != "").distinct().withColumn("row", F.monotonically_increasing_id())
 
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
-    """`artist_id`, `least_id` and `kinds` of each pair in a name group whose shared traces weigh 1 or more."""
-    trace = ["kind", "trace"]
-    holders = materialize(traces.groupBy(trace).agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    own = present_in(traces, candidates, ["artist_id"])
-    breadth = own.groupBy("artist_id", "kind").agg(F.count("*").alias("breadth"))
-    held = own.join(breadth, ["artist_id", "kind"]).join(holders, trace).join(candidates, "artist_id")
+    """`artist`, `partner` and `kinds` of each pair in a name group whose shared traces weigh 1 or more."""
+    shared = with_sparse_totals(traces, ["kind", "trace"], holders=F.count("*"), number=F.min("row"))
+    held = shared.where(F.col("holders") > 1).join(candidates.join(_breadths(traces), "artist", "left"), "artist")
 
     worth = F.create_map(*(F.lit(it) for kind, own in _WORTH.items() for it in (kind, [*map(float, astuple(own))])))
     weight, full_holders, total = (worth[F.col("kind")][place] for place in range(3))
     rarity = F.least(F.lit(1.0), full_holders / F.col("holders"))
-    # A decimal sum is the same in any order.
-    counted = (F.least(weight, total / F.col("breadth")) * rarity).cast("decimal(9,6)")
+    # A decimal sum is the same in any order. A kind without a total has no breadth, and `least` skips that null.
+    counted = (F.least(weight, total / F.col("breadths")[F.col("kind")]) * rarity).cast("decimal(9,6)")
     members = held.select(
-        F.struct("name_group", "artist_id").alias("owner"),
-        F.struct("name_group", *trace).alias("element"),
+        F.struct("name_group", "artist").alias("owner"),
+        F.struct("name_group", "kind", "number").alias("element"),
         counted.alias("weight"),
     )
     return (
-        heavy_pairs(materialize(members), 1, F.array_sort(F.collect_set("element.kind")).alias("kinds"))
-        .select("owner_b.artist_id", F.col("owner_a.artist_id").alias("least_id"), "kinds")
+        heavy_pairs(members, 1, F.array_sort(F.collect_set("element.kind")).alias("kinds"))
+        .select("owner_b.artist", F.col("owner_a.artist").alias("partner"), "kinds")
         .distinct()
     )
+
+
+def _breadths(traces: DataFrame) -> DataFrame:
+    """`artist` and the map `breadths`: how many traces it has of each kind whose total weight is limited."""
+    kind, limited = F.col("kind"), [name for name, worth in _WORTH.items() if worth.total < inf]
+    counts = (it for name in limited for it in (F.lit(name), F.count_if(kind == name)))
+    return traces.where(kind.isin(limited)).groupBy("artist").agg(F.create_map(*counts).alias("breadths"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.operators.ordered import Running, row_count, with_running
-from tracklake.operators.skew import salt, tiled_join, with_group_totals
+from tracklake.operators.skew import salt, tiled_join, with_group_totals, with_sparse_totals
 from tracklake.sources.scratch import materialize
 
 # A set with more elements than this is ordered by several tasks.
@@ -72,8 +72,9 @@ def heavy_pairs(members: DataFrame, threshold: int, *summaries: Column) -> DataF
     Each member has a decimal `weight`, and a common element counts with the lesser of its two. The summaries are
     aggregates of `element` over all that a pair shares.
     """
-    shared_ones = _with_holders(members).where(F.col("holders") > 1)
-    sized = materialize(with_group_totals(shared_ones, ["owner"], "element", size=(F.sum, F.lit(1))))
+    counted = with_sparse_totals(materialize(members), ["element"], holders=F.count("*"))
+    shared_ones = materialize(counted.where(F.col("holders") > 1))
+    sized = materialize(with_sparse_totals(shared_ones, ["owner"], size=F.count("*")))
     ranked = materialize(_from_rare_to_common(sized, later=Running(F.sum, F.col("weight"), after=True)))
 
     # Where a pair first meets, that element and those after it must weigh enough in both sets.

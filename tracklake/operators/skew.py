@@ -5,6 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.sources.scratch import materialize_measured
+
+# A group of about this many rows is hot. A sample shows it by so many of them.
+HOT_GROUP_ROWS = 20_000
+_SAMPLED_ROWS = 20
+
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks the session uses for a shuffle."""
@@ -51,6 +57,23 @@ def with_group_totals(
     return salted.join(by_salt, [*key, "_salt"]).select(*rows.columns, *totals)
 
 
+def with_sparse_totals(stored: DataFrame, key: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, where most groups are tiny. No key is null, and `stored` is read repeatedly.
+
+    Totals that are joined back would shuffle nearly every row twice, and a window does so once. Hot groups are not
+    shuffled at all: their few totals are broadcast. A sample picks each group's way, and both ways are exact.
+    """
+    sampled = stored.sample(_SAMPLED_ROWS / HOT_GROUP_ROWS, seed=0).groupBy(*key).count()
+    hot, found = materialize_measured(sampled.where(F.col("count") >= _SAMPLED_ROWS).select(*key), keys=F.count("*"))
+    windowed = {name: total.over(Window.partitionBy(*key)) for name, total in totals.items()}
+    if not found["keys"]:
+        return stored.withColumns(windowed)
+    in_hot, others = (stored.join(F.broadcast(hot), list(key), how) for how in ("left_semi", "left_anti"))
+    hot_totals = in_hot.groupBy(*key).agg(*(total.alias(name) for name, total in totals.items()))
+    both = others.withColumns(windowed).unionByName(stored.join(F.broadcast(hot_totals), list(key)))
+    return both.select(*stored.columns, *totals)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, size: str, members: tuple[str, str], tile_rows: int = 512
 ) -> DataFrame:
