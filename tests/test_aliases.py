@@ -63,6 +63,11 @@ def test_an_id_is_not_stored_again_for_each_of_its_keys_and_traces(spark, prolif
     assert sum("second-id" in row for row in stored_rows) == 2
 
 
+def test_the_report_by_act_stores_an_id_only_with_its_spelling_and_its_number(spark, prolific_dir, stored_rows):
+    assert learning.most_popular_acts(spark, prolific_dir).collect() == [("first-id", "Mo Quist", 2, 20)]
+    assert sum("second-id" in row for row in stored_rows) == 2
+
+
 def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark, spellings_dir):
     assert_rows(
         learning.match_artist_aliases(spark, spellings_dir).drop("artist_name"),
