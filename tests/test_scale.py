@@ -147,6 +147,19 @@ def test_files_are_parsed_in_one_place_without_a_shuffle_or_python(spark, sample
         assert "Exchange" not in plan and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "content_reads"),
+    [
+        ("transform_pending_snapshots", 2),
+        ("replay_raw_archive", 1),
+    ],
+)
+def test_content_is_read_only_to_be_parsed_or_archived(spark, odd_dir, written_plans, query, content_reads):
+    all_queries()[query](spark, odd_dir)
+    assert not any("InMemoryTableScan" in plan for plan in written_plans)
+    assert sum("content:string" in plan for plan in written_plans) == content_reads
+
+
 def test_a_small_load_writes_one_file_however_many_shuffle_partitions_there_are(spark, warehouse):
     csv = warehouse.csv_store()
     csv.put(frame(spark, FILE, [csv_file(ARTIST, stamp, "a,A,") for stamp in range(20)]), "batch-1")

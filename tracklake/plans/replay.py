@@ -12,7 +12,7 @@ from tracklake.operators.merge import absent_from
 from tracklake.plans.transform import QUARANTINE
 from tracklake.schema import ENTITIES, STANDARD_FORMAT, TEXT, Entity, SnapshotFormat
 from tracklake.sources.file_store import FileStore
-from tracklake.sources.scratch import cached, materialize
+from tracklake.sources.scratch import materialize, spooled
 from tracklake.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def replay_archive(raw: FileStore, target: Warehouse, form: SnapshotFormat = STA
     lineage = {"src_file": name, "src_ts": named_time(name, form), "loaded_at": F.col("arrived_at")}
     flattened = flatten_documents(raw.fetch(materialize(snapshots)), form).withColumns(lineage)
 
-    with cached(flattened.drop("content")) as documents:
+    with spooled(flattened.drop("content")) as documents:
         target.table(QUARANTINE).replace(rejects_of(documents))
         readable = documents.where("readable")
         firsts = readable.groupBy("src_file").agg(F.min(path).alias("file_path"))

@@ -21,7 +21,7 @@ from tracklake.schema import ENTITIES, STANDARD_FORMAT, TEXT, SnapshotFormat, Ta
 from tracklake.sources.csv_folder import write_csv
 from tracklake.sources.file_store import FILE_VERSION, FileStore
 from tracklake.sources.runs import Run
-from tracklake.sources.scratch import cached, materialize
+from tracklake.sources.scratch import materialize, spooled
 from tracklake.sources.table import new_tag
 from tracklake.sources.warehouse import Warehouse
 
@@ -136,7 +136,7 @@ def _transform(
     for run in runs.due():
         manifest = _manifest(raw, warehouse, run, form)
         if not manifest.isEmpty():
-            with cached(flatten_documents(raw.fetch(manifest), form)) as documents:
+            with spooled(flatten_documents(raw.fetch(manifest), form)) as documents:
                 try:
                     quarantine_rejects(documents, warehouse, run.tag, strict)
                 except RejectedInputError:

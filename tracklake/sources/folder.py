@@ -1,7 +1,8 @@
 """Folders on any file system that the Spark session can reach."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -46,6 +47,16 @@ class Folder:
         """Make a folder and its parents, unless they are there."""
         self._files.mkdirs(self._resolve(name))
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The path of a new folder with a random name, which is removed after use."""
+        name = f"temporary-{uuid4().hex}"
+        self.create(name)
+        try:
+            yield self.path(name)
+        finally:
+            self._files.delete(self._resolve(name), True)
+
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden folder, then rename that to `name`, so it appears whole or not at all."""
         hidden, target = f"_incoming/{uuid4().hex}", self._resolve(name)

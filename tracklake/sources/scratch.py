@@ -8,11 +8,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tracklake.session import temporary_defaults
+from tracklake.sources.folder import Folder
 
 # Without this, a small cached batch keeps all shuffle partitions, and each output gets as many tiny files.
 _COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 # Otherwise the shuffle files of a finished write stay on the executors' disks until the next garbage collection.
 _RELEASED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A reader unpacks thousands of rows at once, but never more than one row group. A row can be a whole file.
+_WIDE_ROWS = {"compression": "zstd", "parquet.block.size": 4 << 20}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -20,14 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracklake-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -48,6 +44,20 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep wide rows, such as parsed files, in the shared folder while several outputs are made from them.
+
+    A cached partition is many times the size of the compressed text behind it, and every output fetches all of it.
+    Here an output reads only its own columns, in splits of bounded size. The rows are gone after the block.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, _shared_folder(spark)).temporary() as folder:
+        with temporary_defaults(spark, _RELEASED_SHUFFLES):
+            rows.write.mode("append").options(**_WIDE_ROWS).parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several outputs are made from them. Lost parts are recomputed."""
@@ -57,3 +67,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracklake-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")
