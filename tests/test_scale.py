@@ -152,6 +152,8 @@ def test_files_are_parsed_in_one_place_without_a_shuffle_or_python(spark, sample
     [
         ("transform_pending_snapshots", 2),
         ("replay_raw_archive", 1),
+        ("snapshots_to_star", 3),
+        ("recover_rejected_songs", 1),
     ],
 )
 def test_content_is_read_only_to_be_parsed_or_archived(spark, odd_dir, written_plans, query, content_reads):

@@ -26,7 +26,7 @@ from tracklake.operators.csv_checks import (
 from tracklake.operators.merge import present_in
 from tracklake.schema import DATE, ENTITIES, LONG, TEXT, TIME, Entity, TableSpec, record
 from tracklake.sources.file_store import FILE_VERSION, FileStore
-from tracklake.sources.scratch import cached, materialize
+from tracklake.sources.scratch import materialize, spooled
 from tracklake.sources.table import Table
 from tracklake.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def load_batch(arrivals: DataFrame, warehouse: Warehouse, tag: str, entities: Se
     """Judge the paths that the history does not know and load the sound files. Safe to repeat with one tag."""
     history = warehouse.table(LOAD_HISTORY)
     judged = history.read_recent(arrivals, day_of(csv_stamp(F.col("file_path"))))
-    with cached(check_files(_covered_files(arrivals, history, tag, judged), entities)) as parts:
+    with spooled(check_files(_covered_files(arrivals, history, tag, judged), entities)) as parts:
         checked = as_whole_files(parts)
         history.append(_verdicts(checked), tag)
         at_once(warehouse.spark, *(partial(_stage, checked, warehouse, entity, "loaded", tag) for entity in entities))
@@ -73,7 +73,7 @@ def recover_rejected(csv: FileStore, warehouse: Warehouse, entity: Entity) -> No
     for run in runs.due():
         settled = loaded.union(set_apart.read().select("file_path").distinct())
         files = _covered_files(under_prefixes(csv.arrivals(), [entity]), set_apart, run.tag, settled)
-        with cached(check_files(files, [entity])) as parts:
+        with spooled(check_files(files, [entity])) as parts:
             checked = as_whole_files(parts)
             set_apart.append(bad_records(checked).withColumn("entity", F.lit(entity.name)), run.tag)
             _stage(checked, warehouse, entity, "rejected", run.tag)
