@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support.builders import csv_file, raw_file, staged
+from tests.support.builders import csv_file, item, raw_file, staged
 from tests.support.plans import AS_IF_LARGE, final_plan, rows_scanned, settings
 from tests.support.rows import assert_rows, frame
 from tracklake import Warehouse
@@ -33,7 +33,7 @@ from tracklake.schema import (
 from tracklake.sources import file_store
 from tracklake.sources.scratch import materialize, scratch_folder
 from tracklake.sources.table import Table
-from tracklake.streaming import activity, merges
+from tracklake.streaming import activity, ingest, merges
 from tracklake.streaming.activity import COUNTED_RUNS
 from tracklake.streaming.runner import await_all
 
@@ -162,6 +162,15 @@ def test_content_is_read_only_to_be_parsed_or_archived(spark, odd_dir, written_p
     assert sum("content:string" in plan for plan in written_plans) == content_reads
 
 
+def test_of_a_streamed_batch_only_the_archive_reads_the_content_again(spark, warehouse, written_plans):
+    raw = warehouse.raw_store()
+    raw.put(frame(spark, FILE, [raw_file(name, [item(name)]) for name in "ab"]), "batch-1")
+    await_all(ingest.start_transform(raw, warehouse.csv_store(), warehouse))
+    assert not any("InMemoryTableScan" in plan for plan in written_plans)
+    assert sum("content:string" in plan for plan in written_plans) == 1
+    assert_rows(warehouse.read(ingest.TRANSFORM_LOG).select("status", "song_rows"), [("transformed", 1)] * 2)
+
+
 def test_a_small_load_writes_one_file_however_many_shuffle_partitions_there_are(spark, warehouse):
     csv = warehouse.csv_store()
     csv.put(frame(spark, FILE, [csv_file(ARTIST, stamp, "a,A,") for stamp in range(20)]), "batch-1")

@@ -11,7 +11,7 @@ from tracklake.plans.load import completed, load_batch
 from tracklake.plans.transform import csv_files_of, put_away, quarantine_rejects
 from tracklake.schema import ENTITIES, LONG, STANDARD_FORMAT, TEXT, SnapshotFormat, TableSpec, record
 from tracklake.sources.file_store import FileStore
-from tracklake.sources.scratch import cached
+from tracklake.sources.scratch import spooled
 from tracklake.sources.warehouse import Warehouse
 from tracklake.streaming.runner import CATCH_UP, BatchHandler, Pace, start_batches
 
@@ -39,7 +39,7 @@ def start_transform(
         # Archiving adds files to the store, so every batch is followed by one with nothing pending.
         if arrivals.isEmpty():
             return
-        with cached(flatten_documents(keep_greatest(arrivals, ["file_path"], ["revision"]), form)) as documents:
+        with spooled(flatten_documents(keep_greatest(arrivals, ["file_path"], ["revision"]), form)) as documents:
             quarantine_rejects(documents, warehouse, tag)
             csv.put(csv_files_of(documents, F.col("arrived_at"), form), tag)
             warehouse.table(TRANSFORM_LOG).upsert(_log_entries(documents), tag)
