@@ -68,6 +68,18 @@ def test_the_report_by_act_stores_an_id_only_with_its_spelling_and_its_number(sp
     assert sum("second-id" in row for row in stored_rows) == 2
 
 
+def test_the_traces_of_an_id_are_not_stored_again_for_each_of_its_name_groups(spark, tmp_path, stored_rows):
+    # The names are made up. The act has used all ten, and each is also that of another artist.
+    ids, names = ["first-id", "second-id"], [f"Mo{number}" for number in range(10)]
+    act = [{"artist_id": key, "artist_name": names[n % 10], "recording_id": n} for key in ids for n in range(200)]
+    namesakes = [{"artist_id": f"another {name}", "artist_name": name} for name in names]
+    facts = [("song", "album", key, 10, None, None) for key in [*ids, "another Mo0"]]
+    folder = write_tables(tmp_path, release_credits=act + namesakes, fact_songs=facts)
+    report = learning.most_popular_acts(spark, folder)
+    assert report.collect() == [("first-id", "Mo9", 2, 20), ("another Mo0", "Mo0", 1, 10)]
+    assert len(stored_rows) < len(act) * len(names) / 2
+
+
 def test_ids_are_one_act_only_with_a_similar_name_and_something_in_common(spark, spellings_dir):
     assert_rows(
         learning.match_artist_aliases(spark, spellings_dir).drop("artist_name"),

@@ -1,6 +1,7 @@
 """The skew-proof operators against brute force, with limits so low that small inputs take the split paths."""
 
 from collections import Counter
+from decimal import Decimal
 from itertools import combinations
 from random import Random
 
@@ -119,6 +120,25 @@ def test_similar_pairs_are_all_found_up_to_the_threshold(spark, sets, monkeypatc
     assert_rows(set_overlap.similar_pairs(members(spark, sets), threshold), expected)
 
 
+@pytest.mark.parametrize("few_holders", [0, 10, 100], ids=["by group", "both ways", "directly"])
+def test_heavy_pairs_are_all_found_once_and_only_within_groups(spark, sets, monkeypatch, few_holders):
+    monkeypatch.setattr(set_overlap, "ELEMENTS_PER_TASK", 4)
+    monkeypatch.setattr(set_overlap, "FEW_HOLDERS", few_holders)
+    random, holders = Random(2), Counter(element for elements in sets for element in elements)
+    weights = [{element: Decimal(random.randrange(11)) / 10 for element in elements} for elements in sets]
+    groups = [set(random.sample(range(6), random.randrange(4))) for _ in sets]
+    totals = [
+        (a, b, sum(min(weights[a][it], weights[b][it]) for it in sets[a] & sets[b]), len(sets[a] & sets[b]))
+        for a, b in combinations(range(len(sets)), 2)
+        if groups[a] & groups[b]
+    ]
+
+    rows = [(owner, it, own[it], holders[it], len(own)) for owner, own in enumerate(weights) for it in own]
+    weighted = spark.createDataFrame(rows, "owner long, element long, weight decimal(9,6), holders long, size long")
+    found = set_overlap.heavy_pairs(weighted, members(spark, groups).toDF("owner", "group"), 1, F.count("element"))
+    assert sorted(found.collect()) == [pair for pair in totals if pair[2] >= 1]
+
+
 def test_connected_components(links):
     expected = [*((node, 0, 40) for node in range(40)), *((node, 50, 3) for node in (50, 51, 52)), (60, 60, 1)]
     assert_rows(graph.connected_components(links), expected)

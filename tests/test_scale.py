@@ -11,8 +11,10 @@ from tests.support.plans import AS_IF_LARGE, final_plan, rows_scanned, settings
 from tests.support.rows import assert_rows, frame
 from tracklake import Warehouse
 from tracklake.functions.clock import time_literal
+from tracklake.models.aliases import artist_acts
 from tracklake.models.popularity import predicted_popularity
 from tracklake.operators import graph
+from tracklake.operators.combine import union_all
 from tracklake.operators.csv_checks import bad_records, check_files
 from tracklake.operators.flatten import flatten_documents, rejects_of
 from tracklake.plans import drift, load, reports, scorecards, sketches, star
@@ -25,7 +27,10 @@ from tracklake.schema import (
     DIM_SONGS,
     FACT_SONGS,
     FILE,
+    PLAYLIST_SNAPSHOTS,
     RAW_FILES,
+    RELEASE_CREDITS,
+    STAGING_ARTISTS,
     STAGING_SONGS,
     STAR_TABLES,
     TEXT,
@@ -105,6 +110,17 @@ def test_the_links_of_a_hub_are_split(spark, skewed, written_plans):
     assert any("skew=true" in plan and "AS source" in plan for plan in written_plans)
 
 
+def test_the_traces_of_a_hot_artist_are_split(spark, skewed, written_plans):
+    warehouse = skewed.branch(DIM_ARTISTS)
+    titles = skewed.read(FACT_SONGS).select("artist_id", F.col("song_id").alias("song_name"))
+    warehouse.table(RELEASE_CREDITS).append(union_all([warehouse.read(RELEASE_CREDITS), titles]))
+    sources = map(warehouse.read, [DIM_ARTISTS, STAGING_ARTISTS, PLAYLIST_SNAPSHOTS, RELEASE_CREDITS])
+    with settings(spark, AS_IF_LARGE):
+        spark.conf.unset("spark.sql.adaptive.forceOptimizeSkewedJoin")
+        artist_acts(*sources)
+    assert any("skew=true" in plan and "posexplode" in plan for plan in written_plans)
+
+
 def test_the_new_songs_of_a_hot_artist_are_split(spark, skewed, written_plans):
     warehouse = skewed.branch(DIM_ARTISTS)
     facts = skewed.read(FACT_SONGS)

@@ -7,6 +7,7 @@ label or a collaborator of everybody proves nothing, and a prolific act does not
 
 An id has dozens of name keys and traces, and random text does not compress. The matching therefore works
 on numbers: `artist` stands for an id and sorts like it, and a trace gets a number once it is counted.
+The larger the catalog, the more name groups an id is in, so its traces are kept apart from its groups.
 """
 
 from dataclasses import astuple, dataclass
@@ -22,6 +23,7 @@ from tracklake.operators.set_overlap import heavy_pairs
 from tracklake.operators.skew import with_sparse_totals
 from tracklake.operators.survivors import keep_greatest
 from tracklake.schema import DIM_ARTISTS, TEXT, TableSpec, record
+from tracklake.session import temporary_defaults
 from tracklake.sources.scratch import materialize
 
 ARTIST_ACTS = TableSpec(
@@ -29,6 +31,8 @@ ARTIST_ACTS = TableSpec(
 )
 
 _BEST_NAME = ["has_name", "in_catalog", "seen_at"]
+# Otherwise the join key of a prolific id is not split where the next step uses the same shuffle.
+_SPLIT_HOT_IDS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,8 @@ _WORTH = {
     "label": _Worth(0.5, holders=30, total=0.5),
     "playlist": _Worth(0.5, holders=100, total=2),
 }
+# The column `kind` is a place in this list.
+_KINDS = list(_WORTH)
 
 
 def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFrame, releases: DataFrame) -> DataFrame:
@@ -63,7 +69,9 @@ def artist_acts(artists: DataFrame, staged_artists: DataFrame, snapshots: DataFr
     names = materialize(_numbered_names(spellings))
     numbers = names.select("artist_id", "artist")
     candidates = materialize(_name_groups(spellings, numbers))
-    matches = materialize(_matches(candidates, materialize(_traces(spellings, credits, releases, numbers))))
+    with temporary_defaults(numbers.sparkSession, _SPLIT_HOT_IDS):
+        traces = materialize(_traces(spellings, credits, releases, numbers))
+    matches = materialize(_matches(candidates, traces))
     acts = connected_components(undirected(matches.select("artist", "partner")))
 
     evidence = matches.select(F.explode(F.array("artist", "partner")).alias("artist"), F.explode("kinds"))
@@ -137,8 +145,8 @@ def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame, numbe
     """What each artist was seen with, as distinct (`artist`, `kind`, `trace`) rows, each with its own `row` number."""
 
     def traces(rows: DataFrame, holder: str = "artist_id", **kinds: Column | str) -> DataFrame:
-        values = (F.struct(F.lit(kind).alias("kind"), F.concat_ws("", it).alias("trace")) for kind, it in kinds.items())
-        return rows.join(numbers.toDF(holder, "artist"), holder).select("artist", F.inline(F.array(*values)))
+        values = (F.concat_ws("", it).alias(kind) for kind, it in kinds.items())
+        return rows.select(F.col(holder).alias("artist_id"), *values)
 
     guests = credits.where(F.col("artist_id") != F.col("lead_id"))
     found = [
@@ -148,33 +156,41 @@ def _traces(spellings: DataFrame, credits: DataFrame, releases: DataFrame, numbe
         traces(guests, "lead_id", collaborator="artist_id"),
         traces(releases, recording="recording_id", title=title_key(F.col("song_name")), label="label"),
     ]
-    return union_all(found).where(F.col("trace") != "").distinct().withColumn("row", F.monotonically_increasing_id())
+    # While the rows keep `artist_id`, the shuffle of the join also serves to drop repeats.
+    return (
+        union_all(found)
+        .join(numbers, "artist_id")
+        .select("artist_id", "artist", F.posexplode(F.array(*_KINDS)).alias("kind", "trace"))
+        .where(F.col("trace") != "")
+        .distinct()
+        .select("artist", "kind", "trace", F.monotonically_increasing_id().alias("row"))
+    )
 
 
 def _matches(candidates: DataFrame, traces: DataFrame) -> DataFrame:
     """`artist`, `partner` and `kinds` of each pair in a name group whose shared traces weigh 1 or more."""
     shared = with_sparse_totals(traces, ["kind", "trace"], holders=F.count("*"), number=F.min("row"))
-    held = shared.where(F.col("holders") > 1).join(candidates.join(_breadths(traces), "artist", "left"), "artist")
+    held = shared.where(F.col("holders") > 1).join(_breadths(traces).join(candidates, "artist", "left_semi"), "artist")
 
-    worth = F.create_map(*(F.lit(it) for kind, own in _WORTH.items() for it in (kind, [*map(float, astuple(own))])))
+    worth = F.array(*(F.lit([*map(float, astuple(own))]) for own in _WORTH.values()))
     weight, full_holders, total = (worth[F.col("kind")][place] for place in range(3))
     rarity = F.least(F.lit(1.0), full_holders / F.col("holders"))
     # A decimal sum is the same in any order. A kind without a total has no breadth, and `least` skips that null.
     counted = (F.least(weight, total / F.col("breadths")[F.col("kind")]) * rarity).cast("decimal(9,6)")
     members = held.select(
-        F.struct("name_group", "artist").alias("owner"),
-        F.struct("name_group", "kind", "number").alias("element"),
+        F.col("artist").alias("owner"),
+        (F.col("number") * len(_KINDS) + F.col("kind")).alias("element"),
         counted.alias("weight"),
+        "holders",
+        "size",
     )
-    return (
-        heavy_pairs(members, 1, F.array_sort(F.collect_set("element.kind")).alias("kinds"))
-        .select("owner_b.artist", F.col("owner_a.artist").alias("partner"), "kinds")
-        .distinct()
-    )
+    kinds = F.array_sort(F.collect_set(F.lit(_KINDS)[F.col("element") % len(_KINDS)]))
+    pairs = heavy_pairs(members, candidates.toDF("owner", "group"), 1, kinds.alias("kinds"))
+    return pairs.select(F.col("owner_b").alias("artist"), F.col("owner_a").alias("partner"), "kinds")
 
 
 def _breadths(traces: DataFrame) -> DataFrame:
-    """`artist` and the map `breadths`: how many traces it has of each kind whose total weight is limited."""
-    kind, limited = F.col("kind"), [name for name, worth in _WORTH.items() if worth.total < inf]
-    counts = (it for name in limited for it in (F.lit(name), F.count_if(kind == name)))
-    return traces.where(kind.isin(limited)).groupBy("artist").agg(F.create_map(*counts).alias("breadths"))
+    """`artist`, its `size` in traces, and the map `breadths`: how many it has of each kind with a limited total."""
+    limited = [kind for kind, worth in enumerate(_WORTH.values()) if worth.total < inf]
+    counts = (it for kind in limited for it in (F.lit(kind), F.count_if(F.col("kind") == kind)))
+    return traces.groupBy("artist").agg(F.count("*").alias("size"), F.create_map(*counts).alias("breadths"))

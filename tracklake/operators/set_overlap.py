@@ -9,6 +9,7 @@ used to form pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.operators.combine import union_all
 from tracklake.operators.ordered import Running, row_count, with_running
 from tracklake.operators.skew import salt, tiled_join, with_group_totals, with_sparse_totals
 from tracklake.sources.scratch import materialize
@@ -16,6 +17,8 @@ from tracklake.sources.scratch import materialize
 # A set with more elements than this is ordered by several tasks.
 ELEMENTS_PER_TASK = 100_000
 _ORDER_BLOCKS = 1024
+# Pairing up to so many holders of an element costs less than repeating them for each of their groups.
+FEW_HOLDERS = 4
 
 
 def overlapping_pairs(members: DataFrame) -> DataFrame:
@@ -66,25 +69,19 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     return _between_copies(pairs.union(with_own_copies), owners)
 
 
-def heavy_pairs(members: DataFrame, threshold: int, *summaries: Column) -> DataFrame:
-    """All pairs `owner_a` < `owner_b` whose common elements weigh `threshold` or more: `weight` and the `summaries`.
+def heavy_pairs(members: DataFrame, groups: DataFrame, threshold: int, *summaries: Column) -> DataFrame:
+    """All pairs `owner_a` < `owner_b` with a common group whose common elements have a `weight` of `threshold` or more.
 
-    Each member has a decimal `weight`, and a common element counts with the lesser of its two. The summaries are
-    aggregates of `element` over all that a pair shares.
+    `groups` holds distinct (`owner`, `group`) rows. A set is ordered once and a pair is weighed once, however many
+    groups they are in. Each member has a decimal `weight`, and a common element counts with the lesser of its two.
+    It also has the `holders` of its element and the `size` of its set, which may be upper bounds. The `summaries`
+    are aggregates of `element` over all that a pair shares.
     """
-    counted = with_sparse_totals(materialize(members), ["element"], holders=F.count("*"))
-    shared_ones = materialize(counted.where(F.col("holders") > 1))
-    sized = materialize(with_sparse_totals(shared_ones, ["owner"], size=F.count("*")))
-    ranked = materialize(_from_rare_to_common(sized, later=Running(F.sum, F.col("weight"), after=True)))
-
+    ranked = _from_rare_to_common(materialize(members), later=Running(F.sum, F.col("weight"), after=True))
     # Where a pair first meets, that element and those after it must weigh enough in both sets.
-    prefixes = ranked.where(F.col("weight") + F.coalesce("later", F.lit(0)) >= threshold)
-    candidates = (
-        _pairs_by_element(prefixes, prefixes, ["owner", "size"])
-        .where(_smaller_first())
-        .select("owner_a", "owner_b")
-        .distinct()
-    )
+    in_prefix = F.col("weight") + F.coalesce("later", F.lit(0)) >= threshold
+    ranked = materialize(ranked.select(*members.columns, in_prefix.alias("in_prefix")))
+    candidates = _pairs_within_groups(ranked.where("in_prefix"), groups)
 
     def held(side: str) -> DataFrame:
         return ranked.select("owner", "element", "weight").toDF(f"owner_{side}", "element", f"weight_{side}")
@@ -178,3 +175,22 @@ def _pairs_by_element(left: DataFrame, right: DataFrame, columns: list[str]) ->
         return rows.select("element", "holders", *(F.col(name).alias(f"{name}_{suffix}") for name in columns))
 
     return tiled_join(side(left, "a"), side(right, "b"), "element", "holders", ("owner_a", "owner_b"))
+
+
+def _pairs_within_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each `owner_a` and `owner_b` that share an element and a group, once, with the smaller set first."""
+    is_rare, columns, pair = F.col("holders") <= FEW_HOLDERS, ["owner", "size", "element"], ["owner_a", "owner_b"]
+    by_group = materialize(members.where(~is_rare).select(*columns).join(groups, "owner"))
+    common = with_sparse_totals(by_group, ["element", "group"], holders=F.count("*")).where(F.col("holders") > 1)
+    meeting = union_all([members.where(is_rare).select(*columns, "holders"), common])
+    meeting = meeting.withColumn("element", F.struct("element", "group"))
+    return (
+        _pairs_by_element(meeting, meeting, ["owner", "size"])
+        .where(_smaller_first())
+        .select(*pair)
+        .distinct()
+        .join(groups.withColumnRenamed("owner", "owner_a"), "owner_a")
+        .join(groups.withColumnRenamed("owner", "owner_b"), ["owner_b", "group"], "left_semi")
+        .select(*pair)
+        .distinct()
+    )
